@@ -1,0 +1,32 @@
+"""From appended log events to the execution log with one row per step."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+STEP_COLUMNS = ("procedure_name", "step_name", "status", "rows_affected", "error_message")
+
+
+def fold_events(events: DataFrame, columns: Sequence[str] = STEP_COLUMNS) -> DataFrame:
+    """One row per step: ``columns`` from its highest ``seq``, with its start and end time.
+
+    Only ``seq`` orders events, so repeats, arrival order and clocks that run backwards do no harm.
+    A step whose opening was lost has no start time, and one that was never closed has no end time.
+    ``events`` may be a stream.
+    """
+    return (
+        events.groupBy("log_id")
+        .agg(
+            F.expr(f"max_by(struct(seq, event_time, {', '.join(columns)}), seq) AS latest"),
+            F.expr("min(IF(seq = 1, event_time, NULL)) AS start_time"),
+        )
+        .selectExpr(
+            "log_id",
+            *(f"latest.{name}" for name in columns),
+            "start_time",
+            "IF(latest.seq > 1, latest.event_time, NULL) AS end_time",
+        )
+    )

@@ -1,0 +1,23 @@
+"""The source of the part dimension, put together from the catalog and the order lines."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from dimwright.functions.sql import literal
+
+
+def part_snapshot(catalog: DataFrame, lines: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """Every part with the largest quantity on any of its order lines.
+
+    The catalog has no dates, so a snapshot ``as_of`` a past time holds the parts shipped by then.
+    """
+    if as_of is not None:
+        lines = lines.where(f"l_shipdate < {literal(as_of)}")
+    largest = lines.groupBy(F.col("l_partkey").alias("p_partkey")).agg(
+        F.max("l_quantity").alias("max_quantity")
+    )
+    return catalog.join(largest, "p_partkey", "left" if as_of is None else "inner")
