@@ -57,3 +57,9 @@ def values_where(choices: Iterable[tuple[Sql, Sql]]) -> Sql:
 def names_where(conditions: Mapping[str, Sql]) -> Sql:
     """The array of those names whose condition holds, in the order given."""
     return values_where((literal(name), holds) for name, holds in conditions.items())
+
+
+def looked_up(key: Sql, values: Mapping[object, object]) -> Sql:
+    """The Python value that a small mapping holds for ``key``; null if it holds none."""
+    cases = " ".join(f"WHEN {literal(k)} THEN {literal(value)}" for k, value in values.items())
+    return f"CASE {key} {cases} END" if values else "NULL"

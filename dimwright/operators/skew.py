@@ -28,9 +28,8 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     A larger input has enough splits as it is, and is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(rows) >= cores * _settings(rows).filesMaxPartitionBytes() // 2:
-        return rows
-    return rows.repartition(cores)
+    enough = cores * _settings(rows).filesMaxPartitionBytes() // 2
+    return rows if rows.isStreaming or estimated_bytes(rows) >= enough else rows.repartition(cores)
 
 
 def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:

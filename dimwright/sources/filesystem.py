@@ -20,6 +20,10 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def qualified(self) -> str:
+        """The path with its scheme and host, for code that lacks Spark's default file system."""
+        return self._fs.makeQualified(self._at("")).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._at(""))
 

@@ -80,19 +80,20 @@ def write_measured(rows: DataFrame, folder: str, /, **measures: Column) -> dict[
 
 
 def materialize_measured(
-    rows: DataFrame, /, **measures: Column
+    rows: DataFrame, reader: SparkSession | None = None, /, **measures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``materialize``, and also return aggregates computed during the write."""
-    spark = rows.sparkSession
+    spark = reader or rows.sparkSession
     folder = scratch_folder(spark)
     measured = write_measured(rows, folder, **measures)
     return spark.read.schema(rows.schema).parquet(folder), measured
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute rows once and cut their lineage by writing them to the shared folder.
 
     Unlike a checkpoint, a Parquet table lets later steps read single columns and tells the
-    optimizer its true size.
+    optimizer its true size. ``reader`` moves the rows to another session, such as out of a
+    streaming batch's, where adaptive execution is off.
     """
-    return materialize_measured(rows)[0]
+    return materialize_measured(rows, reader)[0]

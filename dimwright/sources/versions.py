@@ -8,8 +8,8 @@ names the folders that readers should use. Published folders are never changed o
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -65,6 +65,14 @@ class VersionedFolder:
             raise ConcurrentPublishError(f"{self.root} changed during the write") from clash
         return version
 
+    @contextmanager
+    def replacing(self) -> Iterator[str]:
+        """A new folder that takes the place of the current one if the block succeeds."""
+        before = self.current()
+        with self.draft() as folder:
+            yield folder
+        self.publish(before, [folder])
+
     def unused_folders(self) -> list[str]:
         """The data folders outside the current version, for an operator's retention job."""
         used = set(self.current().folders)
