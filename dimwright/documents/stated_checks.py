@@ -81,7 +81,7 @@ def vetted(measure: str, columns: Collection[str], run_time: datetime) -> Sql |
                 return None
             token = _SPARK_SPELLING.get(token, token)
         depth += (token == "(") - (token == ")")
-        if depth < 0 or "${" in token:
+        if depth < 0:
             return None
         tokens.append(token)
     return None if depth or measure[position:].strip() else " ".join(tokens)

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping
 from datetime import date, datetime, timedelta
 
 Sql = str
 """An expression in Spark SQL; the simplest is a column name."""
 
+# Spark would replace ${name} by a setting or an environment variable, even inside quotes.
+_NEEDS_ESCAPE = re.compile(r"[\\']|(?<=\$)\{")
+
 
 def literal(value: object) -> Sql:
     """A Python value as SQL. A datetime is a wall-clock time, and a list or tuple is an array."""
@@ -15,7 +19,7 @@ def literal(value: object) -> Sql:
         case None:
             return "NULL"
         case str():
-            return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+            return "'" + _NEEDS_ESCAPE.sub(r"\\\g<0>", value) + "'"
         case datetime():
             return f"TIMESTAMP_NTZ '{value.replace(tzinfo=None).isoformat(' ')}'"
         case date():

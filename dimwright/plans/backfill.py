@@ -55,7 +55,7 @@ def daily_actions(dimension: DataFrame, feed: DataFrame, spec: DimensionSpec) ->
             f"{merge.merge_action(spec)} AS {ACTION}",
             spec.surrogate_key,
             f"coalesce(held.{spec.business_key}, {first_key}) AS {spec.business_key}",
-            *map(merge.incoming, spec.copied),
+            "incoming",
         )
     )
 
@@ -76,11 +76,12 @@ def _net_changes(last_writes: DataFrame, spec: DimensionSpec, keys_after: int) -
         MATCH_KEY, "writes[0].day AS first_day"
     )
     new_keys, _ = number_rows(arrivals, ["first_day", MATCH_KEY], "new_key", keys_after)
-    stamped = first_write.join(new_keys, MATCH_KEY, "left").withColumns(
-        {
-            spec.surrogate_key: F.coalesce(spec.surrogate_key, "new_key"),
-            spec.load_stamp: F.date_add("day", 1).cast("timestamp_ntz"),
-        }
+    stamped = first_write.join(new_keys, MATCH_KEY, "left").selectExpr(
+        ACTION,
+        f"coalesce({spec.surrogate_key}, new_key) AS {spec.surrogate_key}",
+        spec.business_key,
+        *map(merge.incoming, spec.copied),
+        f"CAST(day + 1 AS TIMESTAMP_NTZ) AS {spec.load_stamp}",
     )
     return merge.with_derived(stamped, spec, spec.load_stamp).selectExpr(ACTION, *spec.target.names)
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import datetime
 from typing import Any
 
@@ -40,6 +41,12 @@ class DimensionTable(UpsertTable):
         self.spec = spec
         self.buckets = buckets or shuffle_partitions(spark)
 
+    def current(self) -> Version:
+        version = super().current()
+        case_sensitive = version.marks.get("case_sensitive", self.spec.case_sensitive)
+        self._require_case_rule(case_sensitive)
+        return replace(version, marks={**version.marks, "case_sensitive": case_sensitive})
+
     def read(self, version: Version | None = None) -> DataFrame:
         return self.keyed(version).drop(MATCH_KEY)
 
@@ -80,8 +87,7 @@ class DimensionTable(UpsertTable):
     ) -> MergeCounts:
         """Merge source rows into the dimension and publish the result, with ``marks``."""
         spec = self.spec.comparing(comparison or self.spec.comparison)
-        if spec.case_sensitive != self.spec.case_sensitive:
-            raise ValueError("A stored dimension cannot change whether case counts in its keys")
+        self._require_case_rule(spec.case_sensitive)
         before = self.current()
         keys_after = self.highest_key(before)
         with scratch_scope(self.spark):
@@ -108,10 +114,14 @@ class DimensionTable(UpsertTable):
         self._publish_changes(before, folder if counts.total else None, **marks)
         return counts
 
+    def _require_case_rule(self, case_sensitive: bool) -> None:
+        if case_sensitive != self.spec.case_sensitive:
+            raise ValueError("A stored dimension cannot change whether case counts in its keys")
+
     def _require_keys(self, rows: DataFrame) -> None:
         require_keys(rows, self.spec.target, self.spec.case_sensitive)
 
-    def _scan(self, folders) -> DataFrame:
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
         return merge.with_match_key(super()._scan(folders), self.spec)
 
     def _changes(self, version: Version) -> DataFrame:

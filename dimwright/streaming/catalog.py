@@ -13,7 +13,7 @@ from dimwright.functions.sql import record
 from dimwright.model.schema import BIGINT, INT, TEXT, TIME
 from dimwright.sources.scratch import materialize
 from dimwright.sources.stored import PlainTable, UpsertTable
-from dimwright.streaming.job import TableJob, is_applied
+from dimwright.streaming.job import BatchId, TableJob
 
 _DOCUMENT = (
     StructType()
@@ -58,11 +58,11 @@ class DocumentCatalog(TableJob):
         )
         return once_each(verdicts)
 
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+    def _apply(self, batch: DataFrame, batch_id: BatchId) -> None:
         verdicts = materialize(batch, self.spark)
-        if not is_applied(self.rejects, batch_id):
+        if not batch_id.is_in(self.rejects):
             rejects = verdicts.where("reason IS NOT NULL").drop("document")
-            self.rejects.append(rejects, batch_id=batch_id)
+            self.rejects.append(rejects, **batch_id.mark)
         arrived = verdicts.selectExpr(
             "file_id", "1L AS responses", "nvl2(reason, 1L, 0L) AS rejected", "document"
         )
@@ -78,7 +78,7 @@ class DocumentCatalog(TableJob):
                 F.max("document").alias("document"),
             )
         )
-        self.table.upsert(entries, batch_id=batch_id)
+        self.table.upsert(entries, **batch_id.mark)
 
     def read(self) -> DataFrame:
         return self.table.read().selectExpr(

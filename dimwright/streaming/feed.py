@@ -20,7 +20,7 @@ from dimwright.sources.dimension_table import DimensionTable
 from dimwright.sources.journal import utc_now
 from dimwright.sources.scratch import materialize
 from dimwright.sources.stored import UpsertTable
-from dimwright.streaming.job import StreamingJob, TableJob
+from dimwright.streaming.job import BatchId, StreamingJob, TableJob
 
 LATE_AFTER = timedelta(hours=1)
 IS_LATE = f"coalesce(sent_at > last_modified_date + {literal(LATE_AFTER)}, false)"
@@ -67,9 +67,9 @@ class DimensionUpserts(TableJob):
         versions = stream.groupBy(spec.match_key().alias(MATCH_KEY)).agg(F.expr(latest))
         return versions.select(MATCH_KEY, "latest.*")
 
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+    def _apply(self, batch: DataFrame, batch_id: BatchId) -> None:
         versions = materialize(batch, self.spark)
-        self.table.merge(versions, self._clock(), Comparison.OVERWRITE, batch_id=batch_id)
+        self.table.merge(versions, self._clock(), Comparison.OVERWRITE, **batch_id.mark)
 
 
 class QualityWindows(TableJob):
@@ -93,8 +93,8 @@ class QualityWindows(TableJob):
             .selectExpr("window.start AS hour_start", *_HOURLY_COUNTS)
         )
 
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch, batch_id=batch_id)
+    def _apply(self, batch: DataFrame, batch_id: BatchId) -> None:
+        self.table.upsert(batch, **batch_id.mark)
 
 
 class SegmentChanges(TableJob):
@@ -130,8 +130,8 @@ class SegmentChanges(TableJob):
             )
         )
 
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch, batch_id=batch_id)
+    def _apply(self, batch: DataFrame, batch_id: BatchId) -> None:
+        self.table.upsert(batch, **batch_id.mark)
 
     def read(self) -> DataFrame:
         """The movers. The stored row of a customer who has moved back takes them off the list."""

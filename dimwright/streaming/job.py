@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -21,11 +21,23 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_QUERY_ID = "sql.streaming.queryId"
 
 
-def is_applied(table: StoredTable, batch_id: int) -> bool:
-    """Whether a table already holds a batch, going by the ``batch_id`` published with it."""
-    return table.current().marks.get("batch_id", -1) >= batch_id
+class BatchId(NamedTuple):
+    """One batch of one stream. The stream's id is kept in its checkpoint, so it survives restarts."""
+
+    stream: str
+    number: int
+
+    @property
+    def mark(self) -> dict[str, int]:
+        """What to publish together with the batch's rows."""
+        return {f"stream {self.stream}": self.number}
+
+    def is_in(self, table: StoredTable) -> bool:
+        """Whether a table already holds this batch."""
+        return table.current().marks.get(f"stream {self.stream}", -1) >= self.number
 
 
 class StreamingJob(ABC):
@@ -65,8 +77,8 @@ class TableJob(StreamingJob):
         """The rows that each batch passes on, in update mode."""
 
     @abstractmethod
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Publish one batch of changes to ``table``, with ``batch_id`` as a mark."""
+    def _apply(self, batch: DataFrame, batch_id: BatchId) -> None:
+        """Publish one batch of changes to ``table``, together with its mark."""
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -74,8 +86,9 @@ class TableJob(StreamingJob):
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return self._changes(stream).writeStream.outputMode("update").foreachBatch(self._apply_once)
 
-    def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
-        if is_applied(self.table, batch_id):
+    def _apply_once(self, batch: DataFrame, number: int) -> None:
+        batch_id = BatchId(self.spark.sparkContext.getLocalProperty(_QUERY_ID), number)
+        if batch_id.is_in(self.table):
             # The job stopped between publishing and its checkpoint. The state still needs the rows.
             batch.write.format("noop").mode("append").save()
             return

@@ -14,7 +14,7 @@ from dimwright.model.schema import TEXT, TIME
 from dimwright.monitoring.events import STEP_COLUMNS, fold_events
 from dimwright.sources.scratch import materialize_measured
 from dimwright.sources.stored import PlainTable, UpsertTable
-from dimwright.streaming.job import TableJob
+from dimwright.streaming.job import BatchId, TableJob
 
 
 def _log_columns(*names: str) -> StructType:
@@ -32,8 +32,8 @@ class LiveRunLog(TableJob):
     def _changes(self, stream: DataFrame) -> DataFrame:
         return fold_events(stream)
 
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch, batch_id=batch_id)
+    def _apply(self, batch: DataFrame, batch_id: BatchId) -> None:
+        self.table.upsert(batch, **batch_id.mark)
 
 
 class OverdueSteps(TableJob):
@@ -64,7 +64,7 @@ class OverdueSteps(TableJob):
             .select("log_id", "opening.*", "closed_at", "last_event")
         )
 
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+    def _apply(self, batch: DataFrame, batch_id: BatchId) -> None:
         before = self.table.current()
         steps, seen = materialize_measured(
             batch, self.spark, clock=F.max("last_event").cast("string")
@@ -79,7 +79,7 @@ class OverdueSteps(TableJob):
             f"start_time IS NOT NULL AND (closed_at IS NULL OR closed_at > {self._deadline})"
         )
         watched = untouched.unionByName(worrying).withColumn("alert", F.expr(alert))
-        self.table.replace(watched, batch_id=batch_id, clock=clock)
+        self.table.replace(watched, clock=clock, **batch_id.mark)
 
     def read(self) -> DataFrame:
         """The alerts that stand."""
