@@ -79,11 +79,10 @@ def ungrounded_columns(responses: DataFrame, files: DataFrame) -> DataFrame:
             "array_compact(concat(mapped.source_column, mapped.target_column)) AS names",
         )
     )
-    # Other characters go before the case does, as a few of them turn into ASCII letters.
-    spaced = f"regexp_replace({SQL_TEXT}, '[^A-Za-z0-9_]+', ' ')"
-    vocabulary = files.where(IS_UTF8).selectExpr(
-        "file_id", f"array_distinct(split(lower({spaced}), ' ')) AS words"
-    )
+    # Words are split off before they lose their case, as a few other characters would turn into
+    # ASCII letters.
+    words = f"array_join(array_distinct(split({SQL_TEXT}, '[^A-Za-z0-9_]+')), ' ')"
+    vocabulary = files.where(IS_UTF8).selectExpr("file_id", f"split(lower({words}), ' ') AS words")
     return (
         lookup_join(once_each(mentioned), vocabulary, "file_id", spread_by=["response_id"])
         .selectExpr("*", "explode(array_except(names, words)) AS column_name")

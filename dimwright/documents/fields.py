@@ -28,10 +28,13 @@ def exact_string(source: Sql, key: str) -> Sql:
     return _string_at(source, f"array_position({source}.keys, {literal(key)})")
 
 
-def _by_usual_keys(source: Sql, values: Mapping[str, Sql]) -> Sql:
-    """A struct of ``values``, which may use ``usual``: the record's keys, normalised only once."""
-    usual = f"transform({source}.keys, key -> replace(lower(key), ' ', '_'))"
-    return f"transform(array({usual}), usual -> {record(**values)})[0]"
+def _snake_keys(keys: Sql) -> Sql:
+    return f"transform({keys}, key -> replace(lower(key), ' ', '_'))"
+
+
+def _given_keys(keys: Sql, values: Mapping[str, Sql]) -> Sql:
+    """A struct of ``values``, which may refer to ``keys`` as ``spelled``; it is computed once."""
+    return f"transform(array({keys}), spelled -> {record(**values)})[0]"
 
 
 def fields(source: Sql, keys: Sequence[str]) -> Sql:
@@ -40,18 +43,29 @@ def fields(source: Sql, keys: Sequence[str]) -> Sql:
     Keys match in any case and with spaces for underscores. A field is null if its key is missing
     or its value is blank or no string.
     """
-    strings = {key: _string_at(source, f"array_position(usual, {literal(key)})") for key in keys}
-    return _by_usual_keys(
-        source, {key: f"nullif(lower(trim({value})), '')" for key, value in strings.items()}
-    )
 
+    def field(key: str) -> Sql:
+        value = _string_at(source, f"array_position(spelled, {literal(key)})")
+        return f"nullif(lower(trim({value})), '')"
 
-def verbatim_fields(source: Sql, keys: Sequence[str]) -> Sql:
-    """Like ``fields``, but values of any kind are returned as their untouched text."""
-    return _by_usual_keys(
-        source,
-        {key: _at(f"{source}.texts", f"array_position(usual, {literal(key)})") for key in keys},
-    )
+    return _given_keys(_snake_keys(f"{source}.keys"), {key: field(key) for key in keys})
+
+
+def verbatim_values(source: Sql, columns: Mapping[str, str]) -> Sql:
+    """A struct with a record's untouched texts for some usual keys and their headings.
+
+    A key matches either of the two if only case or punctuation differs, so sqlQuery is found too.
+    """
+
+    def squeezed(key: Sql) -> Sql:
+        return f"translate(lower({key}), ' _-/().', '')"
+
+    def value(*names: str) -> Sql:
+        found = (f"array_position(spelled, {squeezed(literal(name))})" for name in names)
+        return f"coalesce({', '.join(_at(f'{source}.texts', position) for position in found)})"
+
+    keys = f"transform({source}.keys, key -> {squeezed('key')})"
+    return _given_keys(keys, {key: value(key, heading) for key, heading in columns.items()})
 
 
 def section_fields(section: str, keys: Sequence[str]) -> Sql:
@@ -73,41 +87,48 @@ def heading_forms(columns: Mapping[str, str]) -> Sql:
     )
 
 
-def key_forms(keys: Sql) -> list[Sql]:
-    """Named columns with the spellings of a record's keys that ``heading_rules`` compares."""
-    return [
-        f"transform({keys}, key -> lower(key)) AS lowered_keys",
-        "transform(lowered_keys, key -> replace(key, ' ', '_')) AS snake_keys",
-        "transform(lowered_keys, key -> replace(key, '_', ' ')) AS spaced_keys",
-    ]
+def key_forms(keys: Sql) -> Sql:
+    """A struct with the spellings of a record's keys that ``heading_rules`` compares."""
+    return record(
+        given=keys,
+        lowered=f"transform({keys}, key -> lower(key))",
+        snake=_snake_keys(keys),
+        spaced=f"transform({keys}, key -> replace(lower(key), '_', ' '))",
+    )
 
 
 def heading_rules(keys: Sql, heading: Sql) -> list[Sql]:
     """The position of the first key that each rule finds for a heading, or null; best rule first.
 
+    ``keys`` comes from ``key_forms``, and ``heading`` is an element of ``heading_forms``.
+
     1. The key is the heading.
     2. The key is the heading's snake form: 'Source Column(s)' finds source_columns.
     3. Either of these in any case, and with spaces for underscores.
     4. The key's words contain the heading or are contained in it: 'Unique' finds is_unique.
     """
 
-    def found(values: Sql, wanted: Sql) -> Sql:
-        return f"nullif(array_position({values}, {wanted}), 0)"
+    def found(key_form: str, heading_form: str) -> Sql:
+        return f"nullif(array_position({keys}.{key_form}, {heading}.{heading_form}), 0)"
 
-    lowered, snake = f"{heading}.lowered", f"{heading}.snake"
-    overlaps = f"contains(words, {lowered}) OR contains({lowered}, words)"
+    overlaps = f"contains(words, {heading}.lowered) OR contains({heading}.lowered, words)"
     return [
-        found(keys, f"{heading}.text"),
-        found(keys, snake),
-        f"least({found('lowered_keys', lowered)}, {found('snake_keys', snake)})",
-        f"array_min(transform(spaced_keys, (words, nth) -> IF({overlaps}, nth + 1L, NULL)))",
+        found("given", "text"),
+        found("given", "snake"),
+        f"least({found('lowered', 'lowered')}, {found('snake', 'snake')})",
+        f"array_min(transform({keys}.spaced, (words, nth) -> IF({overlaps}, nth + 1L, NULL)))",
     ]
 
 
-def cell(source: Sql, heading: Sql, try_usual_key: bool) -> Sql:
-    """The text that a record shows under a heading; '' if no key is found or its value is null."""
-    rules = heading_rules(f"{source}.keys", heading)
-    if try_usual_key:
-        rules.append(f"array_position(snake_keys, {heading}.usual_key)")
-    position = f"coalesce({', '.join(rules)})"
-    return f"coalesce({_at(f'{source}.texts', position)}, '')"
+def heading_positions(key_lists: Sql, headings: Sql, try_usual_keys: bool) -> Sql:
+    """For each list of keys, the position of the key that each heading finds."""
+    rules = heading_rules("spelled", "heading")
+    if try_usual_keys:
+        rules.append("array_position(spelled.snake, heading.usual_key)")
+    positions = f"transform({headings}, heading -> coalesce({', '.join(rules)}))"
+    return f"transform(transform({key_lists}, keys -> {key_forms('keys')}), spelled -> {positions})"
+
+
+def cells_at(source: Sql, positions: Sql) -> Sql:
+    """A record's texts at the given positions; '' where no key was found or its value is null."""
+    return f"transform({positions}, nth -> coalesce({_at(f'{source}.texts', 'nth')}, ''))"

@@ -20,7 +20,7 @@ from dimwright.documents.strict_json import decode_batches
 from dimwright.functions.sql import Sql, literal
 from dimwright.model.schema import FLAG, INT, TEXT
 from dimwright.operators.latest import latest_rows
-from dimwright.operators.skew import use_all_cores
+from dimwright.operators.sizing import use_all_cores
 
 IS_ANSWERED = "coalesce(http_status < 400, false)"
 IS_DOCUMENT = "outcome <=> 'ok'"

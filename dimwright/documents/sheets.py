@@ -24,11 +24,9 @@ def unpivot_header(documents: DataFrame, ids: Sequence[str]) -> DataFrame:
     )
 
 
-def _elements(documents: DataFrame, ids: Sequence[str], sections: Sequence[Section]) -> DataFrame:
+def _by_section(documents: DataFrame, ids: Sequence[str], sections: Sequence[Section]) -> DataFrame:
     named = (record(section_name=literal(s.name), entries=s.name) for s in sections)
-    return documents.selectExpr(*ids, one_row_each(named)).selectExpr(
-        *ids, "section_name", "posexplode(entries) AS (position, entry)"
-    )
+    return documents.selectExpr(*ids, one_row_each(named))
 
 
 def _headings(sections: Sequence[Section]) -> Sql:
@@ -53,18 +51,19 @@ def flatten_sections(
     Some headings, such as '#' and 'Table/View', do not resemble their usual key and stay blank.
     ``try_usual_keys`` fills them too.
     """
-    cell = fields.cell("entry", "heading", try_usual_keys)
+    # The records of a section mostly have the same keys, and each list of keys is resolved once.
+    keys = "coalesce(entry.keys, array())"
+    positions = fields.heading_positions("key_lists", _headings(sections), try_usual_keys)
+    cells = fields.cells_at("entry", f"positions[array_position(key_lists, {keys}) - 1]")
     highlighted = any_of(_is_highlighted(section) for section in sections if section.highlight)
     return (
-        _elements(documents, ids, sections)
-        .selectExpr("*", *fields.key_forms("entry.keys"))
+        _by_section(documents, ids, sections)
+        .withColumn("key_lists", F.expr(f"array_distinct(transform(entries, entry -> {keys}))"))
+        .withColumn("positions", F.expr(positions))
+        .selectExpr("*", f"posexplode(transform(entries, entry -> {cells})) AS (nth, cells)")
         .selectExpr(
-            *ids,
-            "section_name",
-            "position + 1 AS row_no",
-            f"transform({_headings(sections)}, heading -> {cell}) AS cells",
+            *ids, "section_name", "nth + 1 AS row_no", "cells", f"{highlighted} AS highlighted"
         )
-        .withColumn("highlighted", F.expr(highlighted))
     )
 
 
@@ -73,13 +72,14 @@ def resolve_fields(documents: DataFrame, sections: Sequence[Section] = SECTIONS)
 
     Records with the same keys resolve alike, so each list of keys is resolved only once.
     """
-    rules = array(fields.heading_rules("keys", "heading"))
+    rules = array(fields.heading_rules("spelled", "heading"))
     return (
-        _elements(documents, [], sections)
-        .where("entry IS NOT NULL")
-        .groupBy("section_name", F.col("entry.keys").alias("keys"))
+        _by_section(documents, [], sections)
+        .selectExpr("section_name", "explode(entries.keys) AS keys")
+        .where("keys IS NOT NULL")
+        .groupBy("section_name", "keys")
         .agg(F.count("*").alias("records"))
-        .selectExpr("*", *fields.key_forms("keys"))
+        .withColumn("spelled", F.expr(fields.key_forms("keys")))
         .selectExpr("*", f"explode({_headings(sections)}) AS heading")
         .withColumn("found", F.expr(rules))
         .groupBy(

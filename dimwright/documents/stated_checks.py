@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dimwright.documents.fields import verbatim_fields
+from dimwright.documents.fields import verbatim_values
+from dimwright.documents.layout import SECTION_BY_NAME
 from dimwright.documents.responses import current_only, read_documents
 from dimwright.functions.sql import Sql, literal, one_row_each, record
 from dimwright.model.schema import DOUBLE, TEXT
@@ -55,7 +56,9 @@ _MEASURED = StructType().add("measure_key", TEXT).add("observed", DOUBLE).add("p
 
 def documented_checks(responses: DataFrame) -> DataFrame:
     """The health checks of each file's current document, as the model stated them."""
-    stated = verbatim_fields("entry", ["check_name", "severity", "sql_query", "expected_result"])
+    headings = SECTION_BY_NAME["health_checks"].columns
+    keys = ("check_name", "severity", "sql_query", "expected_result")
+    stated = verbatim_values("entry", {key: headings[key] for key in keys})
     return (
         current_only(read_documents(responses, ["health_checks"]))
         .selectExpr("file_id", "response_id", "posexplode(health_checks) AS (position, entry)")

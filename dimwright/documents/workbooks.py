@@ -30,7 +30,8 @@ def workbooks_to_markdown(rows: DataFrame) -> DataFrame:
     Rows are rendered and sorted in blocks that spread over the cluster, however long one sheet
     is. Only the joining of finished blocks falls to the task that has to hold the text anyway.
     """
-    body = _line(f"transform(cells, cell -> translate(left(cell, {CELL_WIDTH}), '\\n|', ' /'))")
+    body_cell = f"replace(replace(left(cell, {CELL_WIDTH}), '\\n', ' '), '|', '/')"
+    body = _line(f"transform(cells, cell -> {body_cell})")
     blocks = (
         rows.selectExpr("*", f"row_no DIV {ROWS_PER_BLOCK} AS block", f"{body} AS line")
         .groupBy("workbook_id", "sheet_no", "block")

@@ -43,8 +43,3 @@ def parse(text: Sql, data_type: T.DataType) -> Sql:
     """
     pattern = literal(rf"\A *{FORMS[type(data_type)].pattern} *\z")
     return f"IF({text} RLIKE {pattern}, TRY_CAST(trim({text}) AS {data_type.simpleString()}), NULL)"
-
-
-def is_unparsable(text: Sql, data_type: T.DataType) -> Sql:
-    """Whether text holds something other than spaces, yet spells no value of the type."""
-    return f"(trim({text}) <> '' AND {parse(text, data_type)} IS NULL)"

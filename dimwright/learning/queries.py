@@ -1,7 +1,12 @@
-"""The models as ready-made queries over a folder of Parquet tables."""
+"""The models as ready-made queries over a folder of Parquet tables.
+
+A model's report is logged and published as ``report.json`` in ``output_dir``, by default a new
+folder under ``spark.checkpoint.dir``.
+"""
 
 from __future__ import annotations
 
+import json
 import logging
 from datetime import datetime
 
@@ -12,29 +17,41 @@ from dimwright.learning.income import suggest_income_category
 from dimwright.learning.segments import learn_segments
 from dimwright.model.control import DEFAULT_RUN_TIME, EXECUTION_LOG
 from dimwright.model.customer import DIM_CUSTOMER, SOURCE_CUSTOMER
+from dimwright.sources.filesystem import Folder
+from dimwright.sources.scratch import output_folder
 from dimwright.sources.tables import read_table
+from dimwright.sources.versions import VersionedFolder
 
 logger = logging.getLogger(__name__)
 
 
+def _report(spark: SparkSession, output_dir: str | None, label: str, findings: object) -> None:
+    logger.info("%s: %s", label, findings)
+    with VersionedFolder(spark, output_folder(spark, output_dir, label)).replacing() as folder:
+        Folder(spark, folder).create_text("report.json", json.dumps(findings))
+
+
 def learn_income_category(
-    spark: SparkSession, data_dir: str, *, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Suggested income categories for unknown and held-out customers. Logs the accuracy."""
+    """Suggested income categories for unknown and held-out customers. Reports the accuracy."""
     learned = suggest_income_category(read_table(spark, data_dir, SOURCE_CUSTOMER), run_time)
-    logger.info(
-        "Income category: test accuracy %s, baseline %s",
-        learned.test_accuracy,
-        learned.baseline_accuracy,
-    )
+    accuracy = {"test": learned.test_accuracy, "baseline": learned.baseline_accuracy}
+    _report(spark, output_dir, "income-accuracy", accuracy)
     return learned.predictions
 
 
-def learn_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four segments learned from income, purchases and age. Logs each one's size and means."""
+def learn_customer_segments(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Four segments learned from income, purchases and age. Reports each one's size and means."""
     learned = learn_segments(read_table(spark, data_dir, DIM_CUSTOMER))
-    for number, cluster in enumerate(learned.clusters, start=1):
-        logger.info("Segment %d: %s", number, cluster)
+    clusters = {number: cluster._asdict() for number, cluster in enumerate(learned.clusters, 1)}
+    _report(spark, output_dir, "segments", clusters)
     return learned.assignments
 
 

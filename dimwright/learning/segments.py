@@ -1,15 +1,17 @@
 """Customer segments learned from income, purchases and age.
 
-This is k-means started from the fixed purchase bands. No pass can make clusters less tight, so the
-result is never worse than the bands that it would replace. MLlib's estimator cannot be given a
-start, hence the passes are written out; each is one aggregate that returns a row per cluster.
+MLlib's k-means finds the clusters. It promises neither to beat the fixed purchase bands nor to use
+all four clusters, so its result is checked, and improved where needed by passes that each return
+one row per cluster.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -104,11 +106,28 @@ def _refilled(points: DataFrame, centres: list[Sequence[float]]) -> list[Sequenc
     return centres
 
 
+def _fitted_centres(points: DataFrame) -> list[list[float]]:
+    vectors = points.select(array_to_vector(F.array(*_FEATURES)).alias("features"))
+    model = KMeans(k=len(PURCHASE_BANDS.labels), seed=0, tol=0.01, maxIter=50).fit(vectors)
+    return [centre.tolist() for centre in model.clusterCenters()]
+
+
+def _explained(clusters: Mapping[int, Cluster]) -> float:
+    """The part of the total sum of squares that lies between clusters; the more, the tighter."""
+    return sum(c.size * sum(mean**2 for mean in c.centre) for c in clusters.values())
+
+
 def learn_segments(dimension: DataFrame, settled_share: float = SETTLED_SHARE) -> Segmentation:
     """Cluster the customers whose income, purchases and age are all known and not negative."""
     points = _standardised_points(dimension)
     assigned = "band"
     clusters, _ = _measure(points, assigned, assigned)
+    if clusters:
+        nearest_fitted = _nearest(_fitted_centres(points))
+        fitted, _ = _measure(points, nearest_fitted, assigned)
+        if _explained(fitted) > _explained(clusters):
+            assigned, clusters = nearest_fitted, fitted
+
     may_move = (1 - settled_share) * sum(cluster.size for cluster in clusters.values())
     while clusters:
         centres = _refilled(points, [cluster.centre for cluster in clusters.values()])

@@ -43,7 +43,7 @@ class DimensionSpec:
     A target column that is no key, derivation or load stamp is copied from the source column of
     the same name. Only the ``tracked`` ones among them can trigger an update.
     ``modified_stamp`` is the source's time of last change, which incremental loads and change
-    feeds need. ``lookup_columns`` are those that readers filter by; stored files are sorted by them.
+    feeds need. Stored files are sorted by ``lookup_columns``, which readers filter by.
     """
 
     source: TableSchema
@@ -67,6 +67,10 @@ class DimensionSpec:
             (delivered, self.staging.names, self.staging.name),
             (self.staging.names, self.source.names, self.source.name),
             ([*self.tracked, *inputs], delivered, "the copied columns"),
+            (self.lookup_columns, self.target.names, self.target.name),
+            ([self.business_key], self.staging.required, "staging's required columns"),
+            ([self.business_key], self.staging.unique, "staging's keys"),
+            ([self.business_key, self.surrogate_key], self.target.unique, "the target's keys"),
         ):
             if missing := [name for name in wanted if name not in known]:
                 raise ValueError(f"{', '.join(missing)} not found in {where}")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum
 
 from pyspark.sql import types as T
@@ -92,3 +92,8 @@ class TableSchema:
     def pick(self, *names: str) -> tuple[Field, ...]:
         """The named fields, for declaring another table that shares them."""
         return tuple(self[name] for name in names)
+
+    def only(self, *names: str) -> TableSchema:
+        """The same table as a reader sees it who needs just some columns."""
+        unique = tuple(name for name in self.unique if name in names)
+        return replace(self, fields=self.pick(*names), unique=unique)

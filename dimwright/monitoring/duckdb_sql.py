@@ -56,7 +56,8 @@ DAILY_LOAD_VOLUME = """
 
 FAILURE_CAUSES = """
     SELECT regexp_replace(regexp_replace(regexp_replace(coalesce(error_message, ''),
-            '^([A-Za-z0-9_]+ failed: )+', ''), '''[^'']*''', '?', 'g'), '[0-9]+', '#', 'g') AS cause,
+            '^([A-Za-z0-9_]+ failed: )+', ''), '''[^'']*''', '?', 'g'), '[0-9]+', '#', 'g'
+        ) AS cause,
         count(*) AS failed_steps, count(*) FILTER (procedure_name = 'master') AS failed_runs,
         count(DISTINCT job_id) AS jobs, min(start_time) AS first_seen, max(start_time) AS last_seen
     FROM execution_log WHERE status = 'Failed' GROUP BY ALL"""

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimwright.functions.comparison import key_form
-from dimwright.functions.parsing import FORMS, is_unparsable, parse
+from dimwright.functions.parsing import FORMS, parse
 from dimwright.functions.sql import Sql, any_of, literal, one_row_each, record, values_where
 from dimwright.functions.text import longer_than
 from dimwright.model.schema import Default, Field, TableSchema
@@ -60,36 +60,58 @@ def value_violations(schema: TableSchema) -> list[Violation]:
     ]
 
 
-def text_violations(schema: TableSchema) -> list[Violation]:
-    """What can be wrong with a row delivered as text, where a value may not even parse."""
+def _typed_values(schema: TableSchema) -> dict[str, Sql]:
+    return {f.name: parse(f.name, f.data_type) for f in schema if not f.is_text}
+
+
+def _with_parsed(rows: DataFrame, schema: TableSchema) -> DataFrame:
+    """Add ``parsed``, a struct of the converted values.
+
+    It comes from a generator, because Spark would copy a plain expression into every filter on it
+    and so parse each value several times.
+    """
+    return rows.selectExpr("*", f"explode(array({record(**_typed_values(schema))})) AS parsed")
+
+
+def _text_violations(schema: TableSchema) -> list[Violation]:
+    """What can be wrong with a row of ``_with_parsed``, where a value may not even parse."""
     return value_violations(schema) + [
-        Violation(f.name, FORMS[type(f.data_type)].violation, is_unparsable(f.name, f.data_type))
-        for f in schema
-        if not f.is_text
+        Violation(
+            field.name,
+            FORMS[type(field.data_type)].violation,
+            f"parsed.{field.name} IS NULL AND trim({field.name}) <> ''",
+        )
+        for field in schema
+        if not field.is_text
     ]
 
 
-def is_faulty(schema: TableSchema) -> Sql:
-    """Whether a row delivered as text breaks the schema in any way."""
-    return any_of(violation.condition for violation in text_violations(schema))
+def _is_faulty(schema: TableSchema) -> Sql:
+    return any_of(violation.condition for violation in _text_violations(schema))
+
+
+def with_fault_flag(rows: DataFrame, schema: TableSchema) -> DataFrame:
+    """Add ``is_faulty``: whether a row delivered as text breaks the schema in any way."""
+    flagged = _with_parsed(rows, schema).withColumn("is_faulty", F.expr(_is_faulty(schema)))
+    return flagged.drop("parsed")
 
 
 def with_declared_types(rows: DataFrame, schema: TableSchema) -> DataFrame:
     """Convert delivered text to the schema's types, without checking it. Text is never altered."""
-    return rows.withColumns(
-        {f.name: F.expr(parse(f.name, f.data_type)) for f in schema if not f.is_text}
-    )
+    return rows.withColumns({name: F.expr(value) for name, value in _typed_values(schema).items()})
 
 
 def conform_schema(rows: DataFrame, schema: TableSchema) -> Conformed:
     """Hold rows delivered as text to a schema. Columns outside the schema pass through."""
+    parsed, typed = _with_parsed(rows, schema), _typed_values(schema)
     violations = values_where(
         (record(column_name=literal(column), violation=literal(kind), raw_value=column), condition)
-        for column, kind, condition in text_violations(schema)
+        for column, kind, condition in _text_violations(schema)
     )
+    sound, faulty = parsed.where(f"NOT {_is_faulty(schema)}"), parsed.where(_is_faulty(schema))
     return Conformed(
-        sound=with_declared_types(rows.where(f"NOT {is_faulty(schema)}"), schema),
-        faulty=rows.where(is_faulty(schema)).withColumn("violations", F.expr(violations)),
+        sound.selectExpr(*(f"parsed.{name}" if name in typed else name for name in rows.columns)),
+        faulty.selectExpr(*rows.columns, f"{violations} AS violations"),
     )
 
 
@@ -114,19 +136,20 @@ def repeated_keys(rows: DataFrame, key: str, row_id: str, within: Sequence[str]
 
 def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column with the table's rows and the column's nulls, from a single scan."""
-    return rows.selectExpr(
-        one_row_each(
-            record(column_name=literal(n), row_count="count(*)", null_count=f"count(*) - count({n})")
-            for n in columns
-        )
+    counts = (
+        record(column_name=literal(n), row_count="count(*)", null_count=f"count_if({n} IS NULL)")
+        for n in columns
     )
+    return rows.selectExpr(one_row_each(counts))
 
 
 def violation_measures(schema: TableSchema) -> dict[str, Column]:
     """Aggregates that count the typed rows breaking the schema, and name one violation."""
-    violations = value_violations(schema)
-    cases = (f"WHEN {v.condition} THEN '{v.column} is {v.kind.replace('_', ' ')}'" for v in violations)
-    first = f"CASE {' '.join(cases)} END" if violations else "CAST(NULL AS STRING)"
+    cases = " ".join(
+        f"WHEN {condition} THEN '{column} is {kind.replace('_', ' ')}'"
+        for column, kind, condition in value_violations(schema)
+    )
+    first = f"CASE {cases} END" if cases else "CAST(NULL AS STRING)"
     return {"faulty_rows": F.expr(f"count({first})"), "example_fault": F.expr(f"min({first})")}
 
 

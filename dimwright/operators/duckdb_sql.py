@@ -247,7 +247,8 @@ SEGMENT_SUMMARY = """
     FROM source_customer s GROUP BY ALL""".format(**derived("s"))
 
 SEGMENT_MIGRATION = f"""
-    SELECT IF(d.customer_id IS NULL, '(new)', coalesce(d.customer_segment, '(none)')) AS old_segment,
+    SELECT IF(d.customer_id IS NULL, '(new)', coalesce(d.customer_segment, '(none)'))
+            AS old_segment,
         coalesce(m.customer_segment, '(none)') AS new_segment, count(*) AS customers,
         count(*) FILTER (m.is_active AND NOT d.is_active) AS activated,
         count(*) FILTER (d.is_active AND NOT m.is_active) AS deactivated

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimwright.functions.sql import one_row_each, record, values_where
-from dimwright.operators.skew import estimated_bytes, lookup_join
+from dimwright.operators.sizing import estimated_bytes
+from dimwright.operators.skew import lookup_join
 from dimwright.sources.scratch import materialize_measured
 
 _LONGER_THAN_ANY_PATH = 2**40

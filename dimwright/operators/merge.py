@@ -186,10 +186,11 @@ def _pair_with_new_keys(
     Only the new business keys are sorted for numbering; whole rows are shuffled once, by the join.
     """
     after = highest_key(dimension, spec) if keys_after is None else keys_after
-    known, delivered = (with_match_key(rows, spec).select(MATCH_KEY) for rows in (dimension, source))
-    unknown = delivered.join(known, MATCH_KEY, "left_anti")
+    known, delivered = with_match_key(dimension, spec), with_match_key(source, spec)
+    unknown = delivered.select(MATCH_KEY).join(known.select(MATCH_KEY), MATCH_KEY, "left_anti")
     new_keys, _ = number_rows(unknown, [MATCH_KEY], "new_key", after)
-    return pair_rows(dimension, source, spec, how).join(new_keys, MATCH_KEY, "left")
+    numbered = with_checked_key(source, spec).join(new_keys, MATCH_KEY, "left")
+    return pair_rows(dimension, numbered, spec, how)
 
 
 def _surrogate_key(spec: DimensionSpec) -> Sql:
@@ -204,9 +205,8 @@ def _as_written(
     delivered = pairs.selectExpr(
         *leading, surrogate_key, _surviving_key(spec), *map(incoming, spec.copied)
     )
-    return delivered.selectExpr(
-        *leading, *(f"{fresh[name]} AS {name}" if name in fresh else name for name in spec.target.names)
-    )
+    columns = (f"{fresh[name]} AS {name}" if name in fresh else name for name in spec.target.names)
+    return delivered.selectExpr(*leading, *columns)
 
 
 def assign_surrogate_keys(

@@ -7,35 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dimwright.operators.sizing import broadcast_limit, estimated_bytes
 from dimwright.session import shuffle_partitions
 
 HOT_SHARE = 0.005
 """A key with this share of a table is spread over tasks. At most 200 keys can have it."""
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate of a frame's size, which for a scan is that of its files."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def _settings(rows: DataFrame):
-    return rows.sparkSession._jsparkSession.sessionState().conf()
-
-
-def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread an input that is too small to fill the cluster, ahead of costly work on each row.
-
-    A larger input has enough splits as it is, and is not shuffled.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    enough = cores * _settings(rows).filesMaxPartitionBytes() // 2
-    return rows if rows.isStreaming or estimated_bytes(rows) >= enough else rows.repartition(cores)
-
-
 def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     """At most ``1 / share`` values of a column, among them all that fill that share of its rows."""
-    found = rows.select(column).dropna().stat.freqItems([column], share)
-    return found.select(F.explode(found.columns[0]).alias(column))
+    found = rows.stat.freqItems([column], share)
+    return found.select(F.explode(found.columns[0]).alias(column)).dropna()
 
 
 def lookup_join(
@@ -57,7 +39,7 @@ def lookup_join(
     ``lookup_bytes`` replaces the optimizer's estimate where the caller knows an upper bound.
     """
     size = estimated_bytes(lookup) if lookup_bytes is None else lookup_bytes
-    if size <= _settings(rows).autoBroadcastJoinThreshold():
+    if size <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(lookup), key, how)
 
     salts = shuffle_partitions(rows.sparkSession)

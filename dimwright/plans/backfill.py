@@ -129,8 +129,7 @@ def run_backfill(
         last_writes = materialize(_last_writes(daily_actions(table.keyed(before), pending, spec)))
         nights = _counts_by_day(pending, last_writes)
         if nights:
-            keys_after = table.highest_key(before)
-            changes = _net_changes(last_writes, spec, keys_after)
-            table.apply(changes, before, keys_after, backfilled_through=max(nights).isoformat())
+            changes = _net_changes(last_writes, spec, table.highest_key(before))
+            table.apply(changes, before, backfilled_through=max(nights).isoformat())
         log.note(LOAD, {f"{day} {counts.label}": counts.total for day, counts in nights.items()})
     return nights

@@ -15,6 +15,7 @@ from dimwright.plans.load import Upstream, run_load
 from dimwright.plans.warehouse import Warehouse
 from dimwright.sources.connections import UnusableConnectionError
 from dimwright.sources.dimension_table import DimensionTable
+from dimwright.sources.versions import Version
 
 _MISSING_CONNECTION = "No Such Connection"
 
@@ -39,20 +40,22 @@ def audit_drill(warehouse: Warehouse, upstream: Upstream, run_time: datetime) ->
     return warehouse.journal.audit_trail()
 
 
-def _effect(warehouse: Warehouse, before: DataFrame) -> DataFrame:
+def _effect(warehouse: Warehouse, before: Version) -> DataFrame:
     """One row that measures the stored tables, and the dimension against an earlier version."""
-    spec = warehouse.spec
+    spec, table = warehouse.spec, warehouse.dimension
     key = spec.surrogate_key
-    differs = any_of(differs_exactly(f"old.{name}", f"new.{name}") for name in spec.target.names)
-    is_new = f"old.{spec.business_key} IS NULL"
-    dimension_rows = (
-        warehouse.dimension.read()
-        .alias("new")
-        .join(before.alias("old"), key, "left")
-        .selectExpr(key, f"{is_new} AS inserted", f"NOT {is_new} AND {differs} AS updated")
-    )
-    staging_rows = warehouse.staging.read().selectExpr("true AS staged")
-    return dimension_rows.unionByName(staging_rows, allowMissingColumns=True).selectExpr(
+    if table.current().folders == before.folders:
+        # Published folders never change, so there is nothing to compare.
+        rows = table.read().selectExpr(key, "false AS inserted", "false AS updated")
+    else:
+        differs = any_of(differs_exactly(f"old.{n}", f"new.{n}") for n in spec.target.names)
+        is_new = f"old.{spec.business_key} IS NULL"
+        pairs = table.read().alias("new").join(table.read(before).alias("old"), key, "left")
+        rows = pairs.selectExpr(
+            key, f"{is_new} AS inserted", f"NOT {is_new} AND {differs} AS updated"
+        )
+    staged = warehouse.staging.read().selectExpr("true AS staged")
+    return rows.unionByName(staged, allowMissingColumns=True).selectExpr(
         "count(staged) AS staging_rows",
         "count(inserted) AS dimension_rows",
         f"count(DISTINCT {key}) AS distinct_keys",
@@ -69,7 +72,7 @@ def restart_drill(warehouse: Warehouse, upstream: Upstream, run_time: datetime)
     """
     attempts = []
     for attempt, (stops, skip_extract) in enumerate([(True, False), (False, True), (False, False)]):
-        before = warehouse.dimension.read()
+        before = warehouse.dimension.current()
         reopened = Warehouse(warehouse.spark, warehouse.root, warehouse.spec)
         if stops:
             table = warehouse.dimension

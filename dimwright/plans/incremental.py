@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dimwright.functions.sql import literal
 from dimwright.model.control import DEFAULT_CONNECTION
-from dimwright.operators import merge
+from dimwright.operators.merge import ACTION
 from dimwright.plans.load import Upstream, run_load
 from dimwright.plans.warehouse import Warehouse
 
@@ -44,7 +44,7 @@ def run_incremental_load(
     if (stamp := spec.modified_stamp) is None:
         raise ValueError(f"{spec.source.name} declares no modified_stamp")
     mark = extracted_through(warehouse)
-    before = warehouse.dimension.keyed()
+    before = warehouse.dimension.current()
     run_load(
         warehouse,
         upstream,
@@ -54,10 +54,5 @@ def run_incremental_load(
         only_where=mark and f"{stamp} IS NULL OR {stamp} > {literal(mark)}",
         marks={"extracted_through": run_time.isoformat()},
     )
-    staged = merge.with_match_key(warehouse.staging.read(), spec)
-    return merge.pair_rows(before, staged, spec, "right").selectExpr(
-        merge.incoming(spec.business_key),
-        merge.incoming(stamp),
-        f"{merge.merge_action(spec)} AS {merge.ACTION}",
-        f"{merge.stored(spec.surrogate_key)} AS stored_key",
-    )
+    outcomes = warehouse.dimension.with_outcomes(warehouse.staging.read(), before)
+    return outcomes.select(spec.business_key, stamp, ACTION, "stored_key")

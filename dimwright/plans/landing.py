@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from dimwright.model import control
 from dimwright.model.control import FAILED, SUCCESS
 from dimwright.model.dimension import DimensionSpec
-from dimwright.operators import merge
-from dimwright.operators.constraints import conform_schema, is_faulty, with_declared_types
+from dimwright.operators.constraints import conform_schema, with_declared_types, with_fault_flag
 from dimwright.operators.latest import latest_rows
 from dimwright.operators.merge import ACTION, INSERT, MATCH_KEY, UNCHANGED, UPDATE
 from dimwright.operators.skew import lookup_join
@@ -32,16 +31,18 @@ QUARANTINED, SUPERSEDED = "QUARANTINED", "SUPERSEDED"
 
 def batch_verdicts(landing: DataFrame, spec: DimensionSpec) -> DataFrame:
     """Each delivery's rows, faulty rows and repeated ids, and whether it may be staged."""
+    status = f"IF(faulty_rows + repeated_ids = 0, '{SUCCESS}', '{FAILED}')"
     return (
-        landing.groupBy("batch_id", spec.match_key().alias("id"))
-        .agg(F.count("*").alias("copies"), F.expr(f"count_if({is_faulty(spec.staging)}) AS faulty"))
+        with_fault_flag(landing, spec.staging)
+        .groupBy("batch_id", spec.match_key().alias("id"))
+        .agg(F.count("*").alias("copies"), F.count_if("is_faulty").alias("faulty"))
         .groupBy("batch_id")
         .agg(
             F.sum("copies").alias("row_count"),
             F.sum("faulty").alias("faulty_rows"),
             F.expr("count_if(id IS NOT NULL AND copies > 1) AS repeated_ids"),
         )
-        .withColumn("status", F.expr(f"IF(faulty_rows + repeated_ids = 0, '{SUCCESS}', '{FAILED}')"))
+        .withColumn("status", F.expr(status))
     )
 
 
@@ -75,25 +76,25 @@ def gate_batches(warehouse: Warehouse, landing: DataFrame) -> DataFrame:
 
 
 def _row_outcomes(
-    landing: DataFrame, winners: DataFrame, before: DataFrame, spec: DimensionSpec
+    landing: DataFrame, winners: DataFrame, quarantined: DataFrame, spec: DimensionSpec
 ) -> DataFrame:
-    """What became of every landing row, given each id's winning row and the dimension before."""
-    decided = merge.pair_rows(before, winners, spec, "right").selectExpr(
-        MATCH_KEY,
-        f"{merge.incoming('landing_id')} AS winner",
-        f"{merge.merge_action(spec)} AS {ACTION}",
-        f"{merge.stored(spec.surrogate_key)} AS stored_key",
-    )
+    """What became of every landing row, given each id's winning row with its outcome."""
     identity = ["landing_id", "batch_id", spec.business_key]
-    sound_key = F.when(~F.expr(is_faulty(spec.staging)), spec.match_key()).alias(MATCH_KEY)
-    outcome = (
-        F.when(F.isnull(MATCH_KEY), QUARANTINED)
-        .when(F.col("landing_id") != F.col("winner"), SUPERSEDED)
-        .otherwise(F.col(ACTION))
+    rows = landing.select(*identity, spec.match_key().alias(MATCH_KEY))
+    decided = winners.selectExpr(MATCH_KEY, "landing_id AS winner", ACTION, "stored_key")
+    return (
+        lookup_join(rows, decided, MATCH_KEY, spread_by=["landing_id"])
+        .join(quarantined.selectExpr("landing_id", "true AS set_aside"), "landing_id", "left")
+        .selectExpr(
+            *identity,
+            f"""CASE
+                WHEN set_aside THEN '{QUARANTINED}'
+                WHEN landing_id <> winner THEN '{SUPERSEDED}'
+                ELSE {ACTION}
+            END AS outcome""",
+            "IF(set_aside, NULL, stored_key) AS stored_key",
+        )
     )
-    return lookup_join(
-        landing.select(*identity, sound_key), decided, MATCH_KEY, spread_by=["landing_id"]
-    ).select(*identity, outcome.alias("outcome"), "stored_key")
 
 
 def load_with_quarantine(warehouse: Warehouse, landing: DataFrame, run_time: datetime) -> DataFrame:
@@ -107,7 +108,7 @@ def load_with_quarantine(warehouse: Warehouse, landing: DataFrame, run_time: dat
     sound, faulty = conform_schema(landing, spec.staging)
     quarantine = PlainTable(spark, warehouse.path("quarantine"), faulty.schema)
     latest = latest_rows(sound.withColumn(MATCH_KEY, spec.match_key()), [MATCH_KEY], ["landing_id"])
-    before = warehouse.dimension.keyed()
+    before = warehouse.dimension.current()
     log = warehouse.journal.new_run()
     with log.step(LANDING, control.START_STEP) as step:
         step.rows_affected, quarantined, winners = run_together(
@@ -123,4 +124,5 @@ def load_with_quarantine(warehouse: Warehouse, landing: DataFrame, run_time: dat
             UNCHANGED: staged - merged.total,
         }
         log.note(LANDING, outcomes)
-    return _row_outcomes(landing, winners, before, spec)
+    decided = warehouse.dimension.with_outcomes(winners, before)
+    return _row_outcomes(landing, decided, quarantine.read(), spec)

@@ -11,7 +11,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dimwright.model.control import CONNECTION_CONFIG, DEFAULT_RUN_TIME
+from dimwright.model.control import CONNECTION_CONFIG, DEFAULT_CONNECTION, DEFAULT_RUN_TIME
 from dimwright.model.customer import (
     CUSTOMER,
     CUSTOMER_FEED,
@@ -38,7 +38,7 @@ from dimwright.sources.tables import read_table, read_tables, select_declared, t
 FIRST_PART_LOAD = datetime(1995, 7, 1)
 
 
-def customer_warehouse(
+def _warehouse(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None,
@@ -55,9 +55,9 @@ def customer_warehouse(
     return warehouse
 
 
-def _local_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    # Read with the files' own schema: under a declared one, a dropped column would load as nulls.
-    return spark.read.parquet(table_path(data_dir, SOURCE_CUSTOMER))
+def _upstream(spark: SparkSession, data_dir: str, with_connections: bool = False) -> Upstream:
+    connections = read_table(spark, data_dir, CONNECTION_CONFIG) if with_connections else None
+    return Upstream(table_path(data_dir, SOURCE_CUSTOMER), connections)
 
 
 def load_dimension(
@@ -66,11 +66,20 @@ def load_dimension(
     *,
     run_time: datetime = DEFAULT_RUN_TIME,
     output_dir: str | None = None,
+    connection_name: str = DEFAULT_CONNECTION,
+    use_local_source: bool = True,
+    skip_extract: bool = False,
 ) -> DataFrame:
     """Run the whole customer load and return the published dimension."""
-    warehouse = customer_warehouse(spark, data_dir, output_dir)
-    upstream = Upstream(_local_source(spark, data_dir))
-    run_load(warehouse, upstream, run_time=run_time, use_local_source=True)
+    warehouse = _warehouse(spark, data_dir, output_dir, with_staging=skip_extract)
+    run_load(
+        warehouse,
+        _upstream(spark, data_dir, with_connections=not use_local_source),
+        run_time=run_time,
+        connection_name=connection_name,
+        use_local_source=use_local_source,
+        skip_extract=skip_extract,
+    )
     return warehouse.dimension.read()
 
 
@@ -82,8 +91,8 @@ def initial_load(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Build the customer dimension from nothing, with surrogate keys from 1."""
-    warehouse = customer_warehouse(spark, data_dir, output_dir, with_dimension=False)
-    upstream = Upstream(_local_source(spark, data_dir))
+    warehouse = _warehouse(spark, data_dir, output_dir, with_dimension=False)
+    upstream = _upstream(spark, data_dir)
     run_load(warehouse, upstream, run_time=run_time, use_local_source=True)
     return warehouse.dimension.read()
 
@@ -96,9 +105,9 @@ def reload_from_staging(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Merge what staging already holds, without touching the source."""
-    warehouse = customer_warehouse(spark, data_dir, output_dir, with_staging=True)
-    run_load(warehouse, run_time=run_time, skip_extract=True)
-    return warehouse.dimension.read()
+    return load_dimension(
+        spark, data_dir, run_time=run_time, output_dir=output_dir, skip_extract=True
+    )
 
 
 def merge_strict(
@@ -109,8 +118,8 @@ def merge_strict(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Run a load that also picks up untracked columns and differences of case, spaces or null."""
-    warehouse = customer_warehouse(spark, data_dir, output_dir)
-    upstream = Upstream(_local_source(spark, data_dir))
+    warehouse = _warehouse(spark, data_dir, output_dir)
+    upstream = _upstream(spark, data_dir)
     run_load(
         warehouse, upstream, run_time=run_time, use_local_source=True, comparison=Comparison.STRICT
     )
@@ -119,17 +128,16 @@ def merge_strict(
 
 def extract_local(spark: SparkSession, data_dir: str) -> DataFrame:
     """The local source table under its declared schema."""
-    return select_declared(_local_source(spark, data_dir), SOURCE_CUSTOMER)
+    source = spark.read.parquet(table_path(data_dir, SOURCE_CUSTOMER))
+    return select_declared(source, SOURCE_CUSTOMER)
 
 
 def extract_to_staging(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Replace staging with a validated copy of the local source, and return staging."""
-    warehouse = customer_warehouse(
-        spark, data_dir, output_dir, with_dimension=False, with_staging=True
-    )
-    upstream = Upstream(_local_source(spark, data_dir))
+    warehouse = _warehouse(spark, data_dir, output_dir, with_dimension=False, with_staging=True)
+    upstream = _upstream(spark, data_dir)
     load.extract_to_staging(warehouse, upstream, use_local_source=True)
     return warehouse.staging.read()
 
@@ -138,7 +146,7 @@ def publish_dimension(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the dimension in its own layout, replace it with itself, and return what is read."""
-    table = customer_warehouse(spark, data_dir, output_dir, with_dimension=False).dimension
+    table = _warehouse(spark, data_dir, output_dir, with_dimension=False).dimension
     table.replace(read_table(spark, data_dir, DIM_CUSTOMER))
     table.compact()
     return table.read()
@@ -167,8 +175,8 @@ def incremental_load(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Load the customers modified since the last load, and say what became of each."""
-    warehouse = customer_warehouse(spark, data_dir, output_dir)
-    upstream = Upstream(_local_source(spark, data_dir))
+    warehouse = _warehouse(spark, data_dir, output_dir)
+    upstream = _upstream(spark, data_dir)
     return run_incremental_load(warehouse, upstream, run_time=run_time, use_local_source=True)
 
 
@@ -176,7 +184,7 @@ def backfill_daily_loads(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Catch up on one nightly load per day of the change feed, and return the dimension."""
-    warehouse = customer_warehouse(spark, data_dir, output_dir)
+    warehouse = _warehouse(spark, data_dir, output_dir)
     run_backfill(warehouse, read_table(spark, data_dir, CUSTOMER_FEED))
     return warehouse.dimension.read()
 
@@ -189,7 +197,7 @@ def repair_derived_columns(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Refresh stale ages and wrong derived values, and return what was repaired."""
-    repaired = run_repair(customer_warehouse(spark, data_dir, output_dir), run_time)
+    repaired = run_repair(_warehouse(spark, data_dir, output_dir), run_time)
     return repaired.select("customer_key", *CUSTOMER.derived, "load_date", "repaired_columns")
 
 
@@ -197,7 +205,7 @@ def gate_landing_batches(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Stage the deliveries that are wholly sound, and return the verdict on each."""
-    warehouse = customer_warehouse(spark, data_dir, output_dir, with_dimension=False)
+    warehouse = _warehouse(spark, data_dir, output_dir, with_dimension=False)
     return landing.gate_batches(warehouse, read_table(spark, data_dir, CUSTOMER_LANDING))
 
 
@@ -209,7 +217,7 @@ def load_landing_with_quarantine(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Load the sound landing rows, quarantine the others, and return each row's outcome."""
-    warehouse = customer_warehouse(spark, data_dir, output_dir)
+    warehouse = _warehouse(spark, data_dir, output_dir)
     delivered = read_table(spark, data_dir, CUSTOMER_LANDING)
     return landing.load_with_quarantine(warehouse, delivered, run_time)
 
@@ -234,17 +242,16 @@ def load_audit_trail(
     spark: SparkSession, data_dir: str, *, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """The log of a full load, a load without extract and a failing load, in a trial warehouse."""
-    connections = read_table(spark, data_dir, CONNECTION_CONFIG)
-    upstream = Upstream(_local_source(spark, data_dir), connections)
-    return drills.audit_drill(customer_warehouse(spark, data_dir, None), upstream, run_time)
+    upstream = _upstream(spark, data_dir, with_connections=True)
+    return drills.audit_drill(_warehouse(spark, data_dir, None), upstream, run_time)
 
 
 def load_restart(
     spark: SparkSession, data_dir: str, *, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """What a stopped load, its restart and a further load each do to a trial warehouse."""
-    upstream = Upstream(_local_source(spark, data_dir))
-    return drills.restart_drill(customer_warehouse(spark, data_dir, None), upstream, run_time)
+    upstream = _upstream(spark, data_dir)
+    return drills.restart_drill(_warehouse(spark, data_dir, None), upstream, run_time)
 
 
 def load_part_dimension(
@@ -257,7 +264,8 @@ def load_part_dimension(
     """Load the part dimension as it stood in mid-1995, bring it up to date, and return it."""
     catalog, lines = read_tables(spark, data_dir, PART_CATALOG, ORDER_LINES)
     warehouse = Warehouse(spark, output_folder(spark, output_dir, "warehouse"), PART)
-    for as_of in (FIRST_PART_LOAD, None):
+    is_new = not warehouse.dimension.current().number
+    for as_of in (FIRST_PART_LOAD, None) if is_new else (None,):
         upstream = Upstream(part_snapshot(catalog, lines, as_of))
         run_load(warehouse, upstream, run_time=as_of or run_time, use_local_source=True)
     return warehouse.dimension.read()

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimwright.functions.sql import Sql, array, literal, one_row_each, record
+from dimwright.functions.sql import Sql, array, literal, looked_up, one_row_each, record
 from dimwright.functions.text import as_text, value_pattern
 from dimwright.model.dimension import DimensionSpec
 from dimwright.model.schema import Field, TableSchema
@@ -26,10 +26,6 @@ class Dataset(NamedTuple):
     schema_name: str = "default"
 
 
-def _optional_text(text: str | None) -> Sql:
-    return f"CAST({literal(text)} AS STRING)"
-
-
 def profile_datasets(datasets: Sequence[Dataset]) -> DataFrame:
     """Each table's role, size and newest time."""
     profiles = (
@@ -59,6 +55,49 @@ def _value_counts(rows: DataFrame, schema: TableSchema) -> DataFrame:
     )
 
 
+def _column_measures(rows: DataFrame, schema: TableSchema, counts: DataFrame) -> DataFrame:
+    """One row per column with its nulls, distinct values, range and longest value.
+
+    Text is measured on its distinct values. Numbers and dates do not sort as their text does, so a
+    second scan, of those columns only, finds their range.
+    """
+
+    def extreme(function: str, field: Field) -> Sql:
+        found = f"{function}({field.name})"
+        return "CAST(NULL AS STRING)" if field.is_text else as_text(found, field.data_type)
+
+    typed = rows.selectExpr(
+        one_row_each(
+            record(
+                column_number=literal(number),
+                column_name=literal(field.name),
+                table_rows="count(*)",
+                typed_min=extreme("min", field),
+                typed_max=extreme("max", field),
+            )
+            for number, field in enumerate(schema, start=1)
+        )
+    )
+    texts = counts.groupBy("column_number").agg(
+        F.sum("value_count").alias("filled"),
+        F.count("*").alias("different"),
+        F.min("value").alias("text_min"),
+        F.max("value").alias("text_max"),
+        F.max(F.length("value")).alias("max_length"),
+    )
+    return typed.join(F.broadcast(texts), "column_number", "left").selectExpr(
+        "column_number",
+        "column_name",
+        "filled",
+        "table_rows - coalesce(filled, 0) AS null_count",
+        "coalesce(different, 0) AS distinct_count",
+        "filled <=> different AS is_unique",
+        "coalesce(typed_min, text_min) AS min_value",
+        "coalesce(typed_max, text_max) AS max_value",
+        "max_length",
+    )
+
+
 def profile_columns(
     rows: DataFrame, schema: TableSchema, spec: DimensionSpec | None = None
 ) -> DataFrame:
@@ -67,52 +106,35 @@ def profile_columns(
     If the table is the target of ``spec``, each column's role is given too.
     """
 
-    def described(number: int, field: Field) -> Sql:
-        return record(
-            table_name=literal(schema.name),
-            column_name=literal(field.name),
-            column_number=literal(number),
-            data_type=literal(field.type_text),
-            is_required=literal(field.required),
-            default_value=_optional_text(field.default_text),
-            column_type=_optional_text(spec and spec.role(field.name).value),
-            null_count=f"count(*) - count({field.name})",
-            sample_value=as_text(f"min({field.name})", field.data_type),
-        )
+    def declared(describe: Callable[[Field], object]) -> Sql:
+        return looked_up("column_name", {field.name: describe(field) for field in schema})
 
-    columns = rows.selectExpr(one_row_each(described(*nth) for nth in enumerate(schema, start=1)))
-    distinct = (
-        _value_counts(rows, schema)
-        .groupBy("column_number")
-        .agg(F.count("*").alias("distinct_count"), F.max("value_count").alias("most_copies"))
-    )
-    return columns.join(F.broadcast(distinct), "column_number", "left").selectExpr(
-        *columns.columns[:-1],
-        "coalesce(distinct_count, 0) AS distinct_count",
-        "coalesce(most_copies, 1) = 1 AS is_unique",
-        "sample_value",
+    role = declared(lambda field: spec.role(field.name).value) if spec else "NULL"
+    return _column_measures(rows, schema, _value_counts(rows, schema)).selectExpr(
+        f"{literal(schema.name)} AS table_name",
+        "column_name",
+        "column_number",
+        f"{declared(lambda field: field.type_text)} AS data_type",
+        f"{declared(lambda field: field.required)} AS is_required",
+        f"CAST({declared(lambda field: field.default_text)} AS STRING) AS default_value",
+        f"CAST({role} AS STRING) AS column_type",
+        "null_count",
+        "distinct_count",
+        "is_unique",
+        "min_value AS sample_value",
     )
 
 
 def profile_domains(rows: DataFrame, schema: TableSchema, top: int = 10) -> DataFrame:
     """Each column's ``top`` most common values, with its range and its longest value."""
-    ranges = rows.selectExpr(
-        one_row_each(
-            record(
-                column_number=literal(number),
-                column_name=literal(field.name),
-                min_value=as_text(f"min({field.name})", field.data_type),
-                max_value=as_text(f"max({field.name})", field.data_type),
-                max_length=f"max(length({as_text(field.name, field.data_type)}))",
-            )
-            for number, field in enumerate(schema, start=1)
-        )
-    )
+    counts = _value_counts(rows, schema)
+    # Because the condition needs the counts, both uses of them share one shuffle.
+    ranges = _column_measures(rows, schema, counts).where("filled > 0")
     # Spark applies the limit before this window's shuffle too, so no task gets a whole column.
     rank = "row_number() OVER (PARTITION BY column_number ORDER BY value_count DESC, value)"
-    common = _value_counts(rows, schema).selectExpr("*", f"{rank} AS value_rank")
     return (
-        common.where(F.col("value_rank") <= top)
+        counts.selectExpr("*", f"{rank} AS value_rank")
+        .where(F.col("value_rank") <= top)
         .join(F.broadcast(ranges), "column_number")
         .selectExpr(
             "column_name",

@@ -72,12 +72,13 @@ COMMON_VALUES = union_of(
     for name in DIMENSION_COLUMNS
 )
 
+_EXPECTED = dict.fromkeys(_INPUTS, "NULL") | _RULES
 MAPPING_DISAGREEMENTS = union_of(
     f"""SELECT '{name}' AS target_column, {number} AS mapping_number,
             CAST({_INPUTS.get(name, [name])} AS VARCHAR[]) AS source_columns,
             {name == "customer_id"} AS is_join_key, count(*) AS rows_compared,
             CASE WHEN len(source_columns) > 0 THEN count(*) FILTER (
-                d.{name} IS DISTINCT FROM {_RULES.get(name, "NULL" if name in _INPUTS else f"s.{name}")}
+                d.{name} IS DISTINCT FROM {_EXPECTED.get(name, f"s.{name}")}
             ) END AS disagreeing_rows
         FROM staging_customer s JOIN dim_customer d ON {same_customer()}"""
     for number, name in enumerate(DIMENSION_COLUMNS, start=1)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from dimwright.functions.sql import values_where
 from dimwright.operators.graph import connected_components
 from dimwright.operators.latest import newest_rows
-from dimwright.operators.skew import estimated_bytes, lookup_join
+from dimwright.operators.sizing import estimated_bytes
+from dimwright.operators.skew import lookup_join
 
 MIN_PHONE_DIGITS = 7
 MAX_HOLDERS = 20

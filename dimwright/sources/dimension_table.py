@@ -2,25 +2,25 @@
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import replace
+from collections.abc import Sequence
 from datetime import datetime
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from dimwright.functions.sql import literal
 from dimwright.model.dimension import Comparison, DimensionSpec
+from dimwright.model.schema import TEXT
 from dimwright.operators import merge
 from dimwright.operators.constraints import require_keys
-from dimwright.operators.merge import MATCH_KEY, MergeCounts
-from dimwright.session import shuffle_partitions
+from dimwright.operators.merge import ACTION, MATCH_KEY, MergeCounts
+from dimwright.operators.sizing import partitions_for
+from dimwright.session import run_together
+from dimwright.sources.buckets import read_bucketed, write_bucketed
 from dimwright.sources.scratch import observed, scratch_scope, write_measured
 from dimwright.sources.stored import UpsertTable
-from dimwright.sources.tables import select_declared
+from dimwright.sources.tables import no_rows, select_declared
 from dimwright.sources.versions import Version
 
 _BUCKET_KEY = "bucket_key"
@@ -31,7 +31,8 @@ class DimensionTable(UpsertTable):
 
     Full copies are bucketed by the match key, so a merge shuffles the incoming rows but not the
     stored ones, and sorted within files by the lookup columns, so a lookup skips most of them. A
-    merge writes only the rows that it changes. ``buckets`` defaults to the shuffle partitions.
+    merge writes only the rows that it changes. Unless ``buckets`` is given, each full copy gets as
+    many as suit its size.
     """
 
     def __init__(
@@ -39,13 +40,13 @@ class DimensionTable(UpsertTable):
     ) -> None:
         super().__init__(spark, root, spec.target.struct, MATCH_KEY)
         self.spec = spec
-        self.buckets = buckets or shuffle_partitions(spark)
+        self._buckets = buckets
 
     def current(self) -> Version:
         version = super().current()
-        case_sensitive = version.marks.get("case_sensitive", self.spec.case_sensitive)
-        self._require_case_rule(case_sensitive)
-        return replace(version, marks={**version.marks, "case_sensitive": case_sensitive})
+        marks = {"case_sensitive": self.spec.case_sensitive, "highest_key": 0, **version.marks}
+        self._require_case_rule(marks["case_sensitive"])
+        return Version(version.number, version.folders, marks)
 
     def read(self, version: Version | None = None) -> DataFrame:
         return self.keyed(version).drop(MATCH_KEY)
@@ -54,29 +55,26 @@ class DimensionTable(UpsertTable):
         """The rows with their match key, on which a join makes use of the buckets."""
         return self._assemble(version or self.current())
 
+    def highest_key(self, version: Version) -> int:
+        """The highest surrogate key ever given out. No key is used a second time."""
+        return version.marks["highest_key"]
+
     def adopt(self, path: str) -> None:
         """Take existing Parquet data as the dimension, where it lies, if its keys hold.
 
         It is not bucketed until ``compact`` is called or enough has changed.
         """
-        self._require_keys(self._scan([path]))
-        self.publish(self.current(), [path], buckets=None, highest_key=None)
+        before, rows = self.current(), self._scan([path])
+        highest_key = self._checked_highest_key(rows, before)
+        self.publish(before, [path], buckets=None, highest_key=highest_key)
 
     def replace(self, rows: DataFrame) -> None:
         """Make rows the whole dimension, or raise ``ConstraintError`` if their keys do not hold."""
-        before = self.current()
-        rows = select_declared(rows, self.spec.target)
-        self._require_keys(rows)
+        before, rows = self.current(), select_declared(rows, self.spec.target)
+        highest_key = self._checked_highest_key(rows, before)
         with self.draft() as folder:
-            measured = self._write_full_copy(rows, folder)
-        self.publish(before, [folder], buckets=self.buckets, **measured)
-
-    def highest_key(self, version: Version) -> int:
-        """The highest surrogate key given out so far."""
-        known = version.marks.get("highest_key")
-        if known is None and version.folders:
-            return merge.highest_key(self._scan(version.folders), self.spec)
-        return known or 0
+            buckets = self._write_full_copy(rows, folder)["buckets"]
+        self.publish(before, [folder], buckets=buckets, highest_key=highest_key)
 
     def merge(
         self,
@@ -92,38 +90,74 @@ class DimensionTable(UpsertTable):
         keys_after = self.highest_key(before)
         with scratch_scope(self.spark):
             changes = merge.changed_rows(self.keyed(before), source, spec, run_time, keys_after)
-            return self.apply(changes, before, keys_after, **marks)
+            return self.apply(changes, before, **marks)
 
-    def apply(
-        self, changes: DataFrame, before: Version, keys_after: int | None = None, **marks: Any
-    ) -> MergeCounts:
+    def apply(self, changes: DataFrame, before: Version, **marks: Any) -> MergeCounts:
         """Publish rows that were inserted into or updated in version ``before``.
 
-        ``changes`` has the dimension's columns and the action. If it has inserts, ``keys_after``
-        is the ``highest_key`` that their surrogate keys follow without gaps.
+        ``changes`` has the dimension's columns and the action. The surrogate keys of its inserts
+        must follow ``highest_key`` without gaps.
         """
         with self.draft() as folder:
             if before.folders:
                 measured = write_measured(changes, folder, **merge.action_counts())
             else:
                 measured = self._write_full_copy(changes, folder, **merge.action_counts())
-                marks["buckets"] = self.buckets
+                marks["buckets"] = measured["buckets"]
         counts = MergeCounts(measured["inserts"], measured["updates"])
-        if keys_after is not None:
-            marks["highest_key"] = keys_after + counts.inserts
-        self._publish_changes(before, folder if counts.total else None, **marks)
+        written = folder if counts.total else None
+        marks |= {"highest_key": self.highest_key(before) + counts.inserts, "last_changes": written}
+        self._publish_changes(before, written, **marks)
         return counts
 
+    def last_changes(self) -> DataFrame:
+        """The rows that the latest merge inserted or updated, each with its action."""
+        struct = StructType([StructField(ACTION, TEXT), *self.struct])
+        if folder := self.current().marks.get("last_changes"):
+            return self.spark.read.schema(struct).parquet(folder)
+        return no_rows(self.spark, struct)
+
+    def with_outcomes(self, source: DataFrame, before: Version) -> DataFrame:
+        """Add to rows just merged into ``before`` their action and the ``stored_key`` they had."""
+        stored_keys = self.keyed(before).selectExpr(
+            MATCH_KEY, f"{self.spec.surrogate_key} AS stored_key"
+        )
+        actions = merge.with_match_key(self.last_changes(), self.spec).select(MATCH_KEY, ACTION)
+        return (
+            merge.with_match_key(source, self.spec)
+            .join(stored_keys, MATCH_KEY, "left")
+            .join(actions, MATCH_KEY, "left")
+            .fillna({ACTION: merge.UNCHANGED})
+        )
+
     def _require_case_rule(self, case_sensitive: bool) -> None:
         if case_sensitive != self.spec.case_sensitive:
             raise ValueError("A stored dimension cannot change whether case counts in its keys")
 
-    def _require_keys(self, rows: DataFrame) -> None:
-        require_keys(rows, self.spec.target, self.spec.case_sensitive)
+    def _checked_highest_key(self, rows: DataFrame, before: Version) -> int:
+        """Check the keys of rows that come from outside, and find the new ``highest_key``."""
+        spec = self.spec
+        _, highest_key = run_together(
+            self.spark,
+            [
+                lambda: require_keys(rows, spec.target, spec.case_sensitive),
+                lambda: merge.highest_key(rows, spec),
+            ],
+        )
+        return max(highest_key, self.highest_key(before)) if before.number else highest_key
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         return merge.with_match_key(super()._scan(folders), self.spec)
 
+    def _full_copy(self, version: Version) -> DataFrame:
+        buckets = version.marks.get("buckets")
+        if not (buckets and version.folders):
+            return super()._full_copy(version)
+        target = self.spec.target
+        struct = target.struct.add(_BUCKET_KEY, target[self.spec.business_key].data_type)
+        rows = read_bucketed(self.spark, version.folders[0], struct, _BUCKET_KEY, buckets)
+        return rows.withColumnRenamed(_BUCKET_KEY, MATCH_KEY)
+
     def _changes(self, version: Version) -> DataFrame:
         # Laid out like the full copy, their union with it still needs no shuffle for a join.
         changes, buckets = super()._changes(version), version.marks.get("buckets")
@@ -131,44 +165,17 @@ class DimensionTable(UpsertTable):
 
     def _rewritten(self, version: Version) -> Version:
         with self.draft() as folder:
-            self._write_full_copy(self._assemble(version), folder)
-        return Version(version.number, (folder,), {**version.marks, "buckets": self.buckets})
-
-    @contextmanager
-    def _catalog_name(self) -> Iterator[str]:
-        """A short-lived name for an external table, as Spark knows buckets only by its catalog."""
-        name = f"{self.spec.target.name}_{uuid.uuid4().hex}"
-        try:
-            yield name
-        finally:
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            buckets = self._write_full_copy(self._assemble(version), folder)["buckets"]
+        return Version(version.number, (folder,), {**version.marks, "buckets": buckets})
 
     def _write_full_copy(self, rows: DataFrame, folder: str, **measures: Column) -> dict[str, Any]:
-        laid_out = (
+        """Write rows in the dimension's layout; return ``measures`` and the ``buckets`` used."""
+        buckets = self._buckets or partitions_for(rows)
+        laid_out, observation = observed(
             merge.with_match_key(rows, self.spec)
-            .repartition(self.buckets, MATCH_KEY)
-            .withColumnRenamed(MATCH_KEY, _BUCKET_KEY)
+            .repartition(buckets, MATCH_KEY)
+            .withColumnRenamed(MATCH_KEY, _BUCKET_KEY),
+            {"rows": F.count("*"), **measures},
         )
-        measures["highest_key"] = F.max(self.spec.surrogate_key)
-        laid_out, observation = observed(laid_out, measures)
-        writer = laid_out.write.bucketBy(self.buckets, _BUCKET_KEY)
-        with self._catalog_name() as name:
-            writer.sortBy(*self.spec.lookup_columns, _BUCKET_KEY).saveAsTable(
-                name, format="parquet", path=folder
-            )
-        return observation.get
-
-    def _full_copy(self, version: Version) -> DataFrame:
-        buckets = version.marks.get("buckets")
-        if not (buckets and version.folders):
-            return super()._full_copy(version)
-        target = self.spec.target
-        columns = ", ".join(f"{field.name} {field.data_type.simpleString()}" for field in target)
-        key_type = target[self.spec.business_key].data_type.simpleString()
-        with self._catalog_name() as name:
-            self.spark.sql(
-                f"CREATE TABLE {name} ({columns}, {_BUCKET_KEY} {key_type}) USING parquet"
-                f" CLUSTERED BY ({_BUCKET_KEY}) INTO {buckets} BUCKETS"
-                f" LOCATION {literal(version.folders[0])}"
-            )
-            return self.spark.table(name).withColumnRenamed(_BUCKET_KEY, MATCH_KEY)
+        write_bucketed(laid_out, folder, _BUCKET_KEY, buckets, self.spec.lookup_columns)
+        return {**observation.get, "buckets": buckets}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -34,6 +35,20 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._at("")))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def last_number(self, name: str) -> int:
+        """How many entries there are that ``name.format(n)`` names, for n from 1 without gaps.
+
+        A few probes find out, where a listing would take longer with every entry.
+        """
+
+        def is_missing(number: int) -> bool:
+            return not self._fs.exists(self._at(name.format(number)))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
     def size(self) -> int:
         """The bytes of all files below the folder."""
         return self._fs.getContentSummary(self._at("")).getLength()

@@ -26,6 +26,7 @@ from dimwright.sources.tables import no_rows
 ENTRIES_PER_RUN = 10**9
 """A log id is the run's number times this, plus the entry's number within the run."""
 
+_RUN_FOLDER = "{:09d}"
 _MESSAGE_LIMIT = LOG_EVENTS["error_message"].max_length
 
 
@@ -44,13 +45,18 @@ class Step:
 
 
 class RunLog:
-    """Writes the entries of one run, numbered in the order in which they start."""
+    """Writes the entries of one run, numbered in the order in which they start.
+
+    Once the run knows its connection it sets ``config_id``, and ``password``, which is then blanked
+    out of any message that happens to quote it.
+    """
 
     def __init__(
         self, folder: Folder, number: int, job_id: int, clock: Callable[[], datetime]
     ) -> None:
         self.job_id = job_id
         self.config_id = 0
+        self.password: str | None = None
         self._folder = folder
         self._clock = clock
         self._last_id = number * ENTRIES_PER_RUN
@@ -66,6 +72,8 @@ class RunLog:
         self._write([self._event(step, 2, SUCCESS)])
 
     def fail(self, step: Step, message: str) -> None:
+        if self.password:
+            message = message.replace(self.password, "***")
         self._write([self._event(step, 2, FAILED, message[:_MESSAGE_LIMIT])])
 
     def note(self, procedure_name: str, rows_by_step: Mapping[str, int | None]) -> None:
@@ -107,7 +115,8 @@ class RunLog:
         own = [name for name in LOG_EVENTS.names if name in numbered.columns]
         others = (f"{value} AS {name}" for name, value in shared.items() if name not in own)
         if count:
-            numbered.selectExpr(*own, *others).write.json(f"{self._folder.path}/{self._last_id + 1}")
+            events = numbered.selectExpr(*own, *others)
+            events.write.json(f"{self._folder.path}/{self._last_id + 1}")
         self._last_id += count
 
     def _next_step(self, procedure_name: str, step_name: str, rows: int | None = None) -> Step:
@@ -146,8 +155,8 @@ class Journal:
         self._clock = clock
 
     def new_run(self) -> RunLog:
-        number = max(map(int, self._folder.names()), default=0) + 1
-        folder = Folder(self.spark, f"{self._folder.path}/{number:09d}")
+        number = self._folder.last_number(_RUN_FOLDER) + 1
+        folder = Folder(self.spark, f"{self._folder.path}/{_RUN_FOLDER.format(number)}")
         return RunLog(folder, number, self.job_id, self._clock)
 
     def events(self) -> DataFrame:

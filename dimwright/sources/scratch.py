@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -13,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from dimwright.sources.filesystem import Folder
 
+logger = logging.getLogger(__name__)
+
 _application_folders: dict[tuple[str, str], str] = {}
 _scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
 
@@ -38,7 +41,9 @@ def output_folder(spark: SparkSession, output_dir: str | None, label: str) -> st
     """``output_dir`` if the caller chose one, otherwise a new folder in the shared folder."""
     if output_dir is not None:
         return str(output_dir).rstrip("/")
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    logger.info("No output folder was given; writing to %s", folder)
+    return folder
 
 
 def scratch_folder(spark: SparkSession) -> str:

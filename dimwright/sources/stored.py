@@ -39,12 +39,17 @@ class StoredTable(VersionedFolder):
 class PlainTable(StoredTable):
     """A table without keys or limits."""
 
+    MAX_FOLDERS = 1000
+    """An append beyond this many folders rewrites them as one, to keep listing them quick."""
+
     def replace(self, rows: DataFrame, **marks: Any) -> int:
         """Make rows the whole table and return their number."""
         return self._write(rows, self.current(), (), marks)
 
     def append(self, rows: DataFrame, **marks: Any) -> int:
         """Add rows to the table and return their number."""
+        if len(self.current().folders) >= self.MAX_FOLDERS:
+            self.replace(self.read())
         before = self.current()
         return self._write(rows, before, before.folders, marks)
 

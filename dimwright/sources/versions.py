@@ -17,6 +17,8 @@ from pyspark.sql import SparkSession
 
 from dimwright.sources.filesystem import Folder
 
+_VERSION_FILE = "{:012d}.json"
+
 
 class ConcurrentPublishError(RuntimeError):
     """Another writer published while this one was working from an older version."""
@@ -46,11 +48,11 @@ class VersionedFolder:
 
     def current(self) -> Version:
         """The version published last."""
-        names = self._versions.names()
-        if not names:
+        number = self._versions.last_number(_VERSION_FILE)
+        if not number:
             return Version()
-        saved = json.loads(self._versions.read_text(names[-1]))
-        return Version(saved["number"], tuple(saved["folders"]), saved["marks"])
+        saved = json.loads(self._versions.read_text(_VERSION_FILE.format(number)))
+        return Version(number, tuple(saved["folders"]), saved["marks"])
 
     def draft(self) -> AbstractContextManager[str]:
         """A new folder to write to. No reader sees it, and it is removed if the block fails."""
@@ -58,9 +60,10 @@ class VersionedFolder:
 
     def publish(self, after: Version, folders: Sequence[str], **marks: Any) -> Version:
         """Switch readers from ``after`` to ``folders``. Marks that are not given carry over."""
-        version = Version(after.number + 1, tuple(folders), {**after.marks, **marks})
+        version = Version(after.number + 1, tuple(map(str, folders)), {**after.marks, **marks})
+        content = json.dumps({"folders": version.folders, "marks": version.marks})
         try:
-            self._versions.create_text(f"{version.number:012d}.json", json.dumps(vars(version)))
+            self._versions.create_text(_VERSION_FILE.format(version.number), content)
         except FileExistsError as clash:
             raise ConcurrentPublishError(f"{self.root} changed during the write") from clash
         return version

@@ -11,6 +11,7 @@ from dimwright.documents.layout import HEADER
 from dimwright.documents.responses import IS_DOCUMENT, decode_responses, once_each, section_size
 from dimwright.functions.sql import record
 from dimwright.model.schema import BIGINT, INT, TEXT, TIME
+from dimwright.model.uploads import MODEL_RESPONSES
 from dimwright.sources.scratch import materialize
 from dimwright.sources.stored import PlainTable, UpsertTable
 from dimwright.streaming.job import BatchId, TableJob
@@ -38,6 +39,8 @@ class DocumentCatalog(TableJob):
     Responses are decoded where they are read, so only a few small columns are shuffled or kept.
     """
 
+    INPUT = MODEL_RESPONSES
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         self.table = UpsertTable(spark, f"{self.root}/catalog", _ENTRY, "file_id")

@@ -37,6 +37,8 @@ _HOURLY_COUNTS = {
 class FeedToStaging(StreamingJob):
     """Lands every message exactly once in an append-only table, flagging those sent late."""
 
+    INPUT = CUSTOMER_FEED
+
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         messages = stream.dropDuplicates(["change_id"]).withColumn("is_late", F.expr(IS_LATE))
         return messages.writeStream.format("parquet").option("path", f"{self.root}/staging")
@@ -49,10 +51,13 @@ class FeedToStaging(StreamingJob):
 class DimensionUpserts(TableJob):
     """Keeps a dimension at every key's latest version.
 
-    The state remembers the latest version of each key, so an older one that arrives later never
-    reaches the table. A batch publishes only the rows that it touches.
+    The state remembers the latest version of each key and the batch that first brought it. An
+    older or repeated version therefore never reaches the table, and a batch publishes only the
+    rows that it has a newer version of.
     """
 
+    INPUT = CUSTOMER_FEED
+
     def __init__(
         self, table: DimensionTable, root: str, clock: Callable[[], datetime] = utc_now
     ) -> None:
@@ -62,10 +67,17 @@ class DimensionUpserts(TableJob):
 
     def _changes(self, stream: DataFrame) -> DataFrame:
         spec = self.table.spec
-        row = f"struct({', '.join([spec.business_key, *spec.copied])})"
-        latest = f"max_by({row}, struct({spec.modified_stamp}, change_id)) AS latest"
-        versions = stream.groupBy(spec.match_key().alias(MATCH_KEY)).agg(F.expr(latest))
-        return versions.select(MATCH_KEY, "latest.*")
+        # In a stream the current time is that of the batch, and the same when a batch is rerun.
+        earliness = "-unix_micros(current_timestamp())"
+        row = f"struct(earliness, {', '.join([spec.business_key, *spec.copied])})"
+        latest = f"max_by({row}, struct({spec.modified_stamp}, change_id, earliness)) AS latest"
+        return (
+            stream.withColumn("earliness", F.expr(earliness))
+            .groupBy(spec.match_key().alias(MATCH_KEY))
+            .agg(F.expr(latest))
+            .where(f"latest.earliness = {earliness}")
+            .select(MATCH_KEY, "latest.*")
+        )
 
     def _apply(self, batch: DataFrame, batch_id: BatchId) -> None:
         versions = materialize(batch, self.spark)
@@ -75,6 +87,16 @@ class DimensionUpserts(TableJob):
 class QualityWindows(TableJob):
     """Counts late and doubtful changes per clock hour of their modification time."""
 
+    INPUT = CUSTOMER_FEED.only(
+        "change_id",
+        "sent_at",
+        "email",
+        "annual_income",
+        "total_purchase_amount",
+        "account_status",
+        "last_modified_date",
+    )
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         struct = StructType().add("hour_start", TIME)
@@ -100,6 +122,10 @@ class QualityWindows(TableJob):
 class SegmentChanges(TableJob):
     """Tracks the customers whose latest version is in another segment than their first."""
 
+    INPUT = CUSTOMER_FEED.only(
+        "change_id", "customer_id", "total_purchase_amount", "last_modified_date"
+    )
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         struct = (

@@ -7,15 +7,14 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 
 from dimwright.model.schema import TableSchema
-from dimwright.operators.skew import estimated_bytes
-from dimwright.sources.scratch import scratch_folder
 from dimwright.sources.tables import read_table, table_path
+from dimwright.sources.versions import VersionedFolder
 
-_BYTES_PER_FILE = 8 * 2**20
+FILES_PER_BATCH = 1000
 
 
 def file_stream(
-    spark: SparkSession, folder: str, schema: TableSchema, files_per_batch: int = 1000
+    spark: SparkSession, folder: str, schema: TableSchema, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that arrive in a folder, under their declared schema."""
     reader = spark.readStream.schema(schema.struct).option("maxFilesPerTrigger", files_per_batch)
@@ -23,17 +22,19 @@ def file_stream(
 
 
 def replay_table(
-    spark: SparkSession, data_dir: str, schema: TableSchema, batches: int = 3
+    spark: SparkSession, data_dir: str, schema: TableSchema, copy_root: str, batches: int = 3
 ) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches, to bring a new job up to date.
+    """A stored table as a stream of about ``batches`` batches, or more if it is very large.
 
-    A batch is made of whole files. A table with enough files is streamed where it lies, and one
-    with fewer is first copied into more.
+    A batch is made of whole files. A table that has several files is streamed where it lies, so
+    files added later are picked up. A single file is first cut into several under ``copy_root``,
+    without a shuffle and with the columns of ``schema`` only; a job that resumes finds them there.
     """
     rows, folder = read_table(spark, data_dir, schema), table_path(data_dir, schema)
-    files = len(rows.inputFiles())
-    if files < max(batches, 2):
-        files = batches * ceil(max(estimated_bytes(rows), 1) / batches / _BYTES_PER_FILE)
-        folder = scratch_folder(spark)
-        rows.repartition(files).write.parquet(folder)
-    return file_stream(spark, folder, schema, ceil(files / batches))
+    copy = VersionedFolder(spark, copy_root)
+    if not copy.current().number and len(rows.inputFiles()) == 1:
+        with copy.replacing() as draft:
+            rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(draft)
+    (folder,) = copy.current().folders or (folder,)
+    files = len(spark.read.schema(schema.struct).parquet(folder).inputFiles())
+    return file_stream(spark, folder, schema, min(ceil(files / batches), FILES_PER_BATCH) or 1)

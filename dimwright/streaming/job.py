@@ -9,13 +9,14 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from dimwright.session import default_settings
+from dimwright.model.schema import TableSchema
+from dimwright.session import temporary_settings
 from dimwright.sources.scratch import scratch_scope
 from dimwright.sources.stored import StoredTable
 
 # No row is ever too late for these jobs, so their state has an entry per key and does not expire.
 # RocksDB keeps it on disk rather than on the heap, and checkpoints only what a batch changed.
-_STATE_SETTINGS = {
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -25,7 +26,7 @@ _QUERY_ID = "sql.streaming.queryId"
 
 
 class BatchId(NamedTuple):
-    """One batch of one stream. The stream's id is kept in its checkpoint, so it survives restarts."""
+    """One batch of one stream. The stream's id is in its checkpoint and survives restarts."""
 
     stream: str
     number: int
@@ -43,6 +44,9 @@ class BatchId(NamedTuple):
 class StreamingJob(ABC):
     """A stream that keeps its checkpoint and its result under one folder, and resumes from it."""
 
+    INPUT: TableSchema
+    """The columns that the job needs of its stream."""
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
@@ -55,15 +59,27 @@ class StreamingJob(ABC):
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         """The stream's transformations and its sink."""
 
-    def start(self, stream: DataFrame, trigger: Mapping[str, Any] | None = None) -> StreamingQuery:
-        """Start the job. By default it stops once it has caught up with its input."""
+    def start(
+        self,
+        stream: DataFrame,
+        trigger: Mapping[str, Any] | None = None,
+        partitions: int | None = None,
+    ) -> StreamingQuery:
+        """Start the job. By default it stops once it has caught up with its input.
+
+        The first start divides the state into ``partitions`` for good, by default into the
+        session's shuffle partitions.
+        """
+        settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+        if partitions is not None:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
         writer = self._writer(stream).trigger(**(trigger or {"availableNow": True}))
-        with default_settings(self.spark, _STATE_SETTINGS):
+        with temporary_settings(self.spark, settings):
             return writer.start(checkpointLocation=f"{self.root}/checkpoint")
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def catch_up(self, stream: DataFrame, partitions: int | None = None) -> DataFrame:
         """Process everything that has arrived, and return the result."""
-        self.start(stream).awaitTermination()
+        self.start(stream, partitions=partitions).awaitTermination()
         return self.read()
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dimwright.functions.sql import literal
-from dimwright.model.control import EXECUTION_LOG, STARTED
+from dimwright.model.control import EXECUTION_LOG, LOG_EVENTS, STARTED
 from dimwright.model.schema import TEXT, TIME
 from dimwright.monitoring.events import STEP_COLUMNS, fold_events
 from dimwright.sources.scratch import materialize_measured
@@ -24,6 +24,8 @@ def _log_columns(*names: str) -> StructType:
 class LiveRunLog(TableJob):
     """Keeps the execution log, one row per step, up to date."""
 
+    INPUT = LOG_EVENTS
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         struct = _log_columns("log_id", *STEP_COLUMNS, "start_time", "end_time")
@@ -43,6 +45,8 @@ class OverdueSteps(TableJob):
     that are not yet due; a timely closing removes a step from it, however late it arrives.
     """
 
+    INPUT = LOG_EVENTS.only("log_id", "seq", "job_id", "procedure_name", "status", "event_time")
+
     def __init__(
         self, spark: SparkSession, root: str, allowed: timedelta = timedelta(minutes=10)
     ) -> None:

@@ -1,73 +1,98 @@
 """The streaming jobs as ready-made queries: each replays a stored table and returns its result.
 
-The jobs keep their state in a new folder under ``spark.checkpoint.dir``. To keep one running or to
-resume it, give its class a folder and a stream of your own.
+A job keeps its state and its result in ``output_dir``, by default a new folder under
+``spark.checkpoint.dir``. Given the same folder again, it resumes where it stopped. To keep one
+running, give its class a stream of your own.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dimwright.model.control import DEFAULT_RUN_TIME, LOG_EVENTS
-from dimwright.model.customer import CUSTOMER, CUSTOMER_FEED, DIM_CUSTOMER
-from dimwright.model.uploads import MODEL_RESPONSES
-from dimwright.operators.merge import MATCH_KEY
+from dimwright.model.control import DEFAULT_RUN_TIME
+from dimwright.model.customer import CUSTOMER, DIM_CUSTOMER
+from dimwright.operators.sizing import partitions_for
 from dimwright.sources.dimension_table import DimensionTable
-from dimwright.sources.scratch import output_folder
-from dimwright.sources.tables import table_path
+from dimwright.sources.scratch import output_folder, scratch_folder
+from dimwright.sources.tables import read_table, table_path
 from dimwright.streaming.catalog import DocumentCatalog
 from dimwright.streaming.feed import DimensionUpserts, FeedToStaging, QualityWindows, SegmentChanges
 from dimwright.streaming.inputs import replay_table
+from dimwright.streaming.job import StreamingJob
 from dimwright.streaming.log import LiveRunLog, OverdueSteps
 
 
-def _new_root(spark: SparkSession) -> str:
-    return output_folder(spark, None, "stream")
+def _replay(
+    make_job: Callable[[SparkSession, str], StreamingJob],
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+) -> DataFrame:
+    job = make_job(spark, output_folder(spark, output_dir, "stream"))
+    copy_root = scratch_folder(spark) if output_dir is None else f"{job.root}/input"
+    stream = replay_table(spark, data_dir, job.INPUT, copy_root)
+    return job.catch_up(stream, partitions_for(read_table(spark, data_dir, job.INPUT)))
 
 
 def stream_upsert_dimension(
-    spark: SparkSession, data_dir: str, *, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """The customer dimension after every customer's latest version has been streamed into it."""
-    root = _new_root(spark)
-    table = DimensionTable(spark, f"{root}/{DIM_CUSTOMER.name}", CUSTOMER)
-    table.adopt(table_path(data_dir, DIM_CUSTOMER))
-    job = DimensionUpserts(table, root, clock=lambda: run_time)
-    job.start(replay_table(spark, data_dir, CUSTOMER_FEED)).awaitTermination()
-    return table.keyed().selectExpr(f"{MATCH_KEY} AS loose_id", *DIM_CUSTOMER.names)
+
+    def make_job(spark: SparkSession, root: str) -> DimensionUpserts:
+        table = DimensionTable(spark, f"{root}/{DIM_CUSTOMER.name}", CUSTOMER)
+        if not table.current().number:
+            table.adopt(table_path(data_dir, DIM_CUSTOMER))
+        return DimensionUpserts(table, root, clock=lambda: run_time)
+
+    dimension = _replay(make_job, spark, data_dir, output_dir)
+    return dimension.select(CUSTOMER.match_key().alias("loose_id"), "*")
 
 
-def stream_feed_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_to_staging(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """The change feed landed in staging, each message exactly once."""
-    job = FeedToStaging(spark, _new_root(spark))
-    return job.catch_up(replay_table(spark, data_dir, CUSTOMER_FEED))
+    return _replay(FeedToStaging, spark, data_dir, output_dir)
 
 
-def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quality_windows(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Late rows, unlisted statuses, negative amounts and missing emails per hour of the feed."""
-    job = QualityWindows(spark, _new_root(spark))
-    return job.catch_up(replay_table(spark, data_dir, CUSTOMER_FEED))
+    return _replay(QualityWindows, spark, data_dir, output_dir)
 
 
-def stream_segment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_segment_changes(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """The customers whom the change feed has moved to another segment."""
-    job = SegmentChanges(spark, _new_root(spark))
-    return job.catch_up(replay_table(spark, data_dir, CUSTOMER_FEED))
+    return _replay(SegmentChanges, spark, data_dir, output_dir)
 
 
-def stream_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_run_log(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """The execution log, built from the stream of start and end events."""
-    return LiveRunLog(spark, _new_root(spark)).catch_up(replay_table(spark, data_dir, LOG_EVENTS))
+    return _replay(LiveRunLog, spark, data_dir, output_dir)
 
 
-def stream_overdue_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_overdue_steps(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """The steps that started and did not end within ten minutes."""
-    return OverdueSteps(spark, _new_root(spark)).catch_up(replay_table(spark, data_dir, LOG_EVENTS))
+    return _replay(OverdueSteps, spark, data_dir, output_dir)
 
 
-def stream_document_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_document_catalog(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Each procedure's current document, from the stream of model responses."""
-    job = DocumentCatalog(spark, _new_root(spark))
-    return job.catch_up(replay_table(spark, data_dir, MODEL_RESPONSES))
+    return _replay(DocumentCatalog, spark, data_dir, output_dir)

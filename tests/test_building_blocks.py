@@ -12,7 +12,7 @@ from dimwright.operators import graph, sequences
 from dimwright.operators.latest import newest_rows
 from dimwright.operators.numbering import number_rows
 from dimwright.operators.skew import lookup_join
-from dimwright.session import default_settings
+from dimwright.session import temporary_settings
 from tests import plain_graphs
 from tests.support import assert_rows, plan_of, tuples
 
@@ -21,7 +21,7 @@ KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 def test_numbers_have_no_gaps_across_partitions(spark):
     values = spark.range(5000, numPartitions=7).selectExpr("id * 7919 % 5000 AS value")
-    with default_settings(spark, KEEP_PARTITIONS):
+    with temporary_settings(spark, KEEP_PARTITIONS):
         numbered, count = number_rows(values, ["value"], "number", after=2**40)
     assert count == 5000
     assert_rows(numbered, [(value, 2**40 + 1 + value) for value in range(5000)])
@@ -38,7 +38,7 @@ def test_a_salted_join_spreads_hot_and_null_keys(spark, no_broadcast, how):
         "id", "CASE id % 3 WHEN 0 THEN 5 WHEN 1 THEN NULL ELSE id END AS key"
     )
     lookup = spark.range(20_000).selectExpr("id AS key", "-id AS value")
-    with default_settings(spark, KEEP_PARTITIONS):
+    with temporary_settings(spark, KEEP_PARTITIONS):
         joined = lookup_join(rows, lookup, "key", spread_by=["id"], how=how)
         sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert len(sizes) == 8 and max(sizes) < 2.5 * sum(sizes) / 8

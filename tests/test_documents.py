@@ -40,7 +40,7 @@ AWKWARD_BODIES = [
     "",
     "{}",
     json.dumps({"mapping": ['{"target_column": "text"}', [], None, {}, {"": "blank key"}]}),
-    json.dumps({"mapping": [{"Target Column": 7, "target_column": "second", "#": [1, {"a": None}]}]}),
+    json.dumps({"mapping": [{"Target Column": 7, "target_column": "2nd", "#": [1, {"a": None}]}]}),
     json.dumps({"mapping": [{"TARGET COLUMN": " \u212a ", "Mapping Type": "TRANSFORMATION"}] * 2}),
     json.dumps({"data_sets": [{"data_type": "first", "column_type": "x", "Schema": None}]}),
     json.dumps({"mapping": [{"#": cell, "notes": cell} for cell in TRICKY_CELLS]}),
@@ -144,8 +144,9 @@ def test_an_export_reads_back_cell_for_cell(spark, folder, responses, tmp_path):
     measured = queries.export_sections(spark, folder, output_dir=tmp_path)
     assert_rows(measured, plain_documents.export_sections(responses))
     rows = export.read_sheets(spark, published(spark, tmp_path), {"response_id": "bigint"})
+    sections = rows.where("sheet <> 'header'")
     assert_rows(
-        rows.where("sheet <> 'header'").select("response_id", "sheet", "row_no", "cells", "highlighted"),
+        sections.select("response_id", "sheet", "row_no", "cells", "highlighted"),
         plain_documents.flatten_sections(responses),
     )
 
@@ -230,7 +231,8 @@ def test_the_measured_document_is_complete_and_true(spark, small_dir):
         for row in rows
     }
     assert all(sheet[HEADER, number]["Value"] for number in range(1, 19))
-    assert sheet["data_sets", 1]["Row Count (Est.)"] == str(len(stored_rows(small_dir, SOURCE_CUSTOMER)))
+    source_rows = len(stored_rows(small_dir, SOURCE_CUSTOMER))
+    assert sheet["data_sets", 1]["Row Count (Est.)"] == str(source_rows)
     assert sheet["mapping", 5]["Source Column"] == "first_name, last_name"
     assert Counter(row.sheet for row in rows if row.highlighted) == {"target_data": 5, "mapping": 5}
     for (name, _), cells in sheet.items():

@@ -71,7 +71,8 @@ def test_learned_segments_are_settled_and_tighter_than_the_bands(spark, data_dir
 
 
 @pytest.mark.parametrize(
-    ("ages", "sizes"), [([], []), ([30, 30, 40], [1, 2]), ([20] * 200 + [21, 22, 90], [1, 1, 1, 200])]
+    ("ages", "sizes"),
+    [([], []), ([30, 30, 40], [1, 2]), ([20] * 200 + [21, 22, 90], [1, 1, 1, 200])],
 )
 def test_segments_of_customers_who_share_one_band(spark, ages, sizes):
     amounts = {"annual_income": Decimal(50_000), "total_purchase_amount": Decimal(5)}

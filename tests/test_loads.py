@@ -3,7 +3,9 @@ from __future__ import annotations
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from dimwright.model.control import CONNECTION_CONFIG
 from dimwright.model.customer import (
@@ -90,6 +92,20 @@ def test_a_bad_extract_changes_nothing_and_is_logged(warehouse):
     assert master[1] == f"extract failed: {extract[1]}"
 
 
+def test_tasks_that_die_midway_change_no_count_and_no_key(spark, warehouse):
+    @F.udf("string")
+    def fragile(customer_id):
+        if customer_id.endswith("999") and TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("killed by the test")
+        return customer_id
+
+    rows = [{"customer_id": str(number)} for number in range(4000)]
+    source = frame(spark, SOURCE_CUSTOMER, rows).withColumn("customer_id", fragile("customer_id"))
+    result = run_load(warehouse, Upstream(source), run_time=NOW, use_local_source=True)
+    assert result == (4000, (4000, 0))
+    assert_rows(warehouse.dimension.read(), merged([], rows, NOW))
+
+
 def test_a_source_that_lost_a_column_is_refused(spark, warehouse):
     upstream = Upstream(frame(spark, SOURCE_CUSTOMER, TWO).drop("email"))
     with pytest.raises(AnalysisException, match="email"):
@@ -177,8 +193,8 @@ def test_a_backfill_resumes_to_the_same_result(spark, small_dir, warehouse):
     expected, counts = nightly_loads(*tables)
     warehouse.dimension.adopt(table_path(small_dir, DIM_CUSTOMER))
     feed = read_table(spark, small_dir, CUSTOMER_FEED)
-    nights = run_backfill(warehouse, feed, through=date(2026, 2, 12)) | run_backfill(warehouse, feed)
-    assert nights == counts
+    nights = run_backfill(warehouse, feed, through=date(2026, 2, 12))
+    assert nights | run_backfill(warehouse, feed) == counts
     assert run_backfill(warehouse, feed) == {}
     assert_rows(warehouse.dimension.read(), expected)
     logged = [name for (name,) in entries(warehouse, "step_name") if "Inserts" in name]
@@ -234,7 +250,8 @@ def test_a_gate_stages_and_logs_whole_batches(spark, warehouse, no_broadcast):
 
 
 def test_a_quarantine_accounts_for_every_row(spark, warehouse, no_broadcast):
-    outcomes = landing.load_with_quarantine(warehouse, frame(spark, CUSTOMER_LANDING, DELIVERED), NOW)
+    delivered = frame(spark, CUSTOMER_LANDING, DELIVERED)
+    outcomes = landing.load_with_quarantine(warehouse, delivered, NOW)
     assert [row.outcome for row in outcomes.orderBy("landing_id").collect()] == [
         *["INSERT", "INSERT", "SUPERSEDED", "INSERT"],
         *["QUARANTINED"] * 2,
@@ -259,7 +276,8 @@ def test_configuring_saves_aliases_once_and_shows_no_password(spark, small_dir,
     new = next(row for row in before.values() if row["is_active"] and not row["linked_server_name"])
     inactive = next(row for row in before.values() if not row["is_active"])
 
-    assert configure_connections(table, journal, NOW, name=new["connection_name"].upper()).count() == 1
+    chosen = configure_connections(table, journal, NOW, name=new["connection_name"].upper())
+    assert chosen.count() == 1
     after = by_key(table.read(), "config_id")
     assert [key for key in before if before[key] != after[key]] == [new["config_id"]]
 

@@ -69,7 +69,8 @@ def test_other_rows_stay_as_stored_stale_age_included(after, name):
 
 
 def test_an_update_keeps_both_stored_keys(after):
-    assert (after["Respelled"]["merge_action"], after["Respelled"]["customer_key"]) == ("UPDATE", 90)
+    row = after["Respelled"]
+    assert (row["merge_action"], row["customer_key"]) == ("UPDATE", 90)
 
 
 def test_new_keys_follow_the_highest_in_loose_id_order(after):

@@ -149,10 +149,11 @@ def test_quantiles_keep_every_digit_of_huge_amounts(spark):
     values = {(group, "amount"): [Decimal(n) / 100 for n in cents[group]] for group in cents}
     rows = [(group, amount) for (group, _), amounts in values.items() for amount in amounts]
     table = tuples(spark, "name string, amount decimal(18,2)", rows).repartition(5)
-    assert_ranks_are_close(sketches.approx_amount_quantiles(table, "name", ["amount"]).collect(), values)
+    found = sketches.approx_amount_quantiles(table, "name", ["amount"])
+    assert_ranks_are_close(found.collect(), values)
 
 
 def test_a_key_exactly_at_the_share_is_a_heavy_hitter(spark):
-    key = F.expr("CASE WHEN id % 3 = 1 THEN -1 WHEN id % 300 = 0 AND id < 36000 THEN -2 ELSE id END")
+    key = F.expr("IF(id % 3 = 1, -1, IF(id % 300 = 0 AND id < 36000, -2, id))")
     found = sketches.heavy_hitters(spark.range(60_000), key.alias("key"), 0.002)
     assert_rows(found, [(-1, 20_000, 60_000), (-2, 120, 60_000)])

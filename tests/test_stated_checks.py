@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from datetime import date, datetime
+from itertools import cycle
 
 import pytest
 
@@ -33,9 +34,10 @@ STATED = [
 
 def test_every_stated_check_gets_an_outcome(spark, monkeypatch):
     monkeypatch.setattr(stated_checks, "MEASURES_PER_SCAN", 5)
-    records = [{"SQL Query": sql, "expected_result": expected} for sql, expected, _, _ in STATED]
+    keys = cycle(["sql_query", "SQL Query / Validation", "sqlQuery"])
+    records = [{next(keys): sql, "Expected Result": expected} for sql, expected, _, _ in STATED]
     body = json.dumps({"health_checks": [*records, "and so on"]})
-    response = {"response_id": 1, "file_id": 1, "received_at": NOW, "http_status": 200, "body": body}
+    response = {"response_id": 1, "file_id": 1, "http_status": 200, "body": body}
     people = tuples(
         spark,
         "Id int, Name string, Born date",

@@ -11,7 +11,7 @@ from dimwright.operators import customers, merge
 from dimwright.operators.constraints import ConstraintError
 from dimwright.sources.dimension_table import DimensionTable
 from dimwright.sources.scratch import materialize, scratch_scope, shared_folder
-from dimwright.sources.stored import UpsertTable
+from dimwright.sources.stored import PlainTable, UpsertTable
 from dimwright.sources.tables import read_table
 from dimwright.sources.versions import ConcurrentPublishError, VersionedFolder
 from tests.plain_merge import dimension_row, merged
@@ -42,6 +42,13 @@ def test_replaced_folders_are_listed_but_kept(spark, tmp_path):
     assert spark.read.parquet(folders[0]).count() == 3
 
 
+def test_the_newest_of_many_versions_is_found(spark, tmp_path):
+    output = VersionedFolder(spark, tmp_path)
+    for number in range(1, 20):
+        output.publish(output.current(), [])
+        assert output.current().number == number
+
+
 def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
     output = VersionedFolder(spark, tmp_path)
     seen_by_both = output.current()
@@ -68,6 +75,15 @@ def test_upserts_read_the_same_however_they_are_folded(
         assert_rows(table.read(), expected.items())
 
 
+def test_appends_keep_their_rows_and_marks_when_folders_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(PlainTable, "MAX_FOLDERS", 2)
+    table = PlainTable(spark, tmp_path, spark.range(1).schema)
+    for number in range(4):
+        table.append(spark.range(number, number + 1), **{f"mark {number}": number})
+    assert_rows(table.read(), [(number,) for number in range(4)])
+    assert (len(table.current().folders), len(table.current().marks)) == (2, 4)
+
+
 @pytest.fixture(scope="module")
 def published(spark, small_dir, tmp_path_factory):
     """A bucketed dimension with the changes of two merges on top."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -94,7 +94,8 @@ def test_upserts_never_change_a_key_or_go_back_a_version(spark, small_dir, tmp_p
         inbox.deliver(delivery)
 
     def identities():
-        return {(key, row["customer_id"]) for key, row in by_key(table.read(), "customer_key").items()}
+        rows = by_key(table.read(), "customer_key")
+        return {(key, row["customer_id"]) for key, row in rows.items()}
 
     original = identities()
     crash(job, inbox, monkeypatch, after_publishing=True)
@@ -116,6 +117,16 @@ def test_a_second_stream_into_a_dimension_is_not_taken_for_a_replay(spark, tmp_p
     assert_rows(table.read().select("customer_key", "customer_id"), [(1, "first"), (2, "second")])
 
 
+def test_a_repeated_or_older_version_is_not_applied_again(spark, tmp_path):
+    table = DimensionTable(spark, tmp_path / "dimension", CUSTOMER)
+    inbox, job = Inbox(spark, tmp_path, CUSTOMER_FEED), DimensionUpserts(table, tmp_path / "job")
+    newer = {"change_id": 2, "customer_id": "a", "city": "New"}
+    inbox.deliver([newer])
+    applied = job.catch_up(inbox.stream).collect()
+    inbox.deliver([newer, {"change_id": 1, "customer_id": "A", "city": "Old"}])
+    assert_rows(job.catch_up(inbox.stream), applied)
+
+
 def test_a_timely_closing_that_arrives_late_withdraws_its_alert(spark, tmp_path):
     def event(log_id, seq, minutes):
         time = DEFAULT_RUN_TIME + timedelta(minutes=minutes)
