@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dimwright.documents.fields import section_fields
 from dimwright.documents.layout import HEADER, MIN_HEALTH_CHECKS, PARTS, SECTIONS
-from dimwright.documents.responses import RESPONSE_ORDER, once_each, read_documents
+from dimwright.documents.responses import RESPONSE_ORDER, current_only, once_each, read_documents
 from dimwright.documents.uploads import IS_UTF8, SQL_TEXT
 from dimwright.functions.sql import Sql, literal, one_row_each, record
 from dimwright.operators.latest import RECENCY, newest_rows
@@ -15,6 +15,9 @@ from dimwright.operators.skew import lookup_join
 
 _MAPPED_COLUMNS = ("target_column", "source_column")
 
+_SIZED_TYPES = {"text": "^n?(var)?char *[(]", "decimal": "^(decimal|numeric) *[(]"}
+_FIRST_SIZE, _SECOND_SIZE = "[(] *([0-9]+)", ", *([0-9]+)"
+
 
 def _unlisted(section: str, key: str, labels: tuple[str, ...]) -> Sql:
     listed = literal([label.lower() for label in labels])
@@ -68,6 +71,42 @@ def mapping_coverage(responses: DataFrame) -> DataFrame:
     )
 
 
+def _capacity(declared: Sql) -> Sql:
+    """A declared type's ``family``, and its room ``before`` and ``after`` the decimal point."""
+
+    def size(pattern: str) -> Sql:
+        return f"TRY_CAST(regexp_extract({declared}, {literal(pattern)}) AS DOUBLE)"
+
+    length = f"IF({declared} LIKE '%(max)', double('inf'), {size(_FIRST_SIZE)})"
+    scale = f"coalesce({size(_SECOND_SIZE)}, 0)"
+    cases = (f"WHEN {declared} RLIKE '{form}' THEN '{name}'" for name, form in _SIZED_TYPES.items())
+    return record(family=f"CASE {' '.join(cases)} END", before=f"{length} - {scale}", after=scale)
+
+
+def narrowing_mappings(responses: DataFrame) -> DataFrame:
+    """The mappings of each current document whose target type holds less than their source type.
+
+    Text is compared with text and decimals with decimals. The ``risk`` is 'too_long' or 'overflow',
+    which would fail a load, or 'lost_digits', which would not even be noticed.
+    """
+    mapped = section_fields("mapping", [*_MAPPED_COLUMNS, "source_data_type", "target_data_type"])
+    documents = read_documents(responses, ["mapping"]).withColumn("mapping", F.expr(mapped))
+    risk = """CASE
+        WHEN given.before > room.before THEN IF(room.family = 'text', 'too_long', 'overflow')
+        WHEN given.after > room.after THEN 'lost_digits'
+    END"""
+    return (
+        current_only(documents)
+        .selectExpr("file_id", "response_id", "inline(array_distinct(mapping))")
+        .where("source_data_type <> target_data_type")
+        .withColumn("given", F.expr(_capacity("source_data_type")))
+        .withColumn("room", F.expr(_capacity("target_data_type")))
+        .withColumn("risk", F.expr(risk))
+        .where("given.family = room.family AND risk IS NOT NULL")
+        .drop("given", "room")
+    )
+
+
 def ungrounded_columns(responses: DataFrame, files: DataFrame) -> DataFrame:
     """The names in a document's mapping that are no word of the procedure it describes."""
     mentioned = (

@@ -49,6 +49,11 @@ def workbooks_to_markdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return workbooks.workbooks_to_markdown(read_table(spark, data_dir, WORKBOOK_ROWS))
 
 
+def unsupported_example_headings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that example workbooks ask for and the eight sheets do not have."""
+    return workbooks.unsupported_headings(read_table(spark, data_dir, WORKBOOK_ROWS))
+
+
 def build_model_requests(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
@@ -148,6 +153,11 @@ def mapping_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.mapping_coverage(read_table(spark, data_dir, MODEL_RESPONSES))
 
 
+def narrowing_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documented mappings whose target column is too small for their source column."""
+    return audits.narrowing_mappings(read_table(spark, data_dir, MODEL_RESPONSES))
+
+
 def ungrounded_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mapped columns that never occur in the procedure that the document describes."""
     return audits.ungrounded_columns(*read_tables(spark, data_dir, MODEL_RESPONSES, SQL_FILES))

@@ -13,6 +13,7 @@ import json
 import re
 import sys
 from collections.abc import Iterator, Sequence
+from json.encoder import encode_basestring as _quoted
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -43,11 +44,15 @@ def parse(text: str) -> object:
 def to_json(value: object) -> str:
     """A parsed value as JSON without white space."""
     if isinstance(value, str):
-        return json.encoder.encode_basestring(value)
+        return _quoted(value)
     if isinstance(value, bytes):
         return value.decode()
     if isinstance(value, dict):
-        return "{" + ",".join([f"{to_json(k)}:{to_json(v)}" for k, v in value.items()]) + "}"
+        members = [
+            f"{_quoted(key)}:{_quoted(member) if type(member) is str else to_json(member)}"
+            for key, member in value.items()
+        ]
+        return "{" + ",".join(members) + "}"
     if isinstance(value, list):
         return "[" + ",".join(map(to_json, value)) + "]"
     return _LITERALS[value]

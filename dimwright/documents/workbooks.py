@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimwright.functions.sql import Sql
+from dimwright.documents.layout import PARTS, headings_of
+from dimwright.functions.sql import Sql, literal
 
 # The text form of a workbook: sheet title, the stand-in for no rows, and the longest body cell.
 SHEET_TITLE = "### Sheet: "
@@ -58,3 +59,21 @@ def workbooks_to_markdown(rows: DataFrame) -> DataFrame:
         F.count("*").cast("int").alias("sheet_count"),
         F.expr(f"array_join({_in_order('text', 'sheet_no')}, '\\n\\n') AS markdown"),
     )
+
+
+def unsupported_headings(rows: DataFrame) -> DataFrame:
+    """The headings of example workbooks that no sheet has, and how widely each is used.
+
+    A request asks the model to follow its example, but the sheets have fixed columns, so what it
+    writes under these headings may never be shown. Case and outer spaces are ignored.
+    """
+    known = sorted({heading.lower() for sheet in PARTS for heading in headings_of(sheet)})
+    return (
+        rows.where("cells IS NOT NULL")
+        .groupBy("workbook_id", "sheet_no")
+        .agg(F.expr("transform(min_by(cells, row_no), cell -> lower(trim(cell))) AS headings"))
+        .selectExpr("workbook_id", f"explode(array_except(headings, {literal(known)})) AS heading")
+        .where("heading <> ''")
+        .groupBy("heading")
+        .agg(F.count("*").alias("sheets"), F.count_distinct("workbook_id").alias("workbooks"))
+    )

@@ -36,6 +36,26 @@ def column_lineage(responses: DataFrame) -> DataFrame:
     )
 
 
+def column_impact(mappings: DataFrame) -> DataFrame:
+    """Which columns each column of ``column_lineage`` flows into, and through how few loads."""
+    links = mappings.selectExpr(
+        "to_json(array(source_table, source_column)) AS src",
+        "to_json(array(target_table, target_column)) AS dst",
+    )
+    ends = {end: F.from_json(end, "array<string>") for end in ("src", "dst")}
+    return (
+        fewest_hops(links)
+        .withColumns(ends)
+        .selectExpr(
+            "src[0] AS upstream_table",
+            "src[1] AS upstream_column",
+            "dst[0] AS downstream_table",
+            "dst[1] AS downstream_column",
+            "hops",
+        )
+    )
+
+
 def table_links(responses: DataFrame) -> DataFrame:
     """The distinct links from a ``src`` table to a ``dst`` table that is loaded from it."""
 

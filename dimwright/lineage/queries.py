@@ -14,6 +14,11 @@ def column_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.column_lineage(read_table(spark, data_dir, MODEL_RESPONSES))
 
 
+def column_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that a change to each documented column reaches, across procedures."""
+    return catalog.column_impact(column_lineage(spark, data_dir))
+
+
 def lineage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tables that a change to each documented table reaches."""
     return catalog.impact(catalog.table_links(read_table(spark, data_dir, MODEL_RESPONSES)))

@@ -17,9 +17,7 @@ class Comparison(Enum):
     """What makes a merge update a row that it already holds."""
 
     DEFAULT = "default"
-    """A tracked column differs, ignoring case and trailing spaces; null equals '' or 0."""
-    CASE_SENSITIVE = "case_sensitive"
-    """The same, but case counts, in business keys too."""
+    """A tracked column differs as keys would; null equals '' or 0."""
     STRICT = "strict"
     """Any copied column differs in any way."""
     OVERWRITE = "overwrite"
@@ -41,7 +39,9 @@ class DimensionSpec:
     """Everything that the load, the checks and the profiles need to know about a dimension.
 
     A target column that is no key, derivation or load stamp is copied from the source column of
-    the same name. Only the ``tracked`` ones among them can trigger an update.
+    the same name. Only the ``tracked`` ones among them can trigger an update. Keys match without
+    their trailing spaces and, unless ``case_sensitive``, without their case.
+
     ``modified_stamp`` is the source's time of last change, which incremental loads and change
     feeds need. Stored files are sorted by ``lookup_columns``, which readers filter by.
     """
@@ -57,6 +57,7 @@ class DimensionSpec:
     modified_stamp: str | None = None
     lookup_columns: tuple[str, ...] = ()
     comparison: Comparison = Comparison.DEFAULT
+    case_sensitive: bool = False
 
     def __post_init__(self) -> None:
         delivered = [self.business_key, *self.copied]
@@ -83,10 +84,6 @@ class DimensionSpec:
     def copied(self) -> list[str]:
         return [name for name in self.target.names if self.role(name) is Role.COPIED]
 
-    @property
-    def case_sensitive(self) -> bool:
-        return self.comparison is Comparison.CASE_SENSITIVE
-
     def role(self, name: str) -> Role:
         """The role of a target column."""
         fixed = {

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from itertools import starmap
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +22,7 @@ from dimwright.functions.text import as_text
 from dimwright.model.control import COUNTS_STEP
 from dimwright.model.dimension import Comparison, DimensionSpec
 from dimwright.operators import merge
-from dimwright.operators.merge import incoming, pair_rows, stored
+from dimwright.operators.merge import MATCH_KEY, incoming, pair_rows, stored
 
 
 def _differences(names: list[str]) -> dict[str, Sql]:
@@ -63,25 +66,51 @@ def counts_by_comparison(dimension: DataFrame, source: DataFrame, spec: Dimensio
     key = spec.target[spec.business_key]
     cased_keys = (key_form(side(key.name), key.data_type, True) for side in (stored, incoming))
     new_by_case = differs_exactly(*cased_keys)
-
-    def counts(comparison: Comparison) -> Sql:
-        variant = spec.comparing(comparison)
+    default = replace(spec, comparison=Comparison.DEFAULT, case_sensitive=False)
+    variants = {
+        "default": default,
+        "case_sensitive": replace(default, case_sensitive=True),
+        "strict": default.comparing(Comparison.STRICT),
+    }
+
+    def counts(name: str, variant: DimensionSpec) -> Sql:
         is_new = new_by_case if variant.case_sensitive else merge.is_new(spec)
         return record(
-            comparison=literal(comparison.value),
+            comparison=literal(name),
             inserts=f"count_if({is_new})",
             updates=f"count_if(NOT {is_new} AND {merge.needs_update(variant)})",
         )
 
-    compared = (Comparison.DEFAULT, Comparison.CASE_SENSITIVE, Comparison.STRICT)
     return (
-        pair_rows(dimension, source, spec.comparing(Comparison.DEFAULT), "right")
-        .selectExpr(one_row_each(map(counts, compared)))
+        pair_rows(dimension.drop(MATCH_KEY), source.drop(MATCH_KEY), default, "right")
+        .selectExpr(one_row_each(starmap(counts, variants.items())))
         .withColumn("rows_affected", F.col("inserts") + F.col("updates"))
         .withColumn("step_name", F.format_string(COUNTS_STEP, "inserts", "updates"))
     )
 
 
+def unstamped_changes(dimension: DataFrame, source: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """The inserts and updates that a full load would make and an incremental one would miss.
+
+    Their modification time is no later than the dimension's newest load stamp, so upstream changed
+    them without stamping them. If there are any, incremental loads cannot replace full ones.
+    """
+    mark = dimension.agg(F.max(spec.load_stamp)).first()[0]
+    seemingly_old = source.where(f"{spec.modified_stamp} <= {literal(mark)}")
+    triggers = {name: merge.triggers_update(name, spec) for name in spec.copied}
+    is_new = merge.is_new(spec)
+    return (
+        pair_rows(dimension, seemingly_old, spec, "right")
+        .where(any_of([is_new, *triggers.values()]))
+        .selectExpr(
+            incoming(spec.business_key),
+            incoming(spec.modified_stamp),
+            stored(spec.surrogate_key),
+            f"IF({is_new}, array(), {names_where(triggers)}) AS changed_columns",
+        )
+    )
+
+
 def snapshot_diff(older: DataFrame, newer: DataFrame, spec: DimensionSpec) -> DataFrame:
     """The keys added, removed or changed between two full extracts, and the columns that differ."""
     key = spec.business_key

@@ -228,6 +228,15 @@ MERGE_COUNTS = union_of(
     ]
 )
 
+_TRIGGERS = {name: differs_loosely(name) for name in TRACKED}
+UNSTAMPED_CHANGES = f"""
+    SELECT s.customer_id, last_modified_date, customer_key,
+        IF(customer_key IS NULL, [], {names_where(_TRIGGERS)}) AS changed_columns
+    FROM source_customer s LEFT JOIN dim_customer d ON {same_customer()}
+    WHERE last_modified_date <= (SELECT max(load_date) FROM dim_customer)
+        AND {action()} <> 'UNCHANGED'
+"""
+
 _EXTRACT_DIFFERENCES = {
     name: f"s.{name} IS DISTINCT FROM d.{name}"
     for name in [*COPIED, "preferred_contact_method", "last_modified_date"]

@@ -181,6 +181,11 @@ def merge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.counts_by_comparison(*_merge_sides(spark, data_dir), CUSTOMER)
 
 
+def unstamped_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes that an incremental load would miss, because upstream did not stamp them."""
+    return changes.unstamped_changes(*_merge_sides(spark, data_dir), CUSTOMER)
+
+
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What changed upstream since the staged extract, deletions included."""
     older, newer = read_tables(spark, data_dir, STAGING_CUSTOMER, SOURCE_CUSTOMER)

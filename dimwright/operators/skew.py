@@ -42,11 +42,11 @@ def lookup_join(
     if size <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(lookup), key, how)
 
+    # The sketch can differ from one evaluation to the next, and both sides must agree on it.
+    hot_keys = [value for (value,) in frequent_values(rows, key, HOT_SHARE).collect()]
+    is_hot = F.col(key).isin(hot_keys)
     salts = shuffle_partitions(rows.sparkSession)
-    hot = F.broadcast(frequent_values(rows, key, HOT_SHARE).withColumn("_hot", F.lit(True)))
-    spread = F.col("_hot") | F.col(key).isNull()
-    one_salt = F.when(spread, F.pmod(F.hash(*spread_by), F.lit(salts))).otherwise(0)
-    each_salt = F.explode(F.sequence(F.lit(0), F.when(F.col("_hot"), salts - 1).otherwise(0)))
-    salted = rows.join(hot, key, "left").withColumn("_salt", one_salt).drop("_hot")
-    repeated = lookup.join(hot, key, "left").withColumn("_salt", each_salt).drop("_hot")
+    one_salt = F.when(is_hot | F.isnull(key), F.pmod(F.hash(*spread_by), F.lit(salts))).otherwise(0)
+    each_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    salted, repeated = rows.withColumn("_salt", one_salt), lookup.withColumn("_salt", each_salt)
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")

@@ -45,7 +45,8 @@ class DimensionTable(UpsertTable):
     def current(self) -> Version:
         version = super().current()
         marks = {"case_sensitive": self.spec.case_sensitive, "highest_key": 0, **version.marks}
-        self._require_case_rule(marks["case_sensitive"])
+        if marks["case_sensitive"] != self.spec.case_sensitive:
+            raise ValueError("A stored dimension cannot change whether case counts in its keys")
         return Version(version.number, version.folders, marks)
 
     def read(self, version: Version | None = None) -> DataFrame:
@@ -62,7 +63,8 @@ class DimensionTable(UpsertTable):
     def adopt(self, path: str) -> None:
         """Take existing Parquet data as the dimension, where it lies, if its keys hold.
 
-        It is not bucketed until ``compact`` is called or enough has changed.
+        It must stay as it is until a bucketed copy takes its place, which happens once enough has
+        changed or when ``compact`` is called.
         """
         before, rows = self.current(), self._scan([path])
         highest_key = self._checked_highest_key(rows, before)
@@ -85,7 +87,6 @@ class DimensionTable(UpsertTable):
     ) -> MergeCounts:
         """Merge source rows into the dimension and publish the result, with ``marks``."""
         spec = self.spec.comparing(comparison or self.spec.comparison)
-        self._require_case_rule(spec.case_sensitive)
         before = self.current()
         keys_after = self.highest_key(before)
         with scratch_scope(self.spark):
@@ -106,15 +107,16 @@ class DimensionTable(UpsertTable):
                 marks["buckets"] = measured["buckets"]
         counts = MergeCounts(measured["inserts"], measured["updates"])
         written = folder if counts.total else None
-        marks |= {"highest_key": self.highest_key(before) + counts.inserts, "last_changes": written}
+        marks["highest_key"] = self.highest_key(before) + counts.inserts
+        marks["last_changes"] = written and self.name_of(written)
         self._publish_changes(before, written, **marks)
         return counts
 
     def last_changes(self) -> DataFrame:
         """The rows that the latest merge inserted or updated, each with its action."""
         struct = StructType([StructField(ACTION, TEXT), *self.struct])
-        if folder := self.current().marks.get("last_changes"):
-            return self.spark.read.schema(struct).parquet(folder)
+        if name := self.current().marks.get("last_changes"):
+            return self.spark.read.schema(struct).parquet(self.path_of(name))
         return no_rows(self.spark, struct)
 
     def with_outcomes(self, source: DataFrame, before: Version) -> DataFrame:
@@ -130,10 +132,6 @@ class DimensionTable(UpsertTable):
             .fillna({ACTION: merge.UNCHANGED})
         )
 
-    def _require_case_rule(self, case_sensitive: bool) -> None:
-        if case_sensitive != self.spec.case_sensitive:
-            raise ValueError("A stored dimension cannot change whether case counts in its keys")
-
     def _checked_highest_key(self, rows: DataFrame, before: Version) -> int:
         """Check the keys of rows that come from outside, and find the new ``highest_key``."""
         spec = self.spec

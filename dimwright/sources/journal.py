@@ -34,6 +34,11 @@ def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
+def _summary(error: Exception) -> str:
+    """An error's message without the Java stack trace that may follow it."""
+    return str(error).partition("\n\tat ")[0] or type(error).__name__
+
+
 @dataclass
 class Step:
     """An open log entry. Its name and row count may be set until it is closed."""
@@ -93,7 +98,7 @@ class RunLog:
         try:
             yield step
         except Exception as error:
-            self.fail(step, self._failed_within + (str(error) or type(error).__name__))
+            self.fail(step, self._failed_within + _summary(error))
             self._failed_within = f"{procedure_name} failed: {self._failed_within}"
             raise
         self.succeed(step)

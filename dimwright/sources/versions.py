@@ -52,7 +52,17 @@ class VersionedFolder:
         if not number:
             return Version()
         saved = json.loads(self._versions.read_text(_VERSION_FILE.format(number)))
-        return Version(number, tuple(saved["folders"]), saved["marks"])
+        return Version(number, tuple(map(self.path_of, saved["folders"])), saved["marks"])
+
+    def name_of(self, folder: str) -> str:
+        """How a folder is saved: by name if it is under ``data/``, so the root can be moved."""
+        if folder.startswith(f"{self._data.path}/"):
+            return folder.removeprefix(f"{self._data.path}/")
+        return Folder(self.spark, folder).qualified()
+
+    def path_of(self, name: str) -> str:
+        """The folder that ``name_of`` gave this name."""
+        return name if "/" in name else f"{self._data.path}/{name}"
 
     def draft(self) -> AbstractContextManager[str]:
         """A new folder to write to. No reader sees it, and it is removed if the block fails."""
@@ -61,7 +71,8 @@ class VersionedFolder:
     def publish(self, after: Version, folders: Sequence[str], **marks: Any) -> Version:
         """Switch readers from ``after`` to ``folders``. Marks that are not given carry over."""
         version = Version(after.number + 1, tuple(map(str, folders)), {**after.marks, **marks})
-        content = json.dumps({"folders": version.folders, "marks": version.marks})
+        names = [self.name_of(folder) for folder in version.folders]
+        content = json.dumps({"folders": names, "marks": version.marks})
         try:
             self._versions.create_text(_VERSION_FILE.format(version.number), content)
         except FileExistsError as clash:

@@ -16,8 +16,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            # The jobs are too short for the JVM's optimizing compiler to pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # A zone with daylight saving, to show that no result passes through it.
@@ -40,9 +39,9 @@ def small_dir(data_root) -> str:
 
 
 @pytest.fixture(scope="session")
-def data_dir(data_root, request) -> str:
+def data_dir(data_root) -> str:
     """The tables that whole queries are compared on."""
-    return str(data_root / request.config.getoption("--tables"))
+    return str(data_root / os.environ.get("TEST_TABLES", "sf0.01"))
 
 
 @pytest.fixture
@@ -51,7 +50,3 @@ def no_broadcast(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
-def pytest_addoption(parser):
-    parser.addoption("--tables", default="sf0.01", help="the folder of TEST_DATA_DIR to compare on")

@@ -6,7 +6,7 @@ import json
 import re
 from collections import Counter, defaultdict
 
-from dimwright.documents.layout import HEADER_KEYS, PARTS, SECTIONS
+from dimwright.documents.layout import HEADER_KEYS, PARTS, SECTIONS, headings_of
 from dimwright.documents.strict_json import ENVELOPE_KEYS
 
 INVALID = object()
@@ -258,6 +258,18 @@ def document_catalog(responses):
         yield file_id, count, count - accepted[file_id], *latest
 
 
+def unsupported_headings(workbook_rows):
+    known = {"", *(heading.lower() for sheet in PARTS for heading in headings_of(sheet))}
+    first_rows, used_by = {}, defaultdict(list)
+    for row in sorted(workbook_rows, key=lambda row: row["row_no"]):
+        if row["cells"] is not None:
+            first_rows.setdefault((row["workbook_id"], row["sheet_no"]), row["cells"])
+    for (workbook_id, _), cells in first_rows.items():
+        for heading in {(cell or "").strip(" ").lower() for cell in cells} - known:
+            used_by[heading].append(workbook_id)
+    return [(heading, len(users), len(set(users))) for heading, users in used_by.items()]
+
+
 def generate_mapping_documents(responses, files, workbook_rows, templates):
     workbooks = {None, *(row["workbook_id"] for row in workbook_rows)}
     template_names = {template["template_name"] for template in templates}

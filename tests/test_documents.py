@@ -9,7 +9,7 @@ from pathlib import Path
 
 import pytest
 
-from dimwright.documents import duckdb_sql, export, queries, sheets, workbooks
+from dimwright.documents import audits, duckdb_sql, export, queries, sheets, workbooks
 from dimwright.documents.generate import DOCUMENT_IDS
 from dimwright.documents.layout import HEADER, PARTS, SECTION_BY_NAME, Section, headings_of
 from dimwright.documents.responses import read_documents
@@ -131,6 +131,40 @@ def test_table_lineage(spark, folder, responses):
     assert_rows(lineage.lineage_load_order(spark, folder), expected)
 
 
+def test_column_impact(spark, folder, responses):
+    links = [(mapping[:2], mapping[2:4]) for mapping in plain_documents.column_lineage(responses)]
+    expected = [(*src, *dst, hops) for src, dst, hops in plain_graphs.fewest_hops(links)]
+    assert_rows(lineage.column_impact(spark, folder), expected)
+
+
+def test_only_a_smaller_target_of_the_same_family_is_narrowing(spark):
+    risks = {
+        ("nvarchar(80)", "varchar (40)"): "too_long",
+        ("nvarchar(max)", "nchar(4000)"): "too_long",
+        ("decimal(14,2)", "numeric(14, 4)"): "overflow",
+        ("decimal(9,4)", "decimal(18)"): "lost_digits",
+        ("nvarchar(9)", "nvarchar(10)"): None,
+        ("char(9)", "nvarchar(max)"): None,
+        ("decimal(14,2)", "nvarchar(4)"): None,
+        ("datetime2(7)", "datetime2(3)"): None,
+        ("nvarchar", "nvarchar(1)"): None,
+        (None, "int"): None,
+    }
+    mapping = [{"source_data_type": given, "Target Data Type": room} for given, room in risks]
+    superseded = {"mapping": [{"source_data_type": "char(2)", "target_data_type": "char(1)"}]}
+    bodies = map(json.dumps, [superseded, {"mapping": mapping * 2}])
+    stored = frame(spark, MODEL_RESPONSES, [response(*numbered) for numbered in enumerate(bodies)])
+    assert_rows(
+        audits.narrowing_mappings(stored).select("source_data_type", "target_data_type", "risk"),
+        [(*types, risk) for types, risk in risks.items() if risk],
+    )
+
+
+def test_unsupported_example_headings(spark, folder, tables):
+    expected = plain_documents.unsupported_headings(tables[WORKBOOK_ROWS])
+    assert_rows(queries.unsupported_example_headings(spark, folder), expected)
+
+
 def test_parsing_writes_documents_and_rejects(spark, folder, responses, tmp_path):
     expected = list(plain_documents.parse_payloads(responses))
     assert_rows(queries.parse_payloads(spark, folder, output_dir=tmp_path), expected)

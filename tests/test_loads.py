@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -113,9 +114,11 @@ def test_a_source_that_lost_a_column_is_refused(spark, warehouse):
 
 
 def test_a_case_sensitive_dimension_keeps_spellings_apart(spark, tmp_path):
-    warehouse = Warehouse(spark, tmp_path, CUSTOMER.comparing(Comparison.CASE_SENSITIVE))
+    warehouse = Warehouse(spark, tmp_path, replace(CUSTOMER, case_sensitive=True))
     assert load(warehouse, [{"customer_id": "a"}, {"customer_id": "A"}]).merged == (2, 0)
     assert load(warehouse, [{"customer_id": "A ", "city": "Ås"}]).merged == (0, 1)
+    untracked = [{"customer_id": "a", "postal_code": "1"}]
+    assert load(warehouse, untracked, comparison=Comparison.STRICT).merged == (0, 1)
     with pytest.raises(ValueError, match="case"):
         load(Warehouse(spark, tmp_path, CUSTOMER), TWO)
 

@@ -88,8 +88,13 @@ def test_the_parts_add_up_to_the_whole_merge(sides):
 
 def test_counts_per_comparison_agree_with_separate_merges(sides):
     counted = by_key(changes.counts_by_comparison(*sides, CUSTOMER), "comparison")
+    specs = {
+        "default": CUSTOMER,
+        "case_sensitive": replace(CUSTOMER, case_sensitive=True),
+        "strict": CUSTOMER.comparing(Comparison.STRICT),
+    }
     for name, row in counted.items():
-        actions = merge.merge_actions(*sides, CUSTOMER.comparing(Comparison(name)))
+        actions = merge.merge_actions(*sides, specs[name])
         assert_rows(
             actions.groupBy("merge_action").count(),
             [("INSERT", row["inserts"]), ("UPDATE", row["updates"])],

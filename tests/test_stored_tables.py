@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import shutil
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -52,10 +53,10 @@ def test_the_newest_of_many_versions_is_found(spark, tmp_path):
 def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
     output = VersionedFolder(spark, tmp_path)
     seen_by_both = output.current()
-    output.publish(seen_by_both, ["first"])
+    output.publish(seen_by_both, ["/first"])
     with pytest.raises(ConcurrentPublishError):
-        output.publish(seen_by_both, ["second"])
-    assert output.current().folders == ("first",)
+        output.publish(seen_by_both, ["/second"])
+    assert output.current().folders == ("file:/first",)
 
 
 @pytest.mark.parametrize(
@@ -102,6 +103,13 @@ def test_a_merge_does_not_shuffle_the_stored_dimension(spark, small_dir, publish
     assert merge.merge_actions(published.keyed(), source, CUSTOMER).isEmpty()
 
 
+def test_a_copy_of_the_folder_is_a_dimension_of_its_own(spark, published, tmp_path):
+    copy = DimensionTable(spark, shutil.copytree(published.root, tmp_path / "copy"), CUSTOMER)
+    assert_rows(copy.read(), published.read().collect())
+    files = copy.read().inputFiles() + copy.last_changes().inputFiles()
+    assert all(copy.root in file for file in files)
+
+
 def test_lookups_reach_the_files_of_a_published_dimension(published):
     assert "EqualTo(customer_segment,Gold)" in plan_of(
         customers.lookup_by_segment(published.read(), "Gold")
