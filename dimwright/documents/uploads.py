@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from dimwright.documents.workbooks import workbooks_to_markdown
 from dimwright.functions.sql import literal
+from dimwright.operators.sizing import use_all_cores
 from dimwright.operators.skew import lookup_join
 from dimwright.sources.file_tree import read_files
 from dimwright.sources.scratch import materialize_measured
@@ -71,7 +72,7 @@ def model_requests(files: DataFrame, workbook_rows: DataFrame, templates: DataFr
     """
     examples = workbooks_to_markdown(workbook_rows).select("workbook_id", "markdown")
     template_name = f"coalesce(nullif(trim(template_name), ''), '{DEFAULT_TEMPLATE}')"
-    named = files.withColumn("template_name", F.expr(template_name))
+    named = use_all_cores(files).withColumn("template_name", F.expr(template_name))
     with_example = lookup_join(named, examples, "workbook_id", spread_by=["file_id"])
     joined = lookup_join(with_example, templates, "template_name", spread_by=["file_id"])
 

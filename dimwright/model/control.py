@@ -30,15 +30,15 @@ CONNECTION_CONFIG = TableSchema(
     "connection_config",
     (
         Field("config_id", BIGINT, required=True),
-        Field("connection_name", TEXT, max_length=100, required=True),
-        Field("server_name", TEXT, max_length=256, required=True),
-        Field("database_name", TEXT, max_length=128, required=True),
-        Field("schema_name", TEXT, max_length=128, required=True, default="dbo"),
-        Field("provider_name", TEXT, max_length=128, required=True, default="jdbc"),
-        Field("auth_type", TEXT, max_length=20, required=True, default="SQL"),
-        Field("remote_login_user", TEXT, max_length=128),
-        Field("remote_login_password", TEXT, max_length=256),
-        Field("linked_server_name", TEXT, max_length=128),
+        Field("connection_name", TEXT, required=True),
+        Field("server_name", TEXT, required=True),
+        Field("database_name", TEXT, required=True),
+        Field("schema_name", TEXT, required=True, default="dbo"),
+        Field("provider_name", TEXT, required=True, default="jdbc"),
+        Field("auth_type", TEXT, required=True, default="SQL"),
+        Field("remote_login_user", TEXT),
+        Field("remote_login_password", TEXT),
+        Field("linked_server_name", TEXT),
         Field("is_active", FLAG, required=True, default=True),
         Field("created_date", TIME, required=True, default=Default.RUN_TIME),
         Field("modified_date", TIME, required=True, default=Default.RUN_TIME),

@@ -25,14 +25,14 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def partitions_for(rows: DataFrame) -> int:
-    """A partition count for layouts that adaptive execution cannot shrink: buckets and state.
+def bounded_partitions(spark: SparkSession, wanted: int) -> int:
+    """``wanted``, raised to the number of cores and limited to the session's shuffle partitions."""
+    return min(shuffle_partitions(spark), max(spark.sparkContext.defaultParallelism, wanted))
 
-    It is the session's shuffle partitions, unless that is more than both data and cores call for.
-    """
-    spark = rows.sparkSession
-    useful = max(spark.sparkContext.defaultParallelism, input_bytes(rows) // BYTES_PER_TASK)
-    return min(shuffle_partitions(spark), useful)
+
+def partitions_for(rows: DataFrame) -> int:
+    """A partition count for layouts that adaptive execution cannot shrink: buckets and state."""
+    return bounded_partitions(rows.sparkSession, input_bytes(rows) // BYTES_PER_TASK)
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from dimwright.model.schema import TEXT
 from dimwright.operators import merge
 from dimwright.operators.constraints import require_keys
 from dimwright.operators.merge import ACTION, MATCH_KEY, MergeCounts
-from dimwright.operators.sizing import partitions_for
+from dimwright.operators.sizing import broadcast_limit, input_bytes, partitions_for
 from dimwright.session import run_together
 from dimwright.sources.buckets import read_bucketed, write_bucketed
 from dimwright.sources.scratch import observed, scratch_scope, write_measured
@@ -56,6 +56,18 @@ class DimensionTable(UpsertTable):
         """The rows with their match key, on which a join makes use of the buckets."""
         return self._assemble(version or self.current())
 
+    def candidates_for(self, source: DataFrame, version: Version) -> DataFrame:
+        """The keyed rows that ``source`` has to be joined with.
+
+        An outer join cannot broadcast the side that it keeps. So if the source is small and the
+        dimension is not, the source's keys are broadcast to thin out the dimension as it is read.
+        """
+        rows = self.keyed(version)
+        if not input_bytes(source) <= broadcast_limit(self.spark) < input_bytes(rows):
+            return rows
+        keys = merge.with_match_key(source, self.spec).select(MATCH_KEY)
+        return rows.join(F.broadcast(keys), MATCH_KEY, "left_semi")
+
     def highest_key(self, version: Version) -> int:
         """The highest surrogate key ever given out. No key is used a second time."""
         return version.marks["highest_key"]
@@ -88,9 +100,9 @@ class DimensionTable(UpsertTable):
         """Merge source rows into the dimension and publish the result, with ``marks``."""
         spec = self.spec.comparing(comparison or self.spec.comparison)
         before = self.current()
-        keys_after = self.highest_key(before)
+        stored, keys_after = self.candidates_for(source, before), self.highest_key(before)
         with scratch_scope(self.spark):
-            changes = merge.changed_rows(self.keyed(before), source, spec, run_time, keys_after)
+            changes = merge.changed_rows(stored, source, spec, run_time, keys_after)
             return self.apply(changes, before, **marks)
 
     def apply(self, changes: DataFrame, before: Version, **marks: Any) -> MergeCounts:
@@ -121,7 +133,7 @@ class DimensionTable(UpsertTable):
 
     def with_outcomes(self, source: DataFrame, before: Version) -> DataFrame:
         """Add to rows just merged into ``before`` their action and the ``stored_key`` they had."""
-        stored_keys = self.keyed(before).selectExpr(
+        stored_keys = self.candidates_for(source, before).selectExpr(
             MATCH_KEY, f"{self.spec.surrogate_key} AS stored_key"
         )
         actions = merge.with_match_key(self.last_changes(), self.spec).select(MATCH_KEY, ACTION)

@@ -17,21 +17,31 @@ from dimwright.sources.filesystem import Folder
 from dimwright.sources.scratch import materialize_measured
 from dimwright.sources.task_files import list_children, read_contents
 
+PATHS_PER_TASK = 1000
+
+
+def _spread(paths: DataFrame, count: int) -> DataFrame:
+    """Divide paths among tasks by their number: each costs a call to the file system."""
+    tasks = bounded_partitions(paths.sparkSession, count // PATHS_PER_TASK)
+    return paths.repartition(tasks, "path")
+
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """The ``path``, relative to ``root``, of every file at any depth."""
+    """The ``path``, relative to ``root``, of every file at any depth, spread over the cluster."""
     children = partial(list_children, root=Folder(spark, root).qualified())
     folders = spark.range(1, numPartitions=1).selectExpr("'' AS path")
-    levels = []
+    levels, file_count = [], 0
     while True:
         entries, found = materialize_measured(
             folders.mapInArrow(children, "path string, is_folder boolean"),
-            folders=F.count_if("is_folder"),
+            folders=F.expr("count_if(is_folder)"),
+            files=F.expr("count_if(NOT is_folder)"),
         )
         levels.append(entries.where("NOT is_folder").select("path"))
+        file_count += found["files"]
         if not found["folders"]:
-            return reduce(DataFrame.union, levels)
-        folders = entries.where("is_folder").repartition(shuffle_partitions(spark), "path")
+            return _spread(reduce(DataFrame.union, levels), file_count)
+        folders = _spread(entries.where("is_folder"), found["folders"])
 
 
 def read_files(spark: SparkSession, root: str, suffix: str = "") -> DataFrame:
@@ -40,7 +50,6 @@ def read_files(spark: SparkSession, root: str, suffix: str = "") -> DataFrame:
     return (
         list_files(spark, root)
         .where(f"endswith(lower(path), {literal(suffix.lower())})")
-        .repartition(shuffle_partitions(spark), "path")
         .mapInArrow(contents, "path string, file_bytes binary")
         .withColumn("file_name", F.substring_index("path", "/", -1))
     )

@@ -101,9 +101,9 @@ class UpsertTable(StoredTable):
     MAX_CHANGE_FOLDERS = 8
     """Beyond this many folders of changes, they are merged into one."""
     REWRITE_SHARE = 0.25
-    """Once changes take this share of the full copy's bytes, a new full copy is written..."""
+    """Once changes take this share of the full copy's bytes, a new full copy is written."""
     MIN_REWRITE_BYTES = 256 * 2**20
-    """...unless they are too small to matter."""
+    """Changes smaller than this never cause a rewrite."""
 
     def __init__(self, spark: SparkSession, root: str, struct: StructType, key: str) -> None:
         super().__init__(spark, root, struct)
@@ -134,9 +134,11 @@ class UpsertTable(StoredTable):
     def _folded(self, version: Version) -> Version:
         full_copy, *changes = version.folders
         changed_bytes = sum(Folder(self.spark, folder).size() for folder in changes)
-        if changed_bytes > self.MIN_REWRITE_BYTES:
-            if changed_bytes > self.REWRITE_SHARE * Folder(self.spark, full_copy).size():
-                return self._rewritten(version)
+        if (
+            changed_bytes > self.MIN_REWRITE_BYTES
+            and changed_bytes > self.REWRITE_SHARE * Folder(self.spark, full_copy).size()
+        ):
+            return self._rewritten(version)
         if len(changes) <= self.MAX_CHANGE_FOLDERS:
             return version
         with self.draft() as folder:

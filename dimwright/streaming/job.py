@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from dimwright.model.schema import TableSchema
 from dimwright.session import temporary_settings
+from dimwright.sources.filesystem import Folder
 from dimwright.sources.scratch import scratch_scope
 from dimwright.sources.stored import StoredTable
 
@@ -22,6 +23,13 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# On local disks Spark's default checkpoint writer starts several processes for every file.
+_LOCAL_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    )
+}
 _QUERY_ID = "sql.streaming.queryId"
 
 
@@ -70,7 +78,9 @@ class StreamingJob(ABC):
         The first start divides the state into ``partitions`` for good, by default into the
         session's shuffle partitions.
         """
-        settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+        is_local = Folder(self.spark, self.root).qualified().startswith("file:")
+        defaults = _STATE_DEFAULTS | (_LOCAL_DEFAULTS if is_local else {})
+        settings = {key: self.spark.conf.get(key, value) for key, value in defaults.items()}
         if partitions is not None:
             settings["spark.sql.shuffle.partitions"] = str(partitions)
         writer = self._writer(stream).trigger(**(trigger or {"availableNow": True}))

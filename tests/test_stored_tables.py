@@ -10,6 +10,8 @@ import pytest
 from dimwright.model.customer import CUSTOMER, DIM_CUSTOMER, SOURCE_CUSTOMER, STAGING_CUSTOMER
 from dimwright.operators import customers, merge
 from dimwright.operators.constraints import ConstraintError
+from dimwright.operators.sizing import input_bytes
+from dimwright.session import temporary_settings
 from dimwright.sources.dimension_table import DimensionTable
 from dimwright.sources.scratch import materialize, scratch_scope, shared_folder
 from dimwright.sources.stored import PlainTable, UpsertTable
@@ -103,6 +105,19 @@ def test_a_merge_does_not_shuffle_the_stored_dimension(spark, small_dir, publish
     assert merge.merge_actions(published.keyed(), source, CUSTOMER).isEmpty()
 
 
+def test_a_small_source_thins_out_a_large_dimension(spark, small_dir, tmp_path):
+    stored = stored_rows(small_dir, DIM_CUSTOMER)
+    rows = [{"customer_id": stored[0]["customer_id"].swapcase()}, {"customer_id": "new"}]
+    source = materialize(frame(spark, SOURCE_CUSTOMER, rows).coalesce(1))
+    table = DimensionTable(spark, tmp_path, CUSTOMER)
+    table.replace(read_table(spark, small_dir, DIM_CUSTOMER))
+    limit = {"spark.sql.autoBroadcastJoinThreshold": str(input_bytes(source))}
+    with temporary_settings(spark, limit):
+        assert table.candidates_for(source, table.current()).count() == 1
+        assert [table.merge(source, NOW) for _ in range(2)] == [(1, 1), (0, 0)]
+    assert_rows(table.read(), merged(stored, rows, NOW))
+
+
 def test_a_copy_of_the_folder_is_a_dimension_of_its_own(spark, published, tmp_path):
     copy = DimensionTable(spark, shutil.copytree(published.root, tmp_path / "copy"), CUSTOMER)
     assert_rows(copy.read(), published.read().collect())
