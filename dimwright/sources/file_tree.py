@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimwright.functions.sql import literal
-from dimwright.session import shuffle_partitions
+from dimwright.operators.sizing import bounded_partitions
 from dimwright.sources.filesystem import Folder
 from dimwright.sources.scratch import materialize_measured
 from dimwright.sources.task_files import list_children, read_contents
