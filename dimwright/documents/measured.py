@@ -103,10 +103,11 @@ def _column_sheet(sheet: str, profile: DataFrame, schema: TableSchema, key: str)
 
 def _dictionary_sheet(spec: DimensionSpec, dimension: DataFrame) -> DataFrame:
     commonest = "sort_array(collect_list(struct(value_rank, common_value))).common_value"
+    value_range = "to_json(array(min_value, max_value))"
     domains = (
         profile_domains(dimension, spec.target, _COMMON_VALUES_SHOWN)
         .groupBy("column_name", "min_value", "max_value", "max_length")
-        .agg(F.expr(f"array_join({commonest}, ', ') AS commonest"))
+        .agg(F.expr(f"to_json({commonest}) AS commonest"))
     )
     declared = dimension.sparkSession.range(1, numPartitions=1).selectExpr(
         one_row_each(
@@ -131,7 +132,7 @@ def _dictionary_sheet(spec: DimensionSpec, dimension: DataFrame) -> DataFrame:
         data_type="substring_index(data_type, '(', 1)",
         length_precision="regexp_extract(data_type, '[(](.*)[)]')",
         nullable=_yes_no("NOT required"),
-        domain_valid_values="concat(min_value, ' to ', max_value, '; commonest: ', commonest)",
+        domain_valid_values=f"concat('Range ', {value_range}, '; commonest ', commonest)",
         business_definition="meaning",
         source_system="origin",
         notes="concat('The longest value has ', max_length, ' characters')",

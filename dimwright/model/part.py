@@ -10,26 +10,16 @@ from dimwright.model.schema import BIGINT, DOUBLE, INT, TEXT, TIME, Default, Fie
 
 SIZE_BANDS = Bands({"Small": 10, "Medium": 30}, top="Large")
 
-PART_CATALOG = TableSchema(
-    "part",
+SOURCE_PART = TableSchema(
+    "source_part",
     (
         Field("p_partkey", BIGINT, "The part's number in the catalog", required=True),
         Field("p_name", TEXT, "Name"),
         Field("p_brand", TEXT, "Brand"),
         Field("p_size", INT, "Size"),
+        Field("max_quantity", DOUBLE, "Largest quantity on one order line"),
     ),
     unique=("p_partkey",),
-)
-
-ORDER_LINES = TableSchema(
-    "lineitem",
-    (Field("l_partkey", BIGINT), Field("l_quantity", DOUBLE), Field("l_shipdate", TIME)),
-)
-
-SOURCE_PART = TableSchema(
-    "source_part",
-    (*PART_CATALOG, Field("max_quantity", DOUBLE, "Largest quantity on one order line")),
-    unique=("p_partkey",),
     description="The part catalog with each part's largest order line",
 )
 
@@ -37,7 +27,7 @@ DIM_PART = TableSchema(
     "dim_part",
     (
         Field("part_key", BIGINT, "The warehouse's permanent key", required=True),
-        *PART_CATALOG,
+        *SOURCE_PART.pick("p_partkey", "p_name", "p_brand", "p_size"),
         Field("size_band", TEXT, "Band of size"),
         SOURCE_PART["max_quantity"],
         Field("load_date", TIME, "Last insert or update", required=True, default=Default.RUN_TIME),

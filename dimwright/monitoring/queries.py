@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dimwright.model.control import CONNECTION_CONFIG, DEFAULT_RUN_TIME, EXECUTION_LOG, LOG_EVENTS
 from dimwright.monitoring import reports, runs
-from dimwright.monitoring.events import fold_events
+from dimwright.operators.events import fold_events
 from dimwright.sources.tables import read_table, read_tables
 
 

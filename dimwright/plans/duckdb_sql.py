@@ -86,22 +86,3 @@ RESTART_ATTEMPTS = f"""
         (SELECT count(*) FROM dim_customer) + IF(attempt > 1, c.inserts, 0) AS distinct_keys,
         IF(attempt = 2, c.inserts, 0) AS inserts, IF(attempt = 2, c.updates, 0) AS updates
     FROM (SELECT *, unnest([1, 2, 3]) AS attempt FROM ({_DEFAULT_COUNTS})) c"""
-
-PART_DIMENSION = f"""
-    WITH quantities AS (
-        SELECT l_partkey AS p_partkey, max(l_quantity) AS latest,
-            max(l_quantity) FILTER (l_shipdate < '1995-07-01') AS early,
-            bool_or(l_shipdate < '1995-07-01') AS shipped_early
-        FROM lineitem GROUP BY ALL
-    ), parts AS (
-        SELECT *, shipped_early IS TRUE AS is_first,
-            is_first AND coalesce(early, 0) = coalesce(latest, 0) AS is_kept
-        FROM part LEFT JOIN quantities USING (p_partkey)
-    )
-    SELECT row_number() OVER (ORDER BY is_first DESC, p_partkey) AS part_key,
-        p_partkey, p_name, p_brand, p_size,
-        CASE WHEN p_size IS NULL THEN 'Unknown' WHEN p_size >= 30 THEN 'Large'
-            WHEN p_size >= 10 THEN 'Medium' ELSE 'Small' END AS size_band,
-        IF(is_kept, early, latest) AS max_quantity,
-        IF(is_kept, TIMESTAMP '1995-07-01 00:00:00', {RUN_TIME}) AS load_date
-    FROM parts"""

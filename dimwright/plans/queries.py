@@ -21,13 +21,11 @@ from dimwright.model.customer import (
     STAGING_CUSTOMER,
 )
 from dimwright.model.dimension import Comparison
-from dimwright.model.part import ORDER_LINES, PART, PART_CATALOG
 from dimwright.operators.merge import changed_rows
 from dimwright.plans import configure, drills, landing, load
 from dimwright.plans.backfill import run_backfill
 from dimwright.plans.incremental import run_incremental_load
 from dimwright.plans.load import Upstream, run_load
-from dimwright.plans.parts import part_snapshot
 from dimwright.plans.repair import run_repair
 from dimwright.plans.warehouse import Warehouse
 from dimwright.sources.journal import Journal
@@ -35,8 +33,6 @@ from dimwright.sources.scratch import output_folder
 from dimwright.sources.stored import CheckedTable, PlainTable
 from dimwright.sources.tables import read_table, read_tables, select_declared, table_path
 
-FIRST_PART_LOAD = datetime(1995, 7, 1)
-
 
 def _warehouse(
     spark: SparkSession,
@@ -252,20 +248,3 @@ def load_restart(
     """What a stopped load, its restart and a further load each do to a trial warehouse."""
     upstream = _upstream(spark, data_dir)
     return drills.restart_drill(_warehouse(spark, data_dir, None), upstream, run_time)
-
-
-def load_part_dimension(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    run_time: datetime = DEFAULT_RUN_TIME,
-    output_dir: str | None = None,
-) -> DataFrame:
-    """Load the part dimension as it stood in mid-1995, bring it up to date, and return it."""
-    catalog, lines = read_tables(spark, data_dir, PART_CATALOG, ORDER_LINES)
-    warehouse = Warehouse(spark, output_folder(spark, output_dir, "warehouse"), PART)
-    is_new = not warehouse.dimension.current().number
-    for as_of in (FIRST_PART_LOAD, None) if is_new else (None,):
-        upstream = Upstream(part_snapshot(catalog, lines, as_of))
-        run_load(warehouse, upstream, run_time=as_of or run_time, use_local_source=True)
-    return warehouse.dimension.read()

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from dimwright.functions.sql import literal
 from dimwright.model.control import EXECUTION_LOG, FAILED, LOG_EVENTS, STARTED, SUCCESS
-from dimwright.monitoring.events import STEP_COLUMNS, fold_events
+from dimwright.operators.events import STEP_COLUMNS, fold_events
 from dimwright.operators.numbering import number_rows
 from dimwright.sources.filesystem import Folder
 from dimwright.sources.tables import no_rows

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from dimwright.functions.sql import literal
 from dimwright.model.control import EXECUTION_LOG, LOG_EVENTS, STARTED
 from dimwright.model.schema import TEXT, TIME
-from dimwright.monitoring.events import STEP_COLUMNS, fold_events
+from dimwright.operators.events import STEP_COLUMNS, fold_events
 from dimwright.sources.scratch import materialize_measured
 from dimwright.sources.stored import PlainTable, UpsertTable
 from dimwright.streaming.job import BatchId, TableJob

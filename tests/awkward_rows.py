@@ -15,7 +15,6 @@ from dimwright.model.customer import (
     SOURCE_CUSTOMER,
     STAGING_CUSTOMER,
 )
-from dimwright.model.part import ORDER_LINES, PART_CATALOG
 from dimwright.model.schema import TableSchema
 
 GAP = datetime(2025, 3, 9, 2, 30)
@@ -29,7 +28,6 @@ VALUES = {
     types.AMOUNT: [Decimal(text) for text in ("0", "-0.01", "9", "1000", "-9999999999999999.99")],
     types.INT: [-1, 0, 9, 10, 30],
     types.BIGINT: [0, 1, 3, 7],
-    types.DOUBLE: [0.0, -1.0, 2.5],
     types.FLAG: [True, False],
 }
 IDS = ["", " a", "é", "e", "￮", "𠮷", "a\t", "o'k", *(f"z{number}" for number in range(120))]
@@ -119,6 +117,4 @@ def awkward_rows(seed: int = 0) -> dict[TableSchema, list[dict]]:
         ],
         EXECUTION_LOG: [step(EXECUTION_LOG, log_id=-n * n * 37) for n in range(1, 400)],
         LOG_EVENTS: events + some(events),
-        PART_CATALOG: [row(PART_CATALOG, p_partkey=-key) for key in range(1, 40)],
-        ORDER_LINES: [row(ORDER_LINES, l_partkey=-rng.randrange(1, 50)) for _ in range(90)],
     }

@@ -17,6 +17,7 @@ from dimwright.model.customer import (
     SOURCE_CUSTOMER,
 )
 from dimwright.model.dimension import Comparison
+from dimwright.model.part import PART
 from dimwright.monitoring.runs import run_summaries
 from dimwright.operators.constraints import ConstraintError
 from dimwright.plans import landing, queries
@@ -123,6 +124,22 @@ def test_a_case_sensitive_dimension_keeps_spellings_apart(spark, tmp_path):
         load(Warehouse(spark, tmp_path, CUSTOMER), TWO)
 
 
+def test_another_dimension_loads_through_the_same_entry_point(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path, PART)
+    snapshots = {
+        NOW: [(10, "bolt", None, 9, None), (9, "nut", None, None, 1.5)],
+        LATER: [(10, "BOLT ", "", 30, 0.0), (9, "nut", None, 10, 2.0), (-1, None, None, 30, None)],
+    }
+    for run_time, parts in snapshots.items():
+        rows = (dict(zip(PART.source.names, part, strict=True)) for part in parts)
+        upstream = Upstream(frame(spark, PART.source, rows))
+        run_load(warehouse, upstream, run_time=run_time, use_local_source=True)
+    assert_rows(
+        warehouse.dimension.read().select("part_key", "p_partkey", "size_band", "load_date"),
+        [(1, 9, "Medium", LATER), (2, 10, "Small", NOW), (3, -1, "Large", LATER)],
+    )
+
+
 def test_the_audit_trail_of_three_runs(spark, small_dir):
     trail = queries.load_audit_trail(spark, small_dir)
     source = stored_rows(small_dir, SOURCE_CUSTOMER)
