@@ -76,16 +76,20 @@ def segment_migration(dimension: DataFrame, source: DataFrame) -> DataFrame:
     )
 
 
-def attach_surrogate_keys(facts: DataFrame, dimension: DataFrame) -> DataFrame:
+def attach_surrogate_keys(
+    facts: DataFrame, dimension: DataFrame, drop_repeats: bool = False
+) -> DataFrame:
     """Add customer_key, customer_segment and is_known to rows that have a customer_id.
 
     Rows of customers who are not loaded yet are kept. One account may hold most of the facts.
     """
     attached = ("customer_key", "customer_segment")
+    wanted = facts.distinct() if drop_repeats else facts
     joined = lookup_join(
-        facts.withColumn(MATCH_KEY, CUSTOMER.match_key()),
+        wanted.withColumn(MATCH_KEY, CUSTOMER.match_key()),
         merge.with_match_key(dimension, CUSTOMER).select(MATCH_KEY, *attached),
         MATCH_KEY,
         spread_by=facts.columns,
+        keys_from=facts.select(CUSTOMER.match_key().alias(MATCH_KEY)),
     )
     return joined.select(*facts.columns, *attached, F.isnotnull("customer_key").alias("is_known"))

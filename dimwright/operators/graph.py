@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from dimwright.functions.sql import one_row_each, record, values_where
 from dimwright.operators.sizing import estimated_bytes
-from dimwright.operators.skew import lookup_join
+from dimwright.operators.skew import lookup_join, many_to_many_join
 from dimwright.sources.scratch import materialize_measured
 
 _LONGER_THAN_ANY_PATH = 2**40
@@ -69,7 +69,7 @@ def fewest_hops(links: DataFrame) -> DataFrame:
             return paths
         first_leg = paths.where(F.col("hops") == reach).selectExpr("src", "dst AS via")
         second_leg = paths.withColumnRenamed("src", "via")
-        longer = lookup_join(first_leg, second_leg, "via", spread_by=["src"], how="inner")
+        longer = many_to_many_join(first_leg, second_leg, "via")
         paths = paths.union(longer.where("src <> dst").selectExpr("src", "dst", f"hops + {reach}"))
         reach *= 2
 

@@ -205,5 +205,5 @@ def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message of the change feed with its customer's surrogate key and segment."""
     feed, dimension = read_tables(spark, data_dir, CUSTOMER_FEED, DIM_CUSTOMER)
-    messages = feed.select("change_id", "customer_id").distinct()
-    return customers.attach_surrogate_keys(messages, dimension)
+    messages = feed.select("change_id", "customer_id")
+    return customers.attach_surrogate_keys(messages, dimension, drop_repeats=True)

@@ -1,23 +1,75 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+Adaptive execution cannot be left to do this: it splits a skewed join only if neither side is the
+output of an aggregate or of another join on the same key.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil, sqrt
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dimwright.functions.sql import looked_up
 from dimwright.operators.sizing import broadcast_limit, estimated_bytes
 from dimwright.session import shuffle_partitions
 
 HOT_SHARE = 0.005
 """A key with this share of a table is spread over tasks. At most 200 keys can have it."""
 
+# Pieces are hashed to tasks, so with n pieces per task the load varies by about 1 / sqrt(n).
+_PIECES_PER_TASK = 16
+
+
+class _Salt(NamedTuple):
+    """A second join key that divides the hot keys of one side."""
+
+    one: Column
+    """For that side: one value per row."""
+    each: Column
+    """For the other side: a generator that repeats a hot key's rows for every value."""
+
+
+def heavy_hitters(rows: DataFrame, key: Column, share: float) -> DataFrame:
+    """The values of ``key`` that fill at least ``share`` of the rows, their rows, and all rows.
+
+    A first scan sketches at most ``1 / share`` candidates, and a second counts only those, so
+    neither shuffles, broadcasts or gathers more than that many rows.
+    """
+    keys = rows.select(key)
+    (name,) = keys.columns
+    sketch = keys.stat.freqItems([name], share)
+    candidates = sketch.select(F.explode(sketch.columns[0]).alias("candidate"))
+    return (
+        keys.join(F.broadcast(candidates), F.col(name) == F.col("candidate"), "left")
+        .groupBy(F.col("candidate").alias(name))
+        .agg(F.count("*").alias("estimated_rows"))
+        .selectExpr(
+            f"inline(collect_list(struct({name}, estimated_rows)))",
+            "sum(estimated_rows) AS total_rows",
+        )
+        .where(f"{name} IS NOT NULL AND estimated_rows >= {share!r}BD * total_rows")
+    )
 
-def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
-    """At most ``1 / share`` values of a column, among them all that fill that share of its rows."""
-    found = rows.stat.freqItems([column], share)
-    return found.select(F.explode(found.columns[0]).alias(column)).dropna()
+
+def _salt_for(rows: DataFrame, key: str, spread_by: Sequence[str]) -> _Salt:
+    """Divide each hot key in proportion to its rows, so that the other side is repeated sparingly.
+
+    The square root is the minimum because the divisions of a join's two sides multiply.
+    """
+    pieces = _PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    salts = {
+        value: min(count, ceil(max(pieces * count / total, sqrt(pieces))))
+        for value, count, total in heavy_hitters(rows, F.col(key), HOT_SHARE).collect()
+    }
+    of_key = F.when(F.col(key).isin(list(salts)), F.expr(looked_up(key, salts))).otherwise(1)
+    return _Salt(
+        F.pmod(F.hash(*spread_by), F.when(F.isnull(key), pieces).otherwise(of_key)),
+        F.explode(F.sequence(F.lit(0), of_key - 1)),
+    )
 
 
 def lookup_join(
@@ -28,25 +80,28 @@ def lookup_join(
     spread_by: Sequence[str],
     how: str = "left",
     lookup_bytes: int | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Left or inner join of ``rows``, in which any key may be hot, to ``lookup``.
+    """Left or inner join of ``rows``, in which any key may be hot, to one ``lookup`` row per key.
 
     A lookup within the session's broadcast limit is broadcast. Beyond it, rows with a hot or null
-    key are salted by a hash of ``spread_by``, and the lookup rows of hot keys are repeated for
-    every salt. Adaptive execution cannot be left to do this: it splits a skewed join only if
-    neither side is the output of an aggregate or another join.
-
-    ``lookup_bytes`` replaces the optimizer's estimate where the caller knows an upper bound.
+    key are salted by a hash of ``spread_by``. ``lookup_bytes`` replaces the optimizer's estimate
+    where the caller knows an upper bound, and ``keys_from`` is a cheaper frame than ``rows`` in
+    which to look for the hot keys.
     """
     size = estimated_bytes(lookup) if lookup_bytes is None else lookup_bytes
     if size <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(lookup), key, how)
-
-    # The sketch can differ from one evaluation to the next, and both sides must agree on it.
-    hot_keys = [value for (value,) in frequent_values(rows, key, HOT_SHARE).collect()]
-    is_hot = F.col(key).isin(hot_keys)
-    salts = shuffle_partitions(rows.sparkSession)
-    one_salt = F.when(is_hot | F.isnull(key), F.pmod(F.hash(*spread_by), F.lit(salts))).otherwise(0)
-    each_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    salted, repeated = rows.withColumn("_salt", one_salt), lookup.withColumn("_salt", each_salt)
+    salt = _salt_for(rows if keys_from is None else keys_from, key, spread_by)
+    salted, repeated = rows.withColumn("_salt", salt.one), lookup.withColumn("_salt", salt.each)
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+
+
+def many_to_many_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Inner join of tables of distinct rows, in which a key may be hot on either side or both."""
+    if estimated_bytes(right) <= broadcast_limit(left.sparkSession):
+        return left.join(F.broadcast(right), key)
+    by_left, by_right = (_salt_for(side, key, side.columns) for side in (left, right))
+    left = left.withColumn("_left", by_left.one).withColumn("_right", by_right.each)
+    right = right.withColumn("_right", by_right.one).withColumn("_left", by_left.each)
+    return left.join(right, [key, "_left", "_right"]).drop("_left", "_right")

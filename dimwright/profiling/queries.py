@@ -17,6 +17,7 @@ from dimwright.model.customer import (
     SOURCE_CUSTOMER,
     STAGING_CUSTOMER,
 )
+from dimwright.operators.skew import heavy_hitters
 from dimwright.profiling import columns, rules, sketches
 from dimwright.sources.tables import read_table, read_tables
 
@@ -96,4 +97,4 @@ def approx_frequent_customers(
 ) -> DataFrame:
     """The customers who dominate the change feed and would skew a join on it."""
     feed = read_table(spark, data_dir, CUSTOMER_FEED)
-    return sketches.heavy_hitters(feed, CUSTOMER.match_key().alias("loose_id"), share)
+    return heavy_hitters(feed, CUSTOMER.match_key().alias("loose_id"), share)

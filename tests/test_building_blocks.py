@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from dimwright.operators import graph, sequences
 from dimwright.operators.latest import newest_rows
 from dimwright.operators.numbering import number_rows
-from dimwright.operators.skew import lookup_join
+from dimwright.operators.skew import lookup_join, many_to_many_join
 from dimwright.session import temporary_settings
 from tests import plain_graphs
 from tests.support import assert_rows, plan_of, tuples
@@ -19,6 +19,12 @@ from tests.support import assert_rows, plan_of, tuples
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
+def assert_balanced(rows) -> None:
+    with temporary_settings(rows.sparkSession, KEEP_PARTITIONS):
+        sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 2.5 * sum(sizes) / 8
+
+
 def test_numbers_have_no_gaps_across_partitions(spark):
     values = spark.range(5000, numPartitions=7).selectExpr("id * 7919 % 5000 AS value")
     with temporary_settings(spark, KEEP_PARTITIONS):
@@ -38,13 +44,21 @@ def test_a_salted_join_spreads_hot_and_null_keys(spark, no_broadcast, how):
         "id", "CASE id % 3 WHEN 0 THEN 5 WHEN 1 THEN NULL ELSE id END AS key"
     )
     lookup = spark.range(20_000).selectExpr("id AS key", "-id AS value")
-    with temporary_settings(spark, KEEP_PARTITIONS):
-        joined = lookup_join(rows, lookup, "key", spread_by=["id"], how=how)
-        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert len(sizes) == 8 and max(sizes) < 2.5 * sum(sizes) / 8
+    joined = lookup_join(rows, lookup, "key", spread_by=["id"], how=how)
+    assert_balanced(joined)
     assert_rows(joined, rows.join(lookup, "key", how).collect())
 
 
+def test_a_many_to_many_join_spreads_a_hub_on_either_side(spark, no_broadcast):
+    left = spark.range(3000).selectExpr("id AS a", "IF(id % 3 = 0, 1, id) AS key")
+    right = spark.range(9000).selectExpr("id AS b", "IF(id % 3 = 0, id, 2) AS key")
+    in_both = spark.range(50).selectExpr("id", "-1")
+    left, right = left.union(in_both), right.union(in_both)
+    joined = many_to_many_join(left, right, "key")
+    assert_balanced(joined)
+    assert_rows(joined, left.join(right, "key").collect())
+
+
 def test_newest_rows_are_cut_down_before_the_shuffle(spark):
     rows = spark.range(100).selectExpr("id % 2 AS key", "nullif(id, 99) AS version")
     newest = newest_rows(rows, ["key"], ["version"], 2)

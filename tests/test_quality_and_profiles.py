@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from dimwright.model.control import EXECUTION_LOG
 from dimwright.model.customer import CUSTOMER_FEED, DIM_CUSTOMER, SOURCE_CUSTOMER, STAGING_CUSTOMER
+from dimwright.operators.skew import heavy_hitters
 from dimwright.profiling import queries as profiling
 from dimwright.profiling import sketches
 from dimwright.quality import queries as quality
@@ -155,5 +156,5 @@ def test_quantiles_keep_every_digit_of_huge_amounts(spark):
 
 def test_a_key_exactly_at_the_share_is_a_heavy_hitter(spark):
     key = F.expr("IF(id % 3 = 1, -1, IF(id % 300 = 0 AND id < 36000, -2, id))")
-    found = sketches.heavy_hitters(spark.range(60_000), key.alias("key"), 0.002)
+    found = heavy_hitters(spark.range(60_000), key.alias("key"), 0.002)
     assert_rows(found, [(-1, 20_000, 60_000), (-2, 120, 60_000)])
