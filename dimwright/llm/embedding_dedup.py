@@ -54,7 +54,7 @@ class GraphSettings:
 
 
 def _unit_vectors(embeddings: DataFrame) -> DataFrame:
-    """One row per id. Only comparable vectors share a ``space``, and only equal ones a ``digest``."""
+    """One row per id. Comparable vectors share a ``space``, equal ones ``digest`` and ``check``."""
     unit = let(
         {
             "given": "CAST(embedding AS ARRAY<DOUBLE>)",
@@ -109,8 +109,8 @@ class _Shard:
         self.vectors = vectors_in(nodes)
         neighbours, degrees = unpack_lists(nodes["neighbours"])
         sources, targets = np.repeat(np.arange(len(degrees)), degrees), self._nodes_of(neighbours)
-        here = targets >= 0
-        self.index = RangeSearch(self.vectors.astype(np.float32), sources[here], targets[here], beam)
+        sources, targets = sources[targets >= 0], targets[targets >= 0]
+        self.index = RangeSearch(self.vectors.astype(np.float32), sources, targets, beam)
 
     def _nodes_of(self, ids: np.ndarray) -> np.ndarray:
         nodes = np.searchsorted(self.ids, ids)
@@ -264,7 +264,8 @@ def near_duplicate_vectors(
     else:
         raise RuntimeError(f"Recall is {recall:.3f} after {ATTEMPTS} attempts; widen the settings")
 
-    labels = components(findings.selectExpr("vec_id AS src", "linked_to AS dst"), "vec_id", "lowest")
+    links = findings.selectExpr("vec_id AS src", "linked_to AS dst")
+    labels = components(links, "vec_id", "lowest")
     classes = materialize(
         vectors.join(counts, "vec_id", "left")
         .join(labels, "vec_id", "left")

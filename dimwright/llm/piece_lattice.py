@@ -115,12 +115,12 @@ class PieceLattice:
         for start in range(length):
             alive = np.flatnonzero(~continues[start - 1])
             spelled_out[alive] = True
-            state, in_first = np.ones(len(alive), np.int32), np.ones(len(alive), bool)
+            state, in_first = np.ones(len(alive), int), np.ones(len(alive), bool)
             for last in range(start, length):
                 state = self._next.take(state * 256 + words[last].take(alive))
                 if not len(going := np.flatnonzero(state)):
                     break
-                state, alive, in_first = state[going].astype(np.int32), alive[going], in_first[going]
+                state, alive, in_first = state[going].astype(int), alive[going], in_first[going]
                 scores = self._score.take(state)
                 yield start, last + 1, alive, self._id.take(state), scores
                 spelled_out[alive[in_first & (scores > -np.inf)]] = False

@@ -17,14 +17,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimwright.llm.arrays import columns, lists, mix, portions, runs_in, spanning_links, unpack_lists
+from dimwright.llm.arrays import (
+    columns,
+    lists,
+    mix,
+    portions,
+    runs_in,
+    spanning_links,
+    unpack_lists,
+)
 from dimwright.llm.components import LINKS, components
 from dimwright.llm.frames import Batches, Columns, map_batches, map_groups
 from dimwright.operators.skew import lookup_join
 from dimwright.sources.scratch import materialize, materialize_measured
 
 BLOCK_WEIGHT = 1_000_000
-"""The elements that a block holds on average. A set counts 1,000 more, which bounds their number."""
+"""The elements of an average block. Each set counts 1,000 more, which bounds their number."""
 
 _WEIGHT = "1000L + n_elements"
 _COLUMNS_AT_A_TIME = 2048

@@ -1,8 +1,8 @@
 """Dividing unit vectors into overlapping clusters that each fit a task.
 
 A shard that is too large is split by k-means, again and again. Centres are fitted on a bounded
-sample, inside tasks, and every vector is then assigned. A vector's ``home`` copy goes to its nearest
-centre and sends guests to the next nearest, so that neighbours across a border still meet.
+sample, inside tasks, and every vector is then assigned. A vector's ``home`` copy goes to its
+nearest centre and sends guests to the next nearest, so that neighbours across a border still meet.
 """
 
 from __future__ import annotations

@@ -95,9 +95,10 @@ def _block_is_sound(stream: pa.NativeFile, data: bytes, headers: dict[str, str])
         digest.update(data)
         data, left = more, left - len(data)
     digest.update(data[:left])
-    spellings = "", digest.hexdigest().upper(), base64.b32encode(digest.digest()).decode()
+    base32 = base64.b32encode(digest.digest()).decode().rstrip("=")
+    agrees = stated.upper().rstrip("=") in ("", base32, digest.hexdigest().upper())
     ending = data[left:] + stream.read(len(_BLANK_LINE) + 1)
-    return ending == _BLANK_LINE and stated.upper().rstrip("=") in {s.rstrip("=") for s in spellings}
+    return agrees and ending == _BLANK_LINE
 
 
 def _inspect(file: pa.NativeFile, row: dict) -> tuple[str | None, bool]:
