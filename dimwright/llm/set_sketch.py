@@ -18,6 +18,7 @@ BASE = 1.001
 RATE = 20.0
 
 _ELEMENTS_AT_A_TIME = 2**16
+_STREAM_STEP = np.uint64(0xD1B54A32D192ED03)
 
 
 def merge(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -29,8 +30,9 @@ def _registers(elements: np.ndarray, owners: np.ndarray, n_registers: int) -> np
     lowest = np.full((owners[-1] + 1, n_registers), np.inf)
     last_points, drawn = np.zeros(len(elements)), 0
     while len(elements):
-        draws = np.arange(drawn, drawn := drawn + max(drawn // 2, 1))
-        bits = mix(elements + mix(draws)[:, None])
+        draws = np.arange(drawn, drawn + max(drawn // 2, 1), dtype=np.uint64)
+        drawn += len(draws)
+        bits = mix(elements + draws[:, None] * _STREAM_STEP)
         spacings = np.log(2.0**40 / ((bits >> 24).view(np.int64) + 0.5)) / (RATE * n_registers)
         points = last_points + spacings.cumsum(axis=0)
         register = (bits & 0xFFFFFF).view(np.int64) * n_registers >> 24
