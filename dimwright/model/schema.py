@@ -24,6 +24,11 @@ class Default(Enum):
     RUN_TIME = "run time"
 
 
+def upstream_name(name: str) -> str:
+    """A table or column as upstream databases spell it: customer_id is CustomerID."""
+    return "".join("ID" if word == "id" else word.capitalize() for word in name.split("_"))
+
+
 @dataclass(frozen=True)
 class Field:
     """One column. ``max_length`` counts UTF-16 units, as the upstream databases do."""

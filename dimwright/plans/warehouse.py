@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from dimwright.model.control import CONNECTION_CONFIG
 from dimwright.model.dimension import DimensionSpec
 from dimwright.sources.dimension_table import DimensionTable
 from dimwright.sources.journal import Journal
@@ -11,7 +12,7 @@ from dimwright.sources.stored import CheckedTable
 
 
 class Warehouse:
-    """A dimension with its staging table and its log, all under one folder.
+    """A dimension with its staging table, its connections and its log, all under one folder.
 
     The tables start out empty with their declared schemas. The object keeps no state of its own:
     opening the same folder again, from any application, continues where the last load stopped.
@@ -33,6 +34,7 @@ class Warehouse:
             spark, self.path(spec.staging.name), spec.staging, spec.case_sensitive
         )
         self.dimension = DimensionTable(spark, self.path(spec.target.name), spec, buckets)
+        self.connections = CheckedTable(spark, self.path(CONNECTION_CONFIG.name), CONNECTION_CONFIG)
         self.journal = Journal(spark, self.path(f"{spec.target.name}_log"), job_id)
 
     def path(self, name: str) -> str:

@@ -15,7 +15,7 @@ from dimwright.operators.constraints import require_keys, require_sound, violati
 from dimwright.operators.latest import latest_rows
 from dimwright.sources.filesystem import Folder
 from dimwright.sources.scratch import write_measured
-from dimwright.sources.tables import no_rows, select_declared
+from dimwright.sources.tables import no_rows, require_own_names, select_declared
 from dimwright.sources.versions import Version, VersionedFolder
 
 
@@ -72,7 +72,9 @@ class CheckedTable(StoredTable):
 
     def adopt(self, path: str) -> None:
         """Take existing Parquet data as the table's rows, where it lies, if its keys hold."""
-        require_keys(self._scan([path]), self.schema, self._case_sensitive)
+        rows = self._scan([path])
+        require_own_names(rows, self.schema)
+        require_keys(rows, self.schema, self._case_sensitive)
         self.publish(self.current(), [path])
 
     def replace(self, rows: DataFrame) -> int:

@@ -2,10 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from dimwright.model.schema import TableSchema
+from dimwright.model.schema import TableSchema, upstream_name
+from dimwright.sources.task_files import read_column_names
+
+FOOTERS_WITHOUT_A_JOB = 32
+"""Up to this many files are quicker to inspect one by one than by starting tasks."""
+
+
+class MissingColumnError(ValueError):
+    """A table lacks a declared column, which would otherwise be read, and loaded, as nulls."""
 
 
 def table_path(data_dir: str, schema: TableSchema) -> str:
@@ -23,13 +34,78 @@ def read_tables(spark: SparkSession, data_dir: str, *schemas: TableSchema) -> li
     return [read_table(spark, data_dir, schema) for schema in schemas]
 
 
+def stored_names(columns: Sequence[str], schema: TableSchema) -> tuple[str, ...]:
+    """What each declared column is called among ``columns``: its own or its upstream name."""
+    spelled = {column.lower(): column for column in columns}
+    found = {
+        name: spelled.get(name.lower()) or spelled.get(upstream_name(name).lower())
+        for name in schema.names
+    }
+    if missing := [name for name, column in found.items() if column is None]:
+        raise MissingColumnError(f"{schema.name} has no column {', '.join(missing)}")
+    return tuple(found.values())
+
+
 def select_declared(rows: DataFrame, schema: TableSchema) -> DataFrame:
-    """The declared columns in their declared types; a missing column is an error, not nulls."""
-    return rows.selectExpr(
+    """The declared columns in their declared names and types; a missing one is an error."""
+    upstream = {upstream_name(name).lower(): name for name in schema.names}
+    renamed = {c: upstream[c.lower()] for c in rows.columns if c.lower() in upstream}
+    renamed = {column: name for column, name in renamed.items() if name not in rows.columns}
+    return (rows.withColumnsRenamed(renamed) if renamed else rows).selectExpr(
         *(f"CAST({f.name} AS {f.data_type.simpleString()}) AS {f.name}" for f in schema)
     )
 
 
+def _footer_names(spark: SparkSession, uri: str) -> list[str]:
+    def java(name: str):
+        return getattr(spark._jvm, name)
+
+    path = java("org.apache.hadoop.fs.Path")(java("java.net.URI")(uri))
+    reader = java("org.apache.parquet.hadoop.ParquetFileReader")
+    stored = reader.readFooter(spark._jsc.hadoopConfiguration(), path).getFileMetaData().getSchema()
+    return [stored.getFieldName(nth) for nth in range(stored.getFieldCount())]
+
+
+def require_columns(files: DataFrame, schema: TableSchema) -> tuple[str, ...]:
+    """The ``stored_names`` in the Parquet files that a frame reads, which all must have them.
+
+    Spark itself looks at one file only, so it misses a column that later deliveries have lost.
+    """
+    spark, uris = files.sparkSession, files.inputFiles()
+    if len(uris) <= FOOTERS_WITHOUT_A_JOB:
+        layouts = [_footer_names(spark, uri) for uri in uris]
+    else:
+        listed = spark.createDataFrame(pa.table({"uri": uris}))
+        footers = listed.mapInArrow(read_column_names, "names array<string>")
+        layouts = [row.names for row in footers.distinct().collect()]
+    in_folder_names = [part.split("=")[0] for part in "".join(uris[:1]).split("/") if "=" in part]
+    spellings = {stored_names([*layout, *in_folder_names], schema) for layout in layouts}
+    if len({tuple(map(str.lower, names)) for names in spellings}) > 1:
+        raise MissingColumnError(f"The files of {schema.name} do not name their columns alike")
+    return spellings.pop() if spellings else tuple(schema.names)
+
+
+def require_own_names(files: DataFrame, schema: TableSchema) -> None:
+    """Like ``require_columns``, for files that will be read under the declared names."""
+    if [name.lower() for name in require_columns(files, schema)] != [*map(str.lower, schema.names)]:
+        raise MissingColumnError(f"{schema.name} must be stored under its declared column names")
+
+
+def read_complete(spark: SparkSession, path: str, schema: TableSchema) -> DataFrame:
+    """Read a table that others deliver, or raise ``MissingColumnError``."""
+    declared = spark.read.schema(schema.struct).parquet(path)
+    require_columns(declared, schema)
+    return select_declared(spark.read.parquet(path), schema) if declared.inputFiles() else declared
+
+
+def read_delivered(spark: SparkSession, data_dir: str, schema: TableSchema) -> DataFrame:
+    """Like ``read_table``, but upstream's column names are accepted and a lost column is not."""
+    rows = read_table(spark, data_dir, schema)
+    if list(require_columns(rows, schema)) == schema.names:
+        return rows
+    return select_declared(spark.read.parquet(table_path(data_dir, schema)), schema)
+
+
 def no_rows(spark: SparkSession, struct: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so it drops joins against it."""
     columns = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in struct)

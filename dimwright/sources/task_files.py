@@ -8,9 +8,10 @@ from __future__ import annotations
 import re
 import sys
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 import pyarrow as pa
-from pyarrow import fs
+from pyarrow import fs, parquet
 from pyspark import cloudpickle
 
 _FILES_AT_A_TIME = 64
@@ -54,4 +55,16 @@ def read_contents(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.R
             yield pa.record_batch([paths, contents], ["path", "file_bytes"])
 
 
+def read_column_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The column ``names`` in the footer of the Parquet file at each ``uri``."""
+
+    def names(uri: str) -> list[str]:
+        system, path = open_folder(unquote(uri) if uri.startswith("file:") else uri)
+        return parquet.read_schema(path, filesystem=system).names
+
+    for batch in batches:
+        found = pa.array(map(names, batch["uri"].to_pylist()), pa.list_(pa.string()))
+        yield pa.record_batch([found], ["names"])
+
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
