@@ -11,7 +11,9 @@ from dimwright.documents.responses import RESPONSE_ORDER, current_only, once_eac
 from dimwright.documents.uploads import IS_UTF8, SQL_TEXT
 from dimwright.functions.sql import Sql, literal, one_row_each, record
 from dimwright.operators.latest import RECENCY, newest_rows
+from dimwright.operators.sizing import text_bytes
 from dimwright.operators.skew import lookup_join
+from dimwright.sources.scratch import materialize_measured
 
 _MAPPED_COLUMNS = ("target_column", "source_column")
 
@@ -121,10 +123,14 @@ def ungrounded_columns(responses: DataFrame, files: DataFrame) -> DataFrame:
     # Words are split off before they lose their case, as a few other characters would turn into
     # ASCII letters.
     words = f"array_join(array_distinct(split({SQL_TEXT}, '[^A-Za-z0-9_]+')), ' ')"
-    vocabulary = files.where(IS_UTF8).selectExpr("file_id", f"split(lower({words}), ' ') AS words")
+    vocabulary, measured = materialize_measured(
+        files.where(IS_UTF8).selectExpr("file_id", f"lower({words}) AS words"),
+        size=text_bytes("words"),
+    )
+    mentioned, size = once_each(mentioned), measured["size"]
     return (
-        lookup_join(once_each(mentioned), vocabulary, "file_id", spread_by=["response_id"])
-        .selectExpr("*", "explode(array_except(names, words)) AS column_name")
+        lookup_join(mentioned, vocabulary, "file_id", spread_by=["response_id"], lookup_bytes=size)
+        .selectExpr("*", "explode(array_except(names, split(words, ' '))) AS column_name")
         .selectExpr(
             "response_id",
             "column_name",

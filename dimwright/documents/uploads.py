@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimwright.documents.workbooks import workbooks_to_markdown
-from dimwright.functions.sql import literal
-from dimwright.operators.sizing import use_all_cores
+from dimwright.functions.sql import Sql, literal
+from dimwright.operators.sizing import text_bytes, use_all_cores
 from dimwright.operators.skew import lookup_join
 from dimwright.sources.file_tree import read_files
 from dimwright.sources.scratch import materialize_measured
@@ -64,16 +64,27 @@ def scan_procedures(spark: SparkSession, root: str) -> ScannedProcedures:
     )
 
 
-def model_requests(files: DataFrame, workbook_rows: DataFrame, templates: DataFrame) -> DataFrame:
-    """Every upload with its filled-in ``prompt``, or the ``refusal`` that says why it has none.
+def filled_template(template: Sql, sql_text: Sql, example: Sql = "NULL") -> Sql:
+    """A template with a procedure's text and an example workbook inserted, literally and whole.
 
-    The procedure's text is inserted first and the example second, so an example placeholder inside
-    the procedure is filled too. Both are inserted literally and whole.
+    The example comes second, so an example placeholder inside the procedure is filled too.
     """
-    examples = workbooks_to_markdown(workbook_rows).select("workbook_id", "markdown")
+    with_sql = f"replace({template}, {literal(SQL_PLACEHOLDER)}, {sql_text})"
+    example = f"coalesce({example}, {literal(NO_EXAMPLE)})"
+    return f"replace({with_sql}, {literal(EXAMPLE_PLACEHOLDER)}, {example})"
+
+
+def model_requests(files: DataFrame, workbook_rows: DataFrame, templates: DataFrame) -> DataFrame:
+    """Every upload with its filled-in ``prompt``, or the ``refusal`` that says why it has none."""
+    examples, measured = materialize_measured(
+        workbooks_to_markdown(workbook_rows).select("workbook_id", "markdown"),
+        size=text_bytes("markdown"),
+    )
     template_name = f"coalesce(nullif(trim(template_name), ''), '{DEFAULT_TEMPLATE}')"
     named = use_all_cores(files).withColumn("template_name", F.expr(template_name))
-    with_example = lookup_join(named, examples, "workbook_id", spread_by=["file_id"])
+    with_example = lookup_join(
+        named, examples, "workbook_id", spread_by=["file_id"], lookup_bytes=measured["size"]
+    )
     joined = lookup_join(with_example, templates, "template_name", spread_by=["file_id"])
 
     refusal = f"""CASE
@@ -82,9 +93,7 @@ def model_requests(files: DataFrame, workbook_rows: DataFrame, templates: DataFr
         WHEN workbook_id IS NOT NULL AND markdown IS NULL THEN 'no_workbook'
         WHEN template_text IS NULL THEN 'no_template'
     END"""
-    with_sql = f"replace(template_text, {literal(SQL_PLACEHOLDER)}, {SQL_TEXT})"
-    example = f"coalesce(markdown, {literal(NO_EXAMPLE)})"
-    prompt = f"replace({with_sql}, {literal(EXAMPLE_PLACEHOLDER)}, {example})"
+    prompt = filled_template("template_text", SQL_TEXT, "markdown")
     return (
         joined.withColumn("refusal", F.expr(refusal))
         .selectExpr(

@@ -17,6 +17,7 @@ from dimwright.functions.sql import Sql, any_of, literal
 from dimwright.model.control import COUNTS_STEP
 from dimwright.model.dimension import Comparison, DimensionSpec
 from dimwright.operators.numbering import number_rows
+from dimwright.sources.scratch import materialize_measured
 
 MATCH_KEY = "match_key"
 """The business key in matching form. A frame that has this column is known to be unique on it."""
@@ -60,7 +61,9 @@ def with_match_key(rows: DataFrame, spec: DimensionSpec) -> DataFrame:
 def with_checked_key(rows: DataFrame, spec: DimensionSpec) -> DataFrame:
     """Add the match key, and fail the job if it is null or repeats.
 
-    The check needs the same shuffle and sort as the join that follows, so it adds neither.
+    The check needs the same shuffle and sort as the join that follows, so it adds no shuffle. Spark
+    applies the limit of two copies before the shuffle too, so a broken source whose keys are all
+    null or equal is never gathered in one task.
     """
     if MATCH_KEY in rows.columns:
         return rows
@@ -70,6 +73,7 @@ def with_checked_key(rows: DataFrame, spec: DimensionSpec) -> DataFrame:
     return (
         with_match_key(rows, spec)
         .withColumn("_copy", F.expr(copy_number))
+        .where("_copy <= 2")
         .where(f"assert_true(_copy = 1 AND {key} IS NOT NULL, {complaint}) IS NULL")
         .drop("_copy")
     )
@@ -227,10 +231,36 @@ def changed_rows(
 ) -> DataFrame:
     """The rows that the merge inserts or updates, as they stand afterwards, with their action.
 
-    New surrogate keys follow ``keys_after``, by default the highest in the dimension.
+    New surrogate keys follow ``keys_after``, by default the highest in the dimension. The tables
+    are joined once and the changed rows are stored; only the inserts are then sorted for numbering.
     """
-    pairs = _pair_with_new_keys(dimension, source, spec, keys_after=keys_after)
-    return _as_written(_written_pairs(pairs, spec), spec, run_time, _surrogate_key(spec), ACTION)
+    key = spec.surrogate_key
+    pairs = _written_pairs(pair_rows(dimension, source, spec, "right"), spec)
+    changes, measured = materialize_measured(
+        _as_written(pairs, spec, run_time, stored(key), ACTION), **action_counts()
+    )
+    if not measured["inserts"]:
+        return changes
+    after = highest_key(dimension, spec) if keys_after is None else keys_after
+    inserts = with_match_key(changes.where(F.col(ACTION) == INSERT), spec)
+    numbered, _ = number_rows(inserts, [MATCH_KEY], key, after)
+    return changes.where(F.col(ACTION) == UPDATE).unionByName(numbered.drop(MATCH_KEY))
+
+
+def first_rows(
+    source: DataFrame, spec: DimensionSpec, run_time: datetime, keys_after: int = 0
+) -> DataFrame:
+    """``changed_rows`` for an empty dimension. All rows are new, so only their keys are sorted."""
+    keys = with_match_key(source, spec).select(MATCH_KEY)
+    new_keys, _ = number_rows(keys, [MATCH_KEY], spec.surrogate_key, keys_after)
+    fresh = {name: F.expr(value) for name, value in fresh_values(spec, run_time).items()}
+    return (
+        with_checked_key(source, spec)
+        .select(MATCH_KEY, spec.business_key, *spec.copied)
+        .join(new_keys, MATCH_KEY, "left")
+        .withColumns(fresh)
+        .selectExpr(f"'{INSERT}' AS {ACTION}", *spec.target.names)
+    )
 
 
 def inserted_rows(

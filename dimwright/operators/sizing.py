@@ -1,13 +1,16 @@
-"""How large data is, known without running a job, and what follows from that."""
+"""How large data is, and what follows from that."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dimwright.session import shuffle_partitions
 
 BYTES_PER_TASK = 64 * 2**20
 
+_UNKNOWN_BYTES = 2**63 - 1
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of a frame's size, which for a scan is that of its files."""
@@ -20,6 +23,14 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(scans.apply(nth).stats().sizeInBytes()) for nth in range(scans.size()))
 
 
+def text_bytes(text: str) -> Column:
+    """An aggregate for the memory that rows of a key and a text take.
+
+    The optimizer's estimate will not do here: it goes by compressed files and a fixed text length.
+    """
+    return F.coalesce(F.sum(F.octet_length(text) + 64), F.lit(0))
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that the session allows a broadcast to have."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -31,8 +42,15 @@ def bounded_partitions(spark: SparkSession, wanted: int) -> int:
 
 
 def partitions_for(rows: DataFrame) -> int:
-    """A partition count for layouts that adaptive execution cannot shrink: buckets and state."""
-    return bounded_partitions(rows.sparkSession, input_bytes(rows) // BYTES_PER_TASK)
+    """A partition count for layouts that outlive the session: buckets and state.
+
+    It follows the bytes, whatever the session's shuffle partitions, up to Spark's limit on buckets.
+    """
+    spark = rows.sparkSession
+    if (size := input_bytes(rows)) >= _UNKNOWN_BYTES:
+        return shuffle_partitions(spark)
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    return min(most, max(bounded_partitions(spark, 1), size // BYTES_PER_TASK))
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:

@@ -94,6 +94,9 @@ def lookup_join(
         return rows.join(F.broadcast(lookup), key, how)
     salt = _salt_for(rows if keys_from is None else keys_from, key, spread_by)
     salted, repeated = rows.withColumn("_salt", salt.one), lookup.withColumn("_salt", salt.each)
+    if lookup_bytes is not None:
+        # Spark must not broadcast after all, on an estimate that the caller knows to be too low.
+        repeated = repeated.hint("merge")
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 
 

@@ -20,7 +20,7 @@ from dimwright.session import run_together
 from dimwright.sources.buckets import read_bucketed, write_bucketed
 from dimwright.sources.scratch import observed, scratch_scope, write_measured
 from dimwright.sources.stored import UpsertTable
-from dimwright.sources.tables import no_rows, select_declared
+from dimwright.sources.tables import no_rows, require_own_names, select_declared
 from dimwright.sources.versions import Version
 
 _BUCKET_KEY = "bucket_key"
@@ -79,6 +79,7 @@ class DimensionTable(UpsertTable):
         changed or when ``compact`` is called.
         """
         before, rows = self.current(), self._scan([path])
+        require_own_names(rows, self.spec.target)
         highest_key = self._checked_highest_key(rows, before)
         self.publish(before, [path], buckets=None, highest_key=highest_key)
 
@@ -100,9 +101,13 @@ class DimensionTable(UpsertTable):
         """Merge source rows into the dimension and publish the result, with ``marks``."""
         spec = self.spec.comparing(comparison or self.spec.comparison)
         before = self.current()
-        stored, keys_after = self.candidates_for(source, before), self.highest_key(before)
+        keys_after = self.highest_key(before)
         with scratch_scope(self.spark):
-            changes = merge.changed_rows(stored, source, spec, run_time, keys_after)
+            if before.folders:
+                stored = self.candidates_for(source, before)
+                changes = merge.changed_rows(stored, source, spec, run_time, keys_after)
+            else:
+                changes = merge.first_rows(source, spec, run_time, keys_after)
             return self.apply(changes, before, **marks)
 
     def apply(self, changes: DataFrame, before: Version, **marks: Any) -> MergeCounts:
