@@ -5,10 +5,12 @@ from __future__ import annotations
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructField, StructType
 
 from dimwright.model.schema import TableSchema
-from dimwright.sources.tables import read_table, table_path
-from dimwright.sources.versions import VersionedFolder
+from dimwright.sources.tables import read_table, require_columns, table_path
+from dimwright.streaming.job import StreamingJob
 
 FILES_PER_BATCH = 1000
 
@@ -16,25 +18,47 @@ FILES_PER_BATCH = 1000
 def file_stream(
     spark: SparkSession, folder: str, schema: TableSchema, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder, under their declared schema."""
-    reader = spark.readStream.schema(schema.struct).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(str(folder))
+    """The Parquet files that arrive in a folder, under their declared schema.
+
+    Raises ``MissingColumnError`` if a file that is there already lacks a column.
+    """
+    names = require_columns(spark.read.schema(schema.struct).parquet(str(folder)), schema)
+    stored = StructType([StructField(name, f.data_type) for name, f in zip(names, schema)])
+    reader = spark.readStream.schema(stored).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(str(folder)).toDF(*schema.names)
+
+
+class _Inbox(StreamingJob):
+    """Copies each file of a stream exactly once, into files of a limited number of rows."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: TableSchema, rows: int) -> None:
+        super().__init__(spark, root)
+        self.folder = f"{self.root}/files"
+        self._struct = schema.struct
+        self._options = {"path": self.folder, "maxRecordsPerFile": rows}
+
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.format("parquet").options(**self._options)
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(self._struct).parquet(self.folder)
 
 
 def replay_table(
-    spark: SparkSession, data_dir: str, schema: TableSchema, copy_root: str, batches: int = 3
+    spark: SparkSession, data_dir: str, schema: TableSchema, copy_root: str, batches: int
 ) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches, or more if it is very large.
+    """A stored table as a stream. Every call takes in the files that were added since the last.
 
-    A batch is made of whole files. A table that has several files is streamed where it lies, so
-    files added later are picked up. A single file is first cut into several under ``copy_root``,
-    without a shuffle and with the columns of ``schema`` only; a job that resumes finds them there.
+    A batch is made of whole files. So that any table gives about ``batches`` batches, its new files
+    are first cut up under ``copy_root``, without a shuffle and with the columns of ``schema`` only.
+    With ``batches`` 0, nothing is copied and the files are streamed where they lie.
     """
-    rows, folder = read_table(spark, data_dir, schema), table_path(data_dir, schema)
-    copy = VersionedFolder(spark, copy_root)
-    if not copy.current().number and len(rows.inputFiles()) == 1:
-        with copy.replacing() as draft:
-            rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(draft)
-    (folder,) = copy.current().folders or (folder,)
-    files = len(spark.read.schema(schema.struct).parquet(folder).inputFiles())
-    return file_stream(spark, folder, schema, min(ceil(files / batches), FILES_PER_BATCH) or 1)
+    # Spark streams only folders and patterns, and a table may be a file: a pattern matches either.
+    path = table_path(data_dir, schema)
+    arriving = file_stream(spark, f"{path[:-1]}[{path[-1]}]", schema)
+    if not batches:
+        return arriving
+    rows = read_table(spark, data_dir, schema).count()
+    inbox = _Inbox(spark, copy_root, schema, ceil(rows / batches))
+    per_batch = ceil(len(inbox.catch_up(arriving).inputFiles()) / batches)
+    return file_stream(spark, inbox.folder, schema, min(per_batch, FILES_PER_BATCH) or 1)

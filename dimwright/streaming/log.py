@@ -10,10 +10,11 @@ from pyspark.sql.types import StructType
 
 from dimwright.functions.sql import literal
 from dimwright.model.control import EXECUTION_LOG, LOG_EVENTS, STARTED
-from dimwright.model.schema import TEXT, TIME
+from dimwright.model.schema import TIME
 from dimwright.operators.events import STEP_COLUMNS, fold_events
 from dimwright.sources.scratch import materialize_measured
-from dimwright.sources.stored import PlainTable, UpsertTable
+from dimwright.sources.stored import UpsertTable
+from dimwright.sources.versions import Version
 from dimwright.streaming.job import BatchId, TableJob
 
 
@@ -21,6 +22,10 @@ def _log_columns(*names: str) -> StructType:
     return StructType([EXECUTION_LOG.struct[name] for name in names])
 
 
+def _clock_of(version: Version) -> str:
+    return version.marks.get("clock", str(datetime.min))
+
+
 class LiveRunLog(TableJob):
     """Keeps the execution log, one row per step, up to date."""
 
@@ -41,8 +46,9 @@ class LiveRunLog(TableJob):
 class OverdueSteps(TableJob):
     """Alerts on steps closed after their deadline ('slow') or not at all ('never_closed').
 
-    The newest event time seen serves as the clock. The table holds the alerts and the open steps
-    that are not yet due; a timely closing removes a step from it, however late it arrives.
+    The newest event time seen serves as the clock. A batch writes only the steps that it touches,
+    and publishes the clock with them. Open steps are held against that clock when they are read, so
+    its advance rewrites nothing. A timely closing withdraws an alert, however late it arrives.
     """
 
     INPUT = LOG_EVENTS.only("log_id", "seq", "job_id", "procedure_name", "status", "event_time")
@@ -52,8 +58,8 @@ class OverdueSteps(TableJob):
     ) -> None:
         super().__init__(spark, root)
         struct = _log_columns("log_id", "job_id", "procedure_name", "start_time")
-        struct.add("closed_at", TIME).add("alert", TEXT)
-        self.table = PlainTable(spark, f"{self.root}/alerts", struct)
+        struct.add("closed_at", TIME)
+        self.table = UpsertTable(spark, f"{self.root}/alerts", struct, "log_id")
         self._deadline = f"start_time + {literal(allowed)}"
 
     def _changes(self, stream: DataFrame) -> DataFrame:
@@ -69,22 +75,19 @@ class OverdueSteps(TableJob):
         )
 
     def _apply(self, batch: DataFrame, batch_id: BatchId) -> None:
-        before = self.table.current()
         steps, seen = materialize_measured(
             batch, self.spark, clock=F.max("last_event").cast("string")
         )
-        clock = max(seen["clock"] or "", before.marks.get("clock", str(datetime.min)))
-        alert = f"""CASE
-            WHEN closed_at IS NOT NULL THEN 'slow'
-            WHEN {self._deadline} < {literal(datetime.fromisoformat(clock))} THEN 'never_closed'
-        END"""
-        untouched = self.table.read(before).join(steps, "log_id", "left_anti").drop("alert")
-        worrying = steps.drop("last_event").where(
-            f"start_time IS NOT NULL AND (closed_at IS NULL OR closed_at > {self._deadline})"
-        )
-        watched = untouched.unionByName(worrying).withColumn("alert", F.expr(alert))
-        self.table.replace(watched, clock=clock, **batch_id.mark)
+        clock = max(seen["clock"] or "", _clock_of(self.table.current()))
+        opened = steps.drop("last_event").where("start_time IS NOT NULL")
+        self.table.upsert(opened, clock=clock, **batch_id.mark)
 
     def read(self) -> DataFrame:
         """The alerts that stand."""
-        return self.table.read().where("alert IS NOT NULL")
+        version = self.table.current()
+        clock = literal(datetime.fromisoformat(_clock_of(version)))
+        return (
+            self.table.read(version)
+            .where(f"coalesce(closed_at, {clock}) > {self._deadline}")
+            .withColumn("alert", F.expr("nvl2(closed_at, 'slow', 'never_closed')"))
+        )

@@ -1,8 +1,12 @@
 """The streaming jobs as ready-made queries: each replays a stored table and returns its result.
 
 A job keeps its state and its result in ``output_dir``, by default a new folder under
-``spark.checkpoint.dir``. Given the same folder again, it resumes where it stopped. To keep one
-running, give its class a stream of your own.
+``spark.checkpoint.dir``. Given the same folder again, it resumes where it stopped and takes in the
+files added since. To keep one running, give its class a stream of your own.
+
+``batches`` is that of ``replay_table``; choose 0 for a large table, which is then not copied. The
+first run divides the state into ``state_partitions`` for good, so choose them for the size that the
+input will reach. By default they suit the size that it has.
 """
 
 from __future__ import annotations
@@ -30,11 +34,14 @@ def _replay(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None,
+    batches: int,
+    state_partitions: int,
 ) -> DataFrame:
     job = make_job(spark, output_folder(spark, output_dir, "stream"))
     copy_root = scratch_folder(spark) if output_dir is None else f"{job.root}/input"
-    stream = replay_table(spark, data_dir, job.INPUT, copy_root)
-    return job.catch_up(stream, partitions_for(read_table(spark, data_dir, job.INPUT)))
+    stream = replay_table(spark, data_dir, job.INPUT, copy_root, batches)
+    partitions = state_partitions or partitions_for(read_table(spark, data_dir, job.INPUT))
+    return job.catch_up(stream, partitions)
 
 
 def stream_upsert_dimension(
@@ -43,6 +50,8 @@ def stream_upsert_dimension(
     *,
     run_time: datetime = DEFAULT_RUN_TIME,
     output_dir: str | None = None,
+    batches: int = 3,
+    state_partitions: int = 0,
 ) -> DataFrame:
     """The customer dimension after every customer's latest version has been streamed into it."""
 
@@ -52,47 +61,77 @@ def stream_upsert_dimension(
             table.adopt(table_path(data_dir, DIM_CUSTOMER))
         return DimensionUpserts(table, root, clock=lambda: run_time)
 
-    dimension = _replay(make_job, spark, data_dir, output_dir)
+    dimension = _replay(make_job, spark, data_dir, output_dir, batches, state_partitions)
     return dimension.select(CUSTOMER.match_key().alias("loose_id"), "*")
 
 
 def stream_feed_to_staging(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    batches: int = 3,
+    state_partitions: int = 0,
 ) -> DataFrame:
     """The change feed landed in staging, each message exactly once."""
-    return _replay(FeedToStaging, spark, data_dir, output_dir)
+    return _replay(FeedToStaging, spark, data_dir, output_dir, batches, state_partitions)
 
 
 def stream_quality_windows(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    batches: int = 3,
+    state_partitions: int = 0,
 ) -> DataFrame:
     """Late rows, unlisted statuses, negative amounts and missing emails per hour of the feed."""
-    return _replay(QualityWindows, spark, data_dir, output_dir)
+    return _replay(QualityWindows, spark, data_dir, output_dir, batches, state_partitions)
 
 
 def stream_segment_changes(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    batches: int = 3,
+    state_partitions: int = 0,
 ) -> DataFrame:
     """The customers whom the change feed has moved to another segment."""
-    return _replay(SegmentChanges, spark, data_dir, output_dir)
+    return _replay(SegmentChanges, spark, data_dir, output_dir, batches, state_partitions)
 
 
 def stream_run_log(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    batches: int = 3,
+    state_partitions: int = 0,
 ) -> DataFrame:
     """The execution log, built from the stream of start and end events."""
-    return _replay(LiveRunLog, spark, data_dir, output_dir)
+    return _replay(LiveRunLog, spark, data_dir, output_dir, batches, state_partitions)
 
 
 def stream_overdue_steps(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    batches: int = 3,
+    state_partitions: int = 0,
 ) -> DataFrame:
     """The steps that started and did not end within ten minutes."""
-    return _replay(OverdueSteps, spark, data_dir, output_dir)
+    return _replay(OverdueSteps, spark, data_dir, output_dir, batches, state_partitions)
 
 
 def stream_document_catalog(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    batches: int = 3,
+    state_partitions: int = 0,
 ) -> DataFrame:
     """Each procedure's current document, from the stream of model responses."""
-    return _replay(DocumentCatalog, spark, data_dir, output_dir)
+    return _replay(DocumentCatalog, spark, data_dir, output_dir, batches, state_partitions)

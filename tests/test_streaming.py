@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from datetime import timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -140,6 +141,8 @@ def test_a_timely_closing_that_arrives_late_withdraws_its_alert(spark, tmp_path)
     inbox.deliver([event(1, 2, 10), event(2, 2, 12)])
     alerts = job.catch_up(inbox.stream).select("log_id", "alert")
     assert_rows(alerts, [(2, "slow"), (3, "never_closed")])
+    last_written = spark.read.parquet(job.table.current().folders[-1])
+    assert_rows(last_written.select("log_id"), [(1,), (2,)])
 
 
 def test_the_catalog_counts_and_rejects_each_response_once(spark, data_dir, tmp_path, monkeypatch):
@@ -156,3 +159,35 @@ def test_the_catalog_counts_and_rejects_each_response_once(spark, data_dir, tmp_
 def test_a_replayed_table_builds_the_catalog(spark, small_dir):
     expected = plain_documents.document_catalog(stored_rows(small_dir, MODEL_RESPONSES))
     assert_rows(queries.stream_document_catalog(spark, small_dir), expected)
+
+
+@pytest.mark.parametrize(
+    ("query", "schema", "sql", "batches"),
+    [
+        (queries.stream_feed_to_staging, CUSTOMER_FEED, duckdb_sql.STAGED_FEED, 3),
+        (queries.stream_feed_to_staging, CUSTOMER_FEED, duckdb_sql.STAGED_FEED, 0),
+        (queries.stream_upsert_dimension, CUSTOMER_FEED, duckdb_sql.UPSERTED_ATTRIBUTES, 1),
+        (queries.stream_quality_windows, CUSTOMER_FEED, duckdb_sql.HOURLY_QUALITY, 1),
+        (queries.stream_segment_changes, CUSTOMER_FEED, duckdb_sql.SEGMENT_MOVERS, 1),
+        (queries.stream_run_log, LOG_EVENTS, RUN_LOG, 1),
+        (queries.stream_overdue_steps, LOG_EVENTS, duckdb_sql.OVERDUE_STEPS, 1),
+        (queries.stream_document_catalog, MODEL_RESPONSES, None, 1),
+    ],
+    ids=["staging", "in place", "upserts", "quality", "segments", "log", "overdue", "catalog"],
+)
+def test_a_rerun_takes_in_a_file_added_to_the_first(
+    spark, small_dir, tmp_path, query, schema, sql, batches
+):
+    rows, table = stored_rows(small_dir, schema), Path(table_path(tmp_path, schema))
+    table.mkdir()
+    Path(table_path(tmp_path, DIM_CUSTOMER)).symlink_to(table_path(small_dir, DIM_CUSTOMER))
+    options = {"output_dir": str(tmp_path / "job"), "batches": batches, "state_partitions": 2}
+    for number, delivery in enumerate(overlapping_halves(rows)):
+        pq.write_table(arrow_table(schema, delivery), table / f"{number}.parquet")
+        result = query(spark, str(tmp_path), **options)
+    if sql is None:
+        assert_rows(result, plain_documents.document_catalog(rows))
+    else:
+        assert_matches_sql(result, small_dir, sql, whole=False)
+    assert len(list(tmp_path.glob("job/checkpoint/commits/[0-9]"))) > batches
+    assert len(list(tmp_path.glob("job/checkpoint/state/0/[0-9]"))) == 2
