@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,15 +13,25 @@ from dimwright.model.control import LOAD
 from dimwright.model.dimension import DimensionSpec
 from dimwright.operators import merge
 from dimwright.operators.latest import latest_rows
-from dimwright.operators.merge import ACTION, INSERT, IS_WRITTEN, MATCH_KEY, MergeCounts
+from dimwright.operators.merge import ACTION, INSERT, IS_WRITTEN, MATCH_KEY, UPDATE, MergeCounts
 from dimwright.operators.numbering import number_rows
 from dimwright.plans.warehouse import Warehouse
+from dimwright.sources.filesystem import Folder
 from dimwright.sources.scratch import materialize, scratch_scope
 
 BACKFILL = "backfill"
 
 _DAY_BY_DAY = f"PARTITION BY {MATCH_KEY} ORDER BY day"
-_ALL_DAYS = f"{_DAY_BY_DAY} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
+
+class _OpenDay(NamedTuple):
+    """The last day loaded, of which more rows may still arrive."""
+
+    day: str
+    checksum: list[int]
+    """Of the feed's rows up to the end of that day."""
+    undo_folder: str
+    """Holds every key that the day wrote, with the row that it had before, if any."""
 
 
 def daily_actions(dimension: DataFrame, feed: DataFrame, spec: DimensionSpec) -> DataFrame:
@@ -60,53 +71,70 @@ def daily_actions(dimension: DataFrame, feed: DataFrame, spec: DimensionSpec) ->
     )
 
 
-def _last_writes(actions: DataFrame) -> DataFrame:
-    """Each key's last insert or update, with ``writes``, the (day, action) of all of them."""
-    return (
-        actions.where(IS_WRITTEN)
-        .withColumn("writes", F.expr(f"collect_list(struct(day, {ACTION})) OVER ({_ALL_DAYS})"))
-        .where("day = element_at(writes, -1).day")
-    )
-
+def _as_rows(
+    writes: DataFrame, published: DataFrame, spec: DimensionSpec, keys_after: int
+) -> DataFrame:
+    """Each write as a keyed dimension row with its ``day``.
 
-def _net_changes(last_writes: DataFrame, spec: DimensionSpec, keys_after: int) -> DataFrame:
-    """The dimension rows that the nights leave behind. Earlier days get the lower new keys."""
-    first_write = last_writes.withColumn(ACTION, F.expr(f"writes[0].{ACTION}"))
-    arrivals = first_write.where(F.col(ACTION) == INSERT).selectExpr(
-        MATCH_KEY, "writes[0].day AS first_day"
+    A key that was published stays. Of the new ones, earlier days get the lower.
+    """
+    key = spec.surrogate_key
+    arrivals = materialize(
+        writes.where(F.col(ACTION) == INSERT)
+        .select(MATCH_KEY, "day")
+        .join(published.selectExpr(MATCH_KEY, f"{key} AS new_key"), MATCH_KEY, "left")
+    )
+    fresh, _ = number_rows(
+        arrivals.where("new_key IS NULL"), ["day", MATCH_KEY], "new_key", keys_after
     )
-    new_keys, _ = number_rows(arrivals, ["first_day", MATCH_KEY], "new_key", keys_after)
-    stamped = first_write.join(new_keys, MATCH_KEY, "left").selectExpr(
-        ACTION,
-        f"coalesce({spec.surrogate_key}, new_key) AS {spec.surrogate_key}",
+    new_keys = fresh.unionByName(arrivals.where("new_key IS NOT NULL")).drop("day")
+    stamped = writes.join(new_keys, MATCH_KEY, "left").selectExpr(
+        MATCH_KEY,
+        "day",
+        f"coalesce({key}, new_key) AS {key}",
         spec.business_key,
         *map(merge.incoming, spec.copied),
         f"CAST(day + 1 AS TIMESTAMP_NTZ) AS {spec.load_stamp}",
     )
-    return merge.with_derived(stamped, spec, spec.load_stamp).selectExpr(ACTION, *spec.target.names)
+    return merge.with_derived(stamped, spec, spec.load_stamp)
 
 
-def _counts_by_day(feed: DataFrame, last_writes: DataFrame) -> dict[date, MergeCounts]:
-    """One entry per calendar day of the feed, including days that changed nothing."""
-    counts = (measure.alias(name) for name, measure in merge.action_counts().items())
-    writes = last_writes.select(F.inline("writes"))
-    days = writes.unionByName(feed.select("day"), allowMissingColumns=True).groupBy("day")
-    return {day: MergeCounts(*counted) for day, *counted in sorted(days.agg(*counts).collect())}
+def _laid_over(rows: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each key's row of the last ``day``, or failing that its ``earlier`` one."""
+    return latest_rows(rows.unionByName(earlier, allowMissingColumns=True), [MATCH_KEY], ["day"])
 
 
-def _pending_days(feed: DataFrame, done: date | None, through: date | None) -> DataFrame | None:
-    """The feed with the ``day`` whose load first sees each row; None if no day is left to load.
+def _checksums(feed: DataFrame) -> dict[date, list[int]]:
+    """For each day of the feed, in order, a checksum of all rows up to its end."""
+    days = feed.groupBy("day").agg(F.count("*"), F.bit_xor(F.xxhash64("change_id")))
+    checksums, rows, hashed = {}, 0, 0
+    for day, day_rows, day_hashed in sorted(days.collect()):
+        rows, hashed = checksums[day] = [rows + day_rows, hashed ^ day_hashed]
+    return checksums
 
-    Rows of days that are done count towards the first day that is not: they still have to keep
-    older versions that arrive late from being loaded.
-    """
-    feed = feed.withColumn("day", F.col("sent_at").cast("date"))
-    if through is not None:
-        feed = feed.where(f"day <= {literal(through)}")
-    if done is None:
-        return feed
-    first = feed.where(f"day > {literal(done)}").agg(F.min("day")).first()[0]
-    return first and feed.withColumn("day", F.expr(f"greatest(day, {literal(first)})"))
+
+def _days_to_load(checksums: dict[date, list[int]], last: _OpenDay | None) -> list[date]:
+    """The days after the open one, and that one too if its rows are no longer the same."""
+    return [
+        day
+        for day, checksum in checksums.items()
+        if not last or str(day) > last.day or (str(day) == last.day and checksum != last.checksum)
+    ]
+
+
+def _undo_rows(warehouse: Warehouse, published: DataFrame, last: _OpenDay) -> DataFrame:
+    """What to put back in order to redo the open day. Rows written since then are left alone."""
+    midnight = f"CAST({literal(date.fromisoformat(last.day))} + 1 AS TIMESTAMP_NTZ)"
+    still_there = published.where(f"{warehouse.spec.load_stamp} = {midnight}")
+    saved = warehouse.spark.read.schema(published.schema).parquet(warehouse.path(last.undo_folder))
+    return saved.join(still_there, MATCH_KEY, "left_semi")
+
+
+def _counts_by_day(writes: DataFrame, days: list[date]) -> dict[date, MergeCounts]:
+    """One entry per day, including days that changed nothing."""
+    counts = (measure.alias(name) for name, measure in merge.action_counts().items())
+    counted = {day: MergeCounts(*n) for day, *n in writes.groupBy("day").agg(*counts).collect()}
+    return {day: counted.get(day, MergeCounts(0, 0)) for day in days}
 
 
 def run_backfill(
@@ -115,21 +143,47 @@ def run_backfill(
     """Leave the dimension as one load per day of the feed would have, and return their counts.
 
     ``feed`` has the source's columns with ``change_id`` and ``sent_at``. A day's load runs at the
-    following midnight and takes each key's latest version among all rows sent until then. The last
-    day loaded is published with the dimension, and a later call continues after it.
+    following midnight and takes each key's latest version among all rows sent until then.
+
+    A later call continues after the last day loaded. That day stays open: if the feed has gained
+    rows for it, it is undone and loaded again, without changing any key already given.
     """
-    table, spec = warehouse.dimension, warehouse.spec
+    table, spec, spark = warehouse.dimension, warehouse.spec, warehouse.spark
     log = warehouse.journal.new_run()
-    with log.step(BACKFILL, "Replay Nightly Loads"), scratch_scope(warehouse.spark):
-        before = table.current()
-        done = before.marks.get("backfilled_through")
-        pending = _pending_days(feed, done and date.fromisoformat(done), through)
-        if pending is None:
+    with log.step(BACKFILL, "Replay Nightly Loads"), scratch_scope(spark):
+        feed = feed.withColumn("day", F.col("sent_at").cast("date"))
+        feed = feed.where(f"day <= {literal(through or date.max)}")
+        before, checksums = table.current(), _checksums(feed)
+        last = _OpenDay(*before.marks["open_day"]) if "open_day" in before.marks else None
+        if not (days := _days_to_load(checksums, last)):
             return {}
-        last_writes = materialize(_last_writes(daily_actions(table.keyed(before), pending, spec)))
-        nights = _counts_by_day(pending, last_writes)
-        if nights:
-            changes = _net_changes(last_writes, spec, table.highest_key(before))
-            table.apply(changes, before, backfilled_through=max(nights).isoformat())
+
+        base = published = table.keyed(before)
+        restored = published.limit(0)
+        if last and str(days[0]) == last.day:
+            undone = materialize(_undo_rows(warehouse, published, last))
+            restored = undone.where(F.isnotnull(spec.business_key))
+            base = published.join(undone, MATCH_KEY, "left_anti").unionByName(restored)
+
+        # Rows of closed days still have to keep older versions that arrive late from being loaded.
+        pending = feed.withColumn("day", F.expr(f"greatest(day, {literal(days[0])})"))
+        writes = materialize(daily_actions(base, pending, spec).where(IS_WRITTEN))
+        keys_after, nights = table.highest_key(before), _counts_by_day(writes, days)
+        rows = _as_rows(writes, published, spec, keys_after)
+        action = f"IF({spec.surrogate_key} > {keys_after}, '{INSERT}', '{UPDATE}') AS {ACTION}"
+        changes = _laid_over(rows, restored).selectExpr(action, *spec.target.names)
+
+        on_last_day = F.col("day") == F.lit(days[-1])
+        touched = writes.where(on_last_day).select(MATCH_KEY)
+        undo = _laid_over(
+            rows.where(~on_last_day).join(touched, MATCH_KEY, "left_semi"),
+            touched.join(base, MATCH_KEY, "left"),
+        )
+        with Folder(spark, warehouse.path(f"{spec.target.name}_undo")).new_subfolder() as folder:
+            undo.drop("day").write.parquet(folder)
+        now_open = _OpenDay(
+            str(days[-1]), checksums[days[-1]], folder.removeprefix(warehouse.path(""))
+        )
+        table.apply(changes, before, open_day=now_open)
         log.note(LOAD, {f"{day} {counts.label}": counts.total for day, counts in nights.items()})
     return nights
