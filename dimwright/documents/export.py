@@ -15,6 +15,8 @@ from dimwright.functions.sql import array, literal
 DOCUMENT_COLUMNS = ("document_json", *PARTS)
 """What has to be decoded of a response in order to export it."""
 
+_DOCUMENT_KEY = ',"document":'
+
 # RFC 4180 quoting, with nothing trimmed and line breaks inside cells left as they are.
 _CSV = {
     "header": True,
@@ -53,7 +55,7 @@ def read_sheets(spark: SparkSession, folder: str, ids: Mapping[str, str]) -> Dat
 
 def write_json(documents: DataFrame, folder: str, ids: Sequence[str]) -> None:
     """Write one JSON line per document: its ids, and ``document_json`` as the object it spells."""
-    opened = F.regexp_replace(F.to_json(F.struct(*ids)), r"\}\z", ',"document":')
+    opened = F.regexp_replace(F.to_json(F.struct(*ids)), r"\}\z", _DOCUMENT_KEY)
     documents.select(F.concat(opened, "document_json", F.lit("}"))).write.text(
         f"{folder}/documents"
     )
@@ -77,9 +79,12 @@ def document_writes(
 
 def measure_export(spark: SparkSession, folder: str, ids: Mapping[str, str]) -> DataFrame:
     """The rows, filled cells and characters of every sheet of every document, as read back."""
+    # Only the ids that open each line are parsed: Spark's JSON reader refuses deep documents.
+    opening = F.concat(F.substring_index("value", _DOCUMENT_KEY, 1), F.lit("}"))
     every_sheet = (
-        spark.read.schema(_ddl(ids))
-        .json(f"{folder}/documents", mode="FAILFAST")
+        spark.read.text(f"{folder}/documents")
+        .select(F.from_json(opening, _ddl(ids), {"mode": "FAILFAST"}).alias("ids"))
+        .select("ids.*")
         .selectExpr(*ids, f"explode({literal(PARTS)}) AS sheet", "0 AS filled", "0 AS chars")
     )
     rows = read_sheets(spark, folder, ids).selectExpr(

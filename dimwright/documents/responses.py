@@ -53,6 +53,9 @@ def decode_responses(responses: DataFrame, columns: Sequence[str]) -> DataFrame:
     payload_object  the payload as JSON, if it is an object
     outcome         'ok' for a document, else 'not_object' or 'invalid_json'; null without a payload
 
+    JSON nested beyond what Python's parser takes, thousands of levels, has the outcome 'too_deep'.
+    If that is the body itself, found_in says so too and the whole body stands as payload_text.
+
     The following need ``outcome`` and are null unless it is 'ok':
 
     document_json   the document as compact JSON

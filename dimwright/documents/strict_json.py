@@ -13,6 +13,7 @@ import json
 import re
 import sys
 from collections.abc import Iterator, Sequence
+from functools import partial
 from json.encoder import encode_basestring as _quoted
 
 import pyarrow as pa
@@ -27,6 +28,8 @@ _ESCAPE = re.compile(r"\\(?:ud[89ab]..\\ud[c-f]..|(ud[89a-f][0-9a-f]{2})|.)", re
 _UNREADABLE = "\N{REPLACEMENT CHARACTER}"
 _LITERALS = {None: "null", True: "true", False: "false"}
 _KINDS = {dict: "object", list: "array"}
+_BRACKETS = {dict: "{}", list: "[]"}
+_TOO_DEEP = "too_deep"
 
 
 def _refuse(constant: str) -> None:
@@ -41,21 +44,32 @@ def parse(text: str) -> object:
     return json.loads(text, parse_int=str.encode, parse_float=str.encode, parse_constant=_refuse)
 
 
+def _members(container: dict | list) -> Iterator[tuple[str, object]]:
+    """Each member of an object or an array, with the text that stands before it."""
+    if isinstance(container, list):
+        return (("," if nth else "", member) for nth, member in enumerate(container))
+    keyed = enumerate(container.items())
+    return ((f"{',' if nth else ''}{_quoted(key)}:", member) for nth, (key, member) in keyed)
+
+
 def to_json(value: object) -> str:
-    """A parsed value as JSON without white space."""
-    if isinstance(value, str):
-        return _quoted(value)
-    if isinstance(value, bytes):
-        return value.decode()
-    if isinstance(value, dict):
-        members = [
-            f"{_quoted(key)}:{_quoted(member) if type(member) is str else to_json(member)}"
-            for key, member in value.items()
-        ]
-        return "{" + ",".join(members) + "}"
-    if isinstance(value, list):
-        return "[" + ",".join(map(to_json, value)) + "]"
-    return _LITERALS[value]
+    """A parsed value as JSON without white space. It may be nested to any depth."""
+    parts, unclosed = [], [(_members([value]), "")]
+    while unclosed:
+        for before, member in unclosed[-1][0]:
+            if isinstance(member, str):
+                parts += before, _quoted(member)
+            elif isinstance(member, bytes):
+                parts += before, member.decode()
+            elif brackets := _BRACKETS.get(type(member)):
+                parts += before, brackets[0]
+                unclosed.append((_members(member), brackets[1]))
+                break
+            else:
+                parts += before, _LITERALS[member]
+        else:
+            parts.append(unclosed.pop()[1])
+    return "".join(parts)
 
 
 def _unwrap(body: str | None) -> tuple[str, str | dict | None]:
@@ -64,6 +78,8 @@ def _unwrap(body: str | None) -> tuple[str, str | dict | None]:
         envelope = parse(body or "")
     except ValueError:
         return "not_json", None
+    except RecursionError:
+        return _TOO_DEEP, body
     if isinstance(envelope, str):
         return "string", envelope
     if not isinstance(envelope, dict):
@@ -81,6 +97,8 @@ def _document(payload: str | dict | None) -> tuple[str | None, dict | None]:
         parsed = parse(payload) if isinstance(payload, str) else payload
     except ValueError:
         return "invalid_json", None
+    except RecursionError:
+        return _TOO_DEEP, None
     return ("ok", parsed) if isinstance(parsed, dict) else ("not_object", None)
 
 
@@ -126,13 +144,7 @@ def decode_batches(
     wanted = decoded.names
     objects = [field.name for field in decoded if pa.types.is_struct(field.type)]
     arrays = [field.name for field in decoded if pa.types.is_list(field.type)]
-
-    def decode(body: str | None) -> dict:
-        try:
-            return _decode(body, wanted, objects, arrays)
-        except RecursionError:
-            return {"found_in": "not_json"}
-
+    decode = partial(_decode, wanted=wanted, objects=objects, arrays=arrays)
     for batch in batches:
         for start in range(0, batch.num_rows, _ROWS_AT_A_TIME):
             rows = batch.slice(start, _ROWS_AT_A_TIME)
