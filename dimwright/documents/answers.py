@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from dimwright.operators.numbering import number_rows
 from dimwright.sources.filesystem import Folder
 from dimwright.sources.scratch import scratch_scope
 from dimwright.sources.stored import PlainTable
+from dimwright.sources.tables import no_rows
 
 _STORED = (
     StructType()
@@ -26,6 +28,12 @@ _STORED = (
     .add("http_status", INT)
     .add("body", TEXT)
 )
+_RECEIPT = StructType([_STORED["received_at"], _STORED["http_status"], _STORED["body"]]).add(
+    "receipt", TEXT
+)
+
+CALLS_PER_TASK = 16
+"""A call only waits, so one core can keep this many in flight."""
 
 
 class AnswerStore:
@@ -33,18 +41,29 @@ class AnswerStore:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._table = PlainTable(spark, root, _STORED)
-        self._receipts = Folder(spark, f"{self._table.root}/receipts").qualified()
+        self._receipts = Folder(spark, f"{self._table.root}/receipts")
 
     def read(self) -> DataFrame:
         """All answers, failed ones too, as the responses that the document jobs take."""
         return self._table.read().selectExpr(*MODEL_RESPONSES.names)
 
-    def request(self, requests: DataFrame, model: Model, concurrency: int = 8) -> int:
+    def _left_over(self) -> DataFrame:
+        """The receipts of calls that stopped before publishing."""
+        spark = self._table.spark
+        if not self._receipts.names():
+            return no_rows(spark, _RECEIPT)
+        saved = spark.read.schema(_RECEIPT).parquet(self._receipts.path, recursiveFileLookup=True)
+        return saved.dropDuplicates(["receipt"])
+
+    def request(self, requests: DataFrame, model: Model, concurrency: int = 64) -> int:
         """Send each ``file_id``'s ``prompt`` unless it was answered; return how many were due.
 
         A request that met a timeout or an HTTP error is sent again by the next call, and so is one
         whose prompt has changed. At most ``concurrency`` calls are in flight. ``requests`` is read
         more than once, so pass a stored table.
+
+        Until they are published, answers are kept as receipts. A call that fails leaves its
+        receipts for the next one to use. Only a batch whose executor is lost is asked twice.
         """
         table = self._table
         before = table.current()
@@ -60,17 +79,27 @@ class AnswerStore:
         due = (
             keyed.join(history, "request_key", "left")
             .where("answered IS NOT TRUE")
-            .selectExpr("file_id", "concat(request_key, '-', coalesce(tries, 0) + 1) AS receipt")
+            .withColumn("receipt", F.expr("concat(request_key, '-', coalesce(tries, 0) + 1)"))
+            .select("file_id", "request_key", "receipt")
         )
-        ask = partial(answer_batches, model=model, receipts=self._receipts)
-        with scratch_scope(table.spark):
+        tasks, left_over = ceil(concurrency / CALLS_PER_TASK), self._left_over()
+        with scratch_scope(table.spark), self._receipts.subfolder_until_done() as receipts:
             numbered, count = number_rows(due, ["file_id"], "response_id", last_id)
             if count:
+                ask = partial(
+                    answer_batches,
+                    model=model,
+                    receipts=Folder(table.spark, receipts).qualified(),
+                    calls_at_once=concurrency // tasks,
+                )
                 answers = (
-                    numbered.join(keyed, "file_id")
+                    numbered.join(left_over, "receipt", "left_anti")
+                    .join(requests.select("file_id", "prompt"), "file_id")
                     .select("response_id", "file_id", "request_key", "receipt", "prompt")
-                    .repartition(concurrency, "response_id")
+                    .repartition(tasks, "response_id")
+                    .sortWithinPartitions("response_id")
                     .mapInArrow(ask, _STORED)
                 )
-                table.append(answers, last_response_id=last_id + count)
+                recovered = numbered.join(left_over, "receipt").drop("receipt")
+                table.append(answers.unionByName(recovered), last_response_id=last_id + count)
         return count

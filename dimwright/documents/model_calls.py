@@ -11,10 +11,13 @@ import urllib.error
 import urllib.request
 import uuid
 from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Executor, ThreadPoolExecutor
 from datetime import UTC, datetime
+from hashlib import sha256
 from http.client import HTTPException
 
 import pyarrow as pa
+from pyarrow import parquet
 from pyspark import cloudpickle
 
 from dimwright.sources.task_files import open_folder
@@ -22,10 +25,15 @@ from dimwright.sources.task_files import open_folder
 Model = Callable[[str], tuple[int | None, str | None]]
 """Takes a prompt and returns the HTTP status and the raw body; both are None after a timeout."""
 
-_ANSWER = pa.schema(
-    {"received_at": pa.timestamp("us"), "http_status": pa.int32(), "body": pa.string()}
+_RECEIPT = pa.schema(
+    {
+        "receipt": pa.string(),
+        "received_at": pa.timestamp("us"),
+        "http_status": pa.int32(),
+        "body": pa.string(),
+    }
 )
-_ROWS_AT_A_TIME = 128
+_CALLS_PER_THREAD = 4
 
 
 def http_model(
@@ -55,40 +63,47 @@ def http_model(
     return ask
 
 
+def _ask(model: Model, receipt: str, prompt: str) -> dict:
+    status, body = model(prompt)
+    received_at = datetime.now(UTC).replace(tzinfo=None)
+    return dict(zip(_RECEIPT.names, (receipt, received_at, status, body), strict=True))
+
+
+def _answers(prompts: Mapping[str, str], model: Model, receipts: str, pool: Executor) -> pa.Table:
+    """The answers to one batch, asking only for those that its receipt file does not hold yet."""
+    system, base = open_folder(receipts)
+    path = f"{base}/{sha256(' '.join(prompts).encode()).hexdigest()}.parquet"
+    saved = system.get_file_info(path).is_file
+    rows = parquet.read_table(path, filesystem=system).to_pylist() if saved else []
+    known = {row["receipt"]: row for row in rows}
+    calls = {r: pool.submit(_ask, model, r, text) for r, text in prompts.items() if r not in known}
+    known |= {receipt: call.result() for receipt, call in calls.items() if not call.exception()}
+    if calls:
+        unfinished = f"{base}/.{uuid.uuid4().hex}"
+        system.create_dir(base)
+        arrived = pa.Table.from_pylist(list(known.values()), _RECEIPT)
+        parquet.write_table(arrived, unfinished, filesystem=system)
+        system.move(unfinished, path)
+    return pa.Table.from_pylist([known.get(r) or calls[r].result() for r in prompts], _RECEIPT)
+
+
 def answer_batches(
-    batches: Iterator[pa.RecordBatch], model: Model, receipts: str
+    batches: Iterator[pa.RecordBatch], model: Model, receipts: str, calls_at_once: int
 ) -> Iterator[pa.RecordBatch]:
-    """Replace each ``prompt`` by the model's answer.
+    """Replace each ``receipt`` and ``prompt`` by the model's answer, several calls at a time.
 
-    An answer is saved under the row's ``receipt`` name as soon as it arrives. A task that is run
-    again, after a lost executor or a stopped job, reads it from there instead of asking again.
+    The answers to each small batch are saved in one file under ``receipts``, even if a call raises.
+    A task that is run again reads them from there instead of asking again.
     """
-    system, base = open_folder(receipts)
-
-    def answer(receipt: str, prompt: str) -> dict:
-        folder = f"{base}/{receipt[:2]}"
-        path = f"{folder}/{receipt}.json"
-        if system.get_file_info(path).is_file:
-            with system.open_input_stream(path) as stream:
-                received_at, status, body = json.loads(stream.read())
-        else:
-            status, body = model(prompt)
-            received_at = datetime.now(UTC).replace(tzinfo=None).isoformat()
-            unfinished = f"{folder}/.{uuid.uuid4().hex}"
-            system.create_dir(folder)
-            with system.open_output_stream(unfinished) as stream:
-                stream.write(json.dumps([received_at, status, body]).encode())
-            system.move(unfinished, path)
-        values = (datetime.fromisoformat(received_at), status, body)
-        return dict(zip(_ANSWER.names, values, strict=True))
-
-    for batch in batches:
-        for start in range(0, batch.num_rows, _ROWS_AT_A_TIME):
-            rows = batch.slice(start, _ROWS_AT_A_TIME)
-            answers = list(map(answer, rows["receipt"].to_pylist(), rows["prompt"].to_pylist()))
-            added = pa.RecordBatch.from_pylist(answers, _ANSWER)
-            kept = rows.drop_columns(["receipt", "prompt"])
-            yield pa.record_batch(kept.columns + added.columns, kept.schema.names + _ANSWER.names)
+    with ThreadPoolExecutor(calls_at_once) as pool:
+        for batch in batches:
+            for start in range(0, batch.num_rows, _CALLS_PER_THREAD * calls_at_once):
+                rows = batch.slice(start, _CALLS_PER_THREAD * calls_at_once)
+                prompts = dict(zip(rows["receipt"].to_pylist(), rows["prompt"].to_pylist()))
+                (added,) = _answers(prompts, model, receipts, pool).drop("receipt").to_batches()
+                kept = rows.drop_columns(["receipt", "prompt"])
+                names = kept.schema.names + added.schema.names
+                yield pa.record_batch(kept.columns + added.columns, names)
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

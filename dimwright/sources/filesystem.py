@@ -82,6 +82,13 @@ class Folder:
             self._fs.delete(self._at(name), True)
             raise
 
+    @contextmanager
+    def subfolder_until_done(self) -> Iterator[str]:
+        """Name a new subfolder that is removed if the block succeeds, and else kept for a retry."""
+        name = uuid.uuid4().hex
+        yield f"{self.path}/{name}"
+        self._fs.delete(self._at(name), True)
+
     @contextmanager
     def temporary_subfolder(self) -> Iterator[str]:
         """Name a new subfolder that lasts for the block only."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import json
+import time
 import urllib.error
 import urllib.request
 import uuid
@@ -59,6 +60,20 @@ def test_failed_and_changed_requests_are_sent_again(spark, tmp_path):
     assert sorted(by_key(store.read(), "response_id")) == list(range(1, 8))
 
 
+def test_calls_overlap_and_their_receipts_go_once_published(spark, tmp_path):
+    def waiting_for_company(prompt):
+        (tmp_path / f"{prompt}.call").touch()
+        deadline = time.monotonic() + 20
+        while len(list(tmp_path.glob("*.call"))) < 4 and time.monotonic() < deadline:
+            time.sleep(0.01)
+        return 200, str(len(list(tmp_path.glob("*.call"))))
+
+    store = AnswerStore(spark, tmp_path / "answers")
+    store.request(requests(spark, "abcd"), waiting_for_company, concurrency=4)
+    assert_rows(store.read().select("body"), [("4",)] * 4)
+    assert not list((tmp_path / "answers" / "receipts").iterdir())
+
+
 class Reply(io.BytesIO):
     status = 200
 
