@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dimwright.documents.audits import document_revision_diff
 from dimwright.documents.fields import fields, section_fields
 from dimwright.documents.layout import HEADER
 from dimwright.documents.responses import RESPONSE_ORDER, current_only, read_documents
 from dimwright.functions.sql import Sql
-from dimwright.operators.graph import fewest_hops, longest_depths
+from dimwright.operators.graph import fewest_hops, longest_depths, reached_from
 from dimwright.sources.scratch import materialize
 
 _COLUMN_LINK = ["source_table", "source_column", "target_table", "target_column"]
@@ -36,21 +37,35 @@ def column_lineage(responses: DataFrame) -> DataFrame:
     )
 
 
-def column_impact(mappings: DataFrame) -> DataFrame:
-    """Which columns each column of ``column_lineage`` flows into, and through how few loads."""
+def remapped_columns(responses: DataFrame) -> DataFrame:
+    """The ``table_name`` and ``column_name`` of each target whose mapping a revision changed."""
+    tables = read_documents(responses, [HEADER]).selectExpr(
+        "response_id AS new_response_id",
+        f"{fields(HEADER, ['target_table'])}.target_table AS table_name",
+    )
+    revised = document_revision_diff(responses).join(tables.dropna().distinct(), "new_response_id")
+    return revised.selectExpr("table_name", "target_column AS column_name")
+
+
+def column_impact(mappings: DataFrame, changed: DataFrame) -> DataFrame:
+    """The columns of ``column_lineage`` into which a ``changed`` table and column name flows.
+
+    Each is listed once, with the nearest changed column and the number of loads between them.
+    """
     links = mappings.selectExpr(
         "to_json(array(source_table, source_column)) AS src",
         "to_json(array(target_table, target_column)) AS dst",
     )
-    ends = {end: F.from_json(end, "array<string>") for end in ("src", "dst")}
+    origins = changed.selectExpr("to_json(array(lower(table_name), lower(column_name))) AS origin")
+    ends = {end: F.from_json(end, "array<string>") for end in ("origin", "node")}
     return (
-        fewest_hops(links)
+        reached_from(materialize(links.where("src <> dst")), origins)
         .withColumns(ends)
         .selectExpr(
-            "src[0] AS upstream_table",
-            "src[1] AS upstream_column",
-            "dst[0] AS downstream_table",
-            "dst[1] AS downstream_column",
+            "origin[0] AS upstream_table",
+            "origin[1] AS upstream_column",
+            "node[0] AS downstream_table",
+            "node[1] AS downstream_column",
             "hops",
         )
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dimwright.functions.sql import literal, one_row_each, record
 from dimwright.lineage import catalog
 from dimwright.model.uploads import MODEL_RESPONSES
 from dimwright.sources.tables import read_table
@@ -14,9 +15,16 @@ def column_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.column_lineage(read_table(spark, data_dir, MODEL_RESPONSES))
 
 
-def column_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns that a change to each documented column reaches, across procedures."""
-    return catalog.column_impact(column_lineage(spark, data_dir))
+def column_impact(spark: SparkSession, data_dir: str, *, changed: str | None = None) -> DataFrame:
+    """The columns that changes reach: from 'table.column,...', or else from all just remapped."""
+    responses = read_table(spark, data_dir, MODEL_RESPONSES)
+    if changed is None:
+        origins = catalog.remapped_columns(responses)
+    else:
+        named = (name.strip().rpartition(".") for name in changed.split(","))
+        rows = (record(table_name=literal(t), column_name=literal(c)) for t, _, c in named)
+        origins = spark.range(1, numPartitions=1).selectExpr(one_row_each(rows))
+    return catalog.column_impact(catalog.column_lineage(responses), origins)
 
 
 def lineage_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Graph algorithms over a table of ``src`` and ``dst``, for graphs of any depth.
 
-Each pass shortens chains by about half rather than by one link. Its result is written to the
-shared folder, which cuts the lineage and yields the counts that say when to stop. Every join allows
-for hubs.
+Over a whole graph, each pass shortens chains by about half rather than by one link. Its result is
+written to the shared folder, which cuts the lineage and yields the counts that say when to stop.
+Every join allows for hubs.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from dimwright.functions.sql import one_row_each, record, values_where
 from dimwright.operators.sizing import estimated_bytes
 from dimwright.operators.skew import lookup_join, many_to_many_join
-from dimwright.sources.scratch import materialize_measured
+from dimwright.sources.scratch import materialize, materialize_measured
 
 _LONGER_THAN_ANY_PATH = 2**40
 
@@ -56,24 +56,47 @@ def fewest_hops(links: DataFrame) -> DataFrame:
     """Every pair of different nodes with a path from ``src`` to ``dst``, and its fewest ``hops``.
 
     With all distances up to k known, a shortest path of up to 2k links is one of exactly k links
-    followed by a known one.
+    followed by a known one. A pass writes only the pairs that it finds.
     """
-    paths = links.where("src <> dst").selectExpr("src", "dst", "1 AS hops")
-    reach = 1
+    found = links.where("src <> dst").selectExpr("src", "dst", "1 AS hops")
+    settled, reach = found.limit(0), 1
     while True:
-        paths, measured = materialize_measured(
-            paths.groupBy("src", "dst").agg(F.min("hops").alias("hops")),
+        shortest = settled.union(found).groupBy("src", "dst").agg(F.min("hops").alias("hops"))
+        added, measured = materialize_measured(
+            shortest.where(F.col("hops") > reach // 2),
             at_reach=F.count_if(F.col("hops") == reach),
         )
+        settled = settled.union(added)
         if not measured["at_reach"]:
-            return paths
-        first_leg = paths.where(F.col("hops") == reach).selectExpr("src", "dst AS via")
-        second_leg = paths.withColumnRenamed("src", "via")
-        longer = many_to_many_join(first_leg, second_leg, "via")
-        paths = paths.union(longer.where("src <> dst").selectExpr("src", "dst", f"hops + {reach}"))
+            return settled
+        first_leg = added.where(F.col("hops") == reach).selectExpr("src", "dst AS via")
+        longer = many_to_many_join(first_leg, settled.withColumnRenamed("src", "via"), "via")
+        found = longer.where("src <> dst").selectExpr("src", "dst", f"hops + {reach}")
         reach *= 2
 
 
+def reached_from(links: DataFrame, origins: DataFrame) -> DataFrame:
+    """Every ``node`` that links lead to from an ``origin``, with the nearest and its ``hops``.
+
+    Of origins that are equally near, the lowest is named. Each pass follows only the links out of
+    the nodes that the last one found, so there is a pass per hop but never a row per pair.
+    """
+    frontier = materialize(origins.selectExpr("origin AS node", "origin", "0 AS hops").distinct())
+    reached = frontier.limit(0)
+    while True:
+        ends = frontier.withColumnRenamed("node", "src")
+        frontier, measured = materialize_measured(
+            lookup_join(links, ends, "src", spread_by=["dst"], how="inner")
+            .groupBy(F.col("dst").alias("node"))
+            .agg(F.min("origin").alias("origin"), (F.min("hops") + 1).alias("hops"))
+            .join(reached, "node", "left_anti"),
+            nodes=F.count("*"),
+        )
+        if not measured["nodes"]:
+            return reached
+        reached = reached.union(frontier)
+
+
 def _substitute(bounds: DataFrame) -> DataFrame:
     """Replace each ``src`` that depends on at most one other node by what it depends on."""
     simple = (
