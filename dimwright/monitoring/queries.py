@@ -1,4 +1,7 @@
-"""The log reports as ready-made queries over a folder of Parquet tables."""
+"""The log reports as ready-made queries over a folder of Parquet tables.
+
+Given the ``warehouse`` folder that loads wrote to, a job reads what they published there.
+"""
 
 from __future__ import annotations
 
@@ -9,47 +12,60 @@ from pyspark.sql import DataFrame, SparkSession
 from dimwright.model.control import CONNECTION_CONFIG, DEFAULT_RUN_TIME, EXECUTION_LOG, LOG_EVENTS
 from dimwright.monitoring import reports, runs
 from dimwright.operators.events import fold_events
-from dimwright.sources.tables import read_table, read_tables
+from dimwright.plans.published import current_table, current_tables
 
 
-def run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_log(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """The appended start and end events as an execution log with one row per step."""
-    return fold_events(read_table(spark, data_dir, LOG_EVENTS))
+    return fold_events(current_table(spark, data_dir, warehouse, LOG_EVENTS))
 
 
-def run_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_durations(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """Every logged step's elapsed seconds and throughput."""
-    return runs.run_durations(read_table(spark, data_dir, EXECUTION_LOG))
+    return runs.run_durations(current_table(spark, data_dir, warehouse, EXECUTION_LOG))
 
 
-def run_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_summaries(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """Every run's volumes, and where it failed."""
-    return runs.run_summaries(read_table(spark, data_dir, EXECUTION_LOG))
+    return runs.run_summaries(current_table(spark, data_dir, warehouse, EXECUTION_LOG))
 
 
-def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def failure_streaks(
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None
+) -> DataFrame:
     """Each job's outages, and when it recovered."""
-    return runs.failure_streaks(read_table(spark, data_dir, EXECUTION_LOG))
+    return runs.failure_streaks(current_table(spark, data_dir, warehouse, EXECUTION_LOG))
 
 
-def daily_load_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_load_volume(
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None
+) -> DataFrame:
     """Inserts and updates per connection and day."""
-    return reports.daily_load_volume(read_table(spark, data_dir, EXECUTION_LOG))
+    return reports.daily_load_volume(current_table(spark, data_dir, warehouse, EXECUTION_LOG))
 
 
-def failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+def failure_causes(
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None
+) -> DataFrame:
     """Failed steps by root message."""
-    return reports.failure_causes(read_table(spark, data_dir, EXECUTION_LOG))
+    return reports.failure_causes(current_table(spark, data_dir, warehouse, EXECUTION_LOG))
 
 
 def connection_freshness(
-    spark: SparkSession, data_dir: str, *, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Each connection's last good load, and its jobs without one in the past week."""
-    log, connections = read_tables(spark, data_dir, EXECUTION_LOG, CONNECTION_CONFIG)
+    log, connections = current_tables(spark, data_dir, warehouse, EXECUTION_LOG, CONNECTION_CONFIG)
     return reports.connection_freshness(log, connections, run_time)
 
 
-def extract_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_volume_anomalies(
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None
+) -> DataFrame:
     """Extracts that read under half or over twice their job's usual rows."""
-    return reports.extract_volume_anomalies(read_table(spark, data_dir, EXECUTION_LOG))
+    log = current_table(spark, data_dir, warehouse, EXECUTION_LOG)
+    return reports.extract_volume_anomalies(log)

@@ -1,4 +1,7 @@
-"""The operators as ready-made queries over a folder of Parquet tables."""
+"""The operators as ready-made queries over a folder of Parquet tables.
+
+Given the ``warehouse`` folder that loads wrote to, a job reads what they published there.
+"""
 
 from __future__ import annotations
 
@@ -18,7 +21,10 @@ from dimwright.model.customer import (
 )
 from dimwright.model.schema import TableSchema
 from dimwright.operators import changes, constraints, customers, merge
-from dimwright.sources.tables import read_table, read_tables
+from dimwright.plans.published import current_table, current_tables
+from dimwright.sources.scratch import output_folder
+from dimwright.sources.tables import read_delivered, read_table
+from dimwright.sources.versions import VersionedFolder
 
 _ACCOUNT_STATE = TableSchema(
     "account_state",
@@ -30,8 +36,8 @@ _ACCOUNT_STATE = TableSchema(
 )
 
 
-def _merge_sides(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return read_tables(spark, data_dir, DIM_CUSTOMER, SOURCE_CUSTOMER)
+def _merge_sides(spark: SparkSession, data_dir: str, warehouse: str | None) -> list[DataFrame]:
+    return current_tables(spark, data_dir, warehouse, DIM_CUSTOMER, SOURCE_CUSTOMER)
 
 
 def _derive_one(
@@ -86,14 +92,19 @@ def apply_defaults(
     spark: SparkSession, data_dir: str, *, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Source customers fitted to an account-state table, omitted columns taking their defaults."""
-    source = read_table(spark, data_dir, SOURCE_CUSTOMER)
+    source = read_delivered(spark, data_dir, SOURCE_CUSTOMER)
     return constraints.apply_defaults(source, _ACCOUNT_STATE, run_time)
 
 
-def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered rows that fit staging, in staging's types."""
-    landing = read_table(spark, data_dir, CUSTOMER_LANDING)
-    return constraints.conform_schema(landing, STAGING_CUSTOMER).sound
+def conform_schema(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Return the delivered rows that fit staging, in its types; write the others with reasons."""
+    landing = read_delivered(spark, data_dir, CUSTOMER_LANDING)
+    sound, faulty = constraints.conform_schema(landing, STAGING_CUSTOMER)
+    with VersionedFolder(spark, output_folder(spark, output_dir, "faulty")).replacing() as folder:
+        faulty.write.parquet(folder)
+    return sound
 
 
 def schema_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,95 +126,130 @@ def enforce_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.null_counts(landing, STAGING_CUSTOMER.required)
 
 
-def lookup_by_segment(spark: SparkSession, data_dir: str, *, segment: str = "Gold") -> DataFrame:
+def lookup_by_segment(
+    spark: SparkSession, data_dir: str, *, segment: str = "Gold", warehouse: str | None = None
+) -> DataFrame:
     """The customers of one segment."""
-    return customers.lookup_by_segment(read_table(spark, data_dir, DIM_CUSTOMER), segment)
+    dimension = current_table(spark, data_dir, warehouse, DIM_CUSTOMER)
+    return customers.lookup_by_segment(dimension, segment)
 
 
-def lookup_by_active(spark: SparkSession, data_dir: str, *, active: bool = True) -> DataFrame:
+def lookup_by_active(
+    spark: SparkSession, data_dir: str, *, active: bool = True, warehouse: str | None = None
+) -> DataFrame:
     """The active, or the inactive, customers."""
-    return customers.lookup_by_active(read_table(spark, data_dir, DIM_CUSTOMER), active)
+    dimension = current_table(spark, data_dir, warehouse, DIM_CUSTOMER)
+    return customers.lookup_by_active(dimension, active)
 
 
-def lookup_by_income(spark: SparkSession, data_dir: str, *, category: str = "High") -> DataFrame:
+def lookup_by_income(
+    spark: SparkSession, data_dir: str, *, category: str = "High", warehouse: str | None = None
+) -> DataFrame:
     """The customers of one income category."""
-    return customers.lookup_by_income(read_table(spark, data_dir, DIM_CUSTOMER), category)
+    dimension = current_table(spark, data_dir, warehouse, DIM_CUSTOMER)
+    return customers.lookup_by_income(dimension, category)
 
 
-def merge_classify(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_classify(
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None
+) -> DataFrame:
     """What a load would do with every customer."""
-    return merge.classify(*_merge_sides(spark, data_dir), CUSTOMER)
+    return merge.classify(*_merge_sides(spark, data_dir, warehouse), CUSTOMER)
 
 
-def merge_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_actions(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """The customers that a load would insert or update."""
-    return merge.merge_actions(*_merge_sides(spark, data_dir), CUSTOMER)
+    return merge.merge_actions(*_merge_sides(spark, data_dir, warehouse), CUSTOMER)
 
 
 def merge_update_changed(
-    spark: SparkSession, data_dir: str, *, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """The rows that a load would overwrite, as it would leave them."""
-    return merge.updated_rows(*_merge_sides(spark, data_dir), CUSTOMER, run_time)
+    return merge.updated_rows(*_merge_sides(spark, data_dir, warehouse), CUSTOMER, run_time)
 
 
 def merge_insert_new(
-    spark: SparkSession, data_dir: str, *, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """The rows that a load would add."""
-    return merge.inserted_rows(*_merge_sides(spark, data_dir), CUSTOMER, run_time)
+    return merge.inserted_rows(*_merge_sides(spark, data_dir, warehouse), CUSTOMER, run_time)
 
 
-def merge_keep_rest(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_keep_rest(
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None
+) -> DataFrame:
     """The rows that a load would leave as they are."""
-    return merge.kept_rows(*_merge_sides(spark, data_dir), CUSTOMER)
+    return merge.kept_rows(*_merge_sides(spark, data_dir, warehouse), CUSTOMER)
 
 
 def scd1_merge(
-    spark: SparkSession, data_dir: str, *, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """The dimension as a load would leave it, each row with its action."""
-    return merge.scd1_merge(*_merge_sides(spark, data_dir), CUSTOMER, run_time)
+    return merge.scd1_merge(*_merge_sides(spark, data_dir, warehouse), CUSTOMER, run_time)
 
 
-def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_surrogate_keys(
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None
+) -> DataFrame:
     """The surrogate key that each source customer has or would get."""
-    return merge.assign_surrogate_keys(*_merge_sides(spark, data_dir), CUSTOMER)
+    return merge.assign_surrogate_keys(*_merge_sides(spark, data_dir, warehouse), CUSTOMER)
 
 
-def detect_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def detect_changes(
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None
+) -> DataFrame:
     """Every value that differs between source and dimension, and whether a load would write it."""
-    return changes.column_changes(*_merge_sides(spark, data_dir), CUSTOMER)
+    return changes.column_changes(*_merge_sides(spark, data_dir, warehouse), CUSTOMER)
 
 
-def merge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_counts(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """The inserts and updates of a load under each comparison."""
-    return changes.counts_by_comparison(*_merge_sides(spark, data_dir), CUSTOMER)
+    return changes.counts_by_comparison(*_merge_sides(spark, data_dir, warehouse), CUSTOMER)
 
 
-def unstamped_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def unstamped_changes(
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None
+) -> DataFrame:
     """The changes that an incremental load would miss, because upstream did not stamp them."""
-    return changes.unstamped_changes(*_merge_sides(spark, data_dir), CUSTOMER)
+    return changes.unstamped_changes(*_merge_sides(spark, data_dir, warehouse), CUSTOMER)
 
 
-def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_diff(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """What changed upstream since the staged extract, deletions included."""
-    older, newer = read_tables(spark, data_dir, STAGING_CUSTOMER, SOURCE_CUSTOMER)
+    older, newer = current_tables(spark, data_dir, warehouse, STAGING_CUSTOMER, SOURCE_CUSTOMER)
     return changes.snapshot_diff(older, newer, CUSTOMER)
 
 
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers per segment and income category, as a first load would leave them."""
-    return customers.segment_summary(read_table(spark, data_dir, SOURCE_CUSTOMER))
+    return customers.segment_summary(read_delivered(spark, data_dir, SOURCE_CUSTOMER))
 
 
-def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_migration(
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None
+) -> DataFrame:
     """How a load would move customers between segments."""
-    return customers.segment_migration(*_merge_sides(spark, data_dir))
+    return customers.segment_migration(*_merge_sides(spark, data_dir, warehouse))
 
 
-def attach_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def attach_surrogate_keys(
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None
+) -> DataFrame:
     """Each message of the change feed with its customer's surrogate key and segment."""
-    feed, dimension = read_tables(spark, data_dir, CUSTOMER_FEED, DIM_CUSTOMER)
+    feed, dimension = current_tables(spark, data_dir, warehouse, CUSTOMER_FEED, DIM_CUSTOMER)
     messages = feed.select("change_id", "customer_id")
     return customers.attach_surrogate_keys(messages, dimension, drop_repeats=True)

@@ -30,7 +30,7 @@ def configure_connections(
     ``UnusableConnectionError``. No password is returned or logged.
     """
     log = journal.new_run()
-    with log.step(CONFIGURE, START_STEP):
+    with log.step(CONFIGURE, START_STEP) as step:
         chosen = "is_active"
         if name is not None:
             log.config_id = active_connection(connections.read(), name).config_id
@@ -46,7 +46,10 @@ def configure_connections(
         entries = ready.selectExpr(
             "config_id", "'Ready as ' || linked_server_name AS step_name", f"'{SUCCESS}' AS status"
         )
-        log.record_all(CONFIGURE, entries, ["config_id"])
+        if name is None:
+            log.record_all(CONFIGURE, entries, ["config_id"])
+        else:
+            step.step_name = entries.first().step_name
     parts = f"linked_server_name, database_name, schema_name, {literal(remote_table)}"
     return ready.selectExpr(
         "config_id",

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from contextlib import suppress
 from datetime import datetime, timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimwright.functions.comparison import differs_exactly
-from dimwright.functions.sql import any_of
+from dimwright.functions.sql import any_of, literal
+from dimwright.plans.configure import configure_connections
 from dimwright.plans.load import Upstream, run_load
 from dimwright.plans.warehouse import Warehouse
-from dimwright.sources.connections import UnusableConnectionError
+from dimwright.sources.connections import UnusableConnectionError, is_active_and_named
 from dimwright.sources.dimension_table import DimensionTable
+from dimwright.sources.scratch import materialize
 from dimwright.sources.versions import Version
 
 _MISSING_CONNECTION = "No Such Connection"
@@ -90,3 +92,49 @@ def restart_drill(warehouse: Warehouse, upstream: Upstream, run_time: datetime)
         outcome = F.lit(attempt + 1).alias("attempt"), F.lit(succeeded).alias("succeeded")
         attempts.append(_effect(warehouse, before).select(*outcome, "*"))
     return reduce(DataFrame.union, attempts)
+
+
+def _service_state(warehouse: Warehouse, name: str, run_time: datetime) -> DataFrame:
+    """One row that measures the stored tables as they are now."""
+    spec, is_chosen = warehouse.spec, is_active_and_named(name)
+    filled = " + ".join(f"int({column} IS NOT NULL)" for column in spec.staging.names)
+    is_fresh = f"{spec.load_stamp} <=> {literal(run_time)}"
+    tables = [
+        warehouse.connections.read().selectExpr(
+            f"{is_chosen} AS chosen", "config_id", "linked_server_name AS alias"
+        ),
+        warehouse.staging.read().selectExpr(f"{filled} AS filled"),
+        warehouse.dimension.read().selectExpr(f"{is_fresh} AS fresh"),
+        warehouse.journal.read().select("log_id"),
+    ]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables).selectExpr(
+        "max(IF(chosen, config_id, NULL)) AS config_id",
+        "max(IF(chosen, alias, NULL)) AS linked_server_name",
+        "count(alias) AS aliases",
+        "coalesce(sum(filled), 0) AS staged_values",
+        "count(fresh) AS dimension_rows",
+        "count_if(fresh) AS written_rows",
+        "count(log_id) AS log_rows",
+    )
+
+
+def new_connection_drill(
+    warehouse: Warehouse, upstream: Upstream, name: str, run_time: datetime
+) -> DataFrame:
+    """Load through a connection before it is configured, configure it, and load through it again.
+
+    One row per step says whether it succeeded and what the stored tables hold after it.
+    """
+    load = partial(run_load, warehouse, upstream, run_time=run_time, connection_name=name)
+    configure = partial(
+        configure_connections, warehouse.connections, warehouse.journal, run_time, name=name
+    )
+    states = []
+    for number, step in enumerate([load, configure, load], start=1):
+        succeeded = False
+        with suppress(UnusableConnectionError):
+            step()
+            succeeded = True
+        outcome = F.lit(number).alias("step_no"), F.lit(succeeded).alias("succeeded")
+        states.append(materialize(_service_state(warehouse, name, run_time)).select(*outcome, "*"))
+    return reduce(DataFrame.union, states)

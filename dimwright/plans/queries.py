@@ -1,8 +1,11 @@
 """The loads as ready-made jobs over a folder of Parquet tables.
 
 Each job keeps its warehouse in ``output_dir``, by default a new folder under
-``spark.checkpoint.dir``. A warehouse that is new starts from the data folder's staging or dimension
-table, which is read but never written.
+``spark.checkpoint.dir``. A warehouse that is new starts from the data folder's staging, dimension
+or connection table, which is read but never written.
+
+A remote extract goes through the named connection as the warehouse has it configured. With
+``exports_url`` it reads that database's Parquet exports (see ``ParquetExports``) instead of JDBC.
 """
 
 from __future__ import annotations
@@ -11,7 +14,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dimwright.model.control import CONNECTION_CONFIG, DEFAULT_CONNECTION, DEFAULT_RUN_TIME
+from dimwright.model.control import (
+    CONNECTION_CONFIG,
+    DEFAULT_CONNECTION,
+    DEFAULT_REMOTE_TABLE,
+    DEFAULT_RUN_TIME,
+)
 from dimwright.model.customer import (
     CUSTOMER,
     CUSTOMER_FEED,
@@ -27,11 +35,12 @@ from dimwright.plans.backfill import run_backfill
 from dimwright.plans.incremental import run_incremental_load
 from dimwright.plans.load import Upstream, run_load
 from dimwright.plans.repair import run_repair
+from dimwright.plans.report import warehouse_figures
 from dimwright.plans.warehouse import Warehouse
-from dimwright.sources.journal import Journal
+from dimwright.sources.jdbc import PROVIDERS, ParquetExports, RemoteTable
 from dimwright.sources.scratch import output_folder
-from dimwright.sources.stored import CheckedTable, PlainTable
-from dimwright.sources.tables import read_table, read_tables, select_declared, table_path
+from dimwright.sources.stored import PlainTable
+from dimwright.sources.tables import read_complete, read_delivered, table_path
 
 
 def _warehouse(
@@ -41,6 +50,7 @@ def _warehouse(
     *,
     with_dimension: bool = True,
     with_staging: bool = False,
+    with_connections: bool = False,
 ) -> Warehouse:
     """Open the customer warehouse, and start tables that are still empty from the data folder."""
     warehouse = Warehouse(spark, output_folder(spark, output_dir, "warehouse"), CUSTOMER)
@@ -48,12 +58,17 @@ def _warehouse(
         warehouse.dimension.adopt(table_path(data_dir, DIM_CUSTOMER))
     if with_staging and not warehouse.staging.current().number:
         warehouse.staging.adopt(table_path(data_dir, STAGING_CUSTOMER))
+    if with_connections and not warehouse.connections.current().number:
+        warehouse.connections.adopt(table_path(data_dir, CONNECTION_CONFIG))
     return warehouse
 
 
-def _upstream(spark: SparkSession, data_dir: str, with_connections: bool = False) -> Upstream:
-    connections = read_table(spark, data_dir, CONNECTION_CONFIG) if with_connections else None
-    return Upstream(table_path(data_dir, SOURCE_CUSTOMER), connections)
+def _upstream(data_dir: str, exports_url: str | None = None) -> Upstream:
+    local = table_path(data_dir, SOURCE_CUSTOMER)
+    if exports_url is None:
+        return Upstream(local)
+    providers = dict.fromkeys(PROVIDERS, ParquetExports(exports_url))
+    return Upstream(local, remote=RemoteTable(DEFAULT_REMOTE_TABLE, providers))
 
 
 def load_dimension(
@@ -65,12 +80,19 @@ def load_dimension(
     connection_name: str = DEFAULT_CONNECTION,
     use_local_source: bool = True,
     skip_extract: bool = False,
+    exports_url: str | None = None,
 ) -> DataFrame:
     """Run the whole customer load and return the published dimension."""
-    warehouse = _warehouse(spark, data_dir, output_dir, with_staging=skip_extract)
+    warehouse = _warehouse(
+        spark,
+        data_dir,
+        output_dir,
+        with_staging=skip_extract,
+        with_connections=not use_local_source,
+    )
     run_load(
         warehouse,
-        _upstream(spark, data_dir, with_connections=not use_local_source),
+        _upstream(data_dir, exports_url),
         run_time=run_time,
         connection_name=connection_name,
         use_local_source=use_local_source,
@@ -88,7 +110,7 @@ def initial_load(
 ) -> DataFrame:
     """Build the customer dimension from nothing, with surrogate keys from 1."""
     warehouse = _warehouse(spark, data_dir, output_dir, with_dimension=False)
-    upstream = _upstream(spark, data_dir)
+    upstream = _upstream(data_dir)
     run_load(warehouse, upstream, run_time=run_time, use_local_source=True)
     return warehouse.dimension.read()
 
@@ -115,7 +137,7 @@ def merge_strict(
 ) -> DataFrame:
     """Run a load that also picks up untracked columns and differences of case, spaces or null."""
     warehouse = _warehouse(spark, data_dir, output_dir)
-    upstream = _upstream(spark, data_dir)
+    upstream = _upstream(data_dir)
     run_load(
         warehouse, upstream, run_time=run_time, use_local_source=True, comparison=Comparison.STRICT
     )
@@ -124,17 +146,33 @@ def merge_strict(
 
 def extract_local(spark: SparkSession, data_dir: str) -> DataFrame:
     """The local source table under its declared schema."""
-    source = spark.read.parquet(table_path(data_dir, SOURCE_CUSTOMER))
-    return select_declared(source, SOURCE_CUSTOMER)
+    return read_complete(spark, table_path(data_dir, SOURCE_CUSTOMER), SOURCE_CUSTOMER)
 
 
 def extract_to_staging(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    connection_name: str = DEFAULT_CONNECTION,
+    use_local_source: bool = True,
+    exports_url: str | None = None,
 ) -> DataFrame:
-    """Replace staging with a validated copy of the local source, and return staging."""
-    warehouse = _warehouse(spark, data_dir, output_dir, with_dimension=False, with_staging=True)
-    upstream = _upstream(spark, data_dir)
-    load.extract_to_staging(warehouse, upstream, use_local_source=True)
+    """Replace staging with a validated copy of the source, and return staging."""
+    warehouse = _warehouse(
+        spark,
+        data_dir,
+        output_dir,
+        with_dimension=False,
+        with_staging=True,
+        with_connections=not use_local_source,
+    )
+    load.extract_to_staging(
+        warehouse,
+        _upstream(data_dir, exports_url),
+        connection_name=connection_name,
+        use_local_source=use_local_source,
+    )
     return warehouse.staging.read()
 
 
@@ -143,7 +181,7 @@ def publish_dimension(
 ) -> DataFrame:
     """Publish the dimension in its own layout, replace it with itself, and return what is read."""
     table = _warehouse(spark, data_dir, output_dir, with_dimension=False).dimension
-    table.replace(read_table(spark, data_dir, DIM_CUSTOMER))
+    table.replace(read_delivered(spark, data_dir, DIM_CUSTOMER))
     table.compact()
     return table.read()
 
@@ -156,7 +194,8 @@ def merge_changed_rows(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Write the rows that a load inserts or updates for downstream readers, and return them."""
-    dimension, source = read_tables(spark, data_dir, DIM_CUSTOMER, SOURCE_CUSTOMER)
+    dimension = read_delivered(spark, data_dir, DIM_CUSTOMER)
+    source = read_delivered(spark, data_dir, SOURCE_CUSTOMER)
     changes = changed_rows(dimension, source, CUSTOMER, run_time)
     table = PlainTable(spark, output_folder(spark, output_dir, "changed-rows"), changes.schema)
     table.replace(changes)
@@ -172,7 +211,7 @@ def incremental_load(
 ) -> DataFrame:
     """Load the customers modified since the last load, and say what became of each."""
     warehouse = _warehouse(spark, data_dir, output_dir)
-    upstream = _upstream(spark, data_dir)
+    upstream = _upstream(data_dir)
     return run_incremental_load(warehouse, upstream, run_time=run_time, use_local_source=True)
 
 
@@ -181,7 +220,7 @@ def backfill_daily_loads(
 ) -> DataFrame:
     """Catch up on one nightly load per day of the change feed, and return the dimension."""
     warehouse = _warehouse(spark, data_dir, output_dir)
-    run_backfill(warehouse, read_table(spark, data_dir, CUSTOMER_FEED))
+    run_backfill(warehouse, read_delivered(spark, data_dir, CUSTOMER_FEED))
     return warehouse.dimension.read()
 
 
@@ -202,7 +241,7 @@ def gate_landing_batches(
 ) -> DataFrame:
     """Stage the deliveries that are wholly sound, and return the verdict on each."""
     warehouse = _warehouse(spark, data_dir, output_dir, with_dimension=False)
-    return landing.gate_batches(warehouse, read_table(spark, data_dir, CUSTOMER_LANDING))
+    return landing.gate_batches(warehouse, read_delivered(spark, data_dir, CUSTOMER_LANDING))
 
 
 def load_landing_with_quarantine(
@@ -214,7 +253,7 @@ def load_landing_with_quarantine(
 ) -> DataFrame:
     """Load the sound landing rows, quarantine the others, and return each row's outcome."""
     warehouse = _warehouse(spark, data_dir, output_dir)
-    delivered = read_table(spark, data_dir, CUSTOMER_LANDING)
+    delivered = read_delivered(spark, data_dir, CUSTOMER_LANDING)
     return landing.load_with_quarantine(warehouse, delivered, run_time)
 
 
@@ -224,27 +263,41 @@ def configure_connections(
     *,
     run_time: datetime = DEFAULT_RUN_TIME,
     output_dir: str | None = None,
+    connection_name: str | None = None,
+) -> DataFrame:
+    """Make the named connection, or every active one, ready for extracts, and describe each."""
+    warehouse = _warehouse(spark, data_dir, output_dir, with_dimension=False, with_connections=True)
+    return configure.configure_connections(
+        warehouse.connections, warehouse.journal, run_time, name=connection_name
+    )
+
+
+def load_and_report(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Make every active connection ready for extracts, and describe each."""
-    root = output_folder(spark, output_dir, "connections")
-    connections = CheckedTable(spark, f"{root}/{CONNECTION_CONFIG.name}", CONNECTION_CONFIG)
-    if not connections.current().number:
-        connections.adopt(table_path(data_dir, CONNECTION_CONFIG))
-    journal = Journal(spark, f"{root}/{CONNECTION_CONFIG.name}_log")
-    return configure.configure_connections(connections, journal, run_time)
+    """Run the customer load, and show the figures of the reports before and after it."""
+    warehouse = _warehouse(spark, data_dir, output_dir, with_staging=True, with_connections=True)
+    before = warehouse_figures(warehouse, data_dir, run_time, "before_load")
+    run_load(warehouse, _upstream(data_dir), run_time=run_time, use_local_source=True)
+    after = warehouse_figures(warehouse, data_dir, run_time, "after_load")
+    return before.join(after, ["report", "item"])
 
 
 def load_audit_trail(
     spark: SparkSession, data_dir: str, *, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """The log of a full load, a load without extract and a failing load, in a trial warehouse."""
-    upstream = _upstream(spark, data_dir, with_connections=True)
-    return drills.audit_drill(_warehouse(spark, data_dir, None), upstream, run_time)
+    warehouse = _warehouse(spark, data_dir, None, with_connections=True)
+    return drills.audit_drill(warehouse, _upstream(data_dir), run_time)
 
 
 def load_restart(
     spark: SparkSession, data_dir: str, *, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """What a stopped load, its restart and a further load each do to a trial warehouse."""
-    upstream = _upstream(spark, data_dir)
+    upstream = _upstream(data_dir)
     return drills.restart_drill(_warehouse(spark, data_dir, None), upstream, run_time)

@@ -44,7 +44,7 @@ def profile_datasets(datasets: Sequence[Dataset]) -> DataFrame:
     return reduce(DataFrame.union, profiles)
 
 
-def _value_counts(rows: DataFrame, schema: TableSchema) -> DataFrame:
+def value_counts(rows: DataFrame, schema: TableSchema) -> DataFrame:
     """How often each column holds each non-null value, from one scan and one shuffle."""
     texts = array(as_text(field.name, field.data_type) for field in schema)
     return (
@@ -99,18 +99,23 @@ def _column_measures(rows: DataFrame, schema: TableSchema, counts: DataFrame) ->
 
 
 def profile_columns(
-    rows: DataFrame, schema: TableSchema, spec: DimensionSpec | None = None
+    rows: DataFrame,
+    schema: TableSchema,
+    spec: DimensionSpec | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Each column's declaration, nulls, exact distinct values and lowest value as a sample.
 
-    If the table is the target of ``spec``, each column's role is given too.
+    If the table is the target of ``spec``, each column's role is given too. ``counts`` saves a
+    scan where the table's ``value_counts`` are already stored.
     """
 
     def declared(describe: Callable[[Field], object]) -> Sql:
         return looked_up("column_name", {field.name: describe(field) for field in schema})
 
     role = declared(lambda field: spec.role(field.name).value) if spec else "NULL"
-    return _column_measures(rows, schema, _value_counts(rows, schema)).selectExpr(
+    counts = value_counts(rows, schema) if counts is None else counts
+    return _column_measures(rows, schema, counts).selectExpr(
         f"{literal(schema.name)} AS table_name",
         "column_name",
         "column_number",
@@ -125,9 +130,11 @@ def profile_columns(
     )
 
 
-def profile_domains(rows: DataFrame, schema: TableSchema, top: int = 10) -> DataFrame:
+def profile_domains(
+    rows: DataFrame, schema: TableSchema, top: int = 10, counts: DataFrame | None = None
+) -> DataFrame:
     """Each column's ``top`` most common values, with its range and its longest value."""
-    counts = _value_counts(rows, schema)
+    counts = value_counts(rows, schema) if counts is None else counts
     # Because the condition needs the counts, both uses of them share one shuffle.
     ranges = _column_measures(rows, schema, counts).where("filled > 0")
     # Spark applies the limit before this window's shuffle too, so no task gets a whole column.

@@ -1,4 +1,7 @@
-"""The profiles as ready-made queries over a folder of Parquet tables."""
+"""The profiles as ready-made queries over a folder of Parquet tables.
+
+Given the ``warehouse`` folder that loads wrote to, a job reads what they published there.
+"""
 
 from __future__ import annotations
 
@@ -18,13 +21,16 @@ from dimwright.model.customer import (
     STAGING_CUSTOMER,
 )
 from dimwright.operators.skew import heavy_hitters
+from dimwright.plans.published import current_table, current_tables
 from dimwright.profiling import columns, rules, sketches
-from dimwright.sources.tables import read_table, read_tables
+from dimwright.sources.tables import read_delivered, read_table
 
 _FORMATTED_COLUMNS = ("customer_id", "phone", "postal_code", "date_of_birth", "annual_income")
 
 
-def customer_datasets(spark: SparkSession, data_dir: str) -> list[columns.Dataset]:
+def customer_datasets(
+    spark: SparkSession, data_dir: str, warehouse: str | None
+) -> list[columns.Dataset]:
     """The five tables that take part in the customer load."""
     parts = [
         (SOURCE_CUSTOMER, "Source", "last_modified_date"),
@@ -34,27 +40,34 @@ def customer_datasets(spark: SparkSession, data_dir: str) -> list[columns.Datase
         (CONNECTION_CONFIG, "Config", "modified_date"),
     ]
     return [
-        columns.Dataset(schema, read_table(spark, data_dir, schema), role, time_column)
-        for schema, role, time_column in parts
+        columns.Dataset(schema, current_table(spark, data_dir, warehouse, schema), role, stamp)
+        for schema, role, stamp in parts
     ]
 
 
-def profile_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_datasets(
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None
+) -> DataFrame:
     """The role, size and newest time of each table of the customer load."""
-    return columns.profile_datasets(customer_datasets(spark, data_dir))
+    return columns.profile_datasets(customer_datasets(spark, data_dir, warehouse))
 
 
-def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_columns(
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None
+) -> DataFrame:
     """Position, role, nulls, uniqueness and a sample for every source and dimension column."""
-    source, dimension = read_tables(spark, data_dir, SOURCE_CUSTOMER, DIM_CUSTOMER)
+    source, dimension = current_tables(spark, data_dir, warehouse, SOURCE_CUSTOMER, DIM_CUSTOMER)
     return columns.profile_columns(source, SOURCE_CUSTOMER).union(
         columns.profile_columns(dimension, DIM_CUSTOMER, CUSTOMER)
     )
 
 
-def profile_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_domains(
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None
+) -> DataFrame:
     """Each dimension column's range, longest value and ten most common values."""
-    return columns.profile_domains(read_table(spark, data_dir, DIM_CUSTOMER), DIM_CUSTOMER)
+    dimension = current_table(spark, data_dir, warehouse, DIM_CUSTOMER)
+    return columns.profile_domains(dimension, DIM_CUSTOMER)
 
 
 def profile_value_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,18 +77,26 @@ def profile_value_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_mapping(
-    spark: SparkSession, data_dir: str, *, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Each mapping rule with the number of dimension rows that disagree with staging."""
-    staging, dimension = read_tables(spark, data_dir, STAGING_CUSTOMER, DIM_CUSTOMER)
+    staging, dimension = current_tables(spark, data_dir, warehouse, STAGING_CUSTOMER, DIM_CUSTOMER)
     return rules.profile_mapping(staging, dimension, CUSTOMER, run_time)
 
 
 def profile_transformations(
-    spark: SparkSession, data_dir: str, *, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """How often each case of each derivation occurs in staging, with a real example."""
-    staging = read_table(spark, data_dir, STAGING_CUSTOMER)
+    staging = current_table(spark, data_dir, warehouse, STAGING_CUSTOMER)
     return rules.profile_transformations(staging, CUSTOMER, run_time)
 
 
@@ -86,7 +107,7 @@ def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Income and purchase percentiles per country, to see whether the band limits still fit."""
-    source = read_table(spark, data_dir, SOURCE_CUSTOMER)
+    source = read_delivered(spark, data_dir, SOURCE_CUSTOMER)
     by_country = source.withColumn("country", F.expr(loose("coalesce(country, '')")))
     amounts = ["annual_income", "total_purchase_amount"]
     return sketches.approx_amount_quantiles(by_country, "country", amounts)

@@ -1,9 +1,12 @@
-"""The checks as ready-made queries over a folder of Parquet tables."""
+"""The checks as ready-made queries over a folder of Parquet tables.
+
+Given the ``warehouse`` folder that loads wrote to, a job reads what they published there.
+"""
 
 from __future__ import annotations
 
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,20 +21,24 @@ from dimwright.model.customer import (
     SOURCE_CUSTOMER,
     STAGING_CUSTOMER,
 )
+from dimwright.plans.published import current_table, current_tables
 from dimwright.quality import checks, customer_rules, health
 from dimwright.quality.duplicates import duplicate_groups
 from dimwright.sources.scratch import materialize, output_folder
-from dimwright.sources.tables import read_table, read_tables
 from dimwright.sources.versions import VersionedFolder
 
 
-def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_row_counts(
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None
+) -> DataFrame:
     """Do source, staging and dimension agree, and did every staged customer arrive?"""
-    tables = read_tables(spark, data_dir, SOURCE_CUSTOMER, STAGING_CUSTOMER, DIM_CUSTOMER)
-    return checks.check_row_counts(*tables, CUSTOMER)
+    schemas = (SOURCE_CUSTOMER, STAGING_CUSTOMER, DIM_CUSTOMER)
+    return checks.check_row_counts(*current_tables(spark, data_dir, warehouse, *schemas), CUSTOMER)
 
 
-def check_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_duplicates(
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None
+) -> DataFrame:
     """Repeated business and surrogate keys at each stage of the load."""
     keys = [
         (DIM_CUSTOMER, "customer_key"),
@@ -40,15 +47,13 @@ def check_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
         (CUSTOMER_LANDING, "customer_id"),
         (CUSTOMER_FEED, "change_id"),
     ]
+    read = partial(current_table, spark, data_dir, warehouse)
     return checks.check_duplicates(
-        [
-            checks.CheckedColumn(schema.name, read_table(spark, data_dir, schema), column)
-            for schema, column in keys
-        ]
+        [checks.CheckedColumn(schema.name, read(schema), column) for schema, column in keys]
     )
 
 
-def check_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_nulls(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """Nulls in required columns, and in derived columns whose rules never give null."""
     required = dict.fromkeys(STAGING_CUSTOMER.required, "required")
     expectations = [
@@ -57,30 +62,39 @@ def check_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
         (DIM_CUSTOMER, checks.never_null_columns(CUSTOMER)),
     ]
     reports = (
-        checks.check_nulls(schema.name, read_table(spark, data_dir, schema), reasons)
+        checks.check_nulls(schema.name, current_table(spark, data_dir, warehouse, schema), reasons)
         for schema, reasons in expectations
     )
     return reduce(DataFrame.union, reports)
 
 
 def check_transformations(
-    spark: SparkSession, data_dir: str, *, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Stored derived values that disagree with their rules, stale ones told from wrong ones."""
-    dimension = read_table(spark, data_dir, DIM_CUSTOMER)
+    dimension = current_table(spark, data_dir, warehouse, DIM_CUSTOMER)
     return checks.check_transformations(dimension, CUSTOMER, run_time)
 
 
-def check_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_audit(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """Failed and unfinished steps per connection and procedure."""
-    return checks.check_audit(*read_tables(spark, data_dir, EXECUTION_LOG, CONNECTION_CONFIG))
+    tables = current_tables(spark, data_dir, warehouse, EXECUTION_LOG, CONNECTION_CONFIG)
+    return checks.check_audit(*tables)
 
 
 def check_data_quality(
-    spark: SparkSession, data_dir: str, *, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Unlisted values, future dates, negative amounts and malformed emails in the source."""
-    source = read_table(spark, data_dir, SOURCE_CUSTOMER)
+    source = current_table(spark, data_dir, warehouse, SOURCE_CUSTOMER)
     rules = customer_rules.bad_source_values(run_time)
     return checks.check_data_quality(source, rules, "customer_id")
 
@@ -91,16 +105,19 @@ def health_report(
     *,
     run_time: datetime = DEFAULT_RUN_TIME,
     output_dir: str | None = None,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Run the twelve health checks, publish them as the health-check sheet and return them."""
     schemas = (SOURCE_CUSTOMER, STAGING_CUSTOMER, DIM_CUSTOMER, EXECUTION_LOG)
-    tables = {schema.name: read_table(spark, data_dir, schema) for schema in schemas}
+    tables = {schema.name: current_table(spark, data_dir, warehouse, schema) for schema in schemas}
     report = materialize(health.health_report(customer_rules.health_checks(run_time), tables))
     with VersionedFolder(spark, output_folder(spark, output_dir, "health")).replacing() as folder:
         write_sheet(health_check_sheet(report), folder, "health_checks")
     return report
 
 
-def duplicate_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_customer_groups(
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None
+) -> DataFrame:
     """Groups of accounts linked, directly or in chains, by a shared email or phone."""
-    return duplicate_groups(read_table(spark, data_dir, DIM_CUSTOMER))
+    return duplicate_groups(current_table(spark, data_dir, warehouse, DIM_CUSTOMER))

@@ -2,11 +2,15 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from dimwright import cli
+from dimwright.model.control import CONNECTION_CONFIG
 from dimwright.model.customer import CUSTOMER
 from dimwright.plans.warehouse import Warehouse
+from dimwright.sources.connections import UnusableConnectionError
+from tests.support import by_key, stored_rows
 
 
 @pytest.fixture(autouse=True)
@@ -34,3 +38,23 @@ def test_a_load_continues_from_its_output_folder(spark, small_dir, tmp_path, cap
     changes = warehouse.dimension.last_changes()
     assert {row.load_date for row in changes.collect()} == {datetime(2030, 1, 2)}
     assert warehouse.journal.audit_trail().where("run_no = 2").count() == 3
+
+
+def test_configure_then_load_then_report(spark, small_dir, tmp_path):
+    connections = stored_rows(small_dir, CONNECTION_CONFIG)
+    new = next(row for row in connections if row["is_active"] and not row["linked_server_name"])
+    source = pq.read_table(f"{small_dir}/source_customer.parquet")
+    pq.write_table(source, tmp_path / f"{new['database_name']}.parquet")
+    warehouse, saved = str(tmp_path / "warehouse"), str(tmp_path / "health")
+    named = [small_dir, "--output-dir", warehouse, "--connection-name", new["connection_name"]]
+    remotely = ["--no-use-local-source", "--exports-url", f"{tmp_path}/{{database}}.parquet"]
+
+    with pytest.raises(FileNotFoundError):
+        cli.main(["health_report", small_dir, "--warehouse", warehouse])
+    with pytest.raises(UnusableConnectionError, match="not been configured"):
+        cli.main(["load_dimension", *named, *remotely])
+    cli.main(["configure_connections", *named])
+    cli.main(["load_dimension", *named, *remotely])
+    cli.main(["health_report", small_dir, "--warehouse", warehouse, "--save", saved])
+    report = by_key(spark.read.parquet(saved), "check_number")
+    assert report[1]["observed"] == report[2]["observed"] == 0

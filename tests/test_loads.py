@@ -2,7 +2,9 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import AnalysisException
@@ -18,6 +20,7 @@ from dimwright.model.customer import (
 )
 from dimwright.model.dimension import Comparison
 from dimwright.model.part import PART
+from dimwright.model.schema import upstream_name
 from dimwright.monitoring.runs import run_summaries
 from dimwright.operators.constraints import ConstraintError
 from dimwright.plans import landing, queries
@@ -27,11 +30,13 @@ from dimwright.plans.incremental import extracted_through, run_incremental_load
 from dimwright.plans.load import Upstream, run_load
 from dimwright.plans.repair import run_repair
 from dimwright.plans.warehouse import Warehouse
+from dimwright.sources import tables
 from dimwright.sources.connections import UnusableConnectionError
 from dimwright.sources.journal import Journal
 from dimwright.sources.stored import CheckedTable
-from dimwright.sources.tables import read_table, table_path
+from dimwright.sources.tables import MissingColumnError, read_table, table_path
 from dimwright.sources.versions import VersionedFolder
+from dimwright.streaming.queries import stream_upsert_dimension
 from tests.plain_merge import merged, nightly_loads
 from tests.support import assert_rows, by_key, dicts, frame, stored_rows
 
@@ -114,6 +119,63 @@ def test_a_source_that_lost_a_column_is_refused(spark, warehouse):
         run_load(warehouse, upstream, run_time=NOW, use_local_source=True)
 
 
+def with_a_later_file_lacking_email(small_dir, folder, schema) -> str:
+    rows, table = pq.read_table(table_path(small_dir, schema)), Path(table_path(folder, schema))
+    table.mkdir(parents=True)
+    pq.write_table(rows[:50], table / "first 100%.parquet")
+    pq.write_table(rows[50:].drop_columns("email"), table / "second.parquet")
+    Path(table_path(folder, DIM_CUSTOMER)).symlink_to(table_path(small_dir, DIM_CUSTOMER))
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    ("job", "schema"),
+    [
+        (queries.load_dimension, SOURCE_CUSTOMER),
+        (queries.merge_changed_rows, SOURCE_CUSTOMER),
+        (queries.backfill_daily_loads, CUSTOMER_FEED),
+        (stream_upsert_dimension, CUSTOMER_FEED),
+        (queries.gate_landing_batches, CUSTOMER_LANDING),
+        (queries.load_landing_with_quarantine, CUSTOMER_LANDING),
+    ],
+)
+def test_no_job_writes_from_files_that_lost_a_column(spark, small_dir, tmp_path, job, schema):
+    folder = with_a_later_file_lacking_email(small_dir, tmp_path / "data", schema)
+    with pytest.raises(MissingColumnError, match="email"):
+        job(spark, folder, output_dir=str(tmp_path / "out"))
+    assert not list((tmp_path / "out").rglob("*.parquet"))
+
+
+def test_many_files_are_inspected_by_tasks(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "FOOTERS_WITHOUT_A_JOB", 1)
+    folder = with_a_later_file_lacking_email(small_dir, tmp_path, SOURCE_CUSTOMER)
+    with pytest.raises(MissingColumnError, match="email"):
+        tables.read_delivered(spark, folder, SOURCE_CUSTOMER)
+
+
+def test_upstream_column_names_give_the_same_dimension(spark, small_dir, tmp_path):
+    source = pq.read_table(table_path(small_dir, SOURCE_CUSTOMER))
+    renamed = source.rename_columns(list(map(upstream_name, source.column_names)))
+    assert {"CustomerID", "DateOfBirth", "AddressLine1"} < set(renamed.column_names)
+    pq.write_table(renamed, table_path(tmp_path, SOURCE_CUSTOMER))
+    assert_rows(queries.initial_load(spark, str(tmp_path)), merged([], source.to_pylist(), NOW))
+
+
+def test_reports_follow_the_load(spark, small_dir, tmp_path):
+    found = queries.load_and_report(spark, small_dir, output_dir=str(tmp_path)).collect()
+    figures = {(row.report, row.item): (row.before_load, row.after_load) for row in found}
+    before = stored_rows(small_dir, DIM_CUSTOMER)
+    after = merged(before, stored_rows(small_dir, SOURCE_CUSTOMER), NOW)
+    gained = {key: new - old for key, (old, new) in figures.items()}
+    assert len(figures) == len(found) == 23
+    assert figures["health", "1"][1] == figures["health", "2"][1] == 0 < figures["health", "2"][0]
+    assert figures["datasets", "dim_customer"] == (len(before), len(after))
+    assert figures["lookup", "lookup_by_active"][1] == sum(row["is_active"] for row in after)
+    assert (gained["datasets", "execution_log"], gained["volume", "loads"]) == (6, 1)
+    assert gained["volume", "inserts"] == len(after) - len(before)
+    assert list((tmp_path / "health_report").rglob("*.csv"))
+
+
 def test_a_case_sensitive_dimension_keeps_spellings_apart(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path, replace(CUSTOMER, case_sensitive=True))
     assert load(warehouse, [{"customer_id": "a"}, {"customer_id": "A"}]).merged == (2, 0)
@@ -204,13 +266,13 @@ def test_a_repair_is_published_and_finds_nothing_the_second_time(warehouse):
 
 
 def test_a_backfill_equals_the_nightly_loads(spark, data_dir):
-    tables = (stored_rows(data_dir, schema) for schema in (DIM_CUSTOMER, CUSTOMER_FEED))
-    assert_rows(queries.backfill_daily_loads(spark, data_dir), nightly_loads(*tables)[0])
+    given = (stored_rows(data_dir, schema) for schema in (DIM_CUSTOMER, CUSTOMER_FEED))
+    assert_rows(queries.backfill_daily_loads(spark, data_dir), nightly_loads(*given)[0])
 
 
 def test_a_backfill_resumes_to_the_same_result(spark, small_dir, warehouse):
-    tables = (stored_rows(small_dir, schema) for schema in (DIM_CUSTOMER, CUSTOMER_FEED))
-    expected, counts = nightly_loads(*tables)
+    given = (stored_rows(small_dir, schema) for schema in (DIM_CUSTOMER, CUSTOMER_FEED))
+    expected, counts = nightly_loads(*given)
     warehouse.dimension.adopt(table_path(small_dir, DIM_CUSTOMER))
     feed = read_table(spark, small_dir, CUSTOMER_FEED)
     nights = run_backfill(warehouse, feed, through=date(2026, 2, 12))
@@ -221,6 +283,34 @@ def test_a_backfill_resumes_to_the_same_result(spark, small_dir, warehouse):
     assert logged == [f"{day} Inserts: {i}, Updates: {u}" for day, (i, u) in counts.items()]
 
 
+def test_a_backfill_takes_up_a_day_that_was_incomplete(spark, small_dir, warehouse):
+    stored, feed = (stored_rows(small_dir, schema) for schema in (DIM_CUSTOMER, CUSTOMER_FEED))
+    warehouse.dimension.adopt(table_path(small_dir, DIM_CUSTOMER))
+
+    def version(change_id, customer_id, day, hour, city):
+        sent = {"change_id": change_id, "sent_at": datetime(2026, 2, day, hour)}
+        return dict.fromkeys(CUSTOMER_FEED.names) | sent | dict(customer_id=customer_id, city=city)
+
+    feed += [
+        version(-5, "undone by evening", 1, 9, "Home"),
+        version(-4, "undone by evening", 12, 9, "Away"),
+        version(-3, "undone by evening", 12, 21, "Home"),
+        version(-2, "new in the morning", 12, 9, "One"),
+        version(-1, "new in the evening", 12, 21, "Two"),
+    ]
+    given = {}
+    for until in (datetime(2026, 2, 12, 12), datetime(2026, 2, 12, 18), datetime.max):
+        sent = [row for row in feed if row["sent_at"] < until]
+        nights = run_backfill(warehouse, frame(spark, CUSTOMER_FEED, sent))
+        rows = by_key(warehouse.dimension.read(), "customer_key")
+        assert all(rows[key]["customer_id"].lower().rstrip() == given[key] for key in given)
+        given = {key: row["customer_id"].lower().rstrip() for key, row in rows.items()}
+    expected, counts = nightly_loads(stored, feed)
+    assert nights == {day: counted for day, counted in counts.items() if day >= date(2026, 2, 12)}
+    assert set(given) == {row.pop("customer_key") for row in expected}
+    assert_rows(warehouse.dimension.read().drop("customer_key"), expected)
+
+
 def test_a_backfill_follows_changes_that_are_undone_or_arrive_late(spark, warehouse):
     def version(change_id, day, modified, **values):
         stamps = {"sent_at": datetime(2026, 2, day), "last_modified_date": modified}
