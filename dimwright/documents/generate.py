@@ -14,9 +14,19 @@ from dimwright.documents.responses import (
     decode_responses,
     section_size,
 )
-from dimwright.documents.uploads import DOCUMENT_NAME, model_requests, write_requests
+from dimwright.documents.template import BUILT_IN_TEMPLATE
+from dimwright.documents.uploads import (
+    DOCUMENT_NAME,
+    SQL_SUFFIX,
+    SQL_TEXT,
+    filled_template,
+    model_requests,
+    write_requests,
+)
+from dimwright.functions.sql import Sql, literal
 from dimwright.operators.latest import latest_rows
 from dimwright.session import run_together
+from dimwright.sources.file_tree import read_files
 from dimwright.sources.scratch import materialize
 from dimwright.sources.versions import VersionedFolder
 
@@ -51,6 +61,20 @@ def _answered(uploads: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
+def _write_documents(uploads: DataFrame, responses: DataFrame, folder: str) -> DataFrame:
+    """Write the documents of stored uploads, and the reason for each missing one."""
+    results = materialize(_answered(uploads, responses))
+    failures = results.where(f"NOT {IS_DOCUMENT}").select("file_id", "file_name", "outcome")
+    run_together(
+        uploads.sparkSession,
+        [
+            lambda: failures.write.json(f"{folder}/failures"),
+            *export.document_writes(results.where(IS_DOCUMENT), folder, list(DOCUMENT_IDS)),
+        ],
+    )
+    return results.select("file_id", "outcome", "document_name", "response_id", "section_rows")
+
+
 def generate_documents(
     files: DataFrame,
     workbook_rows: DataFrame,
@@ -66,13 +90,52 @@ def generate_documents(
     """
     with output.replacing() as folder:
         uploads = write_requests(model_requests(files, workbook_rows, templates), folder)
-        results = materialize(_answered(uploads, responses))
-        failures = results.where(f"NOT {IS_DOCUMENT}").select("file_id", "file_name", "outcome")
-        run_together(
-            output.spark,
-            [
-                lambda: failures.write.json(f"{folder}/failures"),
-                *export.document_writes(results.where(IS_DOCUMENT), folder, list(DOCUMENT_IDS)),
-            ],
+        return _write_documents(uploads, responses, folder)
+
+
+def document_folder(
+    root: str,
+    responses: DataFrame,
+    output: VersionedFolder,
+    *,
+    template: str = BUILT_IN_TEMPLATE,
+    file_id: Sql = "xxhash64(path)",
+) -> DataFrame:
+    """Do what ``generate_documents`` does for every .sql file below ``root``, with one template.
+
+    ``file_id`` makes a file's id from its relative ``path``; it must tell files apart, and is what
+    ``responses`` refer to. So a first run writes the requests, and once they are answered, a second
+    writes the documents. Each file's row ends with the rows and characters of its sheets, as read
+    back.
+    """
+    requests = (
+        read_files(output.spark, root, SQL_SUFFIX)
+        .withColumn("sql_text", F.expr(f"try_validate_utf8({SQL_TEXT})"))
+        .selectExpr(
+            f"CAST({file_id} AS BIGINT) AS file_id",
+            "path",
+            "file_name",
+            "nvl2(sql_text, NULL, 'not_utf8') AS refusal",
+            "CAST(length(sql_text) AS BIGINT) AS sql_chars",
+            f"{filled_template(literal(template), 'sql_text')} AS prompt",
         )
-    return results.select("file_id", "outcome", "document_name", "response_id", "section_rows")
+    )
+    with output.replacing() as folder:
+        uploads = write_requests(requests, folder)
+        results = _write_documents(uploads, responses, folder)
+    sizes = (
+        export.read_sheets(output.spark, folder, DOCUMENT_IDS)
+        .groupBy("file_id")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.expr("sum(length(array_join(cells, ''))) AS total_chars"),
+        )
+    )
+    return (
+        uploads.join(results, "file_id")
+        .join(sizes, "file_id", "left")
+        .select(
+            *("file_id", "file_name", "outcome", "sql_chars", "prompt"),
+            *("document_name", "response_id", "row_count", "total_chars"),
+        )
+    )

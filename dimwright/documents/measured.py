@@ -18,11 +18,19 @@ from dimwright.functions.sql import Sql, array, literal, looked_up, one_row_each
 from dimwright.functions.temporal import whole_second_text
 from dimwright.model.dimension import DimensionSpec
 from dimwright.model.schema import TableSchema
-from dimwright.profiling.columns import Dataset, profile_columns, profile_datasets, profile_domains
+from dimwright.profiling.columns import (
+    Dataset,
+    profile_columns,
+    profile_datasets,
+    profile_domains,
+    value_counts,
+)
 from dimwright.profiling.rules import profile_mapping, profile_transformations
 from dimwright.quality.health import Check, health_report
+from dimwright.sources.scratch import materialize
 
-_COMMON_VALUES_SHOWN = 5
+DOMAIN_VALUES = 50
+"""A domain of up to this many values is listed whole, unless the caller asks for another number."""
 
 
 def _sheet(rows: DataFrame, sheet: str, row_no: Sql, **values: Sql) -> DataFrame:
@@ -101,15 +109,17 @@ def _column_sheet(sheet: str, profile: DataFrame, schema: TableSchema, key: str)
     )
 
 
-def _dictionary_sheet(spec: DimensionSpec, dimension: DataFrame) -> DataFrame:
+def _dictionary_sheet(spec: DimensionSpec, columns: DataFrame, values: DataFrame) -> DataFrame:
     commonest = "sort_array(collect_list(struct(value_rank, common_value))).common_value"
     value_range = "to_json(array(min_value, max_value))"
+    more = "distinct_count - json_array_length(commonest)"
+    left_out = f"IF({more} > 0, concat(' and ', {more}, ' more'), '')"
     domains = (
-        profile_domains(dimension, spec.target, _COMMON_VALUES_SHOWN)
-        .groupBy("column_name", "min_value", "max_value", "max_length")
+        values.join(F.broadcast(columns), "column_name")
+        .groupBy("column_name", "min_value", "max_value", "max_length", "distinct_count")
         .agg(F.expr(f"to_json({commonest}) AS commonest"))
     )
-    declared = dimension.sparkSession.range(1, numPartitions=1).selectExpr(
+    declared = columns.sparkSession.range(1, numPartitions=1).selectExpr(
         one_row_each(
             record(
                 column_number=literal(number),
@@ -132,7 +142,7 @@ def _dictionary_sheet(spec: DimensionSpec, dimension: DataFrame) -> DataFrame:
         data_type="substring_index(data_type, '(', 1)",
         length_precision="regexp_extract(data_type, '[(](.*)[)]')",
         nullable=_yes_no("NOT required"),
-        domain_valid_values=f"concat('Range ', {value_range}, '; commonest ', commonest)",
+        domain_valid_values=f"concat('Range ', {value_range}, '; values ', commonest, {left_out})",
         business_definition="meaning",
         source_system="origin",
         notes="concat('The longest value has ', max_length, ' characters')",
@@ -207,23 +217,27 @@ def measured_sheets(
     checks: Sequence[Check],
     as_of: datetime,
     header: Mapping[str, str] | None = None,
+    domain_values: int = DOMAIN_VALUES,
 ) -> dict[str, DataFrame]:
     """The eight sheets by name. Their size depends on the specification, not on the data.
 
     ``datasets`` must include the source, staging and target tables and all that ``checks`` read.
-    ``header`` supplies what cannot be measured, such as the author.
+    ``header`` supplies what cannot be measured, such as the author. The dictionary lists a
+    column's ``domain_values`` commonest values and says how many more it has.
     """
     tables = {dataset.schema.name: dataset.rows for dataset in datasets}
     source, staging, target = (tables[t.name] for t in (spec.source, spec.staging, spec.target))
     sources = profile_columns(source, spec.source)
-    targets = profile_columns(target, spec.target, spec)
+    counts = materialize(value_counts(target, spec.target))
+    targets = materialize(profile_columns(target, spec.target, spec, counts))
+    common_values = profile_domains(target, spec.target, domain_values, counts)
     rule_cases = profile_transformations(staging, spec, as_of)
     return {
         HEADER: _header_sheet(spec, source, {"created_date": str(as_of.date()), **(header or {})}),
         "data_sets": _data_set_sheet(datasets),
         "source_data": _column_sheet("source_data", sources, spec.source, spec.business_key),
         "target_data": _column_sheet("target_data", targets, spec.target, spec.surrogate_key),
-        "data_dictionary": _dictionary_sheet(spec, target),
+        "data_dictionary": _dictionary_sheet(spec, targets, common_values),
         "mapping": _mapping_sheet(spec, profile_mapping(staging, target, spec, as_of)),
         "health_checks": health_check_sheet(health_report(checks, tables)),
         "transformations": _transformation_sheet(spec, rule_cases, as_of),

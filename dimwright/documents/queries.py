@@ -7,22 +7,31 @@ Running one again replaces what it published before.
 from __future__ import annotations
 
 from datetime import datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dimwright.documents import audits, export, responses, sheets, uploads, workbooks
-from dimwright.documents.generate import generate_documents
+from dimwright.documents import audits, export, generate, responses, sheets, uploads, workbooks
 from dimwright.documents.layout import HEADER, SECTION_BY_NAME
-from dimwright.documents.measured import measured_sheets
+from dimwright.documents.measured import DOMAIN_VALUES, measured_sheets
 from dimwright.documents.responses import IS_DOCUMENT, once_each, read_documents
-from dimwright.model.control import DEFAULT_RUN_TIME
+from dimwright.documents.stated_checks import documented_checks, run_checks
+from dimwright.documents.template import BUILT_IN_TEMPLATE
+from dimwright.model.control import DEFAULT_RUN_TIME, EXECUTION_LOG
 from dimwright.model.customer import CUSTOMER
-from dimwright.model.uploads import MODEL_RESPONSES, PROMPT_TEMPLATES, SQL_FILES, WORKBOOK_ROWS
+from dimwright.model.uploads import (
+    MODEL_RESPONSES,
+    PROMPT_TEMPLATES,
+    SQL_FILES,
+    WAREHOUSE_DOCUMENTS,
+    WORKBOOK_ROWS,
+)
+from dimwright.plans.published import current_table
 from dimwright.profiling.queries import customer_datasets
 from dimwright.quality.customer_rules import health_checks
 from dimwright.session import run_together
 from dimwright.sources.scratch import materialize, output_folder
-from dimwright.sources.tables import read_table, read_tables
+from dimwright.sources.tables import read_delivered, read_table, read_tables
 from dimwright.sources.versions import VersionedFolder
 
 _BY_RESPONSE = {"response_id": "bigint"}
@@ -58,7 +67,7 @@ def build_model_requests(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Write the request of every acceptable upload and the reason for refusing each other one."""
-    requests = uploads.model_requests(*read_tables(spark, data_dir, *_UPLOAD_TABLES))
+    requests = uploads.model_requests(*(read_delivered(spark, data_dir, t) for t in _UPLOAD_TABLES))
     with _output(spark, output_dir, "requests").replacing() as folder:
         accepted = uploads.write_requests(requests, folder).where("status = 'accepted'")
     return accepted.select("file_id", "has_example", "prompt", "prompt_chars")
@@ -73,7 +82,8 @@ def parse_payloads(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Write the payloads that parse and the rejects, and return how each one turned out."""
-    parsed = materialize(responses.parse_payloads(read_table(spark, data_dir, MODEL_RESPONSES)))
+    stored = read_delivered(spark, data_dir, MODEL_RESPONSES)
+    parsed = materialize(responses.parse_payloads(stored))
     rejects = parsed.where(f"NOT {IS_DOCUMENT}").select("response_id", "outcome", "excerpt")
     with _output(spark, output_dir, "payloads").replacing() as folder:
         run_together(
@@ -111,7 +121,7 @@ def export_sections(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Save every document as JSON and as eight CSV sheets, and measure what reads back."""
-    distinct = once_each(read_table(spark, data_dir, MODEL_RESPONSES))
+    distinct = once_each(read_delivered(spark, data_dir, MODEL_RESPONSES))
     documents = materialize(read_documents(distinct, export.DOCUMENT_COLUMNS))
     with _output(spark, output_dir, "sheets").replacing() as folder:
         run_together(spark, export.document_writes(documents, folder, list(_BY_RESPONSE)))
@@ -122,8 +132,40 @@ def generate_mapping_documents(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Run the whole document job for every upload, and return how each one fared."""
-    tables = read_tables(spark, data_dir, *_UPLOAD_TABLES, MODEL_RESPONSES)
-    return generate_documents(*tables, _output(spark, output_dir, "documents"))
+    tables = (read_delivered(spark, data_dir, t) for t in (*_UPLOAD_TABLES, MODEL_RESPONSES))
+    return generate.generate_documents(*tables, _output(spark, output_dir, "documents"))
+
+
+def document_folder(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    sql_dir: str | None = None,
+    template_file: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Write requests and documents for a tree of .sql files, by default the data folder's sql."""
+    template = Path(template_file).read_text("utf-8") if template_file else BUILT_IN_TEMPLATE
+    return generate.document_folder(
+        sql_dir or f"{data_dir}/sql",
+        read_delivered(spark, data_dir, MODEL_RESPONSES),
+        _output(spark, output_dir, "documents"),
+        template=template,
+    )
+
+
+def run_documented_checks(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Run the health checks that saved documents state, and compare each with what it expects."""
+    schemas = (CUSTOMER.source, CUSTOMER.staging, CUSTOMER.target, EXECUTION_LOG)
+    tables = {schema.name: current_table(spark, data_dir, warehouse, schema) for schema in schemas}
+    checks = documented_checks(read_table(spark, data_dir, WAREHOUSE_DOCUMENTS))
+    return run_checks(checks, tables, run_time)
 
 
 def document_from_tables(
@@ -132,11 +174,13 @@ def document_from_tables(
     *,
     run_time: datetime = DEFAULT_RUN_TIME,
     output_dir: str | None = None,
+    warehouse: str | None = None,
+    domain_values: int = DOMAIN_VALUES,
 ) -> DataFrame:
     """Write the customer load's own eight sheets from measured tables, and return their rows."""
-    datasets = customer_datasets(spark, data_dir)
+    datasets = customer_datasets(spark, data_dir, warehouse)
     document = measured_sheets(
-        CUSTOMER, datasets, health_checks(run_time), run_time, _CUSTOMER_HEADER
+        CUSTOMER, datasets, health_checks(run_time), run_time, _CUSTOMER_HEADER, domain_values
     )
     with _output(spark, output_dir, "measured-document").replacing() as folder:
         run_together(spark, export.sheet_writes(document, folder))

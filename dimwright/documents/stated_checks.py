@@ -1,199 +1,200 @@
 """Running the validation queries that mapping documents hold.
 
-The queries were written by a model and are not trusted, so none is run as it stands. A query that
-measures one table is reduced to its aggregate, which may name only that table's columns and a list
-of harmless words. A table's aggregates are then computed together, many to a scan, however many
-documents state them.
+Many documents state the same few queries, so each distinct text is run once, by Spark SQL, and its
+result is joined back. The texts were written by a model and are not trusted: one is run only if it
+is a single query that calls harmless functions and reads nothing but the given tables.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Iterator, Mapping, Sequence
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime
-from itertools import groupby, islice
-
-from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import DataFrame, Row
+from decimal import Decimal
+from functools import partial
+from itertools import batched
+from typing import NamedTuple
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, ParseException, PySparkException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from dimwright.documents.fields import verbatim_values
 from dimwright.documents.layout import SECTION_BY_NAME
-from dimwright.documents.responses import current_only, read_documents
+from dimwright.documents.responses import read_documents
 from dimwright.functions.sql import Sql, literal, one_row_each, record
-from dimwright.model.schema import DOUBLE, TEXT
-from dimwright.operators.skew import lookup_join
-from dimwright.sources.filesystem import Folder
-from dimwright.sources.scratch import materialize, scratch_folder
-from dimwright.sources.tables import no_rows
-
-MEASURES_PER_SCAN = 100
-
-_STATEMENT = r"(?is)\A\s*+SELECT\s++(.+?)\sFROM\s++([\w.\[\]]++)(?:\s++WHERE\s++(.+?))?[\s;]*+\z"
-_COUNT_ALL = r"(?i)\ACOUNT\s*\(\s*[*1]\s*\)\z"
-_RESULT_NAME = r"(?i)(\s+AS\s+[\w\[\]]+)?\s*\z"
-_LEADING_NUMBER = r"\A\s*(-?[0-9]+(\.[0-9]+)?)(\s|\z)"
-
-_TOKEN = re.compile(
-    r"\s*(?:N?'(?P<text>(?:[^']|'')*)'"
-    r"|(?P<now>(?i:GETDATE\s*\(\s*\)|CURRENT_TIMESTAMP\b))"
-    r"|\[?(?P<word>[A-Za-z_]\w*)\]?"
-    r"|(?P<sign>[0-9]+(?:\.[0-9]+)?|<=>|<>|[<>!]=|[-+*/%=<>(),]))",
-    re.ASCII,
+from dimwright.model.schema import upstream_name
+from dimwright.session import run_together
+from dimwright.sources.scratch import materialize
+
+MAX_QUERIES = 1000
+"""Each distinct query scans the warehouse, so with more than this the job refuses to start."""
+
+_QUERIES_AT_ONCE = 8
+_NUMBER = "DECIMAL(38, 6)"
+_DATA_EXCEPTION_CLASS = "22"
+
+_TEXT_OR_COMMENT = re.compile(r"(?:\bN)?'((?:[^']|'')*+)'|--[^\n]*|/\*.*?\*/", re.DOTALL)
+_WRITING_WORD = re.compile(
+    r"(?i)\b(insert|update|delete|merge|truncate|drop|alter|create|into|exec|execute)\b"
 )
-_HARMLESS_WORDS = frozenset(
-    """and or not is null in like between case when then else end distinct from true false as date
-    int bigint decimal string cast if coalesce nullif abs round len length lower upper trim ltrim
-    rtrim left right substring concat concat_ws year month day add_months count count_if sum min
-    max avg""".split()
+_PLAIN_CODE = re.compile(r"[\w\s(),.*+\-/%=<>!]*", re.ASCII)
+_MAY_PRECEDE_BRACKET = frozenset(
+    """select from join on using where and or not in exists any all between like case when then else
+    as by having distinct union except intersect over filter cast decimal varchar if ifnull coalesce
+    nullif abs round floor ceiling len length lower upper trim ltrim rtrim left right substring
+    replace concat concat_ws year month day dateadd datediff count count_if sum min max avg
+    row_number rank dense_rank lag lead""".split()
 )
-_SPARK_SPELLING = {"isnull": "ifnull", "iif": "if"}
-_DATA_EXCEPTION_CLASS = "22"
 
-_MEASURED = StructType().add("measure_key", TEXT).add("observed", DOUBLE).add("problem", TEXT)
 
+class _Result(NamedTuple):
+    problem: str | None = None
+    row_count: int | None = None
+    observed: Decimal | None = None
 
-def documented_checks(responses: DataFrame) -> DataFrame:
-    """The health checks of each file's current document, as the model stated them."""
+
+def documented_checks(documents: DataFrame) -> DataFrame:
+    """The health checks in the ``body`` of each saved document, as they are stated."""
     headings = SECTION_BY_NAME["health_checks"].columns
     keys = ("check_name", "severity", "sql_query", "expected_result")
     stated = verbatim_values("entry", {key: headings[key] for key in keys})
-    return (
-        current_only(read_documents(responses, ["health_checks"]))
-        .selectExpr("file_id", "response_id", "posexplode(health_checks) AS (position, entry)")
-        .where("entry IS NOT NULL")
-        .selectExpr("file_id", "response_id", "position + 1 AS row_no", f"{stated} AS stated")
-        .select("file_id", "response_id", "row_no", "stated.*")
+    answers = documents.selectExpr(
+        "document_id", "200 AS http_status", "to_json(struct(body AS response)) AS body"
     )
-
-
-def vetted(measure: str, columns: Collection[str], run_time: datetime) -> Sql | None:
-    """An untrusted aggregate rebuilt from known tokens only, or None if it holds any other."""
-    tokens, position, depth = [], 0, 0
-    while match := _TOKEN.match(measure, position):
-        position, token = match.end(), match[match.lastgroup]
-        if match.lastgroup == "text":
-            token = literal(token.replace("''", "'"))
-        elif match.lastgroup == "now":
-            token = literal(run_time)
-        elif match.lastgroup == "word":
-            token = token.lower()
-            is_column = token in columns and not measure[position:].lstrip().startswith("(")
-            if not (is_column or token in _HARMLESS_WORDS or token in _SPARK_SPELLING):
-                return None
-            token = _SPARK_SPELLING.get(token, token)
-        depth += (token == "(") - (token == ")")
-        if depth < 0:
-            return None
-        tokens.append(token)
-    return None if depth or measure[position:].strip() else " ".join(tokens)
-
-
-def _with_measure(checks: DataFrame, table_names: Sequence[str]) -> DataFrame:
-    """Add each query's aggregate and the known table that it reads; null where there is none.
-
-    A table is known by its full name, or else by the last part of it.
-    """
-    selected, table, condition = (F.regexp_extract("sql_query", _STATEMENT, n) for n in (1, 2, 3))
-    parts = {
-        "selected": F.regexp_replace(selected, _RESULT_NAME, ""),
-        "named": F.lower(F.translate(table, "[]", "")),
-        "condition": condition,
-    }
-    measure = f"""CASE
-        WHEN condition = '' THEN nullif(selected, '')
-        WHEN selected RLIKE {literal(_COUNT_ALL)} THEN 'count_if(' || condition || ')'
-    END"""
-    spellings = "array(named, substring_index(named, '.', -1))"
     return (
-        checks.withColumns(parts)
-        .selectExpr(
-            *checks.columns,
-            f"get(array_intersect({spellings}, {literal(table_names)}), 0) AS table_name",
-            f"{measure} AS measure",
-        )
-        .withColumn("measure_key", F.expr("sha2(table_name || ' ' || measure, 256)"))
-    )
-
-
-def _result(key: str, observed: Sql = "NULL", problem: str | None = None) -> Sql:
-    return record(
-        measure_key=literal(key),
-        observed=f"TRY_CAST(({observed}) AS DOUBLE)",
-        problem=f"CAST({literal(problem)} AS STRING)",
+        read_documents(answers, ["health_checks"])
+        .selectExpr("document_id", "posexplode(health_checks) AS (position, entry)")
+        .where("entry IS NOT NULL")
+        .selectExpr("document_id", "position + 1 AS row_no", f"{stated} AS stated")
+        .select("document_id", "row_no", "stated.*")
     )
 
 
-def _write_results(table: DataFrame, results: Sequence[Sql], folder: str) -> None:
-    # The count makes this an aggregate even if no result is one, so each result is a single row.
-    rows = table.selectExpr(one_row_each(results), "count(*) AS table_rows").drop("table_rows")
-    rows.write.parquet(folder, mode="append")
-
-
-def _is_fault_of_query(error: PySparkException) -> bool:
-    state = error.getSqlState() or ""
-    return isinstance(error, AnalysisException) or state.startswith(_DATA_EXCEPTION_CLASS)
-
-
-def _measure(table: DataFrame, measures: Mapping[str, Sql | None], folder: str) -> None:
-    """Compute aggregates in one scan. If one is at fault, halve them until it stands alone."""
-    results = [
-        _result(key, measure) if measure else _result(key, problem="unsupported")
-        for key, measure in measures.items()
-    ]
+@contextmanager
+def _views(tables: Mapping[str, DataFrame]) -> Iterator[dict[str, Sql]]:
+    """For each name under which a check may read a table, a query that gives it."""
+    views = {name: f"dimwright_{uuid.uuid4().hex}" for name in tables}
+    forms = {"string": "rtrim({}) COLLATE UTF8_LCASE", "boolean": "int({})"}
+    queries = {}
+    for name, rows in tables.items():
+        rows.createTempView(views[name])
+        for known_as, spell in ((name, str), (f"dbo_{upstream_name(name)}", upstream_name)):
+            columns = (f"{forms.get(t, '{}').format(c)} AS {spell(c)}" for c, t in rows.dtypes)
+            queries[known_as.lower()] = f"SELECT {', '.join(columns)} FROM {views[name]}"
     try:
-        _write_results(table, results, folder)
+        yield queries
+    finally:
+        for name, rows in tables.items():
+            rows.sparkSession.catalog.dropTempView(views[name])
+
+
+def _code_and_query(stated: str, run_time: datetime) -> tuple[str, Sql]:
+    """A statement without its texts and comments, and the whole of it as Spark spells it."""
+    parts, codes, query = _TEXT_OR_COMMENT.split(stated), [], []
+    for code, text in zip(parts[::2], [*parts[1::2], None]):
+        code = re.sub(r"(?i)\bdbo\.", "dbo_", re.sub(r"\[(\w+)\]", r"\1", code))
+        code = re.sub(r"(?i)\bisnull\b", "ifnull", code)
+        clock = re.split(r"(?i)\bgetdate\s*\(\s*\)", code)
+        codes += clock
+        query.append(f" {literal(run_time)} ".join(clock))
+        query.append("" if text is None else literal(text.replace("''", "'").rstrip(" ") or text))
+    return tuple(re.sub(r";\s*\Z", "", " ".join(pieces)) for pieces in (codes, query))
+
+
+def _run(spark: SparkSession, stated: str, known: Mapping[str, Sql], run_time: datetime) -> _Result:
+    code, query = _code_and_query(stated, run_time)
+    if not query.strip():
+        return _Result("no_query")
+    if _WRITING_WORD.search(code) or ";" in code:
+        return _Result("refused")
+    if not _PLAIN_CODE.fullmatch(code) or "/*" in code:
+        return _Result("invalid")
+    try:
+        plan = spark._jsparkSession.sessionState().sqlParser().parseQuery(query).treeString()
+    except (ParseException, Py4JJavaError):
+        return _Result("invalid")
+    if "ScriptTransformation" in plan or re.search(r"(?i)\brecursive\b", code):
+        return _Result("refused")
+    if not set(re.findall(r"([a-z_]\w*)\s*\(", code.lower())) <= _MAY_PRECEDE_BRACKET:
+        return _Result("unknown_function")
+    own = re.findall(r"\w+", " ".join(re.findall(r"CTE \[(.*?)\]", plan)).lower())
+    # Outside its own WITH, such a name must not fall through to a table of the session's catalog.
+    readable = dict.fromkeys(own, "SELECT NULL AS unknown_table") | known
+    read = {name.lower() for name in re.findall(r"UnresolvedRelation \[(.*?)\]", plan)}
+    if not read <= readable.keys():
+        return _Result("unknown_table")
+    named = ", ".join(f"{name} AS ({readable[name]})" for name in sorted(read))
+    try:
+        rows = spark.sql(f"WITH {named} SELECT * FROM ({query})" if read else query)
+        if re.search("Cartesian|NestedLoop", rows._jdf.queryExecution().sparkPlan().toString()):
+            return _Result("refused")
+        rows = rows.toDF(*(f"c{nth}" for nth in range(len(rows.columns))))
+        first = F.any_value(F.col("c0").cast("string").try_cast(_NUMBER))
+        row_count, value = rows.agg(F.count("*"), first).collect()[0]
     except PySparkException as error:
-        if not _is_fault_of_query(error):
+        is_about_data = (error.getSqlState() or "").startswith(_DATA_EXCEPTION_CLASS)
+        if not (is_about_data or isinstance(error, AnalysisException)):
             raise
-        keys = list(measures)
-        if len(keys) == 1:
-            _write_results(table.limit(0), [_result(keys[0], problem="error")], folder)
-            return
-        for half in (keys[: len(keys) // 2], keys[len(keys) // 2 :]):
-            _measure(table, {key: measures[key] for key in half}, folder)
+        return _Result("error")
+    return _Result(None, row_count, value if row_count == len(rows.columns) == 1 else None)
 
 
-def _scans(checks: DataFrame) -> Iterator[tuple[str, list[Row]]]:
-    """The distinct aggregates of each table, a scan's worth at a time."""
-    wanted = checks.select("table_name", "measure_key", "measure").dropna().distinct()
-    in_order = wanted.orderBy("table_name", "measure_key").toLocalIterator()
-    for table_name, rows in groupby(in_order, key=lambda row: row.table_name):
-        while scan := list(islice(rows, MEASURES_PER_SCAN)):
-            yield table_name, scan
+def _result_row(key: str, result: _Result) -> Sql:
+    return record(
+        query_key=literal(key),
+        problem=f"string({literal(result.problem)})",
+        row_count=f"bigint({literal(result.row_count)})",
+        observed=f"CAST({literal(result.observed)} AS {_NUMBER})",
+    )
 
 
-def run_checks(checks: DataFrame, tables: Mapping[str, DataFrame], run_time: datetime) -> DataFrame:
-    """Run ``documented_checks`` against named tables, adding expected, observed and outcome.
+def run_checks(
+    checks: DataFrame,
+    tables: Mapping[str, DataFrame],
+    run_time: datetime,
+    max_queries: int = MAX_QUERIES,
+) -> DataFrame:
+    """Run ``documented_checks`` against named tables; add row_count, observed and outcome.
 
-    The outcome is 'passed' or 'failed' if the expected result starts with a number. Otherwise it
-    says what stood in the way: 'no_query', 'unsupported', 'unknown_table', 'error' or
-    'no_expectation'. Text compares as in Spark, where case counts.
+    A query may also use upstream's names, as in dbo.DimCustomer. Text compares as in the load,
+    flags are 1 or 0, and GETDATE() is ``run_time``. ``observed`` is a result of one number.
+
+    The outcome is 'passed' or 'failed' if the check expects "no rows", "3 rows" or a number; unless
+    the result is one number, an expected 0 means no rows. Otherwise it is 'no_expectation', or says
+    why nothing ran: 'no_query'; 'refused' if it writes, is several statements or pairs all rows of
+    two tables; 'invalid'; 'unknown_function'; 'unknown_table'; or 'error'.
     """
     spark = checks.sparkSession
-    tables = {name.lower(): rows for name, rows in tables.items()}
-    planned = materialize(_with_measure(checks, list(tables)))
-    folder = scratch_folder(spark)
-    for table_name, scan in _scans(planned):
-        columns = {name.lower() for name in tables[table_name].columns}
-        measures = {row.measure_key: vetted(row.measure, columns, run_time) for row in scan}
-        _measure(tables[table_name], measures, folder)
-    measured = no_rows(spark, _MEASURED)
-    if Folder(spark, folder).exists():
-        measured = spark.read.schema(_MEASURED).parquet(folder)
-
-    expected = F.regexp_extract("expected_result", _LEADING_NUMBER, 1).try_cast("double")
-    outcome = """CASE
+    keyed = materialize(checks.withColumn("query_key", F.sha2("sql_query", 256)))
+    stated_queries = keyed.select("query_key", "sql_query").dropna()
+    distinct = dict(stated_queries.distinct().take(max_queries + 1))
+    if len(distinct) > max_queries:
+        raise ValueError(f"The documents state more than {max_queries} different queries")
+    results = []
+    with _views(tables) as known:
+        runs = (partial(_run, spark, text, known, run_time) for text in distinct.values())
+        for some in batched(runs, _QUERIES_AT_ONCE):
+            results += run_together(spark, some)
+    rows = [*map(_result_row, distinct, results)] or [_result_row("", _Result())]
+    measured = spark.range(1, numPartitions=1).selectExpr(one_row_each(rows))
+
+    stated = "regexp_replace(lower(trim(expected_result)), '^no ', '0 ')"
+    wanted_rows = f"try_cast(regexp_extract({stated}, '^([0-9]+) rows?$') AS BIGINT)"
+    wanted_value = f"try_cast({stated} AS {_NUMBER})"
+    passed = (
+        f"coalesce(row_count = {wanted_rows}, observed = {wanted_value},"
+        f" row_count = 0 AND {wanted_value} = 0)"
+    )
+    outcome = f"""CASE
         WHEN sql_query IS NULL THEN 'no_query'
-        WHEN measure IS NULL THEN 'unsupported'
-        WHEN table_name IS NULL THEN 'unknown_table'
         WHEN problem IS NOT NULL THEN problem
-        WHEN expected IS NULL THEN 'no_expectation'
-        ELSE IF(observed = expected, 'passed', 'failed')
+        WHEN {wanted_rows} IS NULL AND {wanted_value} IS NULL THEN 'no_expectation'
+        ELSE IF({passed}, 'passed', 'failed')
     END"""
-    return (
-        lookup_join(planned, measured, "measure_key", spread_by=checks.columns)
-        .withColumn("expected", expected)
-        .selectExpr(*checks.columns, "expected", "observed", f"{outcome} AS outcome")
+    return keyed.join(F.broadcast(measured), "query_key", "left").selectExpr(
+        *checks.columns, "row_count", "observed", f"{outcome} AS outcome"
     )

@@ -50,3 +50,10 @@ MODEL_RESPONSES = TableSchema(
     ),
     description="Raw answers of the language model",
 )
+
+WAREHOUSE_DOCUMENTS = TableSchema(
+    "warehouse_documents",
+    (Field("document_id", BIGINT, required=True), Field("body", TEXT, "JSON without an envelope")),
+    unique=("document_id",),
+    description="Saved mapping documents whose health checks query the warehouse",
+)

@@ -11,15 +11,22 @@ import pytest
 
 from dimwright.documents import audits, duckdb_sql, export, queries, sheets, workbooks
 from dimwright.documents.generate import DOCUMENT_IDS
-from dimwright.documents.layout import HEADER, PARTS, SECTION_BY_NAME, Section, headings_of
+from dimwright.documents.layout import (
+    HEADER,
+    HEADER_KEYS,
+    PARTS,
+    SECTION_BY_NAME,
+    Section,
+    headings_of,
+)
 from dimwright.documents.responses import read_documents
-from dimwright.documents.uploads import scan_procedures
+from dimwright.documents.uploads import NO_EXAMPLE, scan_procedures
 from dimwright.lineage import queries as lineage
-from dimwright.model.customer import SOURCE_CUSTOMER
+from dimwright.model.customer import DIM_CUSTOMER, SOURCE_CUSTOMER
 from dimwright.model.uploads import MODEL_RESPONSES, PROMPT_TEMPLATES, SQL_FILES, WORKBOOK_ROWS
 from dimwright.sources.versions import VersionedFolder
 from tests import plain_documents, plain_graphs
-from tests.support import assert_matches_sql, assert_rows, frame, stored_rows, write_tables
+from tests.support import assert_matches_sql, assert_rows, by_key, frame, stored_rows, write_tables
 
 # These answers, files and workbooks are made up for the tests, the broken ones on purpose.
 TRICKY_CELLS = ['"', '""', "\\", '\\"', "a,b", " x ", "a\r\nb", "\r", "\n", "#", "\0", "\ufeff𠮷"]
@@ -133,8 +140,26 @@ def test_table_lineage(spark, folder, responses):
 
 def test_column_impact(spark, folder, responses):
     links = [(mapping[:2], mapping[2:4]) for mapping in plain_documents.column_lineage(responses)]
-    expected = [(*src, *dst, hops) for src, dst, hops in plain_graphs.fewest_hops(links)]
-    assert_rows(lineage.column_impact(spark, folder), expected)
+    paths = plain_graphs.fewest_hops(links)
+    changed = max(paths, key=lambda path: (path[2], path))[0]
+    found = lineage.column_impact(spark, folder, changed=f"no.such, {'.'.join(changed).upper()}")
+    assert_rows(found, [(*src, *dst, hops) for src, dst, hops in paths if src == changed])
+
+
+def test_a_revised_mapping_reaches_each_later_column_once(spark, tmp_path):
+    def load(response_id, number, rule):
+        header = {"source_table": f"t{number}", "target_table": f"t{number + 1}"}
+        mapping = [
+            {"source_column": "a", "target_column": "a", "mapping_rule": rule},
+            {"source_column": "b", "target_column": "b"},
+        ]
+        body = json.dumps({"header": header, "mapping": mapping})
+        return response(response_id, body) | {"file_id": number}
+
+    chain = [*(load(n, n, "old") for n in range(5)), load(5, 0, "new"), load(6, 2, "new")]
+    found = lineage.column_impact(spark, write_tables(tmp_path, {MODEL_RESPONSES: chain}))
+    reached = [("t1", "t2", 1), ("t1", "t3", 2), ("t3", "t4", 1), ("t3", "t5", 2)]
+    assert_rows(found, [(src, "a", dst, "a", hops) for src, dst, hops in reached])
 
 
 def test_only_a_smaller_target_of_the_same_family_is_narrowing(spark):
@@ -219,7 +244,31 @@ def test_numbers_keep_their_spelling(spark):
 def test_no_answer_can_fail_the_job(spark):
     halves = r'{"header": {"module": "\ud842 \\ud842 \ud842\udfb7"}}'
     assert header_values(spark, halves) == ["\ufffd \\ud842 𠮷"]
-    assert header_values(spark, '{"header": {"module": %s}}' % ("[" * 10**5 + "]" * 10**5)) == []
+
+
+def test_deep_documents_are_kept_and_unparsable_ones_are_rejects(spark, tmp_path):
+    nested, endless = ("[" * depth + "]" * depth for depth in (1500, 10**6))
+    deep, too_deep = ('{"header":{"module":%s}}' % value for value in (nested, endless))
+    bodies = [deep, json.dumps({"result": too_deep}), too_deep]
+    stored = [response(n, body) | {"file_id": n} for n, body in enumerate(bodies)]
+    tables = {
+        MODEL_RESPONSES: stored,
+        SQL_FILES: [{"file_id": n, "file_name": "a.sql", "file_bytes": b""} for n in range(3)],
+        PROMPT_TEMPLATES: [{"template_name": "standard", "template_text": ""}],
+        WORKBOOK_ROWS: [],
+    }
+    folder = write_tables(tmp_path / "data", tables)
+    assert header_values(spark, deep) == [nested]
+    assert_rows(
+        queries.unwrap_responses(spark, folder).select("found_in", "payload_object"),
+        [("whole", deep), ("result", None), ("too_deep", None)],
+    )
+    parsed = queries.parse_payloads(spark, folder, output_dir=tmp_path).select("outcome", "excerpt")
+    assert_rows(parsed, [("ok", None), *[("too_deep", too_deep[:500])] * 2])
+    assert len(json_lines(f"{published(spark, tmp_path)}/rejects")) == 2
+    assert_rows(queries.export_sections(spark, folder).select("response_id"), [(0,)] * 8)
+    outcomes = queries.generate_mapping_documents(spark, folder).select("file_id", "outcome")
+    assert_rows(outcomes, enumerate(["ok", "bad_payload", "bad_payload"]))
 
 
 def test_sheets_can_have_other_headings_and_fill_their_usual_keys(spark):
@@ -256,6 +305,29 @@ def test_a_scan_misses_no_file(spark, tmp_path):
     assert_rows(unreadable, [("a/latin.sql", 1)])
 
 
+def test_a_folder_gives_requests_first_and_documents_once_they_are_answered(spark, tmp_path):
+    files = {"a/load.sql": b"ONE", "b/load.SQL": b"TWO", "latin.sql": b"\xe9", "notes.txt": b""}
+    for name, content in files.items():
+        (tmp_path / "sql" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "sql" / name).write_bytes(content)
+
+    def run(answers):
+        folder = write_tables(tmp_path, {MODEL_RESPONSES: answers})
+        found = queries.document_folder(spark, folder, output_dir=tmp_path / "out")
+        return by_key(found, "file_name")
+
+    asked = run([])["load.sql"]
+    assert asked["outcome"] == "no_response" and asked["prompt"].endswith("ONE")
+    assert all(part in asked["prompt"] for part in (*PARTS, NO_EXAMPLE))
+    body = json.dumps({"header": {"module": "m"}, "mapping": [{"notes": "n"}]})
+    done = run([response(1, body) | {"file_id": asked["file_id"]}])["load.sql"]
+    assert (done["document_name"], done["row_count"]) == ("MappingDocument_load", 19)
+    assert done["total_chars"] == len("".join(HEADER_KEYS)) + 2
+    failures = json_lines(f"{published(spark, tmp_path / 'out')}/failures")
+    reasons = {failure["file_name"]: failure["outcome"] for failure in failures}
+    assert reasons == {"load.SQL": "no_response", "latin.sql": "not_utf8"}
+
+
 def test_the_measured_document_is_complete_and_true(spark, small_dir):
     rows = queries.document_from_tables(spark, small_dir).collect()
     sizes = Counter(row.sheet for row in rows)
@@ -267,6 +339,13 @@ def test_the_measured_document_is_complete_and_true(spark, small_dir):
     assert all(sheet[HEADER, number]["Value"] for number in range(1, 19))
     source_rows = len(stored_rows(small_dir, SOURCE_CUSTOMER))
     assert sheet["data_sets", 1]["Row Count (Est.)"] == str(source_rows)
+    dimension = stored_rows(small_dir, DIM_CUSTOMER)
+    for number, name in enumerate(DIM_CUSTOMER.names, start=1):
+        domain = sheet["data_dictionary", number]["Domain / Valid Values"]
+        listed, _, rest = domain.partition("; values ")[2].rpartition("]")
+        values = len({row[name] for row in dimension} - {None})
+        assert len(json.loads(f"{listed}]")) == min(values, 50)
+        assert rest == (f" and {values - 50} more" if values > 50 else "")
     assert sheet["mapping", 5]["Source Column"] == "first_name, last_name"
     assert Counter(row.sheet for row in rows if row.highlighted) == {"target_data": 5, "mapping": 5}
     for (name, _), cells in sheet.items():

@@ -3,14 +3,24 @@
 from __future__ import annotations
 
 import re
+from datetime import datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from dimwright.documents import queries as documents
+from dimwright.documents.uploads import model_requests
+from dimwright.model.customer import CUSTOMER, DIM_CUSTOMER, SOURCE_CUSTOMER
+from dimwright.model.uploads import PROMPT_TEMPLATES, SQL_FILES, WORKBOOK_ROWS
 from dimwright.monitoring import queries as monitoring
 from dimwright.operators import queries as operators
+from dimwright.operators import sizing
 from dimwright.profiling import queries as profiling
 from dimwright.quality import queries as quality
-from tests.support import plan_of
+from dimwright.session import temporary_settings
+from dimwright.sources.dimension_table import DimensionTable
+from dimwright.sources.tables import read_table, read_tables, table_path
+from tests.support import plan_of, write_tables
 
 KEYED_SHUFFLES = {
     operators.derive_customer_attributes: 0,
@@ -67,3 +77,51 @@ def test_log_rows_are_only_ever_ordered_within_a_block(spark, small_dir, query):
     plan = plan_of(query(spark, small_dir))
     windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", plan)
     assert windows and all("_block" in window for window in windows)
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plans of all Parquet and CSV writes during the test."""
+    plans = []
+
+    def recording(write):
+        def record(writer, *args, **options):
+            plans.append(plan_of(writer._df))
+            return write(writer, *args, **options)
+
+        return record
+
+    for name in ("parquet", "csv"):
+        monkeypatch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
+    return plans
+
+
+def test_a_merge_joins_once(spark, small_dir, tmp_path, no_broadcast, written_plans):
+    table = DimensionTable(spark, tmp_path, CUSTOMER)
+    table.adopt(table_path(small_dir, DIM_CUSTOMER))
+    assert all(table.merge(read_table(spark, small_dir, SOURCE_CUSTOMER), datetime(2026, 2, 28)))
+    assert "".join(written_plans).count("Join ") == 1
+
+
+def test_repeated_keys_are_cut_down_before_the_shuffle(spark, small_dir):
+    assert plan_of(operators.merge_classify(spark, small_dir)).count("2, Partial") == 2
+
+
+def test_buckets_follow_the_bytes_and_not_the_session(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "input_bytes", lambda rows: 2**40)
+    assert sizing.partitions_for(spark.range(1)) == 2**40 // sizing.BYTES_PER_TASK
+
+
+def test_texts_that_compress_well_are_not_taken_for_small(spark, tmp_path):
+    sheet = {"workbook_id": 1, "sheet_no": 1, "sheet_name": "Long", "cells": ["x" * 200] * 20}
+    rows = [sheet | {"row_no": number} for number in range(100)]
+    tables = {SQL_FILES: [], WORKBOOK_ROWS: rows, PROMPT_TEMPLATES: []}
+    stored = read_tables(spark, write_tables(tmp_path, tables), *tables)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        joins = re.findall(r"(\w+)Join \[workbook_id", plan_of(model_requests(*stored)))
+    assert joins == ["SortMerge"]
+
+
+def test_the_measured_document_counts_each_table_once(spark, small_dir, written_plans):
+    documents.document_from_tables(spark, small_dir)
+    assert "".join(written_plans).count("Generate posexplode") == 2

@@ -8,62 +8,77 @@ from itertools import cycle
 
 import pytest
 
-from dimwright.documents import stated_checks
-from dimwright.model.uploads import MODEL_RESPONSES
-from tests.support import frame, tuples
+from dimwright.documents import queries, stated_checks
+from dimwright.model.customer import SOURCE_CUSTOMER
+from dimwright.model.uploads import WAREHOUSE_DOCUMENTS
+from tests.support import frame, stored_rows, tuples
 
 NOW = datetime(2026, 2, 28)
 STATED = [
-    ("SELECT COUNT(*) FROM dbo.People WHERE Name IS NULL", 0, "failed", 1),
-    ("select count(1) as n\nfrom [dw].[dbo].[People];", "3 rows", "passed", 3),
+    ("SELECT COUNT(*) FROM dbo.People WHERE LastName IS NULL", 0, "failed", 1),
+    ("select count(1) as n -- don't delete\nfrom [dbo].[People];", " 3.00", "passed", 3),
     ("SELECT COUNT(*) - COUNT(DISTINCT [Id]) FROM People", "1", "passed", 1),
-    ("SELECT COUNT(*) FROM People WHERE ISNULL(Name, N'') IN ('', 'O''Hara')", 2, "passed", 2),
-    ("SELECT COUNT(*) FROM People WHERE Born > GETDATE()", 0, "failed", 1),
-    ("SELECT COUNT(*) FROM People WHERE Id IS DISTINCT FROM Id", 0, "passed", 0),
+    ("SELECT COUNT(*) FROM people WHERE ISNULL(last_name, N'') IN ('','O''HARA ')", 2, "passed", 2),
+    ("SELECT COUNT(*) FROM people WHERE born > GETDATE() AND is_active = 1", 0, "failed", 1),
+    ("SELECT id FROM people WHERE last_name LIKE 'l_E' OR last_name LIKE '%;--'", 2, "passed", 2),
+    ("SELECT id, COUNT(*) FROM people GROUP BY id HAVING COUNT(*) > 1", "No rows", "failed", None),
+    ("SELECT * FROM people a JOIN dbo.People b ON a.id = b.ID", "5 rows", "passed", None),
+    ("WITH p AS (SELECT id FROM people) SELECT 2 EXCEPT SELECT id FROM p", 0, "passed", None),
+    ("SELECT LEN('\\') + LEN('${env:HOME}')", 12, "passed", 12),
     ("SELECT MAX(Id) FROM People", "about two", "no_expectation", 2),
-    ("SELECT COUNT(*) FROM Elsewhere", 0, "unknown_table", None),
+    ("SELECT COUNT(*) FROM People WHERE Id IN (SELECT Id FROM Secrets)", 0, "unknown_table", None),
+    ("WITH s AS (SELECT * FROM secrets) SELECT COUNT(*) FROM s", 0, "unknown_table", None),
+    ("SELECT id FROM secrets UNION (WITH secrets AS (SELECT 1) SELECT 1)", 0, "error", None),
     ("SELECT COUNT(*) FROM People WHERE 1 / (Id - 1) > 0", 0, "error", None),
-    ("SELECT COUNT(*) FROM People WHERE Id Id", 0, "error", None),
-    ("SELECT Id FROM People", 0, "error", None),
-    ("SELECT COUNT(*) FROM People WHERE Height > 2", 0, "unsupported", None),
-    ("SELECT COUNT(*) FROM People WHERE Id IN (SELECT Id FROM Secrets)", 0, "unsupported", None),
-    ("SELECT COUNT(*) FROM People; DROP TABLE People", 0, "unsupported", None),
+    ("SELECT COUNT(*) FROM People WHERE Height > 2", 0, "error", None),
+    ("SELECT COUNT(*) FROM People WHERE Id Id", 0, "invalid", None),
+    ("SELECT * FROM text.`/etc/hosts`", 0, "invalid", None),
+    ("SET spark.sql.shuffle.partitions = 1", 0, "invalid", None),
+    ("SELECT java_method /**/ ('java.lang.System', 'getenv')", 0, "unknown_function", None),
+    ("SELECT COUNT(*) FROM IDENTIFIER('secrets')", 0, "unknown_function", None),
+    ("FROM people MAP id USING 'cat'", 0, "refused", None),
+    ("SELECT COUNT(*) FROM People; DROP TABLE People", 0, "refused", None),
+    ("SELECT COUNT(*) FROM people a, people b", 9, "refused", None),
+    (" -- nothing", 0, "no_query", None),
     (None, 0, "no_query", None),
 ]
 
 
-def test_every_stated_check_gets_an_outcome(spark, monkeypatch):
-    monkeypatch.setattr(stated_checks, "MEASURES_PER_SCAN", 5)
+@pytest.fixture
+def checks(spark):
     keys = cycle(["sql_query", "SQL Query / Validation", "sqlQuery"])
     records = [{next(keys): sql, "Expected Result": expected} for sql, expected, _, _ in STATED]
-    body = json.dumps({"health_checks": [*records, "and so on"]})
-    response = {"response_id": 1, "file_id": 1, "http_status": 200, "body": body}
+    body = json.dumps({"data": {}, "health_checks": [*records, "and so on"]})
+    saved = [{"document_id": n, "body": text} for n, text in enumerate([body, body[:-1], None])]
+    return stated_checks.documented_checks(frame(spark, WAREHOUSE_DOCUMENTS, saved))
+
+
+def test_every_stated_check_gets_an_outcome(spark, checks):
+    spark.range(7).createOrReplaceTempView("secrets")
     people = tuples(
         spark,
-        "Id int, Name string, Born date",
-        [(1, "O'Hara", None), (1, None, date(2030, 1, 1)), (2, "Lee", date(1990, 1, 1))],
+        "id int, last_name string, born date, is_active boolean",
+        [(1, "O'Hara", None, True), (1, None, date(2030, 1, 1), True), (2, "Lee ", None, False)],
     )
-    checks = stated_checks.documented_checks(frame(spark, MODEL_RESPONSES, [response] * 2))
-    results = stated_checks.run_checks(checks, {"People": people}, NOW).orderBy("row_no").collect()
+    results = stated_checks.run_checks(checks, {"people": people}, NOW).orderBy("row_no").collect()
     assert [(row.sql_query, row.outcome, row.observed) for row in results] == [
         (sql, outcome, observed) for sql, _, outcome, observed in STATED
     ]
+    assert spark.catalog.dropTempView("secrets") and not spark.catalog.listTables()
 
 
-@pytest.mark.parametrize(
-    "measure",
-    [
-        "max(reflect('java.lang.System', 'exit', 0))",
-        "max(java_method ('java.lang.System', 'getenv'))",
-        "count(*)), (1",
-        "max(`id`)",
-        "max('${env:HOME}') ; x",
-        "count_if(id = 1 \\",
-    ],
-)
-def test_nothing_unknown_gets_through(measure):
-    assert stated_checks.vetted(measure, {"id", "reflect"}, NOW) is None
+def test_too_many_different_queries_are_an_error_and_none_are_not(checks):
+    assert stated_checks.run_checks(checks.limit(0), {}, NOW).collect() == []
+    with pytest.raises(ValueError, match="more than 5"):
+        stated_checks.run_checks(checks, {}, NOW, max_queries=5)
 
 
-def test_text_and_comment_marks_cannot_break_out():
-    assert stated_checks.vetted("max('\\') --", set(), NOW) == "max ( '\\\\' ) - -"
+def test_saved_documents_compare_text_as_the_load_does(spark, data_dir):
+    results = queries.run_documented_checks(spark, data_dir).collect()
+    listed = ("active", "inactive", "closed", "suspended")
+    statuses = (row["account_status"] for row in stored_rows(data_dir, SOURCE_CUSTOMER))
+    unlisted = sum(s is not None and s.rstrip(" ").lower() not in listed for s in statuses)
+    about_status = (row for row in results if "account_status NOT IN" in (row.sql_query or ""))
+    assert {row.observed for row in about_status} == {unlisted}
+    broken = {row.sql_query for row in results if row.outcome == "error"}
+    assert all("TaxNumber" in query or "MiddleName" in query for query in broken)
