@@ -27,9 +27,9 @@ _PACKAGES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(packages: Sequence[str] = _PACKAGES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the ``queries`` modules that returns a DataFrame, by name."""
-    modules = (import_module(f"dimwright.{package}.queries") for package in _PACKAGES)
+    modules = (import_module(f"dimwright.{package}.queries") for package in packages)
     return {
         name: job
         for module in modules
@@ -55,11 +55,11 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, type=type(default), default=default, help=f"default: {default}")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(packages: Sequence[str] = _PACKAGES) -> argparse.ArgumentParser:
     """One subcommand per job, with the job's keyword arguments as its options."""
     parser = argparse.ArgumentParser(prog="dimwright", description=__doc__)
     commands = parser.add_subparsers(metavar="job", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(packages).items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder that holds <table>.parquet")
@@ -70,9 +70,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, packages: Sequence[str] = _PACKAGES) -> None:
     """Run one job, and save its result or show the first rows."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(packages).parse_args(argv))
     job, save = options.pop("job"), options.pop("save")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("dimwright").setLevel(logging.INFO)
