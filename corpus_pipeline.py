@@ -44,8 +44,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave a long line that five documents share only in the first, and update ``n_chars``."""
-    cleaned = _restored(drop_repeated_lines(_with_original(docs)))
+    """Leave a long line that five documents share only in the first, and update ``n_chars``.
+
+    A document of which this leaves only white space held nothing of its own, and goes.
+    """
+    emptied = (F.col("n_dropped") > 0) & ~F.col("text").rlike(r"\S")
+    cleaned = _restored(drop_repeated_lines(_with_original(docs)).where(~emptied))
     if "n_chars" not in docs.columns:
         return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
