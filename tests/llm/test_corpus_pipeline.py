@@ -20,7 +20,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     clean = {n: prose(n, 150 if n else 9000, LETTERS[lang]) for n, lang in enumerate(languages)}
     footer = prose(-1, 12, LETTERS["aa"])
     texts = {n: f"{text}\n{footer}" if n < 8 else text for n, text in clean.items()}
-    texts |= {30: clean[10], 31: edited(clean[11], 1, 1), 40: None, 41: "", 42: "1 + 1 = 2"}
+    texts |= {30: clean[10], 31: edited(clean[11], 1, 1), 32: f"{footer}\n \n{footer}"}
+    texts |= {40: None, 41: "", 42: "1 + 1 = 2"}
     rows = [(n, text, languages[n % 2] if n != 9 else None, None, 0) for n, text in texts.items()]
     rows += [rows[12], (None, clean[14], "aa", None, None)]
     given = with_clashes(tuples(spark, DOCUMENTS, rows))
