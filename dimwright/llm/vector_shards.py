@@ -61,7 +61,7 @@ def _assign(parts: Batches, overlap: int, level: int) -> Iterator[Columns]:
         nearest = np.argsort(_distances(part, centres, level), axis=1)
         row, nth = np.nonzero(np.arange(overlap) < np.where(is_home, overlap, 1)[:, None])
         yield {
-            "shard": (mix(shard) ^ mix(nearest[row, nth])).view(np.int64),
+            "shard": mix(shard[row]).view(np.int64) ^ nearest[row, nth],
             "is_home": is_home[row] & (nth == 0),
             **{name: part[name].take(row) for name in ("vec_id", "copies", "vector")},
         }
@@ -95,7 +95,7 @@ def overlapping_shards(vectors: DataFrame, shard_size: int, overlap: int) -> Dat
             .where(F.col("size") > shard_size)
             .selectExpr(
                 "*",
-                f"least(ceil(1.4 * {overlap} * size / {shard_size}), {MAX_CENTRES}) AS centres",
+                f"least(ceil(1.4D * {overlap} * size / {shard_size}), {MAX_CENTRES}) AS centres",
                 f"ceil(size / {_ROWS_PER_TASK}) AS blocks",
             ),
             shards=F.count("*"),
