@@ -1,16 +1,17 @@
 """The lattice of all ways to spell a text with the pieces of a SentencePiece model.
 
 Nodes are byte positions in the normalised text, and every piece that occurs is an edge. A character
-that has no piece of its own is spelled by byte pieces. No piece reaches from one word into the
-next, so the lattice of a text is a chain of the lattices of its words.
+that has no piece of its own is spelled by byte pieces. A *word* ends wherever no piece can reach
+across: before a space, and between characters that no piece joins, which also cuts up scripts that
+have no spaces. The lattice of a text is a chain of the lattices of its words.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from heapq import heappop, heappush
-from itertools import count, islice
+from itertools import accumulate, count, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -68,33 +69,45 @@ class PieceLattice:
         self._score = np.full(len(states) + 1, -np.inf)
         complete = [states[piece] for piece in self.pieces]
         self._id[complete], self._score[complete] = ids, scores
-
-    def _edges_by_end(self, text: bytes) -> list[list[tuple[int, int, float]]]:
-        """For each position, the start, id and score of the pieces that end there."""
-        edges = [[] for _ in range(len(text) + 1)]
-        for character in _CHARACTER.finditer(text):
-            start, end = character.span()
-            if character[0] not in self.pieces:
-                for at in range(start, end):
-                    edges[at + 1].append((at, self.byte_ids[text[at]], self.byte_score))
-            while end <= len(text) and (prefix := text[start:end]) in self._states:
-                if piece := self.pieces.get(prefix):
-                    edges[end].append((start, *piece))
-                end += 1
+        self._never_adjacent = np.tile(np.arange(256) & 0xC0 != 0x80, 256)
+        self._never_adjacent[[int.from_bytes(p[-2:]) for p in prefixes if len(p) > 1]] = False
+
+    def word_starts(self, data: np.ndarray) -> np.ndarray:
+        """Marks the bytes of normalised text that no piece can reach from the byte before."""
+        first, second, third = WORD_MARK.encode()
+        starts = np.zeros(len(data), bool)
+        starts[:-2] = (data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third)
+        starts[3:] &= ~starts[:-3]
+        starts[1:] |= self._never_adjacent[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        return starts
+
+    def _edges_by_end(self, words: Sequence[bytes]) -> list[list[tuple[int, int, float]]]:
+        """For each position in the words, the start, id and score of the pieces that end there."""
+        edges = [[] for _ in range(sum(map(len, words)) + 1)]
+        for word, base in zip(words, accumulate(map(len, words), initial=0)):
+            for character in _CHARACTER.finditer(word):
+                start, end = character.span()
+                if character[0] not in self.pieces:
+                    for at, byte in enumerate(character[0], base + start):
+                        edges[at + 1].append((at, self.byte_ids[byte], self.byte_score))
+                while end <= len(word) and (prefix := word[start:end]) in self._states:
+                    if piece := self.pieces.get(prefix):
+                        edges[base + end].append((base + start, *piece))
+                    end += 1
         return edges
 
-    def best_paths(self, text: bytes) -> Iterator[Path]:
+    def best_paths(self, *words: bytes) -> Iterator[Path]:
         """All segmentations, best first; among equals, the one whose last pieces are longest.
 
         A forward Viterbi pass gives the best score from the start to each position. A* then grows
         paths backward from the end. Those scores are the exact value of the part still missing, so
         it never extends a path that does not become the next result.
         """
-        edges, forward = self._edges_by_end(text), [0.0]
+        edges, forward = self._edges_by_end(words), [0.0]
         for ending in edges[1:]:
             forward.append(max([forward[start] + score for start, _, score in ending] or [-np.inf]))
         serial = count()
-        queue = [(-forward[-1], len(text), next(serial), 0.0, None)]
+        queue = [(-forward[-1], len(edges) - 1, next(serial), 0.0, None)]
         while queue:
             _, position, _, so_far, tail = heappop(queue)
             for start, piece_id, score in edges[position]:

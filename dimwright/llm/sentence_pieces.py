@@ -74,7 +74,7 @@ def _alternatives(
     """The runners-up, as edits of the best path, given the words in which they may differ."""
     ends = list(accumulate(map(len, words)))
     found = []
-    for path in islice(lattice.best_paths(b"".join(words)), 1 + wanted):
+    for path in islice(lattice.best_paths(*words), 1 + wanted):
         by_word = [[] for _ in words]
         for start, piece_id in path.steps:
             by_word[bisect_right(ends, start)].append(piece_id)
@@ -93,18 +93,9 @@ def _alternatives(
     ]
 
 
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    """Marks the first of every run of word marks."""
-    first, second, third = WORD_MARK.encode()
-    marks = np.zeros(len(data), bool)
-    marks[:-2] = (data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third)
-    marks[3:] &= ~marks[:-3]
-    return marks
-
-
 def _segment(lattice: PieceLattice, normalised: pa.Array, n_best: int) -> dict[str, object]:
     data, offsets = unpack_binaries(normalised)
-    words, first_words = distinct_words(data, offsets, _word_starts(data))
+    words, first_words = distinct_words(data, offsets, lattice.word_starts(data))
     best_ids, word_scores, leads = lattice.viterbi(words.dictionary)
     n_pieces, scores, alternatives = best_ids.value_lengths().to_numpy(), [], []
     for own in np.split(words.indices.to_numpy(), first_words[1:-1]):

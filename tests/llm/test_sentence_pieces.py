@@ -75,6 +75,15 @@ def test_bulk_viterbi_agrees_with_the_search(words):
         assert (score, score_of(own), lead) == (best, best, best - second)
 
 
+@settings(deadline=None)
+@given(st.text(LETTERS + ".”1", max_size=12))
+def test_cutting_into_words_loses_no_segmentation(text):
+    data = np.frombuffer(text.encode(), np.uint8)
+    words = list(map(bytes, np.split(data, np.flatnonzero(lattice().word_starts(data)))))
+    assert not any("漢漢".encode() in word for word in words)
+    assert [path.score for path in lattice().best_paths(*words)] == best_scores(text, 5000)
+
+
 def test_documents_get_their_true_best_segmentations(spark):
     texts = [*ODD_TEXTS, prose(1, 5000), "the " * 50, "a", "Tokenization of internationalization"]
     rows = [*enumerate(texts), (3, texts[3]), (None, texts[3])]
