@@ -92,10 +92,10 @@ def require_own_names(files: DataFrame, schema: TableSchema) -> None:
 
 
 def read_complete(spark: SparkSession, path: str, schema: TableSchema) -> DataFrame:
-    """Read a table that others deliver, or raise ``MissingColumnError``."""
-    declared = spark.read.schema(schema.struct).parquet(path)
-    require_columns(declared, schema)
-    return select_declared(spark.read.parquet(path), schema) if declared.inputFiles() else declared
+    """Read upstream's files, cast to the declared types, or raise ``MissingColumnError``."""
+    stored = spark.read.parquet(path)
+    require_columns(stored, schema)
+    return select_declared(stored, schema)
 
 
 def read_delivered(spark: SparkSession, data_dir: str, schema: TableSchema) -> DataFrame:
