@@ -1,4 +1,4 @@
-"""Ready-made corpus jobs over the ``documents`` and ``embeddings`` tables of a data folder."""
+"""Ready-made corpus jobs over a data folder's ``documents``, ``embeddings`` or files."""
 
 from __future__ import annotations
 
@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from dimwright.llm.byte_bpe import tokenizer_file
 from dimwright.llm.embedding_dedup import near_duplicate_vectors
 from dimwright.llm.fingerprints import fingerprint_documents
+from dimwright.llm.fixity import audit_replicas
 from dimwright.llm.language import identify_languages, train_language_model
 from dimwright.llm.licences import scan_licences
 from dimwright.llm.line_dedup import drop_repeated_lines
 from dimwright.llm.near_duplicates import near_duplicate_groups
 from dimwright.llm.packing import cut_documents, pack_pieces
 from dimwright.llm.sentence_pieces import encode_n_best
+from dimwright.llm.token_counts import count_tokens, token_files
+from dimwright.sources.filesystem import Folder
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
@@ -85,3 +88,16 @@ def near_duplicate_embeddings(
     """Group nearly parallel embeddings of the same label, and keep the first of each group."""
     embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
     return near_duplicate_vectors(embeddings, threshold=threshold, audit_every=audit_every)
+
+
+def archive_damage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locate damaged WARC records, taking each folder in the data folder as one replica."""
+    names = Folder(spark, data_dir).names()
+    return audit_replicas(spark, {name: f"{data_dir}/{name}" for name in names})
+
+
+def token_file_index(
+    spark: SparkSession, data_dir: str, *, separator: int = 50256, token_type: str = "<u2"
+) -> DataFrame:
+    """Find and measure every document in the flat .bin token files below the data folder."""
+    return count_tokens(token_files(spark, data_dir), separator, token_type=token_type).drop("root")

@@ -10,6 +10,7 @@ from random import Random
 
 import pytest
 
+from dimwright.llm import queries
 from dimwright.llm.file_blocks import files_below
 from dimwright.llm.fixity import audit_replicas, build_forest, differing_records
 from dimwright.llm.warc import WARC_NAME, hash_records
@@ -128,6 +129,6 @@ def test_roots_stand_alone_and_matching_branches_are_not_entered(spark, tmp_path
 
 def test_empty_replicas_agree_and_one_is_too_few(spark, tmp_path):
     folders = replicas(tmp_path, x={}, y={})
-    assert audit_replicas(spark, folders).collect() == []
+    assert queries.archive_damage(spark, str(tmp_path)).collect() == []
     with pytest.raises(ValueError, match="two replicas"):
         audit_replicas(spark, {"x": folders["x"], "again": folders["x"]})

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from dimwright import cli
 from dimwright.llm.token_counts import count_tokens, token_files
 from tests.llm.corpus import with_clashes
 from tests.support import assert_rows, tuples
@@ -62,3 +63,11 @@ def test_no_files_and_impossible_separators(spark, tmp_path):
     assert count_tokens(files, END).collect() == []
     with pytest.raises(ValueError, match="70000"):
         count_tokens(files, 70_000)
+
+
+def test_the_command_line_indexes_a_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    np.array([4, 4, 9], "<u2").tofile(tmp_path / "a.bin")
+    saved = str(tmp_path / "index")
+    cli.main(["token_file_index", str(tmp_path), "--separator", "9", "--save", saved], ["llm"])
+    assert_rows(spark.read.parquet(saved), [("a.bin", 0, 0, 2, True)])
