@@ -48,7 +48,7 @@ def remapped_columns(responses: DataFrame) -> DataFrame:
 
 
 def column_impact(mappings: DataFrame, changed: DataFrame) -> DataFrame:
-    """The columns of ``column_lineage`` into which a ``changed`` table and column name flows.
+    """The ``changed`` table and column names, and the columns of ``mappings`` that they flow into.
 
     Each is listed once, with the nearest changed column and the number of loads between them.
     """
@@ -59,7 +59,7 @@ def column_impact(mappings: DataFrame, changed: DataFrame) -> DataFrame:
     origins = changed.selectExpr("to_json(array(lower(table_name), lower(column_name))) AS origin")
     ends = {end: F.from_json(end, "array<string>") for end in ("origin", "node")}
     return (
-        reached_from(materialize(links.where("src <> dst")), origins)
+        reached_from(materialize(links), origins)
         .withColumns(ends)
         .selectExpr(
             "origin[0] AS upstream_table",

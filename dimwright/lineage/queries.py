@@ -16,7 +16,7 @@ def column_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_impact(spark: SparkSession, data_dir: str, *, changed: str | None = None) -> DataFrame:
-    """The columns that changes reach: from 'table.column,...', or else from all just remapped."""
+    """The columns to reload after a change to 'table.column,...', or else to any mapping."""
     responses = read_table(spark, data_dir, MODEL_RESPONSES)
     if changed is None:
         origins = catalog.remapped_columns(responses)

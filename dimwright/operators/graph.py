@@ -76,13 +76,13 @@ def fewest_hops(links: DataFrame) -> DataFrame:
 
 
 def reached_from(links: DataFrame, origins: DataFrame) -> DataFrame:
-    """Every ``node`` that links lead to from an ``origin``, with the nearest and its ``hops``.
+    """Each ``origin`` and every ``node`` behind one, with the nearest origin and its ``hops``.
 
     Of origins that are equally near, the lowest is named. Each pass follows only the links out of
     the nodes that the last one found, so there is a pass per hop but never a row per pair.
     """
-    frontier = materialize(origins.selectExpr("origin AS node", "origin", "0 AS hops").distinct())
-    reached = frontier.limit(0)
+    starts = origins.selectExpr("origin AS node", "origin", "0 AS hops").distinct()
+    reached = frontier = materialize(starts)
     while True:
         ends = frontier.withColumnRenamed("node", "src")
         frontier, measured = materialize_measured(

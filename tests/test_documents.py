@@ -143,7 +143,8 @@ def test_column_impact(spark, folder, responses):
     paths = plain_graphs.fewest_hops(links)
     changed = max(paths, key=lambda path: (path[2], path))[0]
     found = lineage.column_impact(spark, folder, changed=f"no.such, {'.'.join(changed).upper()}")
-    assert_rows(found, [(*src, *dst, hops) for src, dst, hops in paths if src == changed])
+    reached = [(*src, *dst, hops) for src, dst, hops in paths if src == changed]
+    assert_rows(found, [("no", "such", "no", "such", 0), (*changed, *changed, 0), *reached])
 
 
 def test_a_revised_mapping_reaches_each_later_column_once(spark, tmp_path):
@@ -158,7 +159,7 @@ def test_a_revised_mapping_reaches_each_later_column_once(spark, tmp_path):
 
     chain = [*(load(n, n, "old") for n in range(5)), load(5, 0, "new"), load(6, 2, "new")]
     found = lineage.column_impact(spark, write_tables(tmp_path, {MODEL_RESPONSES: chain}))
-    reached = [("t1", "t2", 1), ("t1", "t3", 2), ("t3", "t4", 1), ("t3", "t5", 2)]
+    reached = [("t1", "t1", 0), ("t1", "t2", 1), ("t3", "t3", 0), ("t3", "t4", 1), ("t3", "t5", 2)]
     assert_rows(found, [(src, "a", dst, "a", hops) for src, dst, hops in reached])
 
 
