@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+_BYTES_PER_ROW = 256
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one, with the finaliser of SplitMix64."""
@@ -58,15 +60,15 @@ def unpack_binaries(rows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
-    """Consecutive rows of about ``limit`` in all. Even an empty row counts for something."""
-    starts, lengths = runs_in(offsets_of(sizes + 256)[:-1] // limit)
+    """Consecutive rows of about ``limit`` in all."""
+    starts, lengths = runs_in(offsets_of(sizes)[:-1] // limit)
     return map(slice, starts.tolist(), (starts + lengths).tolist())
 
 
 def by_text_bytes(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     """Cut batches down to about ``limit`` bytes of ``text``, so that work arrays stay small."""
     for batch in batches:
-        for rows in portions(pc.binary_length(batch["text"]).to_numpy(), limit):
+        for rows in portions(_BYTES_PER_ROW + pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch[rows]
 
 

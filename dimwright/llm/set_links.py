@@ -8,15 +8,17 @@ overlap or else compared with everything in its neighbourhood, so no link is los
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from functools import partial
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dimwright.functions.sql import Sql
 from dimwright.llm.arrays import (
     columns,
     lists,
@@ -31,10 +33,14 @@ from dimwright.llm.frames import Batches, Columns, map_batches, map_groups
 from dimwright.operators.skew import lookup_join
 from dimwright.sources.scratch import materialize, materialize_measured
 
-BLOCK_WEIGHT = 1_000_000
+BLOCK_WEIGHT = 500_000
 """The elements of an average block. Each set counts 1,000 more, which bounds their number."""
 
-_WEIGHT = "1000L + n_elements"
+BLOCKS_PER_STRIPE = 5
+"""Blocks travel to comparisons in stripes of this many, so that each is sent fewer times."""
+
+_SET_WEIGHT = 1000
+_WEIGHT = f"{_SET_WEIGHT} + n_elements"
 _COLUMNS_AT_A_TIME = 2048
 
 
@@ -61,7 +67,8 @@ def _overlaps(elements: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return overlaps
 
 
-def _link_block(block: pa.RecordBatch, threshold: Fraction) -> Columns:
+def _forest(blocks: Sequence[pa.RecordBatch], threshold: Fraction) -> list[np.ndarray]:
+    block = pa.concat_batches(blocks)
     ids = block["doc_id"].to_numpy()
     elements, sizes = unpack_lists(block["elements"])
     overlaps, sizes = _overlaps(elements, sizes), sizes.astype(np.int64)
@@ -69,14 +76,28 @@ def _link_block(block: pa.RecordBatch, threshold: Fraction) -> Columns:
     shared = overlaps[left, right].astype(np.int64)
     union = sizes[left] + sizes[right] - shared
     linked = threshold.denominator * shared >= threshold.numerator * union
-    return spanning_links(ids[left[linked]], ids[right[linked]])
+    return list(spanning_links(ids[left[linked]], ids[right[linked]]).values())
+
+
+def _blocks_of(sets: pa.RecordBatch, block_weight: int) -> list[pa.RecordBatch]:
+    weights = _SET_WEIGHT + sets["n_elements"].to_numpy()
+    return [sets[rows] for rows in portions(weights, block_weight)]
+
+
+def _link_tile(tile: pa.RecordBatch, threshold: Fraction, block_weight: int) -> Columns:
+    """Compare the sets of one stripe with each other, or those of two, two blocks at a time."""
+    stripes = map(tile.slice, *runs_in(tile["stripe"].to_numpy()))
+    blocks, *opposite = (_blocks_of(stripe, block_weight) for stripe in stripes)
+    meetings = product(blocks, *opposite) if opposite else combinations(blocks, min(len(blocks), 2))
+    return spanning_links(*np.hstack([_forest(pair, threshold) for pair in meetings]))
 
 
-def _links_in_tiles(sets: DataFrame, tiles: str, threshold: Fraction) -> DataFrame:
-    """Compare the sets that ``tiles``, an array of (row, col), sends to the same tile."""
-    dealt = sets.selectExpr("neighbourhood", "doc_id", "elements", f"inline({tiles}) AS (row, col)")
-    compare = partial(_link_block, threshold=threshold)
-    return map_groups(dealt, ["neighbourhood", "row", "col"], compare, LINKS)
+def _links_in_tiles(sets: DataFrame, tiles: Sql, threshold: Fraction, weight: int) -> DataFrame:
+    """Compare the sets that ``tiles``, an array of (row, col, stripe), sends to one row and col."""
+    places = f"inline({tiles}) AS (row, col, stripe)"
+    dealt = sets.selectExpr("neighbourhood", "doc_id", "n_elements", "elements", places)
+    compare = partial(_link_tile, threshold=threshold, block_weight=weight)
+    return map_groups(dealt, ["neighbourhood", "row", "col"], compare, LINKS, order=["stripe"])
 
 
 def _in_one_component(elements: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -89,9 +110,9 @@ def _in_one_component(elements: np.ndarray, owners: np.ndarray) -> tuple[np.ndar
 def _deal_elements(batches: Batches, shards: int) -> Iterator[Columns]:
     """Send elements to shards. One that is known to be shared, or in the core, goes only once."""
     for batch in batches:
-        for rows in portions(batch["n_elements"].to_numpy(), BLOCK_WEIGHT):
-            elements, sizes = unpack_lists(batch["elements"][rows])
-            ids, labels, in_core = columns(batch[rows], "doc_id", "component_id", "in_core")
+        for block in _blocks_of(batch, BLOCK_WEIGHT):
+            elements, sizes = unpack_lists(block["elements"])
+            ids, labels, in_core = columns(block, "doc_id", "component_id", "in_core")
             order = np.argsort(elements.view(np.uint64))
             elements, row = elements[order], np.repeat(np.arange(len(ids)), sizes)[order]
             starts, agreed = _in_one_component(elements, labels[row])
@@ -177,20 +198,20 @@ def _with_cores(sets: DataFrame, labels: DataFrame) -> DataFrame:
 def _links_across_blocks(
     members: DataFrame, outsiders: DataFrame, threshold: Fraction, block_weight: int
 ) -> DataFrame:
-    """Compare each block of outsiders with every other block, of outsiders or of the core."""
+    """Compare each stripe of outsiders with every stripe, of outsiders or of the core."""
     marked = members.join(outsiders.withColumn("outside", F.lit(True)), "doc_id", "left")
     sets = marked.where("in_core OR outside")
-    blocks = f"int(ceil(sum(IF({{}}, {_WEIGHT}, 0)) / {block_weight}))".format
+    stripes = f"ceil(sum(IF({{}}, {_WEIGHT}, 0)) / {BLOCKS_PER_STRIPE * block_weight})".format
     layout = materialize(
         sets.groupBy("neighbourhood")
-        .agg(F.expr(f"{blocks('outside')} AS n_outer"), F.expr(f"{blocks('in_core')} AS n_core"))
+        .agg(F.expr(f"{stripes('outside')} AS n_outer"), F.expr(f"{stripes('in_core')} AS n_core"))
         .where("n_outer > 0")
     )
+    own = "IF(in_core, n_outer + pmod(hash(doc_id), n_core), pmod(hash(doc_id), n_outer))"
     placed = lookup_join(sets, layout, "neighbourhood", spread_by=["doc_id"], how="inner")
-    block = "IF(in_core, n_outer + pmod(hash(doc_id), n_core), pmod(hash(doc_id), n_outer))"
     partners = "sequence(0, n_outer - 1 + IF(in_core, 0, n_core))"
-    tiles = f"transform({partners}, other -> struct(least(block, other), greatest(block, other)))"
-    return _links_in_tiles(placed.withColumn("block", F.expr(block)), tiles, threshold)
+    tiles = f"transform({partners}, other -> struct(least(own, other), greatest(own, other), own))"
+    return _links_in_tiles(placed.withColumn("own", F.expr(own)), tiles, threshold, block_weight)
 
 
 def link_sets(sets: DataFrame, threshold: Fraction, block_weight: int = BLOCK_WEIGHT) -> DataFrame:
@@ -207,9 +228,10 @@ def link_sets(sets: DataFrame, threshold: Fraction, block_weight: int = BLOCK_WE
     sets = lookup_join(sets, oversized, "neighbourhood", spread_by=["doc_id"])
     tiles = (
         "transform(sequence(1, nvl2(blocks, 2, 1)),"
-        " deal -> struct(deal, pmod(xxhash64(doc_id, deal), coalesce(blocks, 1))))"
+        " deal -> struct(deal, pmod(xxhash64(doc_id, deal), coalesce(blocks, 1)), 0))"
     )
-    labels = components(_links_in_tiles(sets, tiles, threshold), "doc_id", "component_id")
+    links = _links_in_tiles(sets, tiles, threshold, block_weight)
+    labels = components(links, "doc_id", "component_id")
     if not measured["blocks"]:
         return labels
     members = _with_cores(sets.where("blocks IS NOT NULL"), labels)

@@ -98,13 +98,14 @@ def test_hot_groups_and_shared_passages_lose_no_link(spark, no_broadcast):
         assert_rows(found, by_brute_force(rows, 5, 80))
 
 
-def test_a_chain_is_found_across_the_blocks_of_its_neighbourhood(spark):
+@pytest.mark.parametrize("block_weight", [3000, 8000])
+def test_a_chain_is_found_across_the_blocks_of_its_neighbourhood(spark, block_weight):
     starts = [*range(0, 300, 5), 5000, 5005, 9000]
     rows = [(start, 0, 100, list(range(start, start + 100))) for start in starts]
     schema = "doc_id long, neighbourhood long, n_elements long, elements array<long>"
     sets = tuples(spark, schema, rows)
     expected = [*((start, 0) for start in starts[:-3]), (5000, 5000), (5005, 5000)]
-    assert_rows(link_sets(sets, Fraction(85, 100), block_weight=8000), expected)
+    assert_rows(link_sets(sets, Fraction(85, 100), block_weight), expected)
 
 
 def test_dropping_keeps_the_first_of_a_group_with_its_columns(spark):
