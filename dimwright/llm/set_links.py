@@ -31,6 +31,7 @@ from dimwright.llm.arrays import (
 from dimwright.llm.components import LINKS, components
 from dimwright.llm.frames import Batches, Columns, map_batches, map_groups
 from dimwright.operators.skew import lookup_join
+from dimwright.session import shuffle_partitions
 from dimwright.sources.scratch import materialize, materialize_measured
 
 BLOCK_WEIGHT = 500_000
@@ -41,6 +42,7 @@ BLOCKS_PER_STRIPE = 5
 
 _SET_WEIGHT = 1000
 _WEIGHT = f"{_SET_WEIGHT} + n_elements"
+_SMALLEST_SHARE = 50_000
 _COLUMNS_AT_A_TIME = 2048
 
 
@@ -218,7 +220,11 @@ def link_sets(sets: DataFrame, threshold: Fraction, block_weight: int = BLOCK_WE
     """The ``component_id`` of every ``doc_id`` that is linked within its ``neighbourhood``.
 
     ``sets`` is a stored table that also has distinct 64-bit ``elements`` and ``n_elements``.
+    Blocks are smaller than ``block_weight`` if that would be more than a task's even share.
     """
+    total = sets.selectExpr(f"coalesce(sum({_WEIGHT}), 0)").first()[0]
+    share = max(total // shuffle_partitions(sets.sparkSession), _SMALLEST_SHARE)
+    block_weight = min(block_weight, share)
     oversized, measured = materialize_measured(
         sets.groupBy("neighbourhood")
         .agg(F.expr(f"int(ceil(sum({_WEIGHT}) / {block_weight})) AS blocks"))
