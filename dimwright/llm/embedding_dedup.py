@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from dimwright.llm.arrays import columns, lists, offsets_of, runs_in, spanning_links, unpack_lists
 from dimwright.llm.components import components
-from dimwright.llm.frames import Batches, Columns, let, map_groups, stream_groups
+from dimwright.llm.frames import Batches, Columns, map_groups, stream_groups
 from dimwright.llm.vector_graph import RangeSearch, build_graph
 from dimwright.llm.vector_shards import overlapping_shards, vectors_in
 from dimwright.operators.skew import lookup_join
@@ -53,17 +53,9 @@ class GraphSettings:
         return replace(self, overlap=self.overlap + 1, degree=self.degree + 8, beam=2 * self.beam)
 
 
-def _unit_vectors(embeddings: DataFrame) -> DataFrame:
+def _usable_vectors(embeddings: DataFrame) -> DataFrame:
     """One row per id. Comparable vectors share a ``space``, equal ones ``digest`` and ``check``."""
-    unit = let(
-        {
-            "given": "CAST(embedding AS ARRAY<DOUBLE>)",
-            "top": "array_max(transform(given, x -> coalesce(abs(x), double('NaN'))))",
-            "scaled": "IF(top > 0 AND top < double('inf'), transform(given, x -> x / top), NULL)",
-            "norm": "sqrt(aggregate(scaled, 0D, (total, x) -> total + x * x))",
-        },
-        "transform(scaled, x -> x / norm)",
-    )
+    finite = "forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x <> 0)"
     return (
         embeddings.groupBy(F.col("vec_id").cast("long").alias("vec_id"))
         .agg(F.max(F.struct("label", "embedding")).alias("chosen"))
@@ -71,7 +63,7 @@ def _unit_vectors(embeddings: DataFrame) -> DataFrame:
         .selectExpr(
             "vec_id",
             "xxhash64(label, size(embedding)) AS space",
-            f"IF(vec_id IS NULL OR label IS NULL, NULL, {unit}) AS vector",
+            f"IF(vec_id IS NOT NULL AND label IS NOT NULL AND {finite}, embedding, NULL) AS vector",
         )
         .selectExpr("*", "xxhash64(space, vector) AS digest", "xxhash64(vector, space) AS check")
     )
@@ -143,8 +135,11 @@ class _Shard:
         yield {"vec_id": forest["src"], "linked_to": forest["dst"]}
 
 
-def _search_shard(parts: Batches, threshold: float, beam: int) -> Iterator[Columns]:
-    """The shard's nodes come first and are held. Visitors, who may be many, stream past."""
+def _search_shard(parts: Batches, threshold: float, beam: int, own: bool) -> Iterator[Columns]:
+    """Search for the visitors that follow a shard's nodes, and with ``own`` for those nodes too.
+
+    The nodes are held. Visitors, who may be many, stream past.
+    """
     held = []
     for part in parts:
         held.append(part)
@@ -153,7 +148,7 @@ def _search_shard(parts: Batches, threshold: float, beam: int) -> Iterator[Colum
     held = pa.concat_batches(held)
     n_nodes = held.num_rows - held["neighbours"].null_count
     shard = _Shard(held[:n_nodes], beam)
-    for visitors in chain([held[n_nodes:]], parts):
+    for visitors in chain([held if own else held[n_nodes:]], parts):
         for first in range(0, visitors.num_rows, _QUERIES_AT_A_TIME):
             yield from shard.visit(visitors.slice(first, _QUERIES_AT_A_TIME), threshold)
 
@@ -161,14 +156,13 @@ def _search_shard(parts: Batches, threshold: float, beam: int) -> Iterator[Colum
 def search_index(index: DataFrame, threshold: float, beam: int) -> DataFrame:
     """Search around every vector. Rows hold a number of ``links`` or a vector ``linked_to``."""
     nodes = index.withColumn("shard", F.explode("shards")).drop("shards")
-    search = partial(_search_shard, threshold=threshold, beam=beam)
 
-    def visit(hosts: DataFrame, visitors: DataFrame) -> DataFrame:
-        rows = hosts.unionByName(visitors.drop("neighbours", "shards"), allowMissingColumns=True)
+    def visit(rows: DataFrame, own: bool) -> DataFrame:
+        search = partial(_search_shard, threshold=threshold, beam=beam, own=own)
         order = [F.isnull("neighbours"), "vec_id"]
         return materialize(stream_groups(rows, ["shard"], search, _FINDINGS, order))
 
-    findings = latest = visit(nodes, nodes)
+    findings = latest = visit(nodes, own=True)
     visited = nodes.select("vec_id", "shard")
     while True:
         wanted = latest.where("shard IS NOT NULL").select("vec_id", "shard").subtract(visited)
@@ -176,7 +170,8 @@ def search_index(index: DataFrame, threshold: float, beam: int) -> DataFrame:
         if not measured["visits"]:
             return findings.where("shard IS NULL").drop("shard")
         hosts = nodes.join(wanted.select("shard").distinct(), "shard", "left_semi")
-        latest = visit(hosts, wanted.join(index, "vec_id"))
+        visitors = wanted.join(index.drop("neighbours", "shards"), "vec_id")
+        latest = visit(hosts.unionByName(visitors, allowMissingColumns=True), own=False)
         findings, visited = findings.union(latest), visited.union(wanted)
 
 
@@ -244,7 +239,7 @@ def near_duplicate_vectors(
     for all. Rows without an id give one row, which has no component and is kept. Other columns are
     ignored, and an empty table gives no row.
     """
-    rows = materialize(_unit_vectors(embeddings))
+    rows = materialize(_usable_vectors(embeddings))
     usable = rows.where("vector IS NOT NULL")
     vectors = materialize(
         usable.groupBy("space", "digest", "check").agg(

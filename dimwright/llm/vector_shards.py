@@ -1,4 +1,4 @@
-"""Dividing unit vectors into overlapping clusters that each fit a task.
+"""Dividing vectors into overlapping clusters that each fit a task.
 
 A shard that is too large is split by k-means, again and again. Centres are fitted on a bounded
 sample, inside tasks, and every vector is then assigned. A vector's ``home`` copy goes to its
@@ -25,14 +25,16 @@ MAX_CENTRES = 64
 SAMPLE_PER_CENTRE = 100
 """A shard's centres are fitted on about this many of its vectors for each."""
 
-_PLACED = "shard long, vec_id long, is_home boolean, copies long, vector array<double>"
+_PLACED = ("shard", "vec_id", "is_home", "copies", "vector")
 _ITERATIONS = 8
 _ROWS_PER_TASK = 20_000
 
 
 def vectors_in(batch: pa.RecordBatch) -> np.ndarray:
-    """The ``vector`` column as a matrix."""
-    return unpack_lists(batch["vector"])[0].reshape(batch.num_rows, -1)
+    """The ``vector`` column as rows of unit length. It travels as given, often half the size."""
+    given = unpack_lists(batch["vector"])[0].reshape(batch.num_rows, -1).astype(np.float64)
+    scaled = given / np.abs(given).max(axis=1, keepdims=True)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
 def _distances(batch: pa.RecordBatch, centres: np.ndarray, level: int) -> np.ndarray:
@@ -42,21 +44,21 @@ def _distances(batch: pa.RecordBatch, centres: np.ndarray, level: int) -> np.nda
 
 
 def _fit_centres(sample: pa.RecordBatch, level: int) -> Columns:
-    vectors, n_centres = vectors_in(sample), sample["centres"][0].as_py()
+    vectors, n_centres = vectors_in(sample), sample["n_centres"][0].as_py()
     centres = np.resize(vectors, (n_centres, vectors.shape[1]))
     for _ in range(_ITERATIONS):
         members = _distances(sample, centres, level).argmin(axis=1) == np.c_[:n_centres]
         used = members.any(axis=1)
         centres[used] = members[used] @ vectors / members[used].sum(axis=1, keepdims=True)
     flat = lists(centres.ravel(), np.array([0, centres.size]))
-    return {"shard": sample["shard"][:1], "blocks": sample["blocks"][:1], "vector": flat}
+    return {"shard": sample["shard"][:1], "blocks": sample["blocks"][:1], "centres": flat}
 
 
 def _assign(parts: Batches, overlap: int, level: int) -> Iterator[Columns]:
     """The first row holds the centres, end to end."""
     first = next(parts)
     for part in filter(len, chain([first[1:]], parts)):
-        centres = vectors_in(first[:1]).reshape(-1, len(part["vector"][0]))
+        centres = unpack_lists(first["centres"][:1])[0].reshape(-1, len(part["vector"][0]))
         shard, is_home = columns(part, "shard", "is_home")
         nearest = np.argsort(_distances(part, centres, level), axis=1)
         row, nth = np.nonzero(np.arange(overlap) < np.where(is_home, overlap, 1)[:, None])
@@ -69,17 +71,17 @@ def _assign(parts: Batches, overlap: int, level: int) -> Iterator[Columns]:
 
 def _split(rows: DataFrame, overlap: int, level: int) -> DataFrame:
     draw = F.xxhash64("vec_id", F.lit(level))
-    sample = rows.where(F.pmod(draw, "size") < F.col("centres") * SAMPLE_PER_CENTRE)
+    sample = rows.where(F.pmod(draw, "size") < F.col("n_centres") * SAMPLE_PER_CENTRE)
     fit = partial(_fit_centres, level=level)
     centres = map_groups(
-        sample, ["shard"], fit, "shard long, blocks long, vector array<double>", order=[draw]
-    ).selectExpr("shard", "vector", "explode(sequence(0, blocks - 1)) AS block")
-    blocks = rows.withColumn("block", F.pmod(draw, "blocks")).drop("size", "centres", "blocks")
+        sample, ["shard"], fit, "shard long, blocks long, centres array<double>", order=[draw]
+    ).selectExpr("shard", "centres", "explode(sequence(0, blocks - 1)) AS block")
+    blocks = rows.select(*_PLACED, F.pmod(draw, "blocks").alias("block"))
     return stream_groups(
         blocks.unionByName(centres, allowMissingColumns=True),
         ["shard", "block"],
         partial(_assign, overlap=overlap, level=level),
-        _PLACED,
+        rows.select(*_PLACED).schema.toNullable().toDDL(),
         order=[F.asc_nulls_first("vec_id")],
     )
 
@@ -95,7 +97,7 @@ def overlapping_shards(vectors: DataFrame, shard_size: int, overlap: int) -> Dat
             .where(F.col("size") > shard_size)
             .selectExpr(
                 "*",
-                f"least(ceil(1.4D * {overlap} * size / {shard_size}), {MAX_CENTRES}) AS centres",
+                f"least(ceil(1.4D * {overlap} * size / {shard_size}), {MAX_CENTRES}) AS n_centres",
                 f"ceil(size / {_ROWS_PER_TASK}) AS blocks",
             ),
             shards=F.count("*"),
@@ -103,5 +105,5 @@ def overlapping_shards(vectors: DataFrame, shard_size: int, overlap: int) -> Dat
         if not measured["shards"]:
             return reduce(DataFrame.union, settled, placed)
         sized = lookup_join(placed, oversized, "shard", spread_by=["vec_id"])
-        settled.append(sized.where("size IS NULL").select(*placed.columns))
+        settled.append(sized.where("size IS NULL").select(*_PLACED))
         placed = materialize(_split(sized.where("size IS NOT NULL"), overlap, level))
