@@ -7,6 +7,8 @@ Every join allows for hubs.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -124,12 +126,20 @@ def _substitute(bounds: DataFrame) -> DataFrame:
     ).selectExpr("dst", f"inline({replacements})", "unknowns <=> 0 AS settled")
 
 
+def _still_needed(bounds: DataFrame) -> DataFrame:
+    """Leave out the nodes that wait for no other node, and that none waits for."""
+    unknown = bounds.where("src IS NOT NULL")
+    ends = unknown.selectExpr("explode(array(src, dst)) AS dst").distinct()
+    return unknown.unionByName(bounds.where("src IS NULL").join(ends, "dst", "left_semi"))
+
+
 def longest_depths(links: DataFrame) -> DataFrame:
     """The links on the longest path to each ``node``; ``depth`` is null on or behind a cycle.
 
     A row of the working table says that depth(dst) >= depth(src) + length, a null ``src`` standing
     for zero. Substitution removes unknowns until a pass meets no settled node; whatever still has
-    one then has an endless line of predecessors. The table never outgrows links plus nodes.
+    one then has an endless line of predecessors. The table never outgrows links plus nodes, and
+    finished nodes stay behind in the pass that stored them, so a pass costs what is still open.
     """
     initial = [
         record(dst="dst", src="src", length="1L"),
@@ -137,6 +147,7 @@ def longest_depths(links: DataFrame) -> DataFrame:
         record(dst="src", src="NULL", length="0L"),
     ]
     bounds = links.selectExpr(one_row_each(initial), "true AS settled")
+    left_behind = []
     while True:
         bounds, measured = materialize_measured(
             bounds.groupBy("dst", "src").agg(
@@ -144,8 +155,14 @@ def longest_depths(links: DataFrame) -> DataFrame:
             ),
             settled=F.count_if("settled"),
             unknowns=F.count("src"),
+            nodes=F.count_if(F.isnull("src")),
         )
         if not (measured["settled"] and measured["unknowns"]):
             depth = "IF(count(src) = 0, CAST(max(nvl2(src, 0, length)) AS INT), NULL) AS depth"
-            return bounds.groupBy(F.col("dst").alias("node")).agg(F.expr(depth))
+            every = reduce(DataFrame.union, left_behind, bounds)
+            return every.groupBy(F.col("dst").alias("node")).agg(F.expr(depth))
+        # An unknown keeps at most two nodes open, so only beyond that is the join sure to pay.
+        if measured["nodes"] > 2 * measured["unknowns"]:
+            left_behind.append(bounds.where("src IS NULL"))
+            bounds = _still_needed(bounds)
         bounds = _substitute(bounds.drop("settled"))

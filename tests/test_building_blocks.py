@@ -120,3 +120,18 @@ def test_a_long_chain_takes_few_passes(spark, monkeypatch, algorithm):
     )
     algorithm(spark.range(1000).selectExpr("id AS src", "id + 1 AS dst"))
     assert len(passes) <= 13
+
+
+def test_settled_depths_are_not_written_again_in_every_pass(spark, monkeypatch):
+    links = [(n, n + 1) for n in range(40)] + [(-n, -n - 1000) for n in range(1, 1000)]
+    store, written = graph.materialize_measured, []
+
+    def counted(rows, **measures):
+        stored, measured = store(rows, **measures, written=F.count("*"))
+        written.append(measured["written"])
+        return stored, measured
+
+    monkeypatch.setattr(graph, "materialize_measured", counted)
+    depths = graph.longest_depths(tuples(spark, "src long, dst long", links))
+    assert_rows(depths, plain_graphs.longest_depths(links))
+    assert len(written) > 4 and max(written[2:]) < 100
