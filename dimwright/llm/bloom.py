@@ -1,8 +1,11 @@
 """Bloom filters of the hashes seen at least once and at least twice, built across the cluster.
 
-A hash sets four bits of one 64-bit word. Each task fills a pair of filters for its own rows and
-sends only the words that it touched. Pairs are merged shard by shard: a bit has been seen twice if
-one side saw it twice or both saw it once. Only the finished filter, of a bounded size, is gathered.
+A hash sets one bit in each quarter of one 64-bit word. Each task fills a pair of filters for its
+own rows and sends only the words that it touched. Pairs are merged shard by shard: a bit has been
+seen twice if one side saw it twice or both saw it once.
+
+The sharded filters grow with the input and never leave the executors. Only the wanted one is
+gathered, folded to a bounded size, so hashes that occur once take no room in a twice-seen filter.
 """
 
 from __future__ import annotations
@@ -16,24 +19,24 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimwright.llm.arrays import lists, mix, runs_in, unpack_lists
+from dimwright.llm.arrays import lists, mix, runs_in, unpack_binaries, unpack_lists
 from dimwright.llm.frames import Batches, Columns, map_batches, stream_groups
 from dimwright.operators.sizing import broadcast_limit, estimated_bytes
 
 MAX_FILTER_BYTES = 64 * 2**20
 """The most that is broadcast. A filter that should be larger lets more through, never less."""
 
-_HASHES_PER_WORD = 2
-_SHARD_BITS = 18
-# Filters are merged roomy, lest unrelated hashes meet, and folded to a quarter for broadcasting.
-_FOLD_BITS = 2
+# Filters are merged roomy, lest unrelated hashes meet, and folded to a sixteenth or less.
+_WORDS_PER_HASH = 2
+_LEAST_FOLD_BITS = 4
+_SHARD_BITS = 20
 
 
 def _places(hashes: np.ndarray, word_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """The word and the mask of each hash, in a filter of ``2 ** word_bits`` words."""
     masks = np.zeros_like(hashes)
-    for shift in (0, 6, 12, 18):
-        masks |= np.uint64(1) << ((hashes >> shift) & 63)
+    for quarter in range(4):
+        masks |= np.uint64(1 << 16 * quarter) << ((hashes >> 4 * quarter) & 15)
     return (hashes >> 1 >> (63 - word_bits)).view(np.int64), masks
 
 
@@ -72,13 +75,16 @@ def _fill(
         }
 
 
-def _merge_shard(parts: Batches, word_bits: int, times: int) -> Iterator[Columns]:
+def _merge_shard(parts: Batches, word_bits: int, fold_bits: int, times: int) -> Iterator[Columns]:
     once, twice = filters = np.zeros((2, 2 ** min(word_bits, _SHARD_BITS)), np.int64)
     for part in parts:
         words, seen, again = _merge(*(unpack_lists(part[c])[0] for c in ("words", "once", "twice")))
         twice[words] |= again | (once[words] & seen)
         once[words] |= seen
-    folded = np.bitwise_or.reduce(filters[times - 1].reshape(-1, 2**_FOLD_BITS), axis=1)
+    wanted = filters[times - 1]
+    # A word with an empty quarter holds no hash, only bits in which different hashes met.
+    wanted[~wanted.view(np.uint16).reshape(-1, 4).all(axis=1)] = 0
+    folded = np.bitwise_or.reduce(wanted.reshape(-1, 2**fold_bits), axis=1)
     yield {"shard": part["shard"][:1], "words": [folded.tobytes()]}
 
 
@@ -92,20 +98,23 @@ def seen_filter(
 ) -> Broadcast:
     """Broadcast a filter of the hashes that occur at least ``times`` (1 or 2) in all the rows.
 
-    It is sized for ``expected`` distinct hashes, up to ``max_bytes``.
+    The rows hold about ``expected`` distinct hashes. The broadcast has at most ``max_bytes``, of
+    which one suits each hash that occurs so often.
     """
-    most_bits = max(max_bytes // 8, 1).bit_length() - 1 + _FOLD_BITS
-    word_bits = min(max((expected // _HASHES_PER_WORD).bit_length(), 12), most_bits)
+    most_bits = max(max_bytes // 8, 1).bit_length() - 1
+    word_bits = min(max((expected * _WORDS_PER_HASH).bit_length(), 14), most_bits + _SHARD_BITS)
+    fold_bits = max(word_bits - most_bits, _LEAST_FOLD_BITS)
     partial_filters = map_batches(
         rows,
         partial(_fill, hashes_of=hashes_of, word_bits=word_bits),
         "shard long, words array<int>, once array<long>, twice array<long>",
     )
-    merge = partial(_merge_shard, word_bits=word_bits, times=times)
+    merge = partial(_merge_shard, word_bits=word_bits, fold_bits=fold_bits, times=times)
     shards = stream_groups(partial_filters, ["shard"], merge, "shard long, words binary")
-    bloom = np.zeros(2 ** (word_bits - _FOLD_BITS), np.uint64)
-    for shard, words in shards.collect():
-        bloom.reshape(-1, len(words) // 8)[shard] = np.frombuffer(words, np.uint64)
+    bloom = np.zeros(2 ** (word_bits - fold_bits), np.uint64)
+    for batch in filter(len, shards.toArrow().to_batches()):
+        words = unpack_binaries(batch["words"])[0].view(np.uint64).reshape(batch.num_rows, -1)
+        bloom.reshape(-1, words.shape[1])[batch["shard"].to_numpy()] = words
     return rows.sparkSession.sparkContext.broadcast(bloom)
 
 

@@ -50,6 +50,16 @@ def test_the_twice_seen_filter_has_every_repeat_and_few_singles(spark, expected)
     assert may_hold(bloom.value, mix(np.arange(500, 50_000))).mean() < 0.01
 
 
+def test_singles_do_not_fill_a_twice_seen_filter_that_is_far_too_small_for_them(spark):
+    rows = spark.range(1_000_000).union(spark.range(500))
+    bloom = seen_filter(
+        rows, lambda batch: mix(batch[0].to_numpy()), times=2, expected=1_000_000, max_bytes=4096
+    )
+    assert bloom.value.nbytes == 4096
+    assert may_hold(bloom.value, mix(np.arange(500))).all()
+    assert may_hold(bloom.value, mix(np.arange(500, 1_000_000))).mean() < 0.01
+
+
 def test_a_filter_keeps_to_its_size_limit(spark):
     bloom = seen_filter(
         spark.range(10), lambda b: mix(b[0].to_numpy()), times=1, expected=10**15, max_bytes=4096
