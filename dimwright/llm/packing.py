@@ -129,6 +129,7 @@ def pack_pieces(
         partial(_pack_group, capacity=capacity, groups=groups),
         f"{dealt.select('piece').schema.toDDL()}, sequence_id long, offset long",
         order=[F.desc("length"), "piece"],
+        n_groups=groups,
     )
     piece = F.col("piece").withField("sequence_id", F.col("sequence_id"))
     return placed.select(piece.withField("offset", F.col("offset")).alias("p")).select("p.*")

@@ -92,6 +92,13 @@ def test_every_id_of_odd_rows_lands_in_exactly_one_sequence(spark):
     assert_rows(again, placed)
 
 
+def test_every_task_packs_the_same_number_of_groups(spark):
+    pieces = spark.range(1600).selectExpr("id AS doc_id", "0L AS start", "1 + id % 900 AS length")
+    packed = pack_pieces(pieces, 1600, group_size=100)
+    dealt = packed.selectExpr("spark_partition_id() AS task", "sequence_id % 16").distinct()
+    assert_rows(dealt.groupBy("task").count(), [(task, 2) for task in range(8)])
+
+
 def test_an_empty_table_has_no_pieces(spark):
     pieces = cut_documents(documents(spark, []), tokenizer_file(queries.BYTE_BPE_FILE))
     assert pack_pieces(pieces, 0).collect() == []
