@@ -14,6 +14,8 @@ ALPHA = 1.2
 """A neighbour is pruned if a nearer one is this many times closer to it than the node is."""
 
 _NODES_AT_A_TIME = 256
+# A beam entry is one integer that sorts by distance: 32 bits of distance, 31 of node, 1 for "open".
+_NO_ENTRY = np.int64(2**63 - 2)
 
 
 def medoid(vectors: np.ndarray) -> int:
@@ -26,27 +28,36 @@ def _cosines(vectors: np.ndarray, queries: np.ndarray, nodes: np.ndarray) -> np.
     return np.where(nodes < 0, -np.inf, (vectors.take(nodes, axis=0) @ queries[:, :, None])[..., 0])
 
 
+def _open_entries(vectors: np.ndarray, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """Beam entries for each query's row of nodes. Positive floats sort as their bits do."""
+    cosines = (vectors.take(nodes, axis=0) @ queries[:, :, None])[..., 0]
+    distances = (2 - cosines).astype(np.float32).view(np.int32).astype(np.int64)
+    return np.where(nodes < 0, _NO_ENTRY, distances << 32 | nodes << 1 | 1)
+
+
+def _nodes_in(entries: np.ndarray) -> np.ndarray:
+    return entries << 32 >> 33
+
+
 def greedy_search(
     vectors: np.ndarray, graph: np.ndarray, start: int, queries: np.ndarray, beam: int
 ) -> np.ndarray:
     """The ``beam`` nearest nodes that each query meets, always expanding its nearest open one."""
-    nearest = np.full((len(queries), beam), -1)
-    nearest[:, 0] = start
-    cosines, is_open = _cosines(vectors, queries, nearest), nearest >= 0
-    seen = np.zeros((len(queries), len(vectors) + 1), bool)
-    seen[:, [start, -1]] = True
-    while len(going := np.flatnonzero(is_open.any(axis=1))):
-        slot = np.where(is_open[going], cosines[going], -np.inf).argmax(axis=1)
-        is_open[going, slot] = False
-        met = graph[nearest[going, slot]]
-        met = np.where(seen[going[:, None], met], -1, met)
-        seen[going[:, None], met] = True
-        offered = np.hstack([cosines[going], _cosines(vectors, queries[going], met)])
-        best = np.arange(len(going))[:, None], np.argpartition(-offered, beam - 1)[:, :beam]
-        cosines[going] = offered[best]
-        nearest[going] = np.hstack([nearest[going], met])[best]
-        is_open[going] = np.hstack([is_open[going], met >= 0])[best]
-    return nearest
+    entries = np.full((len(queries), beam), _NO_ENTRY)
+    entries[:, :1] = _open_entries(vectors, queries, np.full((len(queries), 1), start))
+    # Each query has a run of marks, for -1 and every node. Or-ed to a seen node, they give -1.
+    marks = np.zeros(len(queries) * (1 + len(vectors)), np.int8)
+    first_marks = np.arange(1, len(marks), 1 + len(vectors))[:, None]
+    marks[first_marks + [-1, start]] = -1
+    while len(going := np.flatnonzero((is_open := entries & 1 > 0).any(axis=1))):
+        slot = is_open[going].argmax(axis=1)
+        entries[going, slot] -= 1
+        met = graph[_nodes_in(entries[going, slot])]
+        places = first_marks[going] + met
+        offered = _open_entries(vectors, queries[going], met | marks[places])
+        marks[places] = -1
+        entries[going] = np.sort(np.hstack([entries[going], offered]))[:, :beam]
+    return _nodes_in(entries)
 
 
 def robust_prune(
@@ -115,13 +126,26 @@ class RangeSearch:
         self, vectors: np.ndarray, sources: np.ndarray, targets: np.ndarray, beam: int
     ) -> None:
         self._vectors, self._start, self._beam = vectors, medoid(vectors), beam
-        self._adjacent = np.zeros((len(vectors), len(vectors)), np.float32)
-        self._adjacent[sources, targets] = self._adjacent[targets, sources] = 1
+        n = len(vectors)
+        both_ways = np.concatenate([sources * n + targets, targets * n + sources])
+        edges, given_at = np.unique(both_ways, return_index=True)
         # The greedy walk needs rows of one width: a node's own edges first, then reversed ones.
-        preferred = self._adjacent.astype(np.int8)
-        preferred[sources, targets] = 2
-        order = np.argsort(-preferred, axis=1, kind="stable")[:, : 2 * beam]
-        self._graph = np.where(np.take_along_axis(preferred, order, 1) > 0, order, -1)
+        order = np.lexsort((given_at >= len(sources), edges // n))
+        nodes, self._neighbours = np.divmod(edges[order], n)
+        self._first_edges, degrees = runs_in(nodes)
+        self._linked = nodes[self._first_edges]
+        slots = np.arange(len(nodes)) - np.repeat(self._first_edges, degrees)
+        fits = slots < 2 * beam
+        self._graph = np.full((n, 2 * beam), -1)
+        self._graph[nodes[fits], slots[fits]] = self._neighbours[fits]
+
+    def _next_to(self, marked: np.ndarray) -> np.ndarray:
+        """The neighbours of marked nodes. Queries are columns, and cross an edge 64 at a time."""
+        n_queries = marked.shape[1]
+        words = np.packbits(np.pad(marked, ((0, 0), (0, -n_queries % 64))), axis=1).view(np.uint64)
+        onward = np.zeros_like(words)
+        onward[self._linked] = np.bitwise_or.reduceat(words[self._neighbours], self._first_edges)
+        return np.unpackbits(onward.view(np.uint8), axis=1, count=n_queries).view(bool)
 
     def around(self, queries: np.ndarray, own_nodes: np.ndarray, least_cosine: float) -> np.ndarray:
         """A matrix that marks, for each query, the nodes found within ``least_cosine``.
@@ -131,17 +155,13 @@ class RangeSearch:
         is itself a node, as ``own_nodes`` says, also expands from there.
         """
         nearest = greedy_search(self._vectors, self._graph, self._start, queries, self._beam)
-        reached = np.zeros((len(queries), len(self._vectors) + 1), bool)
-        np.put_along_axis(reached, np.column_stack([nearest, own_nodes]), True, axis=1)
-        reached = reached[:, :-1]
+        reached = np.zeros((len(self._vectors) + 1, len(queries)), bool)
+        np.put_along_axis(reached, np.vstack([nearest.T, own_nodes]), True, axis=0)
+        reached = reached[:-1]
         seen, found = reached.copy(), np.zeros_like(reached)
-        while len(nodes := np.flatnonzero(reached.any(axis=0))):
-            going = np.flatnonzero(reached.any(axis=1))
-            cosines = queries[going] @ self._vectors[nodes].T
-            hits = reached[np.ix_(going, nodes)] & (cosines >= least_cosine)
-            found[np.ix_(going, nodes)] |= hits
-            any_hit = hits.any(axis=0)
-            onward = hits[:, any_hit].astype(np.float32) @ self._adjacent[nodes[any_hit]]
-            reached[going] = (onward > 0) & ~seen[going]
+        while len(nodes := np.flatnonzero(reached.any(axis=1))):
+            reached[nodes] &= self._vectors[nodes] @ queries.T >= least_cosine
+            found |= reached
+            reached = self._next_to(reached) & ~seen
             seen |= reached
-        return found
+        return found.T

@@ -10,7 +10,7 @@ import pytest
 
 from dimwright.llm import embedding_dedup, queries
 from dimwright.llm.embedding_dedup import GraphSettings, near_duplicate_vectors
-from dimwright.llm.vector_graph import RangeSearch, build_graph, robust_prune
+from dimwright.llm.vector_graph import RangeSearch, build_graph, greedy_search, robust_prune
 from dimwright.llm.vector_shards import overlapping_shards
 from tests.llm.corpus import lowest_of_groups, with_clashes
 from tests.support import assert_rows, by_key, tuples
@@ -41,6 +41,31 @@ def test_pruning_keeps_one_neighbour_in_each_direction():
     assert chosen.tolist() == [[1, 4, -1]]
 
 
+def plain_walk(vectors, graph, start, query, beam):
+    nearest, seen, expanded = [start], {start, -1}, set()
+    while waiting := [node for node in nearest if node not in expanded]:
+        expanded.add(waiting[0])
+        met = set(graph[waiting[0]].tolist()) - seen
+        seen |= met
+        nearest = sorted([*nearest, *met], key=lambda node: -vectors[node] @ query)[:beam]
+    return nearest + [-1] * (beam - len(nearest))
+
+
+@pytest.mark.parametrize("n_nodes", [1, 3, 120])
+def test_a_batch_of_searches_equals_single_walks(n_nodes):
+    vectors = clusters([1] * n_nodes, 0)
+    graph, asked = build_graph(vectors, degree=4, beam=6), np.vstack([vectors, -vectors])
+    expected = [plain_walk(vectors, graph, 0, query, 6) for query in asked]
+    assert greedy_search(vectors, graph, 0, asked, 6).tolist() == expected
+
+
+def test_a_range_expands_along_every_edge_of_a_hub_in_both_directions():
+    vectors = clusters([71], 0.01)
+    spokes = np.arange(1, 70)
+    found = RangeSearch(vectors, spokes, 0 * spokes, beam=2).around(vectors[spokes], spokes, 0.9)
+    assert found[:, :70].all() and not found[:, 70].any()
+
+
 def test_a_search_from_the_medoid_expands_far_beyond_its_beam():
     vectors = clusters([300, *[3] * 200, *[1] * 600], 0.2).astype(np.float32)
     graph = build_graph(vectors, degree=16, beam=24)
