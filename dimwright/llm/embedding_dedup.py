@@ -84,7 +84,8 @@ def build_index(vectors: DataFrame, settings: GraphSettings) -> DataFrame:
     return materialize(
         built.groupBy("vec_id").agg(
             F.first("copies").alias("copies"),
-            F.first("vector").alias("vector"),
+            # Only the home copy carries its vector through the shuffle.
+            F.expr("first(IF(is_home, vector, NULL), true) AS vector"),
             F.expr("max(IF(is_home, shard, NULL)) AS home"),
             F.collect_set("shard").alias("shards"),
             F.expr("array_distinct(flatten(collect_list(neighbours))) AS neighbours"),
