@@ -16,7 +16,6 @@ from pyspark.sql.types import StructType
 from dimwright.functions.sql import Sql
 from dimwright.llm.arrays import columns, runs_in
 from dimwright.operators.sizing import input_bytes
-from dimwright.session import shuffle_partitions
 
 Batches = Iterator[pa.RecordBatch]
 Columns = Mapping[str, Any]
@@ -93,12 +92,12 @@ def stream_groups(
     work: Callable[[Batches], Iterable[Columns]],
     schema: str,
     order: Sequence[Any] = (),
-    n_groups: int | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Call ``work`` with the batches of each group, in ``order``. Keys must not be null.
 
     Unlike ``applyInArrow``, this opens no Arrow stream per group, so tiny groups stay cheap.
-    If the only key numbers ``n_groups`` from 0, they are dealt to the tasks in turn; hashing would
+    Groups that one key numbers from 0 can be dealt in turn to so many ``tasks``; hashing would
     give several to some tasks and none to others.
     """
 
@@ -106,10 +105,9 @@ def stream_groups(
         for _, parts in groupby(_key_runs(batches, keys), itemgetter(0)):
             yield from work(map(itemgetter(1), parts))
 
-    if n_groups is None:
+    if tasks is None:
         dealt = rows.repartition(*keys)
     else:
-        tasks = min(n_groups, shuffle_partitions(rows.sparkSession))
         dealt = rows.repartitionById(tasks, F.pmod(*keys, tasks).cast("int"))
     return map_batches(dealt.sortWithinPartitions(*keys, *order), each_group, schema)
 

@@ -20,6 +20,10 @@ from pyspark.sql import functions as F
 from dimwright.llm.arrays import binaries, by_text_bytes, offsets_of
 from dimwright.llm.byte_bpe import TEXT_BYTES_AT_A_TIME, Encoder, read_vocabulary
 from dimwright.llm.frames import Batches, Columns, id_and_bytes, map_batches, spread, stream_groups
+from dimwright.session import shuffle_partitions
+
+DOCUMENTS_PER_TASK = 65_536
+"""A task sorts the pieces of about this many at most, however few shuffle partitions are set."""
 
 
 class FirstFit:
@@ -118,6 +122,7 @@ def pack_pieces(
     the two added ones replace their namesakes; drop ``token_ids`` first to shuffle only a plan.
     """
     groups = max(1, ceil(n_documents / group_size))
+    tasks = max(shuffle_partitions(pieces.sparkSession), ceil(n_documents / DOCUMENTS_PER_TASK))
     dealt = pieces.select(
         F.pmod(F.xxhash64("doc_id", "start", "length", F.lit(seed)), groups).alias("group"),
         "length",
@@ -129,7 +134,7 @@ def pack_pieces(
         partial(_pack_group, capacity=capacity, groups=groups),
         f"{dealt.select('piece').schema.toDDL()}, sequence_id long, offset long",
         order=[F.desc("length"), "piece"],
-        n_groups=groups,
+        tasks=min(groups, tasks),
     )
     piece = F.col("piece").withField("sequence_id", F.col("sequence_id"))
     return placed.select(piece.withField("offset", F.col("offset")).alias("p")).select("p.*")

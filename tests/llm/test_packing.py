@@ -14,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from dimwright.llm import queries
+from dimwright.llm import packing, queries
 from dimwright.llm.byte_bpe import Encoder, read_vocabulary, tokenizer_file
 from dimwright.llm.packing import FirstFit, assemble_sequences, cut_documents, pack_pieces
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
@@ -99,6 +99,15 @@ def test_every_task_packs_the_same_number_of_groups(spark):
     assert_rows(dealt.groupBy("task").count(), [(task, 2) for task in range(8)])
 
 
+def test_tasks_grow_with_the_corpus_and_leave_the_plan_as_it_is(spark, monkeypatch):
+    pieces = spark.range(1600).selectExpr("id AS doc_id", "0L AS start", "1 + id % 900 AS length")
+    in_few_tasks = pack_pieces(pieces, 1600, group_size=50).collect()
+    monkeypatch.setattr(packing, "DOCUMENTS_PER_TASK", 100)
+    packed = pack_pieces(pieces, 1600, group_size=50)
+    assert packed.selectExpr("spark_partition_id()").distinct().count() == 16
+    assert_rows(packed, in_few_tasks)
+
+
 def test_an_empty_table_has_no_pieces(spark):
     pieces = cut_documents(documents(spark, []), tokenizer_file(queries.BYTE_BPE_FILE))
     assert pack_pieces(pieces, 0).collect() == []
