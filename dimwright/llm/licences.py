@@ -4,6 +4,9 @@ A passage and a template with a and b distinct word bigrams, c of them shared, h
 coefficient 2c / (a + b). As c is at most b, and at most the number of the passage's bigrams that
 any template has, sizes alone rule out nearly all templates before any set is intersected. The
 templates are a constant of the plan, so the scan shuffles nothing.
+
+A licence need not begin or end with a line, so a window of each template's length also slides over
+the words. As a is at least c, only windows with enough of the template's bigrams need a score.
 """
 
 from __future__ import annotations
@@ -20,23 +23,39 @@ from dimwright.llm.licence_templates import TEMPLATES
 MAX_TEMPLATE_CHARS = 2_000_000
 """Every task holds all templates, so their total length is limited."""
 
-# Web addresses and copyright statements, which differ between copies of one licence.
-_VARIABLE_PARTS = (
-    r"(?md)https?://\S+|^[^\p{L}\n©]{0,8}(?:copyright[ :]*(?:\(c\)|©|\d{4})|©).*?(?=all rights|$)"
+# Web addresses and copyright statements differ between copies of one licence. A statement ends
+# with its sentence or its line, and the full stop of an initial ends no sentence.
+_ADDRESS = r"https?://\S+"
+_STATEMENT = (
+    r"(?md)^[^\p{L}\n©]{0,8}(?:copyright[ :]*(?:\(c\)|©|\d{4})|©)"
+    r".*?(?=all rights|;|(?<!\b\p{L})\.\s|$)"
 )
 _BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
 
 
-def _lines_of_words(text: Sql) -> Sql:
-    """The words of every line, in lower case, one spelling, and without the variable parts."""
+def _normalised(text: Sql) -> Sql:
+    """The text in lower case, one spelling, and without web addresses."""
     lowered = f"replace(lower(coalesce({text}, '')), 'licence', 'license')"
-    lines = f"split(regexp_replace({lowered}, {literal(_VARIABLE_PARTS)}, ''), {literal(chr(10))})"
+    return f"regexp_replace({lowered}, {literal(_ADDRESS)}, '')"
+
+
+def _without_statements(text: Sql) -> Sql:
+    return f"regexp_replace({text}, {literal(_STATEMENT)}, '')"
+
+
+def _lines_of_words(text: Sql) -> Sql:
+    lines = f"split({text}, {literal(chr(10))})"
     return f"transform({lines}, line -> array_remove(split(line, {literal(_BETWEEN_WORDS)}), ''))"
 
 
-def _bigrams(words: Sql) -> Sql:
+def _pairs(words: Sql) -> Sql:
+    """The bigram that each word but the last begins."""
     pairs = f"transform(sequence(1, size({words}) - 1), i -> xxhash64({words}[i - 1], {words}[i]))"
-    return f"IF(size({words}) < 2, array(), array_distinct({pairs}))"
+    return f"IF(size({words}) < 2, array(), {pairs})"
+
+
+def _bigrams(words: Sql) -> Sql:
+    return f"array_distinct({_pairs(words)})"
 
 
 def _passages(lines: Sql) -> Sql:
@@ -65,19 +84,28 @@ def _template_bigrams(spark: SparkSession, templates: Sequence[tuple[str, str]])
     if not 0 < sum(len(wording) for _, wording in templates) <= MAX_TEMPLATE_CHARS:
         raise ValueError(f"The templates must hold 1 to {MAX_TEMPLATE_CHARS} characters in all")
     rows = one_row_each(record(licence=literal(name), text=literal(t)) for name, t in templates)
-    bigrams = let({"words": f"flatten({_lines_of_words('text')})"}, _bigrams("words"))
-    table = spark.range(1, numPartitions=1).selectExpr(rows)
-    found = [row.asDict() for row in table.selectExpr("licence", f"{bigrams} AS bigrams").collect()]
+    words = f"flatten({_lines_of_words(_without_statements(_normalised('text')))}) AS words"
+    table = spark.range(1, numPartitions=1).selectExpr(rows).selectExpr("licence", words)
+    columns = "licence", f"{_bigrams('words')} AS bigrams", "size(words) - 1 AS width"
+    found = [row.asDict() for row in table.selectExpr(*columns).collect()]
     if not all(template["bigrams"] for template in found):
         raise ValueError("A template needs at least two words")
     return found
 
 
+def _constant(templates: list[dict]) -> Sql:
+    kind = "array<struct<licence: string, bigrams: array<long>, width: int>>"
+    return f"from_json({literal(json.dumps(templates))}, '{kind}')"
+
+
+def _is_known(bigram: Sql, templates: list[dict]) -> Sql:
+    vocabulary = ", ".join(f"{b}L" for b in sorted({b for t in templates for b in t["bigrams"]}))
+    return f"{bigram} IN ({vocabulary})"
+
+
 def _best_match(words: Sql, templates: list[dict], threshold: float) -> Sql:
     """The ``licence`` and negated Dice ``rank`` of the best template that is good enough."""
-    constant = literal(json.dumps(templates))
-    constant = f"from_json({constant}, 'array<struct<licence: string, bigrams: array<long>>>')"
-    vocabulary = ", ".join(f"{b}L" for b in sorted({b for t in templates for b in t["bigrams"]}))
+    constant = _constant(templates)
     least = literal(float(threshold))
 
     def dice(shared: Sql, template_size: Sql = "size(t.bigrams)") -> Sql:
@@ -89,7 +117,7 @@ def _best_match(words: Sql, templates: list[dict], threshold: float) -> Sql:
         {
             "words": words,
             "bigrams": _bigrams("words"),
-            "known": f"filter(bigrams, bigram -> bigram IN ({vocabulary}))",
+            "known": f"filter(bigrams, bigram -> {_is_known('bigram', templates)})",
         },
         f"""IF(size(known) > 0 AND {dice("size(known)", "size(known)")} >= {least},
             array_min(filter(transform({possible}, t -> {scored}), s -> -s.rank >= {least})),
@@ -97,6 +125,85 @@ def _best_match(words: Sql, templates: list[dict], threshold: float) -> Sql:
     )
 
 
+def _passage_matches(lines: Sql, templates: list[dict], threshold: float) -> Sql:
+    """The ``span`` of lines, ``licence`` and ``rank`` of every passage that has a match."""
+    words = f"flatten(transform(sequence(p.first_line, p.last_line), n -> {lines}[n - 1]))"
+    judged = record(span="p", best=_best_match(words, templates, threshold))
+    found = f"filter(transform({_passages(lines)}, p -> {judged}), j -> j.best IS NOT NULL)"
+    match = record(span="j.span", licence="j.best.licence", rank="j.best.rank")
+    return f"transform({found}, j -> {match})"
+
+
+def _windows(pairs: Sql, known: Sql, template: Sql, threshold: float) -> Sql:
+    """Every window of ``pairs`` that is as long as the template and enough like it.
+
+    ``known`` are the places of the bigrams that any template has. A window's ``head`` and ``tail``
+    are the places of the first and last that this one has.
+    """
+    least, wanted, width = literal(float(threshold)), f"{template}.bigrams", f"{template}.width"
+    # The windows whose first hit is hits[k], and which reach as many hits as are needed.
+    earliest = f"greatest(IF(k = 0, 0, hits[k - 1] + 1), hits[k + needed - 1] - {width} + 1)"
+    latest = f"least(hit, size({pairs}) - {width})"
+    scored = let(
+        {
+            "own": f"array_distinct(slice({pairs}, start + 1, {width}))",
+            "tail": f"array_max(filter(slice(hits, k + 1, {width}), i -> i < start + {width}))",
+        },
+        record(
+            rank=f"-2D * size(array_intersect(own, {wanted})) / (size(own) + size({wanted}))",
+            brevity="hit - tail",
+            head="hit",
+            tail="tail",
+            licence=f"{template}.licence",
+        ),
+    )
+    from_hit = f"""IF(k + needed <= size(hits) AND {earliest} <= {latest},
+        transform(sequence({earliest}, {latest}), start -> {scored}), array())"""
+    return let(
+        {
+            "needed": f"greatest(1, int(try_divide({least} * size({wanted}), 2 - {least})))",
+            "hits": f"""IF(size({known}) < needed, array(),
+                filter({known}, i -> array_contains({wanted}, {pairs}[i])))""",
+        },
+        f"filter(flatten(transform(hits, (hit, k) -> {from_hit})), w -> -w.rank >= {least})",
+    )
+
+
+def _one_per_place(windows: Sql) -> Sql:
+    """Take windows best first, but none that overlaps a taken one of at least half its length.
+
+    So a notice that an edited licence opens with does not hide that licence.
+    """
+    hides = "o.head <= w.tail AND w.head <= o.tail AND 2 * (o.tail - o.head) >= w.tail - w.head"
+    step = f"IF(exists(taken, o -> {hides}), taken, concat(array(w), taken))"
+    return let(
+        {"ranked": f"sort_array({windows})"},
+        f"aggregate(ranked, slice(ranked, 1, 0), (taken, w) -> {step})",
+    )
+
+
+def _window_matches(lines: Sql, templates: list[dict], threshold: float) -> Sql:
+    """Like ``_passage_matches``, for windows that begin at any word and cross any break."""
+    places = f"transform(pairs, (pair, i) -> IF({_is_known('pair', templates)}, i, -1))"
+    windows = _windows("pairs", "known", "t", threshold)
+    span = record(first_line="line_of[w.head]", last_line="line_of[w.tail + 1]")
+    matches = let(
+        {
+            "chosen": _one_per_place(f"flatten(transform({_constant(templates)}, t -> {windows}))"),
+            "line_of": f"flatten(transform({lines}, (line, n) -> array_repeat(n + 1, size(line))))",
+        },
+        f"transform(chosen, w -> {record(span=span, licence='w.licence', rank='w.rank')})",
+    )
+    return let(
+        {
+            "words": f"flatten({lines})",
+            "pairs": _pairs("words"),
+            "known": f"array_remove({places}, -1)",
+        },
+        f"IF(size(known) = 0, array(), {matches})",
+    )
+
+
 def scan_licences(
     documents: DataFrame,
     templates: Sequence[tuple[str, str]] = TEMPLATES,
@@ -108,30 +215,39 @@ def scan_licences(
     ``templates`` are pairs of a licence and a wording. Each line and paragraph of ``text`` is
     compared, and so is the whole, however long; case, punctuation, web addresses and copyright
     statements do not count. A passage matches its best template if that reaches ``threshold``.
-    ``matches`` lists licence, dice, first_line and last_line, best first. Among equals, longer and
-    then earlier passages come first, and the licence that sorts first wins.
+    Each template is also compared with every run of as many words, wherever it begins and ends. Of
+    runs that overlap the best matches, with the lines from its first to its last shared bigram.
+
+    ``matches`` lists licence, dice, first_line and last_line, best first, and a licence only once
+    for the same lines. Among equals, longer and then earlier passages come first, and the licence
+    that sorts first wins.
 
     Without a match, as for a null or empty text, the list is empty and the best are null. Each row
     is scanned alone, whether its id is null, repeated or neither. Other columns are ignored, and
     an empty table gives no row.
     """
     bigrams = _template_bigrams(documents.sparkSession, templates)
-    words = "flatten(transform(sequence(p.first_line, p.last_line), n -> lines[n - 1]))"
-    judged = record(best=_best_match(words, bigrams, threshold), span="p")
-    ranked = record(rank="j.best.rank", brevity="j.span.first_line - j.span.last_line", j="j")
+    # A notice may follow the holder's name within one sentence, so windows read the statements too.
+    readings = f"IF(bare = whole, array(lines), array(lines, {_lines_of_words('whole')}))"
+    in_windows = f"transform({readings}, read -> {_window_matches('read', bigrams, threshold)})"
+    in_passages = _passage_matches("lines", bigrams, threshold)
+    is_best = "i = 0 OR m.span <> found[i - 1].span OR m.licence <> found[i - 1].licence"
+    ranked = record(rank="m.rank", brevity="m.span.first_line - m.span.last_line", m="m")
     match = record(
-        licence="r.j.best.licence",
+        licence="r.m.licence",
         dice="-r.rank",
-        first_line="r.j.span.first_line",
-        last_line="r.j.span.last_line",
+        first_line="r.m.span.first_line",
+        last_line="r.m.span.last_line",
     )
     matches = let(
         {
-            "lines": _lines_of_words("text"),
-            "judged": f"transform({_passages('lines')}, p -> {judged})",
-            "found": "transform(filter(judged, j -> j.best IS NOT NULL), j -> (j.span, j.best))",
+            "whole": _normalised("text"),
+            "bare": _without_statements("whole"),
+            "lines": _lines_of_words("bare"),
+            "found": f"sort_array(concat({in_passages}, flatten({in_windows})))",
+            "best": f"filter(found, (m, i) -> {is_best})",
         },
-        f"transform(sort_array(transform(found, j -> {ranked})), r -> {match})",
+        f"transform(sort_array(transform(best, m -> {ranked})), r -> {match})",
     )
     return (
         spread(documents.select("doc_id", "text"))

@@ -1,4 +1,4 @@
-"""Licence scans, against comparing every passage with every template."""
+"""Licence scans, against comparing every passage and window with every template."""
 
 from __future__ import annotations
 
@@ -15,13 +15,36 @@ from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashes
 from tests.support import assert_rows, plan_of
 
 
+def words_of(text):
+    return re.findall(r"[^\W_]+", text.lower())
+
+
 def bigrams(text):
-    return set(pairwise(re.findall(r"[^\W_]+", text.lower())))
+    return set(pairwise(words_of(text)))
 
 
 TEMPLATE_BIGRAMS = [(licence, bigrams(wording)) for licence, wording in TEMPLATES]
 
 
+def in_windows(lines):
+    line_of = [n for n, line in enumerate(lines, 1) for _ in words_of(line)]
+    pairs = list(pairwise(words_of("\n".join(lines))))
+    present, windows, taken = set(pairs), [], []
+    for (licence, wording), (_, wanted) in zip(TEMPLATES, TEMPLATE_BIGRAMS):
+        if not wanted & present:
+            continue
+        width = len(words_of(wording)) - 1
+        for start in range(len(pairs) - width + 1):
+            own = set(pairs[start : start + width])
+            if (dice := 2 * len(own & wanted) / (len(own) + len(wanted))) >= 0.8:
+                shared = [i for i in range(start, start + width) if pairs[i] in wanted]
+                windows.append((-dice, shared[0] - shared[-1], shared[0], shared[-1], licence))
+    for rank, _, head, tail, licence in sorted(windows):
+        if not any(h <= tail and head <= t and 2 * (t - h) >= tail - head for h, t in taken):
+            taken.append((head, tail))
+            yield licence, -rank, line_of[head], line_of[tail + 1]
+
+
 def by_brute_force(doc_id, text):
     lines = (text or "").split("\n")
     numbers = range(1, len(lines) + 1)
@@ -35,7 +58,8 @@ def by_brute_force(doc_id, text):
         rank, licence = min(ranked)
         if -rank >= 0.8:
             found.append((licence, -rank, first, last))
-    found.sort(key=lambda match: (-match[1], match[2] - match[3], match[2]))
+    best = {(match[0], *match[2:]): match for match in sorted([*found, *in_windows(lines)])}
+    found = sorted(best.values(), key=lambda m: (-m[1], m[2] - m[3], m[2], m[0]))
     return doc_id, *(found[0][:2] if found else (None, None)), found
 
 
@@ -52,6 +76,36 @@ def test_pruning_loses_no_match(spark):
     assert_rows(found, (by_brute_force(*row) for row in rows))
 
 
+def test_a_licence_of_several_paragraphs_is_found_inside_a_long_text(spark):
+    rows, expected = [], []
+    for n, (licence, wording) in enumerate(FULL_TEXTS.items()):
+        spaced = wording.replace("\n", "\n\n")
+        rows.append((n, f"{prose(n, 900)}\n\n{spaced}\n\n{prose(~n, 900)}"))
+        expected.append((n, licence, 1.0, [(licence, 1.0, 3, 3 + spaced.count("\n"))]))
+    assert_rows(scan_licences(documents(spark, rows)), expected)
+
+
+def test_a_notice_is_found_inside_a_line_and_after_a_copyright_statement(spark):
+    # The holders are made up for the test.
+    lines = [
+        "This project is released under the MIT License.",
+        f"{prose(1, 300)} released under the MIT License {prose(2, 300)}",
+        "Copyright (c) 2020 A. Holder. Released under the MIT License.",
+        "// © 2020 Some Holder, released under the MIT License",
+    ]
+    rows = [(n, f"{prose(3, 50)}\n{line}\n{prose(4, 50)}") for n, line in enumerate(lines)]
+    expected = [(n, "MIT", 1.0, [("MIT", 1.0, 2, 2)]) for n, _ in rows]
+    rows.append((9, f"{prose(5, 50)} This work is licensed under the usual terms {prose(6, 50)}"))
+    assert_rows(scan_licences(documents(spark, rows)), [*expected, (9, None, None, [])])
+
+
+def test_licences_that_follow_each_other_are_all_found(spark):
+    names = ["MIT", "MIT", "BSD-3-Clause", "BSD-2-Clause", "GPL-2.0", "LGPL-3.0"]
+    text = "\n".join(edited(FULL_TEXTS[name], n, n % 2) for n, name in enumerate(names))
+    matches = scan_licences(documents(spark, [(1, text)])).first().matches
+    assert [m.licence for m in sorted(matches, key=lambda m: m.first_line)] == names
+
+
 def test_comment_marks_holders_addresses_and_spelling_do_not_count(spark):
     # The holder and the address are made up for the test.
     header = f"Copyright (c) 2020 Some Holder\nhttps://example.com/terms\n{FULL_TEXTS['GPL-3.0']}"
