@@ -6,35 +6,35 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from dimwright.llm.arrays import columns, lowest_reachable
+from dimwright.llm.arrays import columns, spanning_links
 from dimwright.llm.frames import Batches, Columns, map_batches
 from dimwright.operators.graph import connected_components
-from dimwright.sources.scratch import materialize, materialize_measured
+from dimwright.sources.scratch import materialize
 
 LINKS = "src long, dst long"
 
 LINKS_PER_TASK = 500_000
-"""Links take 16 bytes each, so this many are 8 MB: less than one task's usual input."""
+"""A task contracts about this many links at a time. They take 16 bytes each, so 8 MB."""
 
 
-def _label(batches: Batches) -> Iterator[Columns]:
-    if parts := list(batches):
-        nodes, lowest = lowest_reachable(*columns(pa.concat_batches(parts), "src", "dst"))
-        yield {"node": nodes, "component": lowest}
+def _contract(batches: Batches) -> Iterator[Columns]:
+    held, count = [], 0
+    for batch in batches:
+        held.append(batch)
+        count += batch.num_rows
+        if count >= LINKS_PER_TASK:
+            yield spanning_links(*columns(pa.concat_batches(held), "src", "dst"))
+            held, count = [], 0
+    if held:
+        yield spanning_links(*columns(pa.concat_batches(held), "src", "dst"))
 
 
 def components(links: DataFrame, node: str, component: str) -> DataFrame:
     """A stored table of every linked ``node`` with the lowest node of its ``component``.
 
-    The links are counted first. If they are more than one task's share, they are contracted in
-    passes across the cluster; the result is the same.
+    Each task contracts its own links to stars, which passes across the cluster then join.
     """
-    links, measured = materialize_measured(links.where("src <> dst"), links=F.count("*"))
-    if measured["links"] <= LINKS_PER_TASK:
-        labelled = map_batches(links.coalesce(1), _label, "node long, component long")
-    else:
-        others = connected_components(links)
-        labelled = others.union(others.selectExpr("component AS node", "component").distinct())
+    others = connected_components(map_batches(links.where("src <> dst"), _contract, LINKS))
+    labelled = others.union(others.selectExpr("component AS node", "component").distinct())
     return materialize(labelled.toDF(node, component))

@@ -32,6 +32,19 @@ def test_components_are_the_same_in_one_task_or_many(spark, monkeypatch, links_p
     assert_rows(found, lowest_of_groups({n for link in links for n in link}, links).items())
 
 
+def test_even_few_links_are_contracted_where_they_lie_and_joined_in_passes(spark, monkeypatch):
+    in_passes, sizes = components.connected_components, []
+
+    def watched(links):
+        sizes.extend(links.rdd.glom().map(len).collect())
+        return in_passes(links)
+
+    monkeypatch.setattr(components, "connected_components", watched)
+    chain_twice = spark.range(80, numPartitions=4).selectExpr("id DIV 2 AS src", "src + 1 AS dst")
+    assert_rows(components.components(chain_twice, "node", "lowest"), [(n, 0) for n in range(41)])
+    assert sizes == [10] * 4
+
+
 def test_a_group_is_whole_although_batches_cut_it(spark):
     rows = spark.range(100).selectExpr("id % 3 AS key", "id")
     with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
